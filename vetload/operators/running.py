@@ -1,0 +1,42 @@
+"""Running aggregates over groups too large for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from vetload.functions.columns import named
+from vetload.operators.joins import join_groups
+
+_COMBINE = {"sum": "{} + coalesce({}, 0)", "max": "greatest({}, {})"}
+
+
+def running(
+    rows: DataFrame,
+    aggregate: str,
+    values: Mapping[str, str],
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+) -> DataFrame:
+    """Add, under each name of ``values``, the running ``sum`` or ``max`` of its SQL expression.
+
+    The result is that of ``aggregate(value) OVER (PARTITION BY keys ORDER BY order)``, ties included. But each
+    group is cut into blocks that are scanned apart, and only one total per block is carried along the group.
+    ``block`` must never decrease along ``order``; the hour of a time is a typical choice.
+    """
+    blocked = rows.withColumn("_block", block)
+    block_keys = [*keys, "_block"]
+    totals = {f"_before_{name}": f"{aggregate}({value})" for name, value in values.items()}
+
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocked.groupBy(*block_keys).agg(*named(**totals))
+    carried = carried.withColumns({name: F.expr(f"{aggregate}({name})").over(earlier) for name in totals})
+
+    inside = Window.partitionBy(*block_keys).orderBy(*order)
+    scanned = blocked.withColumns({name: F.expr(totals[f"_before_{name}"]).over(inside) for name in values})
+    combined = {name: F.expr(_COMBINE[aggregate].format(name, f"_before_{name}")) for name in values}
+    return join_groups(scanned, carried, block_keys).withColumns(combined).drop(*totals)
