@@ -1,0 +1,130 @@
+"""Each centre's daily workload: what to expect, and which days were not normal."""
+
+from __future__ import annotations
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vetload.functions.columns import named
+from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
+from vetload.plans.insights.staffing import TEAM, daily_totals
+from vetload.plans.workload.rules import STANDARD_RULES, RuleBook
+from vetload.registry import job
+from vetload.sources.tables import Source, open_tables
+from vetload.workspace import materialize
+
+# Whole weeks, so that every weekday weighs the same.
+_YEAR = 364
+_SEASON = 35
+# Hours of evidence that it takes to pull a ratio halfway from its default.
+_PRIOR_HOURS = 500
+_NEIGHBOURING_WEEKS = 6
+
+
+@job
+def workload_forecast(
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_day: date = date(2025, 4, 20),
+    days: int = 56,
+    spec: ExtractSpec = DEFAULT_SPEC,
+    rules: RuleBook = STANDARD_RULES,
+) -> DataFrame:
+    """Each centre's daily standard hours from ``first_day`` on, forecast from the days before, beside what happened.
+
+    The forecast is the centre's mean over the past year (``horas_base``), times its weekday pattern, times how
+    the whole chain's same weeks a year ago compared with the year before them, which carries season and growth.
+    """
+    if not 0 < days <= _YEAR - _SEASON // 2:
+        raise ValueError(f"A forecast can cover 1 to {_YEAR - _SEASON // 2} days")
+    daily = daily_totals(open_tables(spark, source), ("centro",), spec, rules)
+    daily = materialize(daily.selectExpr("*", f"datediff(dia, DATE '{first_day}') AS day", "weekday(dia) AS weekday"))
+    past = daily.where(f"day < 0 AND dia >= DATE '{spec.start:%Y-%m-%d}'")
+
+    centres = past.groupBy("centro").agg(
+        *named(horas_base=f"double(sum(IF(day >= -{_YEAR}, horas, 0))) / {_YEAR}", own_total="sum(horas)")
+    )
+    ahead = centres.selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS day")
+    ahead = ahead.selectExpr("*", f"DATE '{first_day}' + day AS dia", "weekday(dia) AS weekday")
+    own = past.groupBy("centro", "weekday").agg(*named(own_hours="sum(horas)"))
+    known = (
+        ahead.join(daily.select("centro", "day", "horas"), ["centro", "day"], "left")
+        .join(own, ["centro", "weekday"], "left")
+        .join(_chain_weekdays(past), "weekday", "left")
+        .join(_chain_season(past), "day", "left")
+        .fillna({"horas": 0, "own_hours": 0, "chain_share": 0, "season": 1})
+    )
+    weekday_share = f"(own_hours + {_PRIOR_HOURS} * 7 * chain_share) / (own_total + {_PRIOR_HOURS} * 7)"
+    forecast = f"greatest(horas_base * 7 * {weekday_share} * season, 0) AS horas_previstas"
+    return known.selectExpr("centro", "dia", "double(horas) AS horas_reais", "horas_base", forecast)
+
+
+@job
+def workload_anomalies(
+    spark: SparkSession,
+    source: Source,
+    *,
+    threshold: float = 4.0,
+    spec: ExtractSpec = DEFAULT_SPEC,
+    rules: RuleBook = STANDARD_RULES,
+) -> DataFrame:
+    """Every day of every centre, scored in standard deviations against that centre's normal volume and mix.
+
+    ``sinal`` flags the days beyond ``threshold``: ``queda`` suggests an outage, ``pico`` bulk entry, and
+    ``mistura`` miscoding, with the most over-represented class in ``classe_em_excesso``. Normal volume is the
+    median of the same weekday in the weeks around, which follows the season and ignores other odd days.
+    """
+    last_whole_day = spec.end - timedelta(days=1)
+    teams = daily_totals(open_tables(spark, source), TEAM, spec, rules)
+    teams = materialize(teams.where(f"dia BETWEEN DATE '{spec.start:%Y-%m-%d}' AND DATE '{last_whole_day:%Y-%m-%d}'"))
+    # A centre has one row per day from here on, so the calendar bounds every window.
+    calendar = teams.groupBy("centro").agg(*named(dia="explode(sequence(min(dia), max(dia)))"))
+    days = calendar.join(_mix_scores(teams), ["centro", "dia"], "left").fillna(0)
+
+    weeks_around = f"ROWS BETWEEN {_NEIGHBOURING_WEEKS} PRECEDING AND {_NEIGHBOURING_WEEKS} FOLLOWING"
+    usual = f"percentile(contagem, 0.5) OVER (PARTITION BY centro, weekday(dia) ORDER BY dia {weeks_around})"
+    # The square root gives counts of any size the same variance (Anscombe, 1948).
+    days = days.selectExpr("*", f"{usual} AS esperado").selectExpr("*", "2 * (sqrt(contagem + 0.375) - sqrt(esperado + 0.375)) AS volume")
+    # Services come in visits, so they vary more than independent events. The median deviation measures how much.
+    scaled = "{0} / greatest(1.4826 * median(abs({0})) OVER (PARTITION BY centro), 1)".format
+    scored = days.select("*", *named(desvio_volume=scaled("volume"), desvio_mistura=scaled("mix")))
+    flag = f"""CASE WHEN desvio_volume <= -{threshold} THEN 'queda' WHEN desvio_volume >= {threshold} THEN 'pico'
+                    WHEN desvio_mistura >= {threshold} THEN 'mistura' END AS sinal"""
+    return scored.selectExpr("centro", "dia", "contagem", "esperado", "desvio_volume", "desvio_mistura", "classe_em_excesso", flag)
+
+
+def _chain_weekdays(past: DataFrame) -> DataFrame:
+    weekdays = past.groupBy("weekday").agg(*named(horas="sum(horas)"))
+    return weekdays.selectExpr("weekday", "try_divide(double(horas), sum(horas) OVER ()) AS chain_share")
+
+
+def _chain_season(past: DataFrame) -> DataFrame:
+    """Per day ahead, the chain's hours around that day a year ago, relative to the year before; none without such a year."""
+    year_before = past.where(f"day BETWEEN -{2 * _YEAR} AND -{_YEAR + 1}")
+    hours, first = year_before.selectExpr("double(sum(horas))", "min(day)").first()
+    if first is None:
+        return past.selectExpr("day", "1D AS season").limit(0)
+    expected = hours / (-first - _YEAR) * _SEASON
+    near = past.selectExpr("horas", f"explode(sequence(day + {_YEAR - _SEASON // 2}, day + {_YEAR + _SEASON // 2})) AS day")
+    return near.groupBy("day").agg(*named(season=f"double(sum(horas) + {_PRIOR_HOURS}) / {expected + _PRIOR_HOURS}D"))
+
+
+def _mix_scores(teams: DataFrame) -> DataFrame:
+    """Per centre and day: its rows, and a normal score for how far its classes are from the centre's usual shares."""
+    total = "sum(contagem) OVER (PARTITION BY centro{})".format
+    expected = teams.selectExpr(
+        "*",
+        f"{total(', dia')} * ({total(', classificacao')} / {total('')}) AS expected",
+        "greatest(size(collect_set(classificacao) OVER (PARTITION BY centro)) - 1, 1) AS freedom",
+    )
+    # A G statistic, turned from chi-square into a normal score (Wilson and Hilferty, 1931).
+    g = "greatest(2 * sum(CAST(contagem * ln(contagem / expected) AS decimal(28,9))), 0)"
+    return expected.groupBy("centro", "dia", "freedom").agg(
+        *named(
+            contagem="sum(contagem)",
+            mix=f"(cbrt(double({g}) / freedom) - 1 + 2 / (9 * freedom)) / sqrt(2 / (9 * freedom))",
+            classe_em_excesso="max_by(classificacao, ((contagem - expected) / sqrt(expected), classificacao))",
+        )
+    )

@@ -1,0 +1,43 @@
+"""Which admissions will turn into long stays."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vetload.functions.clock import wall_clock
+from vetload.functions.columns import named
+from vetload.models.learning import with_probability
+from vetload.registry import job
+from vetload.sources.tables import Source, open_tables
+from vetload.workspace import materialize
+
+# What is known at admission. All are categories; they are hashed, so a null or unseen one just adds nothing.
+_AT_ADMISSION = {
+    "zone": "string(id_zona)",
+    "centre": "string(id_centro)",
+    "weekday": "string(weekday(data_entrada))",
+    "shift": "string(hour(data_entrada) div 8)",
+}
+
+
+@job
+def long_stay_risk(
+    spark: SparkSession, source: Source, *, cut: datetime = datetime(2025, 1, 1), long_hours: int = 72
+) -> DataFrame:
+    """The chance, judged at admission, that a stay from ``cut`` on is long, beside whether it was.
+
+    The model learns from the stays discharged before ``cut``, counted per combination of features.
+    """
+    stays = open_tables(spark, source)["stays"]
+    completed = stays.where("data_saida > data_entrada").distinct()
+    described = completed.select("*", *named(longa=f"data_saida > data_entrada + INTERVAL {long_hours:d} HOURS", **_AT_ADMISSION))
+    hasher = FeatureHasher(inputCols=list(_AT_ADMISSION), outputCol="features", numFeatures=2**13)
+
+    past = described.where(F.col("data_saida") < wall_clock(cut)).groupBy(*_AT_ADMISSION, *named(label="longa"))
+    examples = hasher.transform(materialize(past.agg(*named(weight="count(*)"))))
+    admitted = hasher.transform(described.where(F.col("data_entrada") >= wall_clock(cut)))
+    return with_probability(admitted, "risco", examples, [*_AT_ADMISSION, "label"]).select(*stays.columns, "longa", "risco")

@@ -12,15 +12,20 @@ from vetload.functions.columns import quoted
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
-def broadcast_if_small(frame: DataFrame, *built_from: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Ask for a broadcast only if the stored size of ``frame`` is known and within ``limit``.
+def is_small(*tables: DataFrame) -> bool:
+    """Whether the tables' stored sizes are known and together within the broadcast limit. No job is run."""
+    sizes = (table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for table in tables)
+    return sum(map(int, sizes)) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(frame: DataFrame, *built_from: DataFrame) -> DataFrame:
+    """Ask for a broadcast of ``frame``, but only after checking its size.
 
     Spark's size estimate of a join is the product of its inputs, even if it only adds labels by key. Such a
     frame names the tables it is ``built_from``, and their sizes count instead. Beyond the limit, and for
     sources of unknown size, the join is shuffled and adaptive execution has the last word.
     """
-    size = sum(_stored_bytes(table) for table in built_from or [frame])
-    return F.broadcast(frame) if size <= limit else frame
+    return F.broadcast(frame) if is_small(*built_from or [frame]) else frame
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
@@ -42,7 +47,3 @@ def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how:
     aliases = {key: f"_group_{position}" for position, key in enumerate(keys)}
     same_group = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
     return rows.join(per_group.withColumnsRenamed(aliases), F.expr(same_group), how).drop(*aliases.values())
-
-
-def _stored_bytes(table: DataFrame) -> int:
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -86,12 +86,27 @@ def at_grain(lines: DataFrame, grain: dict[str, Column], *extra: str) -> DataFra
 
 def sales_rows(tables: Tables, spec: ExtractSpec = DEFAULT_SPEC) -> DataFrame:
     """The rows of the default extract with typed dates and no address: what the analyses start from."""
-    return _merge_equal_rows(at_grain(qualifying_lines(tables, spec), default_grain()))
+    return with_list_value(at_grain(qualifying_lines(tables, spec), default_grain()).distinct())
 
 
 def variant_rows(tables: Tables, spec: ExtractSpec = DEFAULT_SPEC) -> DataFrame:
     """The same for the variant extract."""
-    return _merge_equal_rows(at_grain(qualifying_lines(tables, spec.variant()), variant_grain()))
+    return with_list_value(at_grain(qualifying_lines(tables, spec.variant()), variant_grain()).distinct())
+
+
+def in_fact_layout(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Fact rows as snapshots keep them: all 20 columns, with the address, and with the dates as text."""
+    as_text = {
+        "dt_documento": day_text("dt_documento"),
+        "data_criacao": time_text("data_criacao"),
+        "data_execucao": time_text("data_execucao"),
+    }
+    return billing.with_address(rows, tables).withColumns(as_text).selectExpr(*FACT_COLUMNS)
+
+
+def with_list_value(rows: DataFrame) -> DataFrame:
+    """Add ``valor_total``: list price times quantity. The discount is not taken off."""
+    return rows.withColumn("valor_total", F.expr("pvp1 * quantidade"))
 
 
 @job
@@ -101,12 +116,7 @@ def sales_extract(spark: SparkSession, source: Source, *, spec: ExtractSpec = DE
     Lines that are equal in all 20 columns come once, since the fact has no line number to tell them apart.
     """
     tables = open_tables(spark, source)
-    as_text = {
-        "dt_documento": day_text("dt_documento"),
-        "data_criacao": time_text("data_criacao"),
-        "data_execucao": time_text("data_execucao"),
-    }
-    return billing.with_address(sales_rows(tables, spec), tables).withColumns(as_text).selectExpr(*FACT_COLUMNS)
+    return in_fact_layout(sales_rows(tables, spec), tables)
 
 
 @job
@@ -115,7 +125,3 @@ def sales_extract_variant(spark: SparkSession, source: Source, *, spec: ExtractS
     tables = open_tables(spark, source)
     rows = billing.with_address(variant_rows(tables, spec), tables)
     return rows.withColumn("dt_documento", day_text("dt_documento")).selectExpr(*FACT_COLUMNS).drop("documento")
-
-
-def _merge_equal_rows(rows: DataFrame) -> DataFrame:
-    return rows.distinct().withColumn("valor_total", F.expr("pvp1 * quantidade"))

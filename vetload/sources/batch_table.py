@@ -1,4 +1,4 @@
-"""A Parquet table that grows by numbered batches, for loads that must survive a stop."""
+"""Parquet tables that grow by numbered batches, for loads that must survive a stop."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vetload.operators.frames import no_rows
 from vetload.sources.folders import Folder
 
 BATCH = "carga"
@@ -56,13 +57,45 @@ class BatchTable:
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*(self._batch(number).path for number in numbers))
 
-    def latest(self, keys: Sequence[str]) -> DataFrame:
-        """The table read as upserts: of the rows with one key, that of the last batch."""
-        rows = self.read()
-        columns = [name for name in rows.columns if name != BATCH]
-        values = F.struct(*(name for name in columns if name not in keys))
-        newest = rows.groupBy(*keys).agg(F.max_by(values, BATCH).alias("row"))
-        return newest.select(*(name if name in keys else f"row.{name}" for name in columns))
-
     def _batch(self, number: int) -> Folder:
         return self.folder / f"{BATCH}={number}"
+
+
+class KeyedTable:
+    """A stored table with one row per key. An upsert writes only the rows that changed, and the last one wins.
+
+    Every ``full_every``-th batch holds the whole table, which bounds the batches that a reader has to open.
+    Those before it are no longer needed, and are left to the owner's retention policy.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], full_every: int = 100):
+        self._batches = BatchTable(spark, path)
+        self._schema = schema
+        self._keys = list(keys)
+        self._full_every = full_every
+
+    def upsert(self, number: int, rows: DataFrame) -> None:
+        """Store ``rows``, which are unique by key, as batch ``number``. Repeating a number does nothing."""
+        live = self._live_numbers()
+        if len(live) >= self._full_every:
+            changes = rows.withColumn(BATCH, F.lit(number))
+            rows, live = self._latest(self._batches.read(live).unionByName(changes)), []
+        self._batches.write(number, rows, since=live[0] if live else number)
+
+    def rows(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those whose keys are ``among`` the rows of another frame."""
+        live = self._live_numbers()
+        if not live:
+            return no_rows(self._batches.spark, self._schema.toNullable().toDDL())
+        stored = self._batches.read(live)
+        return self._latest(stored if among is None else stored.join(among, self._keys, "left_semi"))
+
+    def _live_numbers(self) -> list[int]:
+        numbers = self._batches.numbers()
+        since = self._batches.note(numbers[-1])["since"] if numbers else 0
+        return [number for number in numbers if number >= since]
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in self._schema.names if name not in self._keys))
+        newest = versions.groupBy(*self._keys).agg(F.max_by(values, BATCH).alias("row"))
+        return newest.select(*self._keys, "row.*").select(*self._schema.names)
