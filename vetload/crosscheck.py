@@ -20,5 +20,9 @@ def statement_files() -> dict[str, Path]:
 
 def statement(name: str) -> str:
     """The self-contained SQL for ``name``, over views named like the source tables."""
-    text = statement_files()[name].read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda include: f"\n{statement(include.group(1))}", text)
+    return read_statement(statement_files()[name])
+
+
+def read_statement(path: Path) -> str:
+    """The SQL in a file, with the statements that it names filled in."""
+    return _INCLUDE.sub(lambda include: f"\n{statement(include.group(1))}", path.read_text(encoding="utf-8"))
