@@ -1,13 +1,15 @@
-"""Helpers for building small tables and comparing results."""
+"""Helpers for comparing results."""
 
 from __future__ import annotations
 
-import math
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from vetload.sources.schemas import SCHEMAS
@@ -25,38 +27,49 @@ def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
-    """Same columns, types and rows, in any order. Doubles may differ in their last digits."""
-    actual, expected = result.toArrow(), duck(folder).sql(sql).to_arrow_table()
-    assert [(f.name, _plain(f.type)) for f in actual.schema] == [(f.name, _plain(f.type)) for f in expected.schema]
-    assert_same_rows(_tuples(actual), _tuples(expected))
+def assert_matches_sql(actual: pa.Table, sql: str, folder: str | Path) -> None:
+    with duck(folder) as connection:
+        assert_same_table(actual, connection.sql(sql).to_arrow_table())
+
 
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Same columns, types and rows, in any order. Doubles may differ in their last digits."""
+    assert _columns(actual) == _columns(expected)
+    assert actual.num_rows == expected.num_rows
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        found, wanted = actual[name], expected[name].cast(actual[name].type)
+        if pa.types.is_floating(found.type):
+            assert found.null_count == wanted.null_count, name
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name)
+        elif not found.equals(wanted):
+            row = next(place for place, (one, other) in enumerate(zip(found, wanted)) if one != other)
+            raise AssertionError(f"{actual.slice(row, 1).to_pylist()} instead of {expected.slice(row, 1).to_pylist()}")
 
-def assert_same_rows(actual, expected) -> None:
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for found, wanted in zip(actual, expected):
-        assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} instead of {wanted}"
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, of the given columns or of all."""
+    return in_order(map(tuple, frame.select(*columns or ["*"]).collect()))
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    """The rows as tuples, sorted, nulls first."""
-    return sorted(map(tuple, frame.collect()), key=_sort_key)
 
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Sorted, nulls first."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
-def _tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns)))
 
+def values_of(frame: DataFrame, column: str) -> list:
+    return [value for (value,) in rows_of(frame, column)]
 
-def _plain(data_type: pa.DataType) -> str:
-    return "instant" if pa.types.is_timestamp(data_type) and data_type.tz else str(data_type)
 
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    def plain(data_type: pa.DataType) -> str:
+        return "instant" if pa.types.is_timestamp(data_type) and data_type.tz else str(data_type)
 
-def _sort_key(row: tuple) -> tuple:
-    return tuple((value is not None, round(value, 6) if isinstance(value, float) else value) for value in row)
+    return [(field.name, plain(field.type)) for field in table.schema]
 
 
-def _same(found, wanted) -> bool:
-    if isinstance(found, float) and wanted is not None:
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
-    return found == wanted
+def _in_order(table: pa.Table) -> pa.Table:
+    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
+    rounded = [pc.round(column, 6) for column in table.columns if pa.types.is_floating(column.type)]
+    keys = pa.table({f"key{place}": column for place, column in enumerate(exact + rounded)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))

@@ -63,7 +63,8 @@ def time_text(time: ColumnOrName) -> Column:
 
 def day_text(day: ColumnOrName) -> Column:
     """``dd-MM-yyyy`` of a date or time."""
-    return F.array_join(F.reverse(F.split(F.to_date(day).cast("string"), "-")), "-")
+    year_first = F.to_date(day).cast("string")
+    return F.concat(F.substring(year_first, 9, 2), F.substring(year_first, 5, 4), F.substring(year_first, 1, 4))
 
 
 def period_of(day: ColumnOrName) -> Column:

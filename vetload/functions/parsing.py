@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vetload.functions.columns import ColumnOrName, as_column
-from vetload.functions.text import trimmed
+from vetload.functions.text import WHITE_SPACE
 
 # Where a row's year or month cannot be recovered, it is reported in January 2023.
 DEFAULT_YEAR = 2023
@@ -19,8 +19,13 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ZONE = r"Z|GMT|[+-]\d\d(?::\d\d)?"
 _WALL_CLOCK = rf"\A *({_DATE}(?:[ T]{_TIME}|(?= *\z)))(?: ?(?:{_ZONE}))? *\z"
-_DAY_FIRST = r"\A(\d\d)-(\d\d)-((?!0000)\d{4})\z"
-_NUMBER = r"\A\s*([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)\s*\z"
+_DAY_FIRST = r"\A\d\d-\d\d-(?!0000)\d{4}\z"
+
+_MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+_NUMBER = rf"\A\s*({_MANTISSA}(?:[eE][+-]?\d++)?)\s*\z"
+# An amount with a longer exponent is either too large or zero, and rescaling it would take minutes.
+_AMOUNT = rf"\A[{WHITE_SPACE}]*({_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?)[{WHITE_SPACE}]*\z"
+_WHOLE_PART = r"\A\s*([+-]?\d++)(?:\.\d*+)?\s*\z"
 _INTEGER = r"\A *([+-]?\d+) *\z"
 
 
@@ -37,7 +42,13 @@ def read_time(text: ColumnOrName, pattern: str | None = None) -> Column:
 
 def read_day(text: ColumnOrName) -> Column:
     """The date written exactly as ``dd-MM-yyyy``."""
-    return F.regexp_replace(F.regexp_substr(text, F.lit(_DAY_FIRST)), _DAY_FIRST, "$3-$2-$1").try_cast("date")
+    year_first = F.concat(F.substring(text, 7, 4), F.substring(text, 3, 4), F.substring(text, 1, 2))
+    return F.when(as_column(text).rlike(_DAY_FIRST), year_first).try_cast("date")
+
+
+def starts_with_time(text: ColumnOrName) -> Column:
+    """Whether ``text`` begins with an ISO date and time."""
+    return as_column(text).rlike(rf"\A *{_DATE}[ T]{_TIME}")
 
 
 def zone_marker(text: ColumnOrName) -> Column:
@@ -53,21 +64,25 @@ def without_zone(text: ColumnOrName) -> Column:
 
 def year_by_position(text: ColumnOrName) -> Column:
     """Characters 1 to 4 as the year, for date text that may not parse."""
-    year = _captured(_captured(text, r"(?s)\A(.{4})"), _INTEGER)
+    year = F.when(F.length(text) >= 4, _captured(F.substring(text, 1, 4), _INTEGER))
     return F.coalesce(year.cast("int"), F.lit(DEFAULT_YEAR))
 
 
 def month_by_position(text: ColumnOrName) -> Column:
     """Characters 6 and 7 as the month, if a hyphen comes before them. The range is not checked."""
-    month = _captured(_captured(text, r"(?s)\A.{4}-(.{2})"), _INTEGER)
+    has_month = (F.length(text) >= 7) & (F.substring(text, 5, 1) == "-")
+    month = F.when(has_month, _captured(F.substring(text, 6, 2), _INTEGER))
     return F.coalesce(month.cast("int"), F.lit(DEFAULT_MONTH))
 
 
 def read_integer(value: ColumnOrName, default: int) -> Column:
     """A number such as ``2024.0`` cut toward zero; ``default`` if it is none or does not fit 32 bits."""
-    # A plain fraction is dropped as text, so that no run of nines can carry into the integer part.
-    text = F.regexp_replace(as_column(value).cast("string"), r"\.\d+\s*\z", ".0")
-    return F.coalesce(_decimal(text, "decimal(38,27)").try_cast("int"), F.lit(default))
+    text = as_column(value).cast("string")
+    plain = _captured(text, _WHOLE_PART).try_cast("int")
+    # The rare rest has an exponent or no whole part. Tiny values are spared a slow conversion to decimal.
+    number = _captured(text, _NUMBER)
+    scientific = F.when(F.abs(number.cast("double")) < 1, "0").otherwise(number).try_cast("decimal(38,27)")
+    return F.coalesce(plain, scientific.try_cast("int"), F.lit(default))
 
 
 def read_money(text: ColumnOrName, thousands: bool = False) -> Column:
@@ -75,19 +90,13 @@ def read_money(text: ColumnOrName, thousands: bool = False) -> Column:
 
     ``R$ 1.234,56`` is only readable with ``thousands``, which takes the dots beside a comma as separators.
     """
-    digits = F.translate(text, ",", ".")
+    text = as_column(text)
     if thousands:
-        digits = F.when(F.contains(text, F.lit(",")), F.translate(text, ",.", ".")).otherwise(digits)
-    amount = _decimal(trimmed(F.replace(digits, F.lit(CURRENCY_SYMBOL))), "decimal(19,4)")
-    return F.coalesce(amount, F.lit(0))
-
-
-def _decimal(text: Column, decimal_type: str) -> Column:
-    number = _captured(text, _NUMBER)
-    # Rescaling a decimal with a huge negative exponent takes minutes; as a double it is just zero.
-    return F.when(number.cast("double") == 0, "0").otherwise(number).try_cast(decimal_type)
+        text = F.when(text.contains(","), F.replace(text, F.lit("."))).otherwise(text)
+    digits = F.replace(F.replace(text, F.lit(","), F.lit(".")), F.lit(CURRENCY_SYMBOL))
+    return F.coalesce(_captured(digits, _AMOUNT).try_cast("decimal(19,4)"), F.lit(0))
 
 
 def _captured(text: ColumnOrName, pattern: str) -> Column:
-    """The pattern's first group, or null where it does not match."""
+    """The pattern's first group, or null where it does not match. A cast skips null far faster than bad text."""
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))

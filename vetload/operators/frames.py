@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,9 +16,9 @@ _Result = TypeVar("_Result")
 _CONCURRENT_ACTIONS = 8
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of all frames, columns matched by name. With ``fill_missing``, those a frame lacks are null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=fill_missing), frames)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -1,21 +1,30 @@
-"""Time intervals per key: merging those that lie close, and finding those that cover an instant."""
+"""Time intervals per key: merging those that lie close, finding those that cover an instant, and their peak.
+
+No operator here sorts a key's rows in one task. Time is cut into slots that are worked on apart, and only one
+summary per slot is put in order, so the calendar bounds that pass however many rows the key has.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vetload.functions.clock import HOUR, MICROSECOND, floor_to, interval
 from vetload.functions.columns import named
-from vetload.operators.running import running
+from vetload.operators.frames import stack
 from vetload.workspace import materialize
 
 _NEVER = "TIMESTAMP_NTZ '+99999-01-01 00:00:00'"
 
 
+def earlier_rows(keys: Sequence[str], order: str) -> WindowSpec:
+    """The rows of the group that come before the current one."""
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def merge_intervals(
     intervals: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta, measures: Mapping[str, str]
 ) -> DataFrame:
@@ -23,46 +32,49 @@ def merge_intervals(
 
     A null ``end`` never comes; no other may precede its ``start``. ``measures`` maps further columns to the
     aggregate that combines them, which must be one like ``sum`` or ``max`` that can be applied in stages.
-
     Intervals that begin in the same ``gap``-long slot always merge, so a plain aggregation does that first.
-    The ordered pass then sees one row per slot at most: the calendar bounds it, not the key's row count.
     """
     merged = named(**{name: f"{how}({name})" for name, how in {start: "min", end: "max", **measures}.items()})
     closed = intervals.withColumn(end, F.expr(f"coalesce({end}, {_NEVER})"))
     slots = closed.groupBy(*keys, floor_to(start, gap + MICROSECOND).alias("_slot")).agg(*merged)
 
-    in_order = Window.partitionBy(*keys).orderBy("_slot")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max(end).over(earlier_rows(keys, "_slot"))
     breaks = slots.withColumn("_breaks", F.col(start) > reached + interval(gap))
-    runs = breaks.withColumn("_run", F.count_if("_breaks").over(in_order))
-    return runs.groupBy(*keys, "_run").agg(*merged).drop("_run").withColumn(end, F.expr(f"nullif({end}, {_NEVER})"))
+    runs = breaks.withColumn("_run", F.count_if("_breaks").over(Window.partitionBy(*keys).orderBy("_slot")))
+    joined = runs.groupBy(*keys, "_run").agg(*merged).drop("_run")
+    return joined.withColumn(end, F.expr(f"nullif({end}, {_NEVER})"))
 
 
 def flag_covered(
     points: DataFrame, intervals: DataFrame, *, key: str, at: str, start: str, end: str, flags: Mapping[str, str]
 ) -> DataFrame:
-    """Add to ``points`` one flag per entry of ``flags``: whether an interval that meets that SQL condition
-    has the point's key, starts at or before its time and ends after it or never.
+    """Flag the ``points`` that an interval of their key covers: it starts by then, and ends later or never.
 
+    Each entry of ``flags`` names a flag and gives the SQL condition on the intervals that count for it.
     No point is paired with an interval. Both are laid on the key's time line, where a point is covered if
     the latest end among the intervals started so far lies ahead of it.
     """
-    ends = {f"_end_{flag}": f"max(IF({test}, coalesce({end}, {_NEVER}), NULL))" for flag, test in flags.items()}
-    usable = intervals.where(f"{key} IS NOT NULL AND {start} IS NOT NULL")
-    openings = usable.groupBy(key, F.col(start).alias(at)).agg(*named(**ends))
-    line = materialize(points.withColumn("_point", F.lit(True)).unionByName(openings, allowMissingColumns=True))
+    hour = floor_to(at, HOUR)
+    points = materialize(points.withColumns({"_hour": hour, "_point": F.lit(True)}))
+    ends = {flag: f"max(IF({test}, coalesce({end}, {_NEVER}), NULL))" for flag, test in flags.items()}
+    openings = intervals.dropna(subset=[key, start]).groupBy(key, F.col(start).alias(at)).agg(*named(**ends))
+    line = stack([points, openings.withColumn("_hour", hour)], fill_missing=True)
+
+    # What is still running when an hour begins is opened again at that instant, so each hour stands alone.
+    hours = line.groupBy(key, "_hour").agg(*(F.max(flag).alias(flag) for flag in flags))
+    reached = hours.withColumns({flag: F.max(flag).over(earlier_rows([key], "_hour")) for flag in flags})
+    reopenings = reached.where(" OR ".join(f"{flag} > _hour" for flag in flags)).withColumn(at, F.col("_hour"))
 
-    reach = dict(zip(flags, ends))
-    line = running(line, "max", reach, keys=[key], order=[at], block=floor_to(at, HOUR))
-    covered = {flag: F.expr(f"coalesce({flag} > {at}, false)") for flag in flags}
-    return line.where("_point").withColumns(covered).drop("_point", *ends)
+    so_far = Window.partitionBy(key, "_hour").orderBy(at)
+    covered = {flag: F.coalesce(F.max(flag).over(so_far) > F.col(at), F.lit(False)) for flag in flags}
+    return stack([line, reopenings], fill_missing=True).withColumns(covered).where("_point").drop("_point", "_hour")
 
 
 def peak_overlap(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Per group: its ``intervals``, those ``unended``, the ``peak`` number at one instant and its first ``peak_at``.
+    """Per group: its ``intervals``, those ``unended``, their ``peak`` number at once, and its first ``peak_at``.
 
     An interval holds its start but not its end. Each hour is swept on its own and summarised by its net change
-    and highest point; only those summaries are then put in order.
+    and highest point.
     """
     steps = f"inline(array(struct({start} AS _at, 1 AS _step), struct({end} AS _at, -1 AS _step)))"
     changes = intervals.selectExpr(*keys, steps).where("_at IS NOT NULL")

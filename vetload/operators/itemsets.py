@@ -12,36 +12,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetload.functions.columns import named
+from vetload.operators.joins import broadcast_if_few
 from vetload.workspace import materialize
 
 
 def frequent_sets(contents: DataFrame, min_baskets: int, min_share: Fraction) -> DataFrame:
-    """The pairs and triples in at least ``min_baskets`` baskets and ``min_share`` of all, from ``(basket, item)`` rows.
+    """The pairs and triples of items that are in at least ``min_baskets`` baskets and in ``min_share`` of all.
 
-    Returns the items ``a < b < c`` (``c`` is null for a pair), their ``baskets``, ``support`` and ``lift``.
+    ``contents`` has distinct ``(basket, item)`` rows of integers. The result has the items ``a < b < c`` (``c``
+    is null for a pair), their ``baskets``, ``support`` and ``lift``.
 
     Rare items are removed before a basket is gathered, so its length is bounded by the number of frequent items,
     at most the mean basket size over ``min_share``, whatever the data's size. A set is then only grown from a
-    frequent prefix, by the items that follow it in a basket. Equal remainders are merged with a weight, and
-    candidates go straight into a map-side count.
+    frequent prefix, and candidates go straight into a map-side count without being stored or shuffled.
     """
-    contents = materialize(contents.toDF("basket", "item").distinct())
+    contents = materialize(contents.toDF("basket", "item"))
     total = contents.select("basket").distinct().count()
     frequent = f"baskets >= {max(min_baskets, ceil(total * min_share))}"
     items = materialize(contents.groupBy("item").agg(*named(baskets="count(*)")).where(frequent))
+    items = broadcast_if_few(items, items.count())
 
-    baskets = contents.join(items, "item", "left_semi").groupBy("basket")
-    baskets = baskets.agg(*named(rest="sort_array(collect_list(item))", weight="1"))
-    after_one = materialize(_grow(baskets, "a").groupBy("a", "rest").agg(*named(weight="sum(weight)")))
+    gathered = contents.join(items, "item", "left_semi").groupBy("basket").agg(*named(items="collect_list(item)"))
+    alike = gathered.where("size(items) > 1").groupBy(*named(rest="sort_array(items)"))
+    after_one = _grow(materialize(alike.agg(*named(weight="count(*)"))), "a")
     pairs = materialize(_count(after_one, ["a"], "b").where(frequent))
 
-    partners = pairs.groupBy("a").agg(*named(partners="collect_list(b)"))
+    partners = broadcast_if_few(pairs.groupBy("a").agg(*named(partners="collect_list(b)")), pairs.count())
     after_two = _among_partners(_grow(_among_partners(after_one, partners, "a"), "b"), partners, "b")
     triples = _count(after_two, ["a", "b"], "c").where(frequent)
 
     sets = pairs.unionByName(triples, allowMissingColumns=True)
     for member in "abc":
-        sets = sets.join(items.selectExpr(f"item AS {member}", f"baskets / {total} AS share_{member}"), member, "left")
+        shares = items.selectExpr(f"item AS {member}", f"baskets / {total} AS share_{member}")
+        sets = sets.join(shares, member, "left")
     lift = f"baskets / {total} / (share_a * share_b * coalesce(share_c, 1)) AS lift"
     return sets.selectExpr("a", "b", "c", "baskets", f"baskets / {total} AS support", lift)
 

@@ -1,4 +1,8 @@
-"""Joins that cope with small tables, null keys and hot keys."""
+"""Joins that cope with small tables, null keys and hot keys.
+
+Every broadcast in the library is asked for here, after a check of its size. Beyond the limits the join is
+shuffled, and adaptive execution splits the partitions of hot keys.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,7 @@ from pyspark.sql import functions as F
 from vetload.functions.columns import quoted
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+BROADCAST_LIMIT_ROWS = 500_000
 
 
 def is_small(*tables: DataFrame) -> bool:
@@ -19,20 +24,24 @@ def is_small(*tables: DataFrame) -> bool:
 
 
 def broadcast_if_small(frame: DataFrame, *built_from: DataFrame) -> DataFrame:
-    """Ask for a broadcast of ``frame``, but only after checking its size.
+    """Ask for a broadcast of a stored table, if its files are small.
 
     Spark's size estimate of a join is the product of its inputs, even if it only adds labels by key. Such a
-    frame names the tables it is ``built_from``, and their sizes count instead. Beyond the limit, and for
-    sources of unknown size, the join is shuffled and adaptive execution has the last word.
+    frame names the tables it is ``built_from``, and their sizes count instead.
     """
     return F.broadcast(frame) if is_small(*built_from or [frame]) else frame
 
 
+def broadcast_if_few(frame: DataFrame, entries: int) -> DataFrame:
+    """Ask for a broadcast of a computed frame, if it was counted to hold few ``entries`` of some numbers each."""
+    return F.broadcast(frame) if entries <= BROADCAST_LIMIT_ROWS else frame
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Left-join a large ``table``, unique in the column ``key``, to rows in which that key is often null.
 
     A plain join would send all null keys to one task. Here they scatter by a hash of ``spread_by``, and still
-    match nothing. Partitions of hot non-null keys are split by adaptive execution.
+    match nothing.
     """
     scattered = f"coalesce({key}, xxhash64({', '.join(spread_by)}))"
     matches = F.expr(f"{scattered} = _looked_up AND {key} IS NOT NULL")
@@ -47,3 +56,17 @@ def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how:
     aliases = {key: f"_group_{position}" for position, key in enumerate(keys)}
     same_group = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
     return rows.join(per_group.withColumnsRenamed(aliases), F.expr(same_group), how).drop(*aliases.values())
+
+
+def cut_down_to(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """A part of ``table`` that still has every row whose integer ``key`` is in the one column of ``wanted``.
+
+    This keeps the cost of joining an increment in proportion to the increment: the range of its keys lets the
+    scan skip files, and if the keys are few they filter the table before anything is shuffled.
+    """
+    if is_small(table):
+        return table
+    keys = wanted.toDF(key).dropna()
+    count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(F.broadcast(keys), key, "left_semi") if count <= BROADCAST_LIMIT_ROWS else in_range

@@ -1,4 +1,4 @@
-"""Weighted PageRank by power iteration, one join and one aggregation per step."""
+"""Weighted PageRank by power iteration, with one shuffle per step."""
 
 from __future__ import annotations
 
@@ -10,48 +10,52 @@ from vetload.operators.frames import stack
 from vetload.operators.joins import join_groups
 from vetload.workspace import materialize
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 8
+# The chance of leaving the jump node. Below 1, so that a walk without links cannot oscillate.
+_JUMP_ON = 0.8
 
 
-def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """The ``score`` of every ``node``, given ``links`` with ``source``, ``target`` and ``weight``. Scores add up to 1.
+def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+    """The ``score`` of every ``node``, given ``links`` with ``source``, ``target`` and ``weight``.
 
     The walk follows a link with probability ``damping``, and otherwise, or if there is none, jumps to any node.
     Jumps go through one extra node, the null one, so a step needs no global sum and several steps run as one
-    plan. Iteration ends when those steps move less than ``tolerance`` of the score in total.
+    plan. Iteration ends when a step moves less than ``tolerance`` in total. The scores add up to 1.
     """
     if not 0 <= damping < 1:
         raise ValueError("The damping must be at least 0 and below 1")
     count = nodes.count()
-    scores = nodes.selectExpr("node", f"1D / {max(count, 1)} AS score")
     if not count:
-        return scores
+        return nodes.selectExpr("node", "0D AS score")
 
     moves = materialize(_moves(nodes, links, damping, count))
-    change = float("inf")
-    while change > tolerance:
-        previous = scores
+    scores = nodes.selectExpr("struct(node) AS source", f"1D / {count} AS score")
+    step = named(score="sum(score * chance)", before="sum(IF(source = target AND chance = 0, score, 0))")
+    moved = float("inf")
+    while moved > tolerance:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            flows = join_groups(moves, scores.withColumnRenamed("node", "source"), ["source"])
-            scores = flows.groupBy(*named(node="target")).agg(*named(score="sum(score * chance)"))
+            # The scores are already partitioned by node, and all steps share one shuffle of the moves.
+            scores = moves.join(scores.hint("shuffle_hash"), "source").groupBy("target").agg(*step)
+            scores = scores.withColumnRenamed("target", "source")
         scores = materialize(scores)
-        shifts = scores.union(previous.selectExpr("node", "-score")).groupBy("node").agg(*named(shift="sum(score)"))
-        change = shifts.selectExpr("sum(abs(shift))").first()[0]
-
-    scores = scores.where("node IS NOT NULL")
-    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+        moved, total = scores.selectExpr("sum(abs(score - before))", "sum(IF(source.node IS NULL, 0, score))").first()
+    return scores.select("source.node", (F.col("score") / total).alias("score")).where("node IS NOT NULL")
 
 
 def _moves(nodes: DataFrame, links: DataFrame, damping: float, count: int) -> DataFrame:
-    """The walk's ``chance`` of each step. It lingers on the jump node half the time, so that it never oscillates."""
+    """The walk's ``chance`` of each step. Nodes are wrapped in structs, where null joins like any other value.
+
+    Every node also has a move to itself of no chance, which carries its last score along for comparison.
+    """
     outgoing = links.groupBy("source").agg(*named(total="sum(weight)"))
     followed = join_groups(links, outgoing, ["source"])
     leaving = nodes.selectExpr("node AS source").join(outgoing, "source", "left")
-    return stack(
-        [
-            followed.selectExpr("source", "target", f"{damping}D * weight / total AS chance"),
-            leaving.selectExpr("source", "NULL AS target", f"IF(total IS NULL, 1, 1 - {damping}D) AS chance"),
-            nodes.selectExpr("NULL AS source", "node AS target", f"0.5D / {count} AS chance"),
-            nodes.sparkSession.range(1).selectExpr("NULL AS source", "NULL AS target", "0.5D AS chance"),
-        ]
-    )
+    jump_node = nodes.sparkSession.range(1).selectExpr("NULL AS source", "NULL AS target")
+    steps = [
+        followed.selectExpr("source", "target", f"{damping}D * weight / total AS chance").where("chance > 0"),
+        leaving.selectExpr("source", "NULL AS target", f"IF(total IS NULL, 1, 1 - {damping}D) AS chance"),
+        nodes.selectExpr("NULL AS source", "node AS target", f"{_JUMP_ON}D / {count} AS chance"),
+        nodes.selectExpr("node AS source", "node AS target", "0D AS chance"),
+        jump_node.selectExpr("*", f"explode(array(1 - {_JUMP_ON}D, 0D)) AS chance"),
+    ]
+    return stack(steps).selectExpr("struct(source AS node) AS source", "struct(target AS node) AS target", "chance")

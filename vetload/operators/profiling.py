@@ -74,7 +74,8 @@ def smallest_integer_type(least: int | None, greatest: int | None) -> str:
     """The narrowest type that holds both ends. Without values nothing is known, so it is the widest."""
     if least is None or greatest is None:
         return "bigint"
-    return next(name for name, bits in INTEGER_BITS.items() if -(2 ** (bits - 1)) <= least <= greatest < 2 ** (bits - 1))
+    limits = {name: 2 ** (bits - 1) for name, bits in INTEGER_BITS.items()}
+    return next(name for name, limit in limits.items() if -limit <= least and greatest < limit)
 
 
 def _text_statistics(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -19,18 +19,16 @@ def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> Da
     return rows.orderBy(*order).limit(count).withColumn(POSITION, F.row_number().over(Window.orderBy(*order)))
 
 
-def first_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, spread_by: str
-) -> DataFrame:
-    """The first ``count`` rows of each group, numbered in ``posicao``.
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """The first ``count`` rows of each group, numbered in ``posicao``. ``order`` must leave no ties.
 
-    Each group is first ranked in shards of the column ``spread_by``, so the task that finishes a group sees
-    a fixed number of rows however large the group is.
+    Each task passes on only its own first rows per group. Those are ranked in shards of tasks before the last
+    ranking, which therefore sees a fixed number of rows however large the group is.
     """
 
-    def keep_first(candidates: DataFrame, *partition: ColumnOrName) -> DataFrame:
+    def keep_first(candidates: DataFrame, *partition: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return candidates.withColumn(POSITION, place).where(f"{POSITION} <= {count:d}")
 
-    finalists = keep_first(rows, *keys, F.expr(f"pmod(xxhash64({spread_by}), {_SHARDS})"))
-    return keep_first(finalists, *keys)
+    sharded = rows.withColumn("_shard", F.spark_partition_id() % _SHARDS)
+    return keep_first(keep_first(sharded, *keys, "_shard").drop("_shard"), *keys)

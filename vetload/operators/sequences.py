@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vetload.functions.clock import MICROSECOND, floor_to, interval
-from vetload.functions.columns import named
 
 # Integers are handled in blocks of 65,536.
 _BLOCK_BITS = 16
@@ -23,7 +22,9 @@ def with_previous_number(numbers: DataFrame, keys: Sequence[str], number: str) -
     in which it stands for the block.
     """
     block = Window.partitionBy(*keys, F.shiftright(number, _BLOCK_BITS))
-    local = numbers.withColumns({"previous": F.lag(number).over(block.orderBy(number)), "_top": F.max(number).over(block)})
+    local = numbers.withColumns(
+        {"previous": F.lag(number).over(block.orderBy(number)), "_top": F.max(number).over(block)}
+    )
     across = F.lag("_top").over(Window.partitionBy(*keys).orderBy(number))
     lowest = local.where("previous IS NULL").withColumn("previous", across)
     return local.where("previous IS NOT NULL").unionByName(lowest).drop("_top")
@@ -32,20 +33,22 @@ def with_previous_number(numbers: DataFrame, keys: Sequence[str], number: str) -
 def close_followers(events: DataFrame, keys: Sequence[str], time: str, identifier: str, reach: timedelta) -> DataFrame:
     """The events at most ``reach`` after the one before them in their group, with its identifier as ``previous``.
 
-    Events are ordered by time, then by their unique integer identifier. Simultaneous events are settled first,
-    in blocks of identifiers, so that even a bulk entry is shared out. The first of each block is then looked
-    up in a time slot, which also gets a copy of the events just before it.
+    Events are ordered by time, then by their unique integer identifier. No window holds a whole group, not even
+    when a bulk entry gave all of its events the same time.
     """
-    tie = Window.partitionBy(*keys, time, F.shiftright(identifier, _BLOCK_BITS))
+    # Simultaneous events follow each other within their block of identifiers. All but its first are then settled.
+    block = Window.partitionBy(*keys, time, F.shiftright(identifier, _BLOCK_BITS))
     tied = events.withColumns(
-        {"_tied": F.lag(identifier).over(tie.orderBy(identifier)), "_last": F.max(identifier).over(tie)}
+        {"_settled": F.lag(identifier).over(block.orderBy(identifier)), "_last": F.max(identifier).over(block)}
     )
+
+    # The others look back within their time slot, which also gets a copy of the events just before it.
     width = reach * _REACHES_PER_SLOT + MICROSECOND
     slots = F.array_distinct(F.array("_home", floor_to(F.col(time) + interval(reach), width)))
     placed = tied.withColumn("_home", floor_to(time, width)).withColumn("_slot", F.explode(slots))
 
-    # A settled event has a partition to itself, by its unique predecessor.
-    in_slot = Window.partitionBy(*keys, "_slot", "_tied").orderBy(time, identifier)
+    # A settled event has a partition to itself, since no other has the same predecessor.
+    in_slot = Window.partitionBy(*keys, "_slot", "_settled").orderBy(time, identifier)
     near = F.lag(time).over(in_slot) + interval(reach) >= F.col(time)
-    linked = placed.select("*", *named(previous=F.coalesce("_tied", F.when(near, F.lag("_last").over(in_slot)))))
+    linked = placed.withColumn("previous", F.coalesce("_settled", F.when(near, F.lag("_last").over(in_slot))))
     return linked.where("_slot = _home AND previous IS NOT NULL").select(*events.columns, "previous")

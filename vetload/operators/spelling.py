@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from vetload.operators.joins import join_groups
+
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     """Links ``(a, b)`` that connect exactly the distinct texts one insertion, deletion or replacement apart.
@@ -14,8 +16,9 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     and only digests are shuffled, however long the texts are.
     """
     known = texts.selectExpr(f"{column} AS text", f"unhex(md5({column})) AS digest")
+    candidates = known.join(_sharing_a_half(known), "digest", "left_semi")
     # The wildcard follows ``kept`` characters and stands for ``skipped`` of the text's own: none or one.
-    places = known.selectExpr("*", "explode(sequence(0, 2 * length(text))) AS place")
+    places = candidates.selectExpr("*", "explode(sequence(0, 2 * length(text))) AS place")
     patterns = places.selectExpr("*", "int(place div 2) AS kept", "place % 2 AS skipped").selectExpr(
         "digest", "kept", "unhex(md5(left(text, kept) || substring(text, kept + skipped + 1))) AS rest"
     )
@@ -23,3 +26,15 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     linked = linked.where("digest <> least").distinct()
     first, second = known.toDF("a", "digest"), known.toDF("b", "least")
     return linked.join(first, "digest").join(second, "least").select("a", "b")
+
+
+def _sharing_a_half(known: DataFrame) -> DataFrame:
+    """The digests of the texts that may have a neighbour. One edit leaves the first or the last half as it is.
+
+    A text's patterns cost the square of its length, which this spares the long notes that resemble nothing.
+    """
+    lengths = known.selectExpr("*", "explode(array(length(text), length(text) - 1)) AS shorter")
+    ends = "xxhash64(shorter, 1, left(text, shorter div 2)), xxhash64(shorter, 2, right(text, shorter div 2))"
+    halves = lengths.selectExpr("digest", f"explode(array({ends})) AS half")
+    shared = halves.groupBy("half").count().where("count > 1")
+    return join_groups(halves, shared, ["half"], "left_semi").select("digest")

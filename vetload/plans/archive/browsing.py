@@ -56,7 +56,9 @@ def snapshot_class_slice(
 
 
 @job
-def restored_snapshot(spark: SparkSession, source: Source, *, position: int = 1, output: str | None = None) -> DataFrame:
+def restored_snapshot(
+    spark: SparkSession, source: Source, *, position: int = 1, output: str | None = None
+) -> DataFrame:
     """Unpack the archive into a folder of snapshots and read the ``position``-th newest, and only that one."""
     archive = open_archive(spark, source)
     store = SnapshotStore(spark, output_folder(spark, output, "snapshots"))
@@ -72,7 +74,7 @@ def preview_values(
     """The first non-null values of the date and money text columns of each snapshot, to see their formats."""
     archive = open_archive(spark, source, *columns)
     values = archive.unpivot(["arquivo", "linha"], list(map(quoted, columns)), "coluna", "valor")
-    first = first_per_group(values.where("valor IS NOT NULL"), ["arquivo", "coluna"], ["linha"], count, "linha")
+    first = first_per_group(values.where("valor IS NOT NULL"), ["arquivo", "coluna"], ["linha"], count)
     return first.select("arquivo", "coluna", "posicao", "linha", "valor")
 
 
@@ -86,7 +88,7 @@ def audit_sample(spark: SparkSession, source: Source, *, size: int = 20, seed: i
     rows = classify(snapshot_rows(open_archive(spark, source, "centro", "documento")))
     stratum = ["classificacao", "centro"]
     tickets = rows.selectExpr("linha", *stratum, "documento", f"xxhash64({seed:d}L, linha) AS ticket")
-    drawn = first_per_group(tickets, stratum, ["ticket", "linha"], size, "linha")
+    drawn = first_per_group(tickets, stratum, ["ticket", "linha"], size)
     sizes = rows.groupBy(*stratum).agg(*named(tamanho="count(*)"))
     weight = f"tamanho / least(tamanho, {size:d}) AS peso"
     return join_groups(drawn, sizes, stratum).selectExpr("linha", *stratum, "documento", "tamanho", weight)

@@ -21,6 +21,17 @@ def without_time_zones(table: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return table.withColumns({name: local_time(quoted(name), zone) for name in zoned})
 
 
+def without_zone_suffixes(table: DataFrame) -> DataFrame:
+    """Cut the zone suffix off every text value, in any column, that starts with a date and time."""
+    texts = {name: F.col(quoted(name)) for name, data_type in table.dtypes if data_type == "string"}
+    return table.withColumns(
+        {
+            name: F.when(parsing.starts_with_time(text), parsing.without_zone(text)).otherwise(text)
+            for name, text in texts.items()
+        }
+    )
+
+
 def with_clean_dates(fact: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Remove all zones, make ``data_execucao`` text and ``data_criacao`` a time, and give integer ``ano`` and ``mes``.
 
@@ -55,6 +66,12 @@ def drop_timezones(spark: SparkSession, source: Source, *, zone: str = LOCAL_ZON
     return without_time_zones(open_archive(spark, source), zone)
 
 
+@job
+def drop_zone_suffixes(spark: SparkSession, source: Source) -> DataFrame:
+    """The whole archive with the zone suffix cut off its text timestamps, whichever columns hold them."""
+    return without_zone_suffixes(open_archive(spark, source))
+
+
 @job
 def parse_timestamps(spark: SparkSession, source: Source) -> DataFrame:
     """The document date and entry time of each saved row, or null where unreadable, with the entry month."""

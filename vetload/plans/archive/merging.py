@@ -5,52 +5,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetload.functions.columns import named
+from vetload.operators.frames import stack
 from vetload.operators.joins import join_groups
-from vetload.plans.archive.selection import open_archive
+from vetload.plans.archive.selection import open_archive, snapshot_names
 from vetload.registry import job
 from vetload.sources.batch_table import BATCH, BatchTable
 from vetload.sources.tables import Source
 from vetload.workspace import output_folder
 
+_QUARANTINE = "quarentena"
+
 
 class MergedFact:
     """A stored fact in which each snapshot replaces all rows of the invoices that it has.
 
-    Applying a snapshot writes only that snapshot's rows, as one batch whose note records its name. Rows without
-    an invoice go to the batch's quarantine partition. Reading keeps each invoice's last batch.
+    Each merge publishes a new version of the table in one step, together with the snapshot's name and with its
+    rows that name no invoice, which go to a quarantine partition. A snapshot is a full extract and replaces
+    nearly every row anyway, so a version costs about as much to write as the snapshot itself.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(spark, path)
+        self._versions = BatchTable(spark, path)
 
     def applied(self) -> list[str]:
         """The names of the snapshots merged so far, in order."""
-        return [self._table.note(number)["arquivo"] for number in self._table.numbers()]
+        return [self._versions.note(number)["arquivo"] for number in self._versions.numbers()]
 
     def catch_up(self, archive: DataFrame) -> None:
         """Apply, in order of name, each snapshot of the archive that has not been applied yet."""
+        for name in snapshot_names(archive):
+            self.apply(name, archive.where(F.col("arquivo") == name))
+
+    def apply(self, name: str, snapshot: DataFrame) -> None:
+        """Merge one snapshot. Applying it again changes nothing."""
         applied = self.applied()
-        pending = archive.select("arquivo").where(~F.col("arquivo").isin(applied)).distinct()
-        for name in sorted(row.arquivo for row in pending.collect()):
-            if applied and name < applied[-1]:
-                raise ValueError(f"Snapshot {name} is older than {applied[-1]}, which is already merged")
-            rows = archive.where(F.col("arquivo") == name).selectExpr("*", "documento IS NULL AS quarentena")
-            self._table.write(len(applied) + 1, rows, ["quarentena"], arquivo=name)
-            applied.append(name)
+        if name in applied:
+            return
+        if applied and name < applied[-1]:
+            raise ValueError(f"Snapshot {name} is older than {applied[-1]}, which is already merged")
+        rows = snapshot.withColumns({"primeiro_arquivo": F.lit(name), "ativo": F.lit(True)})
+        if applied:
+            merged = _replacing(self.rows(), rows.where("documento IS NOT NULL"))
+            rows = stack([merged, rows.where("documento IS NULL")])
+        rows = rows.withColumn(_QUARANTINE, F.isnull("documento"))
+        self._versions.write(len(applied) + 1, rows, [_QUARANTINE], arquivo=name)
 
     def rows(self) -> DataFrame:
         """The latest rows of every invoice ever seen, with its first snapshot and whether the last one has it."""
-        numbers = self._table.numbers()
-        stored = self._table.read(numbers).where("NOT quarentena").drop("quarentena")
-        invoices = stored.groupBy("documento").agg(
-            *named(primeiro_arquivo="min(arquivo)", ativo=f"max({BATCH}) = {numbers[-1]}", **{BATCH: f"max({BATCH})"})
-        )
-        return join_groups(stored, invoices, ["documento", BATCH]).drop(BATCH)
+        return self._versions.read(self._versions.numbers()[-1:]).where(f"NOT {_QUARANTINE}").drop(_QUARANTINE, BATCH)
 
     def quarantine(self) -> DataFrame:
-        """The rows that could not be merged because they name no invoice."""
-        return self._table.read().where("quarentena").drop("quarentena", BATCH)
+        """The rows of all snapshots that could not be merged because they name no invoice."""
+        return self._versions.read().where(_QUARANTINE).drop(_QUARANTINE, BATCH, "primeiro_arquivo", "ativo")
+
+
+def _replacing(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived rows, which keep their invoice's first snapshot, and the stored rows of vanished invoices."""
+    known = stored.selectExpr("documento", "primeiro_arquivo AS known_since").distinct()
+    current = join_groups(arrived, known, ["documento"], "left")
+    current = current.withColumn("primeiro_arquivo", F.coalesce("known_since", "primeiro_arquivo"))
+    vanished = join_groups(stored, arrived.select("documento").distinct(), ["documento"], "left_anti")
+    return stack([current.drop("known_since"), vanished.withColumn("ativo", F.lit(False))])
 
 
 @job

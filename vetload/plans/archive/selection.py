@@ -30,18 +30,17 @@ def snapshot_rows(archive: DataFrame, position: int = 1) -> DataFrame:
     return archive.where(F.col("arquivo") == chosen.arquivo)
 
 
-def successions(rows: DataFrame) -> DataFrame:
-    """One row per snapshot, in order of name: ``arquivo``, whether it is the ``first``, and the ``next`` one."""
-    by_name = Window.orderBy("arquivo")
-    neighbours = named(first=F.isnull(F.lag("arquivo").over(by_name)), next=F.lead("arquivo").over(by_name))
-    return rows.select("arquivo").distinct().select("arquivo", *neighbours)
+def snapshot_names(rows: DataFrame) -> list[str]:
+    """The names of the snapshots by code point, which is their order in time. There is one per extract run."""
+    return sorted(row.arquivo for row in rows.select("arquivo").distinct().collect())
 
 
 def on_both_sides(rows: DataFrame) -> DataFrame:
-    """Line up each snapshot with the one before it, under the later one's name.
+    """Line up each snapshot with the one before it, under the later one's name. Nothing is shuffled.
 
     A row appears with ``later`` true in its own snapshot's comparison, and with ``later`` false in the next.
     """
-    sides = "array(struct(IF(first, NULL, arquivo) AS pair, true AS later), struct(next AS pair, false AS later))"
-    paired = rows.join(successions(rows), "arquivo").selectExpr("* EXCEPT (arquivo, first, next)", f"inline({sides})")
-    return paired.where("pair IS NOT NULL").withColumnRenamed("pair", "arquivo")
+    names = F.lit(snapshot_names(rows)).cast("array<string>")
+    sides = rows.withColumn("later", F.expr("explode(array(true, false))"))
+    place = (F.array_position(names, F.col("arquivo")) - F.col("later").cast("int")).cast("int")
+    return sides.withColumn("arquivo", F.when(place > 0, F.get(names, place))).where("arquivo IS NOT NULL")

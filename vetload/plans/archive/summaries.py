@@ -72,8 +72,8 @@ def preclassified_report(
     """
     fact = snapshot_rows(open_archive(spark, source, class_column)).withColumn("classificacao", F.col(class_column))
     classes = classify(fact.where("classificacao IS NOT NULL"), rules).groupBy("classificacao")
-    totals = classes.agg(*named(contagem="count(*)", total_horas="double(sum(hora))", stem=table_stem("classificacao")))
-    return totals.selectExpr(
+    totals = classes.agg(*named(contagem="count(*)", total_horas="double(sum(hora))"))
+    return totals.withColumn("stem", table_stem("classificacao")).selectExpr(
         "* EXCEPT (stem)",
         *(f"stem || '_{suffix}' AS tabela_{measure}" for measure, suffix in CLASS_SUFFIXES.items()),
         "count(*) OVER (PARTITION BY stem) > 1 AS colide",

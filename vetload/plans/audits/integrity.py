@@ -94,6 +94,8 @@ def animal_role_audit(spark: SparkSession, source: Source) -> DataFrame:
     lines = billing.with_registration(billing.product_lines(tables), tables, "animal_da_linha", "line_known")
 
     standing = "CASE WHEN {} IS NULL THEN 'nulo' WHEN {} THEN 'conhecido' ELSE 'desconhecido' END".format
-    roles = named(no_cabecalho=standing("numero_animal", "header_known"), na_linha=standing("animal_da_linha", "line_known"))
+    roles = named(
+        no_cabecalho=standing("numero_animal", "header_known"), na_linha=standing("animal_da_linha", "line_known")
+    )
     counts = named(linhas="count(*)", divergentes="count_if(numero_animal <> animal_da_linha)")
     return billing.with_centre(lines.join(invoices, "id"), tables).groupBy("centro", *roles).agg(*counts)

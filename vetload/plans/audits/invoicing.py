@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from vetload.functions.clock import MICROSECOND, MINUTE, micros_between, period_of
 from vetload.functions.columns import money_total, named
-from vetload.operators.joins import join_groups, lookup
+from vetload.operators.joins import broadcast_if_few, lookup
 from vetload.operators.quantiles import exact_quantiles
 from vetload.operators.sequences import close_followers, with_previous_number
 from vetload.plans.extract import billing
 from vetload.plans.extract.spec import DEFAULT_SPEC
 from vetload.registry import job
 from vetload.sources.tables import Source, open_tables
+from vetload.workspace import materialize
 
 # One line of a basket. Hashing skips nulls, so their places are marked.
 _BASKET_LINE = ", ".join(f"{name}, {name} IS NULL" for name in ("numero_produto", "quantidade", "valor_venda"))
@@ -82,10 +83,17 @@ def unbilled_cart_lines(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def price_outliers(spark: SparkSession, source: Source, *, factor: int = 5, min_lines: int = 5) -> DataFrame:
     """Lines priced over ``factor`` times their product's median, or as far under it: likely typing errors."""
-    lines = billing.invoiced_lines(open_tables(spark, source)).where("numero_produto IS NOT NULL AND pv > 0")
-    usual = exact_quantiles(lines, ["numero_produto"], "pv", {"mediana": 0.5}, interpolate=False)
-    compared = join_groups(lines, usual.where(f"n >= {min_lines:d}"), ["numero_produto"])
-    outliers = compared.where(f"pv > mediana * {factor:d} OR pv * {factor:d} < mediana")
+    tables = open_tables(spark, source)
+    invoices = billing.valid_invoices(tables)
+    lines = billing.product_lines(tables).where("numero_produto IS NOT NULL AND pv > 0")
+    invoiced = lines.join(invoices, "id", "left_semi")
+    usual = exact_quantiles(invoiced, ["numero_produto"], "pv", {"mediana": 0.5}, interpolate=False)
+    usual = materialize(usual.where(f"n >= {min_lines:d}"))
+
+    # Lines are compared during the scan, so only the few suspects are shuffled to meet their headers again.
+    compared = lines.join(broadcast_if_few(usual, usual.count()), "numero_produto")
+    suspects = compared.where(f"pv > mediana * {factor:d} OR pv * {factor:d} < mediana")
+    outliers = suspects.join(invoices, "id")
     ratio = "double(pv) / double(mediana) AS razao"
     return outliers.selectExpr("id AS id_cabecalho", "numero_produto", "pv", "mediana", ratio)
 

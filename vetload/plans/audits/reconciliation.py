@@ -13,8 +13,8 @@ from vetload.operators.joins import broadcast_if_small, lookup
 from vetload.plans.extract import billing, sales
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.plans.workload.monthly import monthly_totals, reportable
-from vetload.plans.workload.preparation import prepare, prepared_rows
-from vetload.plans.workload.rules import STANDARD_RULES, UNCLASSIFIED, RuleBook, class_ignoring_case
+from vetload.plans.workload.preparation import prepare
+from vetload.plans.workload.rules import STANDARD_RULES, UNCLASSIFIED, RuleBook, service_class
 from vetload.registry import job
 from vetload.sources.tables import Source, open_tables
 
@@ -28,7 +28,8 @@ def extract_funnel(spark: SparkSession, source: Source, *, spec: ExtractSpec = D
     tables = open_tables(spark, source)
     # A header takes its verdict into the join, instead of the columns that the verdict rests on.
     verdict = _first_failed(documento=spec.is_invoice(), estado=spec.is_standing(), data=spec.in_window())
-    headers = tables["invoice_headers"].select("id_centro", *named(id_cabecalho="id", has_header="true", verdict=verdict))
+    judged = named(id_cabecalho="id", has_header="true", verdict=verdict)
+    headers = tables["invoice_headers"].select("id_centro", *judged)
     prices = broadcast_if_small(tables["centre_prices"]).selectExpr("numero_produto", "id_centro", "true AS priced")
     services = billing.services(tables, spec).selectExpr("numero_produto", "true AS is_service")
 
@@ -41,7 +42,7 @@ def extract_funnel(spark: SparkSession, source: Source, *, spec: ExtractSpec = D
         F.lit("repetida"),
     )
     # All lines that pass are first booked as repeats; the extract's row count is then moved out of that stage.
-    extracted = sales.sales_rows(tables, spec).groupBy().count()
+    extracted = sales.ServiceLines(tables, spec).identities(sales.default_grain()).distinct().groupBy().count()
     bookings = [
         lines.groupBy(stage.alias("etapa")).count(),
         extracted.selectExpr("stack(2, 'repetida', -count, 'extraida', count) AS (etapa, count)"),
@@ -72,9 +73,8 @@ def merged_lines_audit(
     spark: SparkSession, source: Source, *, spec: ExtractSpec = DEFAULT_SPEC, rules: RuleBook = STANDARD_RULES
 ) -> DataFrame:
     """The lines and standard hours that the report loses because the extract keeps equal rows only once."""
-    rows = sales.at_grain(sales.qualifying_lines(open_tables(spark, source), spec), sales.default_grain())
-    copies = prepare(rows.groupBy(*sales.IDENTITY).count(), rules)
-    totals = monthly_totals(copies, linhas="sum(count)", horas_perdidas="double(sum(hora * (count - 1)))")
+    rows = prepare(sales.counted_rows(open_tables(spark, source), spec), rules)
+    totals = monthly_totals(rows, horas_perdidas="double(sum(hora * (linhas - 1)))", linhas="sum(linhas)")
     columns = "classificacao", "centro", "periodo", "linhas", "contagem", "horas_perdidas"
     return reportable(totals).where("linhas > contagem").selectExpr(*columns)
 
@@ -88,17 +88,18 @@ def extract_variant_comparison(
     The billing tables are joined once, for the lines that either extract takes.
     """
     variant = spec.variant()
-    lines = sales.qualifying_lines(open_tables(spark, source), replace(variant, end=spec.end))
+    lines = sales.ServiceLines(open_tables(spark, source), replace(variant, end=spec.end))
 
     def per_extract(in_variant: Column, in_default: Column) -> Column:
         return F.call_function("if", "variante", in_variant, in_default)
 
-    taken = per_extract(variant.in_window(), spec.in_window() & spec.is_service())
-    both = lines.withColumn("variante", F.expr("explode(array(false, true))")).where(taken)
+    both = lines.timed().withColumn("variante", F.expr("explode(array(false, true))"))
+    in_window = both.where(per_extract(variant.in_window(), spec.in_window()))
     variant_grain = sales.variant_grain()
     grain = {name: per_extract(variant_grain[name], default) for name, default in sales.default_grain().items()}
+    rows = lines.as_fact(in_window.withColumns(grain).selectExpr(*sales.IDENTITY, "variante").distinct())
     totals = monthly_totals(
-        prepare(sales.at_grain(both, grain, "variante").distinct(), rules),
+        prepare(rows.where(F.col("variante") | spec.is_service()), rules),
         contagem_variante="count_if(variante)",
         horas_variante="sum(IF(variante, hora, 0))",
     )
@@ -118,9 +119,11 @@ def unclassified_services(
     spark: SparkSession, source: Source, *, spec: ExtractSpec = DEFAULT_SPEC, rules: RuleBook = STANDARD_RULES
 ) -> DataFrame:
     """The extracted section and family pairs that match no class rule, and whether only their case is to blame."""
-    rows = prepared_rows(open_tables(spark, source), spec, rules).where(f"classificacao = '{UNCLASSIFIED}'")
+    unclassified = service_class(rules) == UNCLASSIFIED
+    rows = sales.sales_rows(open_tables(spark, source), spec, only=unclassified)
     totals = named(linhas="count(*)", produtos="count(DISTINCT cod_produto)", valor_venda=money_total("valor_venda"))
-    return rows.groupBy("secao", "familia").agg(*totals).withColumn("classe_sem_caixa", class_ignoring_case(rules))
+    pairs = rows.groupBy("secao", "familia").agg(*totals)
+    return pairs.withColumn("classe_sem_caixa", service_class(rules, ignore_case=True))
 
 
 def _first_failed(**conditions: Column) -> Column:

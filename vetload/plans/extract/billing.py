@@ -15,6 +15,7 @@ from vetload.sources.tables import Tables
 
 # The levels of the product hierarchy, and the product column that points into each.
 GROUP_LEVELS = {"secao": "id_seccao", "familia": "id_familia", "sub_familia": "id_sub_familia"}
+PRODUCT_LABELS = (*GROUP_LEVELS, "cod_produto", "produto")
 
 
 def valid_invoices(tables: Tables, spec: ExtractSpec = DEFAULT_SPEC) -> DataFrame:
@@ -42,13 +43,17 @@ def catalogue(tables: Tables) -> DataFrame:
     for level, key in GROUP_LEVELS.items():
         labels = groups.where(f"nivel = '{level}'").selectExpr(f"id AS {key}", f"descricao AS {level}")
         products = products.join(labels, key, "left")
-    return products.select("numero_produto", *GROUP_LEVELS, "cod_produto", "produto", is_club_product().alias("clube"))
+    return products.select("numero_produto", *PRODUCT_LABELS, is_club_product().alias("clube"))
+
+
+def per_product(frame: DataFrame, tables: Tables) -> DataFrame:
+    """Make a part of the catalogue ready for joining: it is broadcast if the tables behind it are small."""
+    return broadcast_if_small(frame, tables["products"], tables["product_groups"])
 
 
 def services(tables: Tables, spec: ExtractSpec = DEFAULT_SPEC) -> DataFrame:
     """The part of the catalogue that the keywords select."""
-    selected = catalogue(tables).where(spec.is_service())
-    return broadcast_if_small(selected, tables["products"], tables["product_groups"])
+    return per_product(catalogue(tables).where(spec.is_service()), tables)
 
 
 def with_prices(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
@@ -93,3 +98,13 @@ def invoice_label() -> Column:
 def list_price() -> Column:
     """The club price for club products, even if it is null, and the ordinary price for the others."""
     return F.expr("IF(clube, pvp4, pvp1)")
+
+
+def list_value() -> Column:
+    """List price times quantity. The discount is not taken off."""
+    return F.expr("pvp1 * quantidade")
+
+
+def treated_animal() -> Column:
+    """The invoice's animal if it is ``registrado``, else the line's, whether that is registered or not."""
+    return F.expr("IF(registrado, numero_animal, animal_da_linha)")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetload.functions.clock import SECOND, day_text, floor_to, nearest_minute, time_text
 from vetload.plans.extract import billing
+from vetload.plans.extract.billing import PRODUCT_LABELS
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.registry import job
 from vetload.sources.tables import Source, Tables, open_tables
 
+Grain = Mapping[str, Column]
+
 FACT_COLUMNS = (
     "centro",
     "dt_documento",
@@ -20,11 +25,7 @@ FACT_COLUMNS = (
     "cep_cliente",
     "bairro_cliente",
     "id_animal",
-    "secao",
-    "familia",
-    "sub_familia",
-    "cod_produto",
-    "produto",
+    *PRODUCT_LABELS,
     "quantidade",
     "preco_venda",
     "valor_venda",
@@ -33,35 +34,81 @@ FACT_COLUMNS = (
     "valor_total",
     "data_execucao",
 )
-# The address follows from the customer, and the list value from price and quantity. They cannot tell two
-# rows apart, so they are added after equal rows have been merged, and only by the jobs that need them.
-IDENTITY = tuple(name for name in FACT_COLUMNS if name not in ("cep_cliente", "bairro_cliente", "valor_total"))
+# Two fact rows are equal just if they are equal in these. ``servico`` stands for the product's five labels and
+# ``valores`` for the line's four amounts. The address and the list value follow from the others.
+IDENTITY = (
+    "data_criacao",
+    "centro",
+    "dt_documento",
+    "documento",
+    "id_cliente",
+    "id_animal",
+    "servico",
+    "valores",
+    "pvp1",
+    "data_execucao",
+)
 
 
-def qualifying_lines(tables: Tables, spec: ExtractSpec = DEFAULT_SPEC) -> DataFrame:
-    """Every invoice line that ``spec`` takes, repeats included, with its header and lookups.
+class ServiceLines:
+    """The way from the billing tables to the fact, for the services that ``spec`` and ``only`` select.
 
-    A line needs a price row at its invoice's centre. The invoice's animal is used if it is registered, else
-    the line's. Lines are cut down to services before their first shuffle, and get the long product labels
-    only after their last.
+    Lines are cut down to services before their first shuffle and travel in a compact form: a number stands in
+    for the product's labels, and the amounts stay packed in a struct, which shuffles copy without decoding its
+    wide decimals. ``as_fact`` undoes both once equal rows have been merged.
     """
-    services = billing.services(tables, spec)
-    invoices = billing.valid_invoices(tables, spec).where(spec.in_window())
-    invoices = billing.with_registration(invoices, tables, "numero_animal", "registrado")
-
-    lines = billing.product_lines(tables, spec).join(services, "numero_produto", "left_semi")
-    lines = billing.with_performance_time(lines.join(invoices, "id"), tables)
-    lines = billing.with_centre(billing.with_prices(lines, tables), tables).join(services, "numero_produto")
-    return lines.withColumns(
-        {
-            "dt_documento": F.to_date("data_documento"),
-            "id_animal": F.expr("IF(registrado, numero_animal, animal_da_linha)"),
-            "pvp1": billing.list_price(),
-        }
-    ).withColumnsRenamed({"numero_cliente": "id_cliente", "pv": "preco_venda", "sub_total_descontos": "desconto_rs"})
-
-
-def default_grain() -> dict[str, Column]:
+
+    def __init__(self, tables: Tables, spec: ExtractSpec = DEFAULT_SPEC, only: Column | None = None):
+        self._tables = tables
+        self._spec = spec
+        services = billing.catalogue(tables).where(spec.is_service())
+        self._services = services if only is None else services.where(only)
+
+    def billed(self) -> DataFrame:
+        """Every qualifying line beside its header, repeats included. It needs a price row at its invoice's centre."""
+        return self._priced(self._invoiced())
+
+    def timed(self) -> DataFrame:
+        """The same with the time each was performed, which costs a join with the cart lines."""
+        return self._priced(billing.with_performance_time(self._invoiced(), self._tables))
+
+    def identities(self, grain: Grain) -> DataFrame:
+        """The ``IDENTITY`` of every qualifying line, repeats included."""
+        return self.timed().withColumns(grain).selectExpr(*IDENTITY)
+
+    def with_labels(self, rows: DataFrame) -> DataFrame:
+        """Add the labels that ``servico`` stands for."""
+        labels = self._services.selectExpr("numero_produto AS servico", *PRODUCT_LABELS)
+        return rows.join(billing.per_product(labels, self._tables), "servico")
+
+    def as_fact(self, rows: DataFrame) -> DataFrame:
+        """Identities as fact rows with typed dates and no address."""
+        unpacked = self.with_labels(rows).selectExpr("* EXCEPT (servico, valores)", "valores.*")
+        return unpacked.withColumn("valor_total", billing.list_value())
+
+    def in_full(self, rows: DataFrame) -> DataFrame:
+        """Identities in all ``FACT_COLUMNS``, with the document date as text."""
+        fact = self.as_fact(billing.with_address(rows, self._tables))
+        return fact.withColumn("dt_documento", day_text("dt_documento")).selectExpr(*FACT_COLUMNS)
+
+    def _invoiced(self) -> DataFrame:
+        # Products that look the same in the fact are one service, so that their equal lines merge.
+        service = f"min(numero_produto) OVER (PARTITION BY {', '.join(PRODUCT_LABELS)}) AS servico"
+        services = billing.per_product(self._services.selectExpr("numero_produto", "clube", service), self._tables)
+        amounts = "struct(quantidade, pv AS preco_venda, valor_venda, sub_total_descontos AS desconto_rs) AS valores"
+        lines = billing.product_lines(self._tables, self._spec).join(services, "numero_produto")
+
+        invoices = billing.valid_invoices(self._tables, self._spec).where(self._spec.in_window())
+        invoices = billing.with_registration(invoices, self._tables, "numero_animal", "registrado")
+        return lines.selectExpr("*", amounts).join(invoices, "id").withColumn("id_animal", billing.treated_animal())
+
+    def _priced(self, lines: DataFrame) -> DataFrame:
+        priced = billing.with_centre(billing.with_prices(lines, self._tables), self._tables)
+        derived = {"dt_documento": F.to_date("data_documento"), "pvp1": billing.list_price()}
+        return priced.withColumns(derived).withColumnRenamed("numero_cliente", "id_cliente")
+
+
+def default_grain() -> Grain:
     """How finely the default extract tells lines apart: by invoice label, and by times to the second."""
     return {
         "documento": billing.invoice_label(),
@@ -70,7 +117,7 @@ def default_grain() -> dict[str, Column]:
     }
 
 
-def variant_grain() -> dict[str, Column]:
+def variant_grain() -> Grain:
     """The variant has no invoice label and keeps entry times to the minute, so it can merge across invoices."""
     return {
         "documento": F.expr("string(NULL)"),
@@ -79,34 +126,36 @@ def variant_grain() -> dict[str, Column]:
     }
 
 
-def at_grain(lines: DataFrame, grain: dict[str, Column], *extra: str) -> DataFrame:
-    """Qualifying lines as fact rows, in the columns that identify one. Repeats are still there."""
-    return lines.withColumns(grain).selectExpr(*IDENTITY, *extra)
-
+def sales_rows(tables: Tables, spec: ExtractSpec = DEFAULT_SPEC, only: Column | None = None) -> DataFrame:
+    """The rows of the default extract with typed dates and no address: what the analyses start from.
 
-def sales_rows(tables: Tables, spec: ExtractSpec = DEFAULT_SPEC) -> DataFrame:
-    """The rows of the default extract with typed dates and no address: what the analyses start from."""
-    return with_list_value(at_grain(qualifying_lines(tables, spec), default_grain()).distinct())
+    ``only`` is a condition on the product's labels. Given here, it takes effect before the first shuffle.
+    """
+    lines = ServiceLines(tables, spec, only)
+    return lines.as_fact(lines.identities(default_grain()).distinct())
 
 
 def variant_rows(tables: Tables, spec: ExtractSpec = DEFAULT_SPEC) -> DataFrame:
     """The same for the variant extract."""
-    return with_list_value(at_grain(qualifying_lines(tables, spec.variant()), variant_grain()).distinct())
+    lines = ServiceLines(tables, spec.variant())
+    return lines.as_fact(lines.identities(variant_grain()).distinct())
 
 
-def in_fact_layout(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Fact rows as snapshots keep them: all 20 columns, with the address, and with the dates as text."""
-    as_text = {
-        "dt_documento": day_text("dt_documento"),
-        "data_criacao": time_text("data_criacao"),
-        "data_execucao": time_text("data_execucao"),
-    }
-    return billing.with_address(rows, tables).withColumns(as_text).selectExpr(*FACT_COLUMNS)
+def counted_rows(tables: Tables, spec: ExtractSpec = DEFAULT_SPEC) -> DataFrame:
+    """The rows of ``sales_rows``, each with the number of equal invoice ``linhas`` that it stands for."""
+    lines = ServiceLines(tables, spec)
+    return lines.as_fact(lines.identities(default_grain()).groupBy(*IDENTITY).agg(F.count("*").alias("linhas")))
+
+
+def with_times_as_text(fact: DataFrame, names: Sequence[str] = ("data_criacao", "data_execucao")) -> DataFrame:
+    """The fact with its times as snapshots keep them."""
+    return fact.withColumns({name: time_text(name) for name in names})
 
 
-def with_list_value(rows: DataFrame) -> DataFrame:
-    """Add ``valor_total``: list price times quantity. The discount is not taken off."""
-    return rows.withColumn("valor_total", F.expr("pvp1 * quantidade"))
+def typed_extract(tables: Tables, spec: ExtractSpec, grain: Grain) -> DataFrame:
+    """The distinct rows of an extract in all 20 columns, with both times still typed."""
+    lines = ServiceLines(tables, spec)
+    return lines.in_full(lines.identities(grain).distinct())
 
 
 @job
@@ -115,13 +164,10 @@ def sales_extract(spark: SparkSession, source: Source, *, spec: ExtractSpec = DE
 
     Lines that are equal in all 20 columns come once, since the fact has no line number to tell them apart.
     """
-    tables = open_tables(spark, source)
-    return in_fact_layout(sales_rows(tables, spec), tables)
+    return with_times_as_text(typed_extract(open_tables(spark, source), spec, default_grain()))
 
 
 @job
 def sales_extract_variant(spark: SparkSession, source: Source, *, spec: ExtractSpec = DEFAULT_SPEC) -> DataFrame:
     """The fact with anaesthesia added, a window of whole dates, typed times and no invoice label."""
-    tables = open_tables(spark, source)
-    rows = billing.with_address(variant_rows(tables, spec), tables)
-    return rows.withColumn("dt_documento", day_text("dt_documento")).selectExpr(*FACT_COLUMNS).drop("documento")
+    return typed_extract(open_tables(spark, source), spec.variant(), variant_grain()).drop("documento")

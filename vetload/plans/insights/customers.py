@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vetload.functions.clock import period_of
@@ -11,7 +11,7 @@ from vetload.functions.text import trimmed
 from vetload.operators.components import with_component
 from vetload.operators.joins import join_groups
 from vetload.plans.extract import billing
-from vetload.plans.extract.sales import sales_rows
+from vetload.plans.extract.sales import ServiceLines, sales_rows
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.plans.workload.rules import RETURN_VISIT, VISITS
 from vetload.registry import job
@@ -41,14 +41,14 @@ def follow_up_returns(
     spark: SparkSession, source: Source, *, within_days: int = 30, spec: ExtractSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The share of consultations that a return visit at any centre follows soon, per centre and month."""
-    rows = sales_rows(open_tables(spark, source), spec).dropna(subset=["id_animal", "data_criacao"])
-    visits = rows.withColumn("familia", trimmed("familia")).where(F.col("familia").isin(*VISITS))
+    lines = ServiceLines(open_tables(spark, source), spec, only=trimmed("familia").isin(*VISITS))
+    visits = lines.with_labels(lines.billed()).dropna(subset=["id_animal", "data_criacao"])
     # One row per day, centre and kind of visit is left of an animal, however often it is billed.
-    days = visits.selectExpr(
-        "id_animal", "centro", "date(data_criacao) AS dia", f"familia = '{RETURN_VISIT}' AS is_return"
-    ).distinct()
-    later_days = "PARTITION BY id_animal ORDER BY unix_date(dia) DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    waits = days.selectExpr("*", f"datediff(min(IF(is_return, dia, NULL)) OVER ({later_days}), dia) AS wait")
+    kind = named(dia="date(data_criacao)", is_return=trimmed("familia") == RETURN_VISIT)
+    days = visits.select("id_animal", "centro", *kind).distinct()
+    backwards = Window.partitionBy("id_animal").orderBy(F.unix_date("dia").desc())
+    next_return = F.expr("min(IF(is_return, dia, NULL))").over(backwards.rangeBetween(Window.unboundedPreceding, -1))
+    waits = days.withColumn("wait", F.datediff(next_return, "dia"))
 
     consultations = waits.where("NOT is_return AND centro IS NOT NULL")
     followed = f"wait <= {within_days:d}"

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vetload.functions.columns import named
 from vetload.operators.itemsets import frequent_sets
 from vetload.operators.pagerank import pagerank
+from vetload.operators.transitions import items_of, transitions, visit_words
 from vetload.plans.extract import billing
-from vetload.plans.extract.sales import qualifying_lines
+from vetload.plans.extract.sales import ServiceLines
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.registry import job
 from vetload.sources.tables import Source, open_tables
@@ -19,9 +20,14 @@ from vetload.workspace import materialize
 
 @job
 def service_bundles(spark: SparkSession, source: Source, *, min_invoices: int = 3, one_in: int = 2000) -> DataFrame:
-    """Pairs and triples of products billed together on ``min_invoices`` invoices, and on one in ``one_in``, at least."""
-    lines = billing.invoiced_lines(open_tables(spark, source)).where("numero_produto IS NOT NULL")
-    bundles = frequent_sets(lines.select("id", "numero_produto"), min_invoices, Fraction(1, one_in))
+    """Pairs and triples of products that are often billed together, as candidates for packages.
+
+    A set must be on ``min_invoices`` invoices, and on one invoice in ``one_in``, at least.
+    """
+    tables = open_tables(spark, source)
+    contents = billing.product_lines(tables).select("id", "numero_produto").dropna().distinct()
+    invoiced = contents.join(billing.valid_invoices(tables), "id", "left_semi")
+    bundles = frequent_sets(invoiced, min_invoices, Fraction(1, one_in))
     return bundles.toDF("produto_a", "produto_b", "produto_c", "faturas", "suporte", "lift")
 
 
@@ -29,29 +35,19 @@ def service_bundles(spark: SparkSession, source: Source, *, min_invoices: int =
 def service_pathway_rank(
     spark: SparkSession, source: Source, *, within_days: int = 90, spec: ExtractSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Services ranked by how strongly animals' paths of care lead to them from one visit to the next (PageRank)."""
-    lines = qualifying_lines(open_tables(spark, source), spec)
-    given = materialize(lines.selectExpr("id_animal", "date(data_criacao) AS dia", "cod_produto AS node").dropna().distinct())
-    links = materialize(pathway_links(given, within_days))
-
-    ends = links.selectExpr("stack(2, target, 1, 0, source, 0, 1) AS (node, origens, destinos)")
-    ends = ends.union(given.selectExpr("node", "0", "0"))
-    nodes = materialize(ends.groupBy("node").agg(*named(origens="sum(origens)", destinos="sum(destinos)")))
-    ranked = pagerank(nodes, links).join(nodes, "node")
-    return ranked.selectExpr("node AS cod_produto", "score AS pontuacao", "origens", "destinos")
+    """Services ranked by how strongly animals' paths of care lead to them from one visit to the next (PageRank).
 
-
-def pathway_links(given: DataFrame, within_days: int) -> DataFrame:
-    """How many animals had the service ``source`` on one visit and ``target`` on their next, soon after.
-
-    ``given`` has the distinct ``id_animal``, ``dia`` and service ``node``. Visits are not multiplied out into
-    pairs of services: per animal and service, the sets of the following visits are united first. So an animal
-    yields each link once, and the catalogue and the calendar bound all that is gathered for it.
+    Products that share a code are one service. ``origens`` and ``destinos`` count its links in and out.
     """
-    visits = given.groupBy("id_animal", "dia").agg(*named(services="collect_list(node)"))
-    in_order = "OVER (PARTITION BY id_animal ORDER BY dia)"
-    steps = visits.selectExpr("*", f"lead(services) {in_order} AS next", f"datediff(lead(dia) {in_order}, dia) AS wait")
-    leads = steps.where(f"wait <= {within_days:d}").selectExpr("id_animal", "explode(services) AS source", "next")
-    reached = leads.groupBy("id_animal", "source").agg(*named(targets="array_distinct(flatten(collect_set(next)))"))
-    links = reached.selectExpr("source", "explode(targets) AS target").where("source <> target")
-    return links.groupBy("source", "target").agg(*named(weight="count(*)"))
+    tables = open_tables(spark, source)
+    coded = tables["products"].where("codigo IS NOT NULL")
+    nodes = coded.selectExpr("numero AS numero_produto", "min(numero) OVER (PARTITION BY codigo) AS node")
+    given = ServiceLines(tables, spec).billed().join(billing.per_product(nodes, tables), "numero_produto")
+    visits = materialize(visit_words(given.selectExpr("id_animal", "date(data_criacao) AS dia", "node").dropna()))
+    links = materialize(transitions(visits, within_days))
+
+    scores = pagerank(materialize(items_of(visits).toDF("node")), links)
+    ends = links.selectExpr("stack(2, target, 1, 0, source, 0, 1) AS (node, origens, destinos)")
+    degrees = ends.groupBy("node").agg(*named(origens="sum(origens)", destinos="sum(destinos)"))
+    ranked = scores.join(degrees, "node", "left").fillna(0).join(coded.withColumnRenamed("numero", "node"), "node")
+    return ranked.selectExpr("codigo AS cod_produto", "score AS pontuacao", "origens", "destinos")

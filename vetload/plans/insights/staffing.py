@@ -26,7 +26,8 @@ def workload_by_weekday_hour(
 ) -> DataFrame:
     """Services by the weekday (1 is Monday) and hour they were performed, or else entered, for planning shifts."""
     rows = prepared_rows(open_tables(spark, source), spec, rules)
-    timed = rows.selectExpr("*", "coalesce(data_execucao, data_criacao) AS momento").dropna(subset=["centro", "momento"])
+    timed = rows.selectExpr("*", "coalesce(data_execucao, data_criacao) AS momento")
+    timed = timed.where("centro IS NOT NULL AND momento IS NOT NULL")
     slots = timed.groupBy(*TEAM, *named(dia_semana="weekday(momento) + 1", hora_dia="hour(momento)"))
     totals = named(contagem="count(*)", total_horas="double(sum(hora))", sem_execucao="count_if(data_execucao IS NULL)")
     return slots.agg(*totals)

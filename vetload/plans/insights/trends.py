@@ -71,7 +71,8 @@ def workload_trends(
     first, last = (moment.year * 12 + moment.month - 1 for moment in (spec.start, spec.end))
     totals = reportable(monthly_totals(prepared_rows(open_tables(spark, source), spec, rules)))
     totals = totals.selectExpr("*", "ano * 12 + mes - 1 AS month").where(f"month BETWEEN {first} AND {last}")
-    series = totals.groupBy("classificacao", "centro").agg(*named(hours="map_from_entries(collect_list((month, horas)))"))
+    by_month = named(hours="map_from_entries(collect_list((month, horas)))")
+    series = totals.groupBy("classificacao", "centro").agg(*by_month)
     months = series.selectExpr("*", f"explode(sequence({first}, {last})) AS month").selectExpr(
         "* EXCEPT (hours)", "month div 12 AS ano", "month % 12 + 1 AS mes", "coalesce(hours[month], 0) AS horas"
     )
@@ -100,4 +101,6 @@ def workload_custom_rules(
     rows = variant_rows(open_tables(spark, source), spec).where("centro IS NOT NULL")
     current = classify(rows).withColumnsRenamed({"classificacao": "classe_atual", "hora": "hora_atual"})
     moves = classify(current, rules).groupBy("centro", "classe_atual", *named(classe_nova="classificacao"))
-    return moves.agg(*named(contagem="count(*)", horas_atuais="double(sum(hora_atual))", horas_novas="double(sum(hora))"))
+    return moves.agg(
+        *named(contagem="count(*)", horas_atuais="double(sum(hora_atual))", horas_novas="double(sum(hora))")
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vetload.functions.clock import period_of
 from vetload.functions.columns import named
@@ -12,12 +13,13 @@ from vetload.operators.intervals import flag_covered, merge_intervals
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.plans.wards.stays import INTENSIVE, ORDINARY, labelled_stays
 from vetload.plans.workload.monthly import CELL, monthly_totals, reportable
-from vetload.plans.workload.preparation import prepared_rows
+from vetload.plans.workload.preparation import reported_rows
 from vetload.plans.workload.rules import STANDARD_RULES, RuleBook
 from vetload.registry import job
 from vetload.sources.tables import Source, open_tables
 
 TRANSFER_HOURS = 6
+OUTPATIENT = "Externo"
 
 
 @job
@@ -59,11 +61,12 @@ def inpatient_workload(
 ) -> DataFrame:
     """The monthly workload split by where the animal was at the time: in intensive care, on a ward or at home."""
     tables = open_tables(spark, source)
-    services = prepared_rows(tables, spec, rules).selectExpr(
+    rows = reported_rows(tables, spec, rules).selectExpr(
         *CELL, "hora", "id_animal AS numero_animal", "coalesce(data_execucao, data_criacao) AS momento"
     )
+    # Simultaneous services are summed first, so even a huge invoice is only a few points in time.
     placed = flag_covered(
-        services,
+        monthly_totals(rows, "numero_animal", "momento"),
         labelled_stays(tables),
         key="numero_animal",
         at="momento",
@@ -71,6 +74,8 @@ def inpatient_workload(
         end="data_saida",
         flags={"intensive": f"tipo_zona = '{INTENSIVE}'", "admitted": "true"},
     )
-    context = f"CASE WHEN intensive THEN '{INTENSIVE}' WHEN admitted THEN '{ORDINARY}' ELSE 'Externo' END AS contexto"
-    totals = reportable(monthly_totals(placed.selectExpr("*", context), "contexto"))
-    return totals.selectExpr("classificacao", "centro", "periodo", "contexto", "contagem", "double(horas) AS total_horas")
+    context = F.when(F.col("intensive"), INTENSIVE).when(F.col("admitted"), ORDINARY).otherwise(OUTPATIENT)
+    totals = placed.groupBy(*CELL, context.alias("contexto")).agg(
+        *named(contagem="sum(contagem)", total_horas="double(sum(horas))")
+    )
+    return reportable(totals).select("classificacao", "centro", "periodo", "contexto", "contagem", "total_horas")

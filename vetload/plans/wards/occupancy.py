@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vetload.functions.clock import micros_between, period_of, wall_clock
 from vetload.functions.columns import named
-from vetload.operators.intervals import peak_overlap
+from vetload.operators.intervals import earlier_rows, peak_overlap
 from vetload.plans.extract.spec import AS_OF
 from vetload.plans.wards.stays import MICROS_PER_HOUR, WARD, labelled_stays
 from vetload.registry import job
@@ -41,7 +41,7 @@ def daily_ward_census(
 
     # One row per first midnight is left of an animal, however many records it has.
     spans = nights.groupBy(*WARD, "numero_animal", "since").agg(*named(until="max(until)"))
-    earlier = Window.partitionBy(*WARD, "numero_animal").orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = earlier_rows([*WARD, "numero_animal"], "since")
     spans = spans.withColumn("since", F.greatest("since", F.max("until").over(earlier))).where("since < until")
 
     changes = spans.selectExpr(*WARD, "stack(2, since, 1, until, -1) AS (dia, change)")
@@ -75,5 +75,6 @@ def monthly_bed_hours(
 def peak_ward_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     """The most beds that each centre has needed at once per type of care, and when that first happened."""
     stays = labelled_stays(open_tables(spark, source)).dropna(subset=["unidade", "data_entrada"]).distinct()
-    peaks = peak_overlap(stays.where("data_saida IS NULL OR data_saida > data_entrada"), WARD, "data_entrada", "data_saida")
+    held = stays.where("data_saida IS NULL OR data_saida > data_entrada")
+    peaks = peak_overlap(held, WARD, "data_entrada", "data_saida")
     return peaks.toDF(*WARD, "estadias", "abertas", "pico", "pico_em")

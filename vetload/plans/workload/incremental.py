@@ -6,12 +6,13 @@ from collections import ChainMap
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetload.functions.clock import SECOND, period_of, wall_clock
 from vetload.functions.columns import money_total, named
 from vetload.functions.parsing import read_day
+from vetload.operators.joins import cut_down_to
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.plans.workload.preparation import prepare_sales
 from vetload.plans.workload.rules import STANDARD_RULES, RuleBook
@@ -22,6 +23,7 @@ from vetload.workspace import output_folder
 
 # The entry times at which the history is cut into its first loads.
 BACKFILL_CUTS = (datetime(2025, 1, 1), datetime(2025, 4, 1))
+MONTH = "mes_documento"
 
 
 class IncrementalFact:
@@ -31,7 +33,9 @@ class IncrementalFact:
     older month. Equal rows share their entry second, hence their load, and none is ever stored twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: ExtractSpec = DEFAULT_SPEC, rules: RuleBook = STANDARD_RULES):
+    def __init__(
+        self, spark: SparkSession, path: str, spec: ExtractSpec = DEFAULT_SPEC, rules: RuleBook = STANDARD_RULES
+    ):
         self._table = BatchTable(spark, path)
         self._spec = spec
         self._rules = rules
@@ -42,20 +46,18 @@ class IncrementalFact:
         return datetime.fromisoformat(self._table.note(numbers[-1])["before"]) if numbers else None
 
     def load(self, tables: Tables, before: datetime) -> None:
-        """Add the invoices entered since the last load and before ``before``. The first load takes undated ones too."""
+        """Add the invoices entered since the last load and before ``before``. The first also takes undated ones."""
         since, before = self.loaded_before(), before.replace(microsecond=0)
         if since and before <= since:
             return
         entered = F.col("data_criacao")
         is_new = entered < wall_clock(before)
         is_new = is_new & (entered >= wall_clock(since)) if since else is_new | entered.isNull()
-        new = ChainMap({"invoice_headers": tables["invoice_headers"].where(is_new)}, tables)
 
-        rows = prepare_sales(self._table.spark, new, spec=self._spec, rules=self._rules)
-        rows = rows.withColumn("mes_documento", period_of(read_day("dt_documento")))
-        number = len(self._table.numbers()) + 1
+        rows = prepare_sales(self._table.spark, _increment(tables, is_new), spec=self._spec, rules=self._rules)
         # Rebalancing gives each month few files, yet splits a month that is too large for one task.
-        self._table.write(number, rows.hint("rebalance", "mes_documento"), ["mes_documento"], before=before.isoformat())
+        rows = rows.withColumn(MONTH, period_of(read_day("dt_documento"))).hint("rebalance", MONTH)
+        self._table.write(len(self._table.numbers()) + 1, rows, [MONTH], before=before.isoformat())
 
     def catch_up(self, tables: Tables) -> None:
         """Load all that has been entered so far."""
@@ -66,6 +68,14 @@ class IncrementalFact:
         return self._table.read()
 
 
+def _increment(tables: Tables, is_new: Column) -> Tables:
+    """The tables with only the new headers, and with the two largest cut down to what those can refer to."""
+    headers = tables["invoice_headers"].where(is_new)
+    lines = cut_down_to(tables["invoice_lines"], "id_cabecalho", headers.select("id"))
+    cart = cut_down_to(tables["cart_lines"], "id", lines.select("id_linha_carrinho"))
+    return ChainMap({"invoice_headers": headers, "invoice_lines": lines, "cart_lines": cart}, tables)
+
+
 @job
 def incremental_fact_refresh(
     spark: SparkSession,
@@ -92,4 +102,4 @@ def incremental_fact_refresh(
         primeira_carga=f"min({BATCH})",
         ultima_carga=f"max({BATCH})",
     )
-    return fact.rows().groupBy("mes_documento").agg(*totals)
+    return fact.rows().groupBy(MONTH).agg(*totals)

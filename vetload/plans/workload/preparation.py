@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from vetload.functions.clock import local_time
 from vetload.functions.parsing import read_time
-from vetload.plans.extract.sales import sales_extract, sales_rows
+from vetload.plans.extract.sales import default_grain, sales_rows, typed_extract, with_times_as_text
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.plans.workload.rules import STANDARD_RULES, RuleBook, classify
 from vetload.registry import job
 from vetload.sources.schemas import require_columns
-from vetload.sources.tables import Source, Tables
+from vetload.sources.tables import Source, Tables, open_tables
 
 # The zone of the hospitals' wall clocks.
 LOCAL_ZONE = "-03:00"
@@ -60,4 +60,5 @@ def prepare_sales(
     spark: SparkSession, source: Source, *, spec: ExtractSpec = DEFAULT_SPEC, rules: RuleBook = STANDARD_RULES
 ) -> DataFrame:
     """The extract with a typed entry time, its year and month, the service class and the standard hours."""
-    return prepare(sales_extract(spark, source, spec=spec), rules)
+    fact = typed_extract(open_tables(spark, source), spec, default_grain())
+    return prepare(with_times_as_text(fact, ["data_execucao"]), rules)

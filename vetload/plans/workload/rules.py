@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vetload.functions.columns import all_of
+from vetload.functions.columns import all_of, as_column
 from vetload.functions.text import ascii_upper, trimmed
 from vetload.sources.schemas import require_columns
 
@@ -35,6 +35,11 @@ class Rule:
     except_families: Sequence[str] = ()
     centres: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        conditions = self.classes, self.sections, self.families, self.except_families, self.centres
+        if any(isinstance(values, str) for values in conditions):
+            raise ValueError(f"Each condition of the rule for {self.result!r} must be a list of labels")
+
     def holds(self, is_among: Callable[[str, Sequence[str]], Column]) -> Column:
         wanted = {
             "classificacao": self.classes,
@@ -55,6 +60,12 @@ class RuleBook:
     classes: Sequence[Rule]
     hours: Sequence[Rule]
 
+    def __post_init__(self) -> None:
+        if any(rule.classes or rule.centres or not isinstance(rule.result, str) for rule in self.classes):
+            raise ValueError("A class rule gives a name, and depends on section and family alone")
+        if not all(isinstance(rule.result, int | float) and 0 <= rule.result < 100 for rule in self.hours):
+            raise ValueError("An hour rule gives a number from 0 to 99.99")
+
     @classmethod
     def from_file(cls, path: str | PathLike) -> RuleBook:
         """Read ``{"classes": [...], "hours": [...]}``, where each rule is an object with the fields of Rule."""
@@ -102,11 +113,12 @@ def classify(fact: DataFrame, rules: RuleBook = STANDARD_RULES) -> DataFrame:
     return labelled.withColumn("hora", _first_match(rules.hours, is_among, 0).cast(HOURS_TYPE)).drop(*labels)
 
 
-def class_ignoring_case(rules: RuleBook = STANDARD_RULES) -> Column:
-    """The class that the rules would give if they ignored ASCII case."""
+def service_class(rules: RuleBook = STANDARD_RULES, ignore_case: bool = False) -> Column:
+    """The class that the rules give, or would give if they ignored ASCII case, as one expression."""
+    fold = ascii_upper if ignore_case else as_column
 
     def is_among(label: str, values: Sequence[str]) -> Column:
-        return ascii_upper(trimmed(label)).isin(*(ascii_upper(F.lit(value)) for value in values))
+        return fold(trimmed(label)).isin(*(fold(F.lit(value)) for value in values))
 
     return _first_match(rules.classes, is_among, UNCLASSIFIED)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vetload.operators.frames import no_rows
+from vetload.operators.joins import join_groups
 from vetload.sources.folders import Folder
 
 BATCH = "carga"
@@ -68,12 +69,15 @@ class KeyedTable:
     Those before it are no longer needed, and are left to the owner's retention policy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], full_every: int = 100):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], full_every: int = 30):
         self._batches = BatchTable(spark, path)
         self._schema = schema
         self._keys = list(keys)
         self._full_every = full_every
 
+    def has(self, number: int) -> bool:
+        return self._batches.has(number)
+
     def upsert(self, number: int, rows: DataFrame) -> None:
         """Store ``rows``, which are unique by key, as batch ``number``. Repeating a number does nothing."""
         live = self._live_numbers()
@@ -88,7 +92,9 @@ class KeyedTable:
         if not live:
             return no_rows(self._batches.spark, self._schema.toNullable().toDDL())
         stored = self._batches.read(live)
-        return self._latest(stored if among is None else stored.join(among, self._keys, "left_semi"))
+        if among is not None:
+            stored = join_groups(stored, among.select(*self._keys).distinct(), self._keys, "left_semi")
+        return self._latest(stored) if len(live) > 1 else stored.select(*self._schema.names)
 
     def _live_numbers(self) -> list[int]:
         numbers = self._batches.numbers()

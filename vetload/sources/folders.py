@@ -1,4 +1,8 @@
-"""Folders on any file system that Spark can reach, and all-or-nothing publishing into them."""
+"""Folders on any file system that Spark can reach, and all-or-nothing publishing into them.
+
+Publishing renames a finished folder. That is one step on HDFS, on mounted file systems and on object stores
+with a hierarchical namespace, but a copy on flat ones.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import cached_property
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
@@ -42,8 +46,10 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        child = type(self)(self.spark, f"{self.path}/{name}")
+        child._configuration, child._file_system = self._configuration, self._file_system
+        return child
 
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
@@ -109,17 +115,21 @@ class Folder:
         return f"{moment:{STAMP_FORMAT}}"
 
     @contextmanager
-    def draft(self) -> Iterator[Folder]:
+    def draft(self) -> Iterator[Draft]:
         """A new hidden folder to write into. What has not been published when the block ends is discarded."""
-        draft = self / _STAGING / uuid.uuid4().hex
+        draft = Draft(self.spark, f"{self.path}/{_STAGING}/{uuid.uuid4().hex}")
         self._file_system.mkdirs(draft._hadoop_path)
         try:
             yield draft
         finally:
             self._file_system.delete(draft._hadoop_path, True)
 
+
+class Draft(Folder):
+    """A folder that this run has just made under a random name. Nothing else is ever moved or removed."""
+
     def publish_as(self, target: Folder) -> None:
-        """Make this draft visible in one step, by renaming it. Nothing is ever replaced."""
+        """Make the draft visible in one step, by renaming it. Nothing is ever replaced."""
         if target.exists():
             raise FileExistsError(f"{target.path} already exists")
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
@@ -127,5 +137,5 @@ class Folder:
         # If another writer took the name meanwhile, the rename has put this draft inside their folder.
         stray = target / self._hadoop_path.getName()
         if stray.exists():
-            self._file_system.delete(stray._hadoop_path, True)
+            self._file_system.rename(stray._hadoop_path, self._hadoop_path)
             raise FileExistsError(f"{target.path} was published by another run")

@@ -32,13 +32,13 @@ def stream_invoice_totals(
     inbox = open_inbox(spark, source)
     headers = inbox["invoice_headers"].selectExpr("id", "documento", "estado", "true AS is_header")
     lines = billing.product_lines(inbox).selectExpr("id", "valor_venda", "false AS is_header")
-    status = "CASE WHEN NOT any(is_header) THEN 'sem_cabecalho' WHEN every(is_header) THEN 'sem_linhas' ELSE 'completa' END"
+    status = F.when(~F.bool_or("is_header"), "sem_cabecalho").when(F.bool_and("is_header"), "sem_linhas")
     totals = named(
         documento="first(documento, true)",
         estado="first(estado, true)",
         linhas="count_if(NOT is_header)",
         valor=money_total("valor_venda"),
-        situacao=status,
+        situacao=status.otherwise("completa"),
     )
     documents = headers.unionByName(lines, allowMissingColumns=True).where("id IS NOT NULL").groupBy("id").agg(*totals)
     return StreamRun(spark, output, every_seconds).upsert(documents, ["id"])
@@ -46,7 +46,12 @@ def stream_invoice_totals(
 
 @job
 def stream_centre_activity(
-    spark: SparkSession, source: Source, *, lookups: Source, output: str | None = None, every_seconds: int | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    lookups: Source,
+    output: str | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each centre's issued and annulled invoices in 24-hour windows that start every six hours."""
     invoices = open_inbox(spark, source)["invoice_headers"].where(DEFAULT_SPEC.is_invoice())
@@ -77,10 +82,10 @@ def stream_animal_visits(
     longest_gap = timedelta(hours=pause_hours) - MICROSECOND
 
     def store(invoices: DataFrame, number: int) -> None:
-        known = table.rows(among=invoices.select("numero_animal").distinct())
-        parts = invoices.unionByName(known.selectExpr("numero_animal", "inline(cursos)"))
+        parts = invoices.unionByName(table.rows(among=invoices).selectExpr("numero_animal", "inline(cursos)"))
         courses = merge_intervals(parts, ["numero_animal"], "inicio", "fim", longest_gap, {"faturas": "sum"})
-        table.upsert(number, courses.groupBy("numero_animal").agg(*named(cursos="collect_list((inicio, fim, faturas))")))
+        per_animal = courses.groupBy("numero_animal").agg(*named(cursos="collect_list((inicio, fim, faturas))"))
+        table.upsert(number, per_animal)
 
     arriving = billing.valid_invoices(open_inbox(spark, source)).dropna(subset=["numero_animal", "data_criacao"])
     single = "numero_animal", "data_criacao AS inicio", "data_criacao AS fim", "1L AS faturas"

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +12,17 @@ from pyspark.sql.types import StructType
 from vetload.sources.batch_table import KeyedTable
 from vetload.workspace import output_folder
 
+# State has a row per document or animal and never expires, so it is kept on disk instead of on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = Lock()
+
 
 class StreamRun:
     """A streaming job's output folder, which holds its tables and its checkpoint, and the pace at which it runs.
@@ -28,7 +41,8 @@ class StreamRun:
 
     def for_each_batch(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
         writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**self._trigger)
-        query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        with _state_settings(self.spark):
+            query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
         try:
             query.awaitTermination()
         finally:
@@ -37,5 +51,27 @@ class StreamRun:
     def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep a streaming aggregate in the job's table, writing only the groups that each batch changes."""
         table = self.table(aggregate.schema, keys)
-        self.for_each_batch(aggregate, lambda changed, number: table.upsert(number, changed))
+
+        def store(changed: DataFrame, number: int) -> None:
+            if table.has(number):
+                # The rows of a repeated batch are already stored, but Spark's state advances only if it runs.
+                changed.write.format("noop").mode("append").save()
+            else:
+                table.upsert(number, changed)
+
+        self.for_each_batch(aggregate, store)
         return table.rows()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it has not chosen itself. A query copies them when it starts."""
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -14,7 +14,12 @@ from vetload.streaming.runner import StreamRun
 
 @job
 def stream_ward_board(
-    spark: SparkSession, source: Source, *, lookups: Source, output: str | None = None, every_seconds: int | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    lookups: Source,
+    output: str | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each animal's latest stay, and whether it is still in hospital.
 

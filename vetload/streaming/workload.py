@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vetload.functions.clock import period_of
+from vetload.functions.clock import wall_clock
 from vetload.functions.columns import named
-from vetload.operators.joins import is_small
-from vetload.operators.matrices import periods_of
-from vetload.plans.extract.sales import IDENTITY, sales_rows
+from vetload.operators.joins import cut_down_to, is_small, join_groups
+from vetload.plans.extract.sales import IDENTITY, ServiceLines, default_grain
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.plans.workload.monthly import CELL, monthly_report, monthly_totals, reportable
 from vetload.plans.workload.preparation import prepare
@@ -42,19 +41,20 @@ def stream_workload_report(
 ) -> DataFrame:
     """Keep the monthly workload report current as invoice lines arrive. ``lookups`` holds the other tables.
 
-    Equal rows count once however far apart they arrive, so a digest of every counted row is kept. The digests
-    lie in a Parquet table clustered by month rather than in executor state, and a batch reads its own months.
+    Equal rows count once however far apart they arrive, so every counted row is remembered. Those rows lie in a
+    Parquet table sorted by entry time rather than in executor state, and a batch reads only its own span of it.
     """
     tables = open_tables(spark, lookups)
     run = StreamRun(spark, output, every_seconds)
     counted = BatchTable(spark, f"{run.folder}/counted")
     report = run.table(StructType.fromDDL(_REPORT), CELL)
 
-    def store(lines: DataFrame, number: int) -> None:
+    def store(arrived: DataFrame, number: int) -> None:
+        lines = ServiceLines(_with_lines(tables, arrived), spec)
         if not counted.has(number):
-            rows = _not_yet_counted(_digested_rows(lines, tables, spec, rules), counted)
-            counted.write(number, rows.sortWithinPartitions("periodo"))
-        added = monthly_totals(counted.read([number]))
+            rows = lines.identities(default_grain()).dropna(subset=["centro", "data_criacao"]).distinct()
+            counted.write(number, _not_yet_counted(rows, counted).sortWithinPartitions("data_criacao"))
+        added = monthly_totals(prepare(lines.as_fact(counted.read([number])), rules))
         cells = added.unionByName(report.rows(among=added)).groupBy(*CELL)
         report.upsert(number, cells.agg(*named(contagem="sum(contagem)", horas=f"CAST(sum(horas) AS {_HOURS})")))
 
@@ -81,22 +81,21 @@ def stream_snapshot_reports(
     return reportable(stored).select("arquivo", "classificacao", "centro", "periodo", "contagem", *figures)
 
 
-def _digested_rows(lines: DataFrame, tables: Tables, spec: ExtractSpec, rules: RuleBook) -> DataFrame:
-    """The distinct reportable rows that a batch of lines gives, each reduced to a digest, its cell and its hours."""
-    # A small batch is broadcast for these two joins, and the large tables are then scanned but never shuffled.
-    used = {
-        table: tables[table].join(lines.selectExpr(f"{key} AS id"), "id", "left_semi")
-        for table, key in {"invoice_headers": "id_cabecalho", "cart_lines": "id_linha_carrinho"}.items()
-        if is_small(lines)
-    }
-    rows = sales_rows(ChainMap({"invoice_lines": lines}, used, tables), spec)
-    digested = rows.selectExpr("*", f"unhex(sha2(to_json(struct({', '.join(IDENTITY)})), 256)) AS digest")
-    reported = prepare(digested, rules).dropna(subset=["centro", "data_criacao"])
-    return reported.select("digest", *CELL, period_of("data_criacao").alias("periodo"), "hora")
+def _with_lines(tables: Tables, lines: DataFrame) -> Tables:
+    """The tables with only these lines, and with the two largest others cut down to what they can refer to."""
+    headers = cut_down_to(tables["invoice_headers"], "id", lines.select("id_cabecalho"))
+    cart = cut_down_to(tables["cart_lines"], "id", lines.select("id_linha_carrinho"))
+    return ChainMap({"invoice_lines": lines, "invoice_headers": headers, "cart_lines": cart}, tables)
 
 
 def _not_yet_counted(rows: DataFrame, counted: BatchTable) -> DataFrame:
     if not counted.numbers():
         return rows
-    rows = materialize(rows)
-    return rows.join(counted.read().where(F.col("periodo").isin(periods_of(rows))), "digest", "left_anti")
+    earlier = counted.read()
+    if not is_small(earlier):
+        rows = materialize(rows)
+        first, last = rows.agg(F.min("data_criacao"), F.max("data_criacao")).first()
+        if first is None:
+            return rows
+        earlier = earlier.where(F.col("data_criacao").between(wall_clock(first), wall_clock(last)))
+    return join_groups(rows, earlier, IDENTITY, "left_anti")
