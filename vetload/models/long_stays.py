@@ -34,10 +34,12 @@ def long_stay_risk(
     """
     stays = open_tables(spark, source)["stays"]
     completed = stays.where("data_saida > data_entrada").distinct()
-    described = completed.select("*", *named(longa=f"data_saida > data_entrada + INTERVAL {long_hours:d} HOURS", **_AT_ADMISSION))
+    is_long = f"data_saida > data_entrada + INTERVAL {long_hours:d} HOURS"
+    described = completed.select("*", *named(longa=is_long, **_AT_ADMISSION))
     hasher = FeatureHasher(inputCols=list(_AT_ADMISSION), outputCol="features", numFeatures=2**13)
 
     past = described.where(F.col("data_saida") < wall_clock(cut)).groupBy(*_AT_ADMISSION, *named(label="longa"))
     examples = hasher.transform(materialize(past.agg(*named(weight="count(*)"))))
     admitted = hasher.transform(described.where(F.col("data_entrada") >= wall_clock(cut)))
-    return with_probability(admitted, "risco", examples, [*_AT_ADMISSION, "label"]).select(*stays.columns, "longa", "risco")
+    scored = with_probability(admitted, "risco", examples, [*_AT_ADMISSION, "label"])
+    return scored.select(*stays.columns, "longa", "risco")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetload.functions.columns import named
@@ -74,15 +74,16 @@ def owner_segments(
     ]
     features = array_to_vector(F.array(*coordinates)).alias("features")
     points = customers.groupBy(*_HABITS).agg(*named(weight="count(*)")).select("*", features)
-    return with_cluster(customers.select("*", features), "segmento", points, _HABITS, segments, tol=0.01, maxIter=50).drop("features")
+    placed = customers.select("*", features)
+    return with_cluster(placed, "segmento", points, _HABITS, segments, tol=0.01, maxIter=50).drop("features")
 
 
-def _standing(moment: datetime, horizon: timedelta) -> str:
-    """SQL for what a customer's invoices say at ``moment``, with the ``label`` of whether they then came back."""
+def _standing(moment: datetime, horizon: timedelta) -> Column:
+    """An aggregate of what a customer's invoices say at ``moment``, with the ``label`` of whether they then came back."""
     start, end = (f"TIMESTAMP_NTZ '{time}'" for time in (moment, moment + horizon))
     past = f"IF(data_criacao < {start}, data_criacao, NULL)"
     invoices, absent, tenure = f"count({past})", f"datediff({start}, max({past}))", f"datediff({start}, min({past}))"
     recent = [f"count_if({past} >= {start} - INTERVAL {days} DAYS)" for days in _RECENT_DAYS]
     features = ", ".join(f"log1p({figure})" for figure in (invoices, absent, tenure, *recent))
     returned = f"any(data_criacao >= {start} AND data_criacao < {end})"
-    return f"struct({invoices} AS faturas, {absent} AS dias_ausente, array({features}) AS features, {returned} AS label)"
+    return F.struct(*named(faturas=invoices, dias_ausente=absent, features=f"array({features})", label=returned))

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetload.functions.clock import wall_clock
 from vetload.functions.columns import named
 from vetload.models.learning import with_cluster
-from vetload.operators.joins import join_groups
+from vetload.operators.frames import no_rows
+from vetload.operators.joins import broadcast_if_few, join_groups
 from vetload.plans.extract import billing
 from vetload.registry import job
 from vetload.sources.tables import Source, open_tables
 from vetload.workspace import materialize
 
 _PRODUCT_FEATURES = 2**13
+# Even a product that everybody buys weighs a little, since a vector of zeros has no cosine.
+_LEAST_WEIGHT = 0.01
 
 
 @job
@@ -31,13 +34,16 @@ def service_recommendations(
     work is linear in the purchases, and the catalogue bounds every list.
     """
     lines = billing.invoiced_lines(open_tables(spark, source))
-    purchases = lines.select("numero_cliente", "numero_produto", (F.col("data_criacao") < wall_clock(cut)).alias("past"))
+    purchases = lines.select("numero_cliente", "numero_produto", *named(past=F.col("data_criacao") < wall_clock(cut)))
     histories = named(
         bought="sort_array(collect_set(IF(past, numero_produto, NULL)))",
         later="collect_set(IF(past, NULL, numero_produto))",
     )
     customers = purchases.dropna().distinct().groupBy("numero_cliente").agg(*histories).where("size(bought) > 0")
-    customers = materialize(_with_taste(materialize(customers), groups))
+    customers = materialize(customers)
+    if customers.isEmpty():
+        return no_rows(spark, "numero_cliente bigint, posicao int, numero_produto bigint, comprou boolean")
+    customers = materialize(_with_taste(customers, groups))
 
     unbought = f"array_except(slice(ranking, 1, size(bought) + {count:d}), bought)"
     offers = join_groups(customers, _rankings(customers, groups), ["taste"]).selectExpr(
@@ -50,15 +56,20 @@ def service_recommendations(
 def _with_taste(customers: DataFrame, groups: int) -> DataFrame:
     """Cluster by the cosine of purchase vectors in which rare products weigh more than those everybody buys."""
     hashed = HashingTF(inputCol="bought", outputCol="counts", numFeatures=_PRODUCT_FEATURES).transform(customers)
-    weighted = IDF(inputCol="counts", outputCol="features").fit(hashed).transform(hashed).selectExpr("*", "1 AS weight")
-    clustered = with_cluster(weighted, "taste", weighted, ["numero_cliente"], groups, distanceMeasure="cosine", maxIter=15)
-    return clustered.select(*customers.columns, "taste")
+    rarity = IDF(inputCol="counts").fit(hashed).idf + _LEAST_WEIGHT
+    scaler = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
+    points = scaler.transform(hashed).withColumn("weight", F.lit(1))
+    tastes = with_cluster(points, "taste", points, ["numero_cliente"], groups, distanceMeasure="cosine", maxIter=10)
+    return tastes.select(*customers.columns, "taste")
 
 
 def _rankings(customers: DataFrame, groups: int) -> DataFrame:
     """Per taste, every product ever bought: by that group's buyers, then by all buyers, then by number."""
     buyers = customers.selectExpr("taste", "explode(bought) AS product").groupBy("product", "taste").count()
-    products = buyers.groupBy("product").agg(*named(everyone="sum(count)", by_taste="map_from_entries(collect_list((taste, count)))"))
+    popularity = named(everyone="sum(count)", by_taste="map_from_entries(collect_list((taste, count)))")
+    products = materialize(buyers.groupBy("product").agg(*popularity))
+
     placed = products.selectExpr("*", f"explode(sequence(0, {groups - 1:d})) AS taste")
     order = "(-coalesce(by_taste[taste], 0) AS own, -everyone AS overall, product)"
-    return placed.groupBy("taste").agg(*named(ranking=f"sort_array(collect_list({order})).product"))
+    rankings = placed.groupBy("taste").agg(*named(ranking=f"sort_array(collect_list({order})).product"))
+    return broadcast_if_few(rankings, products.count() * groups)

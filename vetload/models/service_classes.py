@@ -26,15 +26,19 @@ def service_class_suggestion(spark: SparkSession, source: Source, *, rules: Rule
     its own share taken out of them: an exact leave-one-out prediction, from a single fit.
     """
     rows = classify(open_archive(spark, source, "produto"), rules).where("produto IS NOT NULL")
-    names = rows.groupBy("produto", "classificacao").count().groupBy("produto")
-    names = materialize(names.agg(*named(linhas="sum(count)", classificacao="min_by(classificacao, (-count, classificacao))")))
-    sizes = dict(sorted(names.where(f"classificacao <> '{UNCLASSIFIED}'").groupBy("classificacao").count().collect()))
+    commonest = named(linhas="sum(count)", classificacao="min_by(classificacao, (-count, classificacao))")
+    names = rows.groupBy("produto", "classificacao").count().groupBy("produto").agg(*commonest)
+    words = F.array_distinct(F.regexp_extract_all(canonical_name("produto"), F.lit(r"(\p{L}+)")))
+    described = materialize(names.withColumn("words", words))
+
+    labelled = described.where(F.col("classificacao") != UNCLASSIFIED)
+    sizes = dict(sorted(labelled.groupBy("classificacao").count().collect()))
     if not sizes:
-        return names.selectExpr("*", "string(NULL) AS classe_sugerida", "double(NULL) AS confianca")
+        return described.selectExpr(*names.columns, "string(NULL) AS classe_sugerida", "double(NULL) AS confianca")
 
     classes = F.lit(list(sizes))
-    labelled = names.withColumn("label", F.array_position(classes, F.col("classificacao")))
-    scored = _leave_one_out_scores(labelled, list(sizes.values())).withColumn("best", F.array_max("scores"))
+    numbered = described.withColumn("label", F.array_position(classes, F.col("classificacao")))
+    scored = _leave_one_out_scores(numbered, list(sizes.values())).withColumn("best", F.array_max("scores"))
     suggestion = named(
         classe_sugerida=F.element_at(classes, F.expr("int(array_position(scores, best))")),
         confianca="try_divide(1, aggregate(scores, 0D, (total, score) -> total + coalesce(exp(score - best), 0)))",
@@ -43,19 +47,22 @@ def service_class_suggestion(spark: SparkSession, source: Source, *, rules: Rule
 
 
 def _leave_one_out_scores(names: DataFrame, sizes: list[int]) -> DataFrame:
-    """Add ``scores``: each class's log odds, or null for a class that no other name has. ``label`` counts from 1."""
-    words = F.array_distinct(F.regexp_extract_all(canonical_name("produto"), F.lit(r"(\p{L}+)")))
-    occurrences = materialize(names.withColumn("words", words)).selectExpr(*names.columns, "explode_outer(words) AS word")
+    """Replace ``words`` by ``scores``: each class's log odds, or null for a class that no other name has.
+
+    ``sizes`` are the names per class. A name's ``label`` is the place of its class, from 1, or 0 for none.
+    """
+    kept = [column for column in names.columns if column != "words"]
+    occurrences = names.selectExpr(*kept, "explode_outer(words) AS word")
     labels = range(1, len(sizes) + 1)
     counts = {f"uses_{label}": f"count_if(label = {label})" for label in labels}
     vocabulary = occurrences.groupBy("word").agg(*named(uses="count_if(label > 0)", **counts))
 
     def score(label: int) -> str:
-        prior = f"try_divide(nullif({sizes[label - 1]} - int(label = {label}), 0), {sum(sizes)} - int(label > 0))"
-        in_class, in_all = f"uses_{label} - int(label = {label})", "uses - int(label > 0)"
-        evidence = f"ln(({in_class} + {_SMOOTHING} * {prior}) / ({in_all} + {_SMOOTHING}) / {prior})"
+        own, own_any = f"int(label = {label})", "int(label > 0)"
+        prior = f"try_divide(nullif({sizes[label - 1]} - {own}, 0), {sum(sizes)} - {own_any})"
+        given_word = f"(uses_{label} - {own} + {_SMOOTHING} * {prior}) / (uses - {own_any} + {_SMOOTHING})"
         # Decimals add up to the same total in any order.
-        return f"ln({prior}) + sum(CAST({evidence} AS decimal(18,12)))"
+        return f"ln({prior}) + sum(CAST(ln({given_word} / {prior}) AS decimal(18,12)))"
 
     scores = named(scores=f"array({', '.join(map(score, labels))})")
-    return join_groups(occurrences, vocabulary, ["word"]).groupBy(*names.columns).agg(*scores)
+    return join_groups(occurrences, vocabulary, ["word"]).groupBy(*kept).agg(*scores)

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from vetload.functions.columns import named, quoted
 from vetload.functions.parsing import read_day
-from vetload.operators.joins import join_groups
+from vetload.operators.joins import broadcast_if_few, join_groups
 from vetload.operators.ranking import first_per_group
-from vetload.plans.archive.selection import open_archive, snapshot_rows
+from vetload.plans.archive.selection import open_archive, snapshot_names, snapshot_rows
 from vetload.plans.workload.rules import STANDARD_RULES, RuleBook, classify
 from vetload.registry import job
 from vetload.sources.snapshots import SnapshotStore
 from vetload.sources.tables import Source
-from vetload.workspace import output_folder
+from vetload.workspace import materialize, output_folder
 
 # The archive's columns that hold dates or money as text.
 FORMATTED_COLUMNS = ("dt_documento", "data_criacao", "valor_venda", "ano_doc", "mes_doc")
@@ -67,6 +67,22 @@ def restored_snapshot(
     return store.read(snapshot) if snapshot else archive.limit(0)
 
 
+@job
+def named_snapshot(spark: SparkSession, source: Source, *, name: str | None = None) -> DataFrame:
+    """All rows and columns of one snapshot of the archive: the one called ``name``, or the last by name."""
+    archive = open_archive(spark, source)
+    name = name or max(snapshot_names(archive), default=None)
+    return archive.where(F.col("arquivo") == F.lit(name))
+
+
+@job
+def preview_rows(spark: SparkSession, source: Source, *, count: int = 3) -> DataFrame:
+    """The first rows of each snapshot, in full."""
+    archive = open_archive(spark, source)
+    first = materialize(first_per_group(archive.select("arquivo", "linha"), ["arquivo"], ["linha"], count))
+    return archive.join(broadcast_if_few(first.drop("arquivo"), first.count()), "linha")
+
+
 @job
 def preview_values(
     spark: SparkSession, source: Source, *, columns: Sequence[str] = FORMATTED_COLUMNS, count: int = 5

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetload.functions.columns import named
+from vetload.functions.text import trimmed
 from vetload.plans.archive.selection import open_archive, snapshot_rows
-from vetload.plans.workload.monthly import by_centre_and_month
+from vetload.plans.workload.monthly import PERIOD_ORDER, by_centre_and_month
 from vetload.plans.workload.preparation import with_entry_month
-from vetload.plans.workload.publishing import CLASS_SUFFIXES, table_stem
+from vetload.plans.workload.publishing import with_table_names
 from vetload.plans.workload.rules import STANDARD_RULES, RuleBook, classify
 from vetload.registry import job
 from vetload.sources.tables import Source
@@ -23,6 +24,20 @@ def classify_sales(spark: SparkSession, source: Source, *, rules: RuleBook = STA
     return rows.selectExpr("linha", centre, "secao", "familia", "classificacao", "hora")
 
 
+@job
+def rule_labels(spark: SparkSession, source: Source) -> DataFrame:
+    """Every saved row's section, family and centre as the rules see them: trimmed, and empty instead of null."""
+    labels = "secao", "familia", "centro"
+    return open_archive(spark, source, *labels).select("linha", *(trimmed(label).alias(label) for label in labels))
+
+
+@job
+def distinct_classes(spark: SparkSession, source: Source, *, rules: RuleBook = STANDARD_RULES) -> DataFrame:
+    """The service classes that occur anywhere in the archive, by name."""
+    classes = classify(open_archive(spark, source), rules).select("classificacao")
+    return classes.dropna().distinct().orderBy("classificacao")
+
+
 @job
 def class_distribution(spark: SparkSession, source: Source, *, rules: RuleBook = STANDARD_RULES) -> DataFrame:
     """The classes of each snapshot with their rows and mean hours, numbered by size and by name."""
@@ -58,7 +73,7 @@ def monthly_measure_fallback(
     """The newest snapshot by centre and month, unclassified, summing the measure named or else the likeliest."""
     fact = with_entry_month(snapshot_rows(open_archive(spark, source)))
     # One row per centre and month is left by now, so they can be numbered in one sequence.
-    order = "row_number() OVER (ORDER BY ano, mes, centro) AS ordem"
+    order = f"row_number() OVER (ORDER BY {', '.join(PERIOD_ORDER)}) AS ordem"
     return by_centre_and_month(fact, centre, measure).selectExpr("*", order)
 
 
@@ -72,9 +87,10 @@ def preclassified_report(
     """
     fact = snapshot_rows(open_archive(spark, source, class_column)).withColumn("classificacao", F.col(class_column))
     classes = classify(fact.where("classificacao IS NOT NULL"), rules).groupBy("classificacao")
-    totals = classes.agg(*named(contagem="count(*)", total_horas="double(sum(hora))"))
-    return totals.withColumn("stem", table_stem("classificacao")).selectExpr(
-        "* EXCEPT (stem)",
-        *(f"stem || '_{suffix}' AS tabela_{measure}" for measure, suffix in CLASS_SUFFIXES.items()),
-        "count(*) OVER (PARTITION BY stem) > 1 AS colide",
-    )
+    return with_table_names(classes.agg(*named(contagem="count(*)", total_horas="double(sum(hora))")))
+
+
+@job
+def report_table_names(spark: SparkSession, source: Source, *, rules: RuleBook = STANDARD_RULES) -> DataFrame:
+    """The names under which the archive's classes would be published, for trying a rule book before using it."""
+    return with_table_names(distinct_classes(spark, source, rules=rules))

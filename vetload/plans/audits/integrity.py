@@ -90,12 +90,11 @@ def broken_references(spark: SparkSession, source: Source) -> DataFrame:
 def animal_role_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per centre, whether the animals on invoices and on their lines are registered, and how often they differ."""
     tables = open_tables(spark, source)
-    invoices = billing.with_registration(billing.valid_invoices(tables), tables, "numero_animal", "header_known")
-    lines = billing.with_registration(billing.product_lines(tables), tables, "animal_da_linha", "line_known")
-
+    lines = billing.with_centre(billing.lines_with_registrations(tables), tables)
     standing = "CASE WHEN {} IS NULL THEN 'nulo' WHEN {} THEN 'conhecido' ELSE 'desconhecido' END".format
     roles = named(
-        no_cabecalho=standing("numero_animal", "header_known"), na_linha=standing("animal_da_linha", "line_known")
+        no_cabecalho=standing("numero_animal", "registrado"),
+        na_linha=standing("animal_da_linha", "registrado_na_linha"),
     )
     counts = named(linhas="count(*)", divergentes="count_if(numero_animal <> animal_da_linha)")
-    return billing.with_centre(lines.join(invoices, "id"), tables).groupBy("centro", *roles).agg(*counts)
+    return lines.groupBy("centro", *roles).agg(*counts)

@@ -72,6 +72,13 @@ def with_registration(rows: DataFrame, tables: Tables, animal: str, flag: str) -
     return lookup(rows, tables["animals"].selectExpr(f"numero AS {animal}", f"true AS {flag}"), animal, ["id"])
 
 
+def lines_with_registrations(tables: Tables, spec: ExtractSpec = DEFAULT_SPEC) -> DataFrame:
+    """The invoiced lines, flagged for the invoice's animal (``registrado``) and their own (``registrado_na_linha``)."""
+    invoices = with_registration(valid_invoices(tables, spec), tables, "numero_animal", "registrado")
+    lines = with_registration(product_lines(tables, spec), tables, "animal_da_linha", "registrado_na_linha")
+    return lines.join(invoices, "id")
+
+
 def performance_times(tables: Tables) -> DataFrame:
     """When each cart line was recorded at the point of care, as ``data_execucao``."""
     return tables["cart_lines"].selectExpr("id AS id_linha_carrinho", "data_criacao AS data_execucao")

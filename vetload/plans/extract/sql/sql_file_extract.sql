@@ -1,0 +1 @@
+{{sales_extract}}

@@ -10,6 +10,7 @@ from vetload.functions.columns import named
 from vetload.functions.text import contains_any
 from vetload.operators.joins import broadcast_if_small, join_groups
 from vetload.operators.quantiles import exact_quantiles
+from vetload.operators.ranking import first_rows
 from vetload.plans.extract.billing import with_centre
 from vetload.registry import job
 from vetload.sources.tables import Source, Tables, open_tables
@@ -44,6 +45,26 @@ def hospital_stays(spark: SparkSession, source: Source) -> DataFrame:
     return labelled_stays(open_tables(spark, source)).orderBy(F.desc_nulls_last("data_entrada"))
 
 
+@job
+def open_stays(spark: SparkSession, source: Source) -> DataFrame:
+    """The stay records without a discharge, newest first. Those at the end were probably never closed."""
+    return hospital_stays(spark, source).where("data_saida IS NULL").drop("data_saida")
+
+
+@job
+def newest_admissions(spark: SparkSession, source: Source, *, count: int = 5) -> DataFrame:
+    """The latest admissions, to see how fresh the ward records are."""
+    order = map(F.desc_nulls_last, ["data_entrada", "numero_animal", "data_saida", "unidade", "zona"])
+    return first_rows(labelled_stays(open_tables(spark, source)), list(order), count)
+
+
+@job
+def zone_types(spark: SparkSession, source: Source) -> DataFrame:
+    """Which zones count as intensive care at which centre, with the number of stay records in each."""
+    zones = labelled_stays(open_tables(spark, source)).groupBy("unidade", "zona", "tipo_zona")
+    return zones.agg(*named(estadias="count(*)"))
+
+
 @job
 def stay_length_summary(spark: SparkSession, source: Source) -> DataFrame:
     """How long completed stays last per centre, type of care and year, with open and faulty records counted apart."""

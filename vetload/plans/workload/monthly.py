@@ -14,6 +14,7 @@ from vetload.functions.parsing import read_money
 from vetload.sources.schemas import MissingColumnError, require_columns
 
 CELL = ("classificacao", "centro", "ano", "mes")
+PERIOD_ORDER = ("ano", "mes", "centro")
 
 # Parts of column names that suggest a centre or a measure, for facts without ``centro`` or ``hora``.
 CENTRE_HINTS = ("centr", "unit")
@@ -25,6 +26,7 @@ def monthly_totals(prepared: DataFrame, *keys: str, **more: str) -> DataFrame:
 
     Rows without class, centre or date form groups too. Each keyword adds an aggregate, as SQL.
     """
+    require_columns(prepared.columns, [*CELL, "hora"], "The prepared fact")
     return prepared.groupBy(*keys, *CELL).agg(*named(contagem="count(*)", horas="coalesce(sum(hora), 0)", **more))
 
 
@@ -39,6 +41,12 @@ def monthly_report(totals: DataFrame) -> DataFrame:
     return reportable(totals).selectExpr(*CELL, "periodo", "contagem", "double(horas) AS total_horas")
 
 
+def class_summary(totals: DataFrame) -> DataFrame:
+    """Rows and mean hours per class, over all groups, reportable or not."""
+    figures = named(contagem="sum(contagem)", media_horas="double(sum(horas)) / sum(contagem)")
+    return totals.where("classificacao IS NOT NULL").groupBy("classificacao").agg(*figures)
+
+
 def by_centre_and_month(fact: DataFrame, centre: str | None = None, measure: str | None = None) -> DataFrame:
     """Rows and the sum of a measure per centre and month, for any fact with ``ano`` and ``mes``.
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetload.functions.columns import quoted
-from vetload.sources.schemas import SCHEMAS, TEXT, WALL_CLOCK, conform, ddl
+from vetload.operators.profiling import integer_columns
+from vetload.sources.schemas import TEXT, WALL_CLOCK, conform, ddl
 from vetload.sources.tables import LazyTables
 
 FETCH_SIZE = 50_000
@@ -83,12 +84,17 @@ class DatabaseTables(LazyTables):
 
     def where(self, name: str, condition: str) -> DataFrame:
         """The rows of a table that meet ``condition``, as the database itself evaluates it."""
-        return self._read(name, f"SELECT * FROM ({self._query(name)}\n) t WHERE {condition}")
+        return self._read(name, f"SELECT * FROM ({self._select(name)}\n) t WHERE {condition}")
+
+    def query(self, query: str) -> DataFrame:
+        """The result of any ``SELECT``. It is shared out among the readers by its first integer column."""
+        integers = integer_columns(self._database.read(self._spark, query))
+        return self._database.read(self._spark, query, split_by=next(iter(integers), None))
 
     def _open(self, name: str) -> DataFrame:
-        return self._read(name, self._query(name))
+        return self._read(name, self._select(name))
 
-    def _query(self, name: str) -> str:
+    def _select(self, name: str) -> str:
         return self._queries.get(name, f"SELECT * FROM {name}").strip().rstrip(";")
 
     def _read(self, name: str, query: str) -> DataFrame:
