@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 from vetload.sources.schemas import SCHEMAS
@@ -61,6 +63,33 @@ def values_of(frame: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(frame, column)]
 
 
+def visible(folder: Path) -> list[str]:
+    """The names in a folder that readers do not skip."""
+    return sorted(path.name for path in folder.glob("[!_.]*"))
+
+
+class Prefetched:
+    """Computes the results for a module's selected tests side by side, since one small job leaves cores idle."""
+
+    def __init__(self, compute: Callable[[str], object], names: Iterable[str]):
+        with ThreadPoolExecutor(6) as pool:
+            self._futures = {name: pool.submit(compute, name) for name in dict.fromkeys(names)}
+
+    def __getitem__(self, name: str):
+        return self._futures[name].result()
+
+
+def selected_names(request: pytest.FixtureRequest) -> list[str]:
+    """The ``name`` parameter of each selected test of the module that uses the requesting fixture."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    return [test.callspec.params["name"] for test in tests if request.fixturename in test.fixturenames]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; after an action, with what adaptive execution made of it."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def plain(data_type: pa.DataType) -> str:
         return "instant" if pa.types.is_timestamp(data_type) and data_type.tz else str(data_type)

@@ -17,7 +17,6 @@ MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
-DAY = timedelta(days=1)
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 # The billing database's minute-precision type rounds up from this point of the minute.

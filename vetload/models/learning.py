@@ -39,7 +39,8 @@ def with_cluster(
     size = points.count()
     if min(size, clusters) < 2:
         return rows.withColumn(name, F.lit(0))
-    estimator = KMeans(k=clusters, seed=0, weightCol="weight", predictionCol=name, **settings)
+    # Only the row solver copes with fewer distinct points than clusters.
+    estimator = KMeans(k=clusters, seed=0, solver="row", weightCol="weight", predictionCol=name, **settings)
     return estimator.fit(_in_stable_order(points, key, size)).transform(rows)
 
 

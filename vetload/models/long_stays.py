@@ -28,7 +28,7 @@ _AT_ADMISSION = {
 def long_stay_risk(
     spark: SparkSession, source: Source, *, cut: datetime = datetime(2025, 1, 1), long_hours: int = 72
 ) -> DataFrame:
-    """The chance, judged at admission, that a stay from ``cut`` on is long, beside whether it was.
+    """The chance, estimated at admission, that a stay from ``cut`` on is long, beside whether it was.
 
     The model learns from the stays discharged before ``cut``, counted per combination of features.
     """

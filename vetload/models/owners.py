@@ -79,7 +79,7 @@ def owner_segments(
 
 
 def _standing(moment: datetime, horizon: timedelta) -> Column:
-    """An aggregate of what a customer's invoices say at ``moment``, with the ``label`` of whether they then came back."""
+    """An aggregate of what a customer's invoices say at ``moment``, and whether they then came back."""
     start, end = (f"TIMESTAMP_NTZ '{time}'" for time in (moment, moment + horizon))
     past = f"IF(data_criacao < {start}, data_criacao, NULL)"
     invoices, absent, tenure = f"count({past})", f"datediff({start}, max({past}))", f"datediff({start}, min({past}))"

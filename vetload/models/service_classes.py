@@ -40,7 +40,7 @@ def service_class_suggestion(spark: SparkSession, source: Source, *, rules: Rule
     numbered = described.withColumn("label", F.array_position(classes, F.col("classificacao")))
     scored = _leave_one_out_scores(numbered, list(sizes.values())).withColumn("best", F.array_max("scores"))
     suggestion = named(
-        classe_sugerida=F.element_at(classes, F.expr("int(array_position(scores, best))")),
+        classe_sugerida=F.try_element_at(classes, F.expr("int(array_position(scores, best))")),
         confianca="try_divide(1, aggregate(scores, 0D, (total, score) -> total + coalesce(exp(score - best), 0)))",
     )
     return scored.select(*names.columns, *suggestion)

@@ -11,8 +11,8 @@ from vetload.operators.joins import join_groups
 from vetload.workspace import materialize
 
 _STEPS_PER_CHECKPOINT = 8
-# The chance of leaving the jump node. Below 1, so that a walk without links cannot oscillate.
-_JUMP_ON = 0.8
+# The chance of leaving the jump node. Well below 1, so that a walk with few links does not oscillate.
+_JUMP_ON = 0.6
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:

@@ -7,5 +7,6 @@ totals AS (
     GROUP BY classificacao
 )
 SELECT classificacao, contagem, total_horas, stem || '_Contagem' AS tabela_contagem, stem || '_Horas' AS tabela_horas,
-       EXISTS (SELECT 1 FROM totals other WHERE other.stem = t.stem AND other.classificacao <> t.classificacao) AS colide
+       EXISTS (SELECT 1 FROM totals other WHERE other.stem = t.stem
+           AND other.classificacao <> t.classificacao) AS colide
 FROM totals t

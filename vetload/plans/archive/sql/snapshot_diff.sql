@@ -1,9 +1,11 @@
 WITH pairs AS ({{snapshot_pairs}}),
 rows_before AS (
-    SELECT later, s.* EXCLUDE (linha, arquivo, gravado_em, ano_doc, mes_doc) FROM saved_extracts s JOIN pairs ON arquivo = earlier
+    SELECT later, s.* EXCLUDE (linha, arquivo, gravado_em, ano_doc, mes_doc)
+    FROM saved_extracts s JOIN pairs ON arquivo = earlier
 ),
 rows_after AS (
-    SELECT later, s.* EXCLUDE (linha, arquivo, gravado_em, ano_doc, mes_doc) FROM saved_extracts s JOIN pairs ON arquivo = later
+    SELECT later, s.* EXCLUDE (linha, arquivo, gravado_em, ano_doc, mes_doc)
+    FROM saved_extracts s JOIN pairs ON arquivo = later
 ),
 marks AS (
     SELECT later, documento, 'new' AS mark FROM (FROM rows_after EXCEPT ALL FROM rows_before)

@@ -26,10 +26,10 @@ FUNNEL_STAGES = ("cabecalho", "tipo_linha", "documento", "estado", "data", "prec
 def extract_funnel(spark: SparkSession, source: Source, *, spec: ExtractSpec = DEFAULT_SPEC) -> DataFrame:
     """Every raw invoice line counted under the first rule of the extract that removes it, or as extracted."""
     tables = open_tables(spark, source)
-    # A header takes its verdict into the join, instead of the columns that the verdict rests on.
-    verdict = _first_failed(documento=spec.is_invoice(), estado=spec.is_standing(), data=spec.in_window())
-    judged = named(id_cabecalho="id", has_header="true", verdict=verdict)
-    headers = tables["invoice_headers"].select("id_centro", *judged)
+    # A header takes its first fault into the join, instead of the columns that show it.
+    header_fault = _first_failed(documento=spec.is_invoice(), estado=spec.is_standing(), data=spec.in_window())
+    checked = named(id_cabecalho="id", has_header="true", header_fault=header_fault)
+    headers = tables["invoice_headers"].select("id_centro", *checked)
     prices = broadcast_if_small(tables["centre_prices"]).selectExpr("numero_produto", "id_centro", "true AS priced")
     services = billing.services(tables, spec).selectExpr("numero_produto", "true AS is_service")
 
@@ -37,7 +37,7 @@ def extract_funnel(spark: SparkSession, source: Source, *, spec: ExtractSpec = D
     lines = lines.join(prices, ["numero_produto", "id_centro"], "left").join(services, "numero_produto", "left")
     stage = F.coalesce(
         _first_failed(cabecalho=F.col("has_header"), tipo_linha=spec.is_product_line()),
-        "verdict",
+        "header_fault",
         _first_failed(preco=F.col("priced"), servico=F.col("is_service")),
         F.lit("repetida"),
     )

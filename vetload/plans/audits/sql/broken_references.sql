@@ -8,7 +8,8 @@ WITH targets AS (
     UNION ALL SELECT 'id_zona', id FROM care_zones
 ),
 pointers AS (
-    SELECT 'invoice_lines' AS tabela, unnest(['id_cabecalho', 'numero_produto', 'numero_animal', 'id_linha_carrinho']) AS coluna
+    SELECT 'invoice_lines' AS tabela,
+           unnest(['id_cabecalho', 'numero_produto', 'numero_animal', 'id_linha_carrinho']) AS coluna
     UNION ALL SELECT 'invoice_headers', unnest(['numero_cliente', 'numero_animal', 'id_empresa', 'id_centro'])
     UNION ALL SELECT 'stays', unnest(['numero_animal', 'id_centro', 'id_zona'])
 ),

@@ -2,7 +2,8 @@ WITH texts AS (
     SELECT 'invoice_headers' AS tabela, coluna, valor FROM invoice_headers
         UNPIVOT INCLUDE NULLS (valor FOR coluna IN (documento, serie, estado))
     UNION ALL SELECT 'invoice_lines', 'tipo_linha', tipo_linha FROM invoice_lines
-    UNION ALL SELECT 'products', coluna, valor FROM products UNPIVOT INCLUDE NULLS (valor FOR coluna IN (codigo, descricao))
+    UNION ALL SELECT 'products', coluna, valor FROM products
+        UNPIVOT INCLUDE NULLS (valor FOR coluna IN (codigo, descricao))
     UNION ALL SELECT 'saved_extracts', coluna, valor FROM saved_extracts
         UNPIVOT INCLUDE NULLS (valor FOR coluna IN (
             arquivo, centro, dt_documento, documento, data_criacao, cep_cliente, bairro_cliente,

@@ -42,6 +42,12 @@ class ExtractSpec:
     families: tuple[str, ...] = SERVICE_FAMILIES
     fold_codes: bool = False
 
+    def __post_init__(self) -> None:
+        if self.start.tzinfo or self.end.tzinfo:
+            raise ValueError("The books are kept on the local wall clock, so the window takes no time zone")
+        if self.end < self.start:
+            raise ValueError(f"The window ends at {self.end}, before its start at {self.start}")
+
     def variant(self) -> ExtractSpec:
         """The same with anaesthesia added and the window taken as two dates, so it ends at a midnight."""
         sections = (*self.sections, VARIANT_SECTION)

@@ -3,7 +3,8 @@ visits AS (SELECT id_animal, centro, data_criacao::DATE AS dia, f FROM ({{trimme
 waits AS (
     SELECT *, (SELECT min(r.dia - c.dia) FROM visits r
                WHERE r.f = 'Retorno' AND r.id_animal = c.id_animal AND r.dia - c.dia BETWEEN 1 AND 30) AS wait
-    FROM (SELECT DISTINCT id_animal, centro, dia FROM visits WHERE f IN ('Consulta', 'Consultas') AND centro IS NOT NULL) c
+    FROM (SELECT DISTINCT id_animal, centro, dia FROM visits WHERE f IN ('Consulta', 'Consultas')
+        AND centro IS NOT NULL) c
 )
 SELECT centro, strftime(dia, '%Y-%m') AS periodo, count(*) AS consultas, count(wait) AS com_retorno,
        count(wait) / count(*) AS taxa, avg(wait) AS dias_medios

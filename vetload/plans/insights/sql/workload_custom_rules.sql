@@ -1,6 +1,7 @@
 WITH fact AS (SELECT * FROM ({{sales_extract_variant}}) WHERE centro IS NOT NULL),
 proposed AS (
-    SELECT *, CASE WHEN s = 'Cardiologia' THEN {classe: 'Cardiologia', horas: if(f IN ('Consulta', 'Consultas'), 1.50, 0.75)}
+    SELECT *, CASE WHEN s = 'Cardiologia'
+           THEN {classe: 'Cardiologia', horas: if(f IN ('Consulta', 'Consultas'), 1.50, 0.75)}
                    WHEN s = 'Imagem' THEN {classe: 'Imagem', horas: if(c = 'RB', 0.50, 0.67)}
                    WHEN s = 'Anestesia' OR f = 'Cirurgia' THEN {classe: 'Bloco Cirurgico', horas: 3.00}
                    WHEN f IN ('Retorno', 'Consulta') THEN {classe: 'Clinica', horas: 1.00}

@@ -1,5 +1,6 @@
 WITH known AS (
-    SELECT * FROM ({{hospital_stays}}) WHERE numero_animal IS NOT NULL AND unidade IS NOT NULL AND data_entrada IS NOT NULL
+    SELECT * FROM ({{hospital_stays}}) WHERE numero_animal IS NOT NULL AND unidade IS NOT NULL
+           AND data_entrada IS NOT NULL
 ),
 midnights AS (
     SELECT *, unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-06-16', INTERVAL 1 DAY)) AS midnight

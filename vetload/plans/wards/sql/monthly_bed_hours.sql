@@ -3,7 +3,8 @@ WITH months AS (
     FROM (SELECT DISTINCT * FROM ({{hospital_stays}}) WHERE unidade IS NOT NULL AND data_entrada IS NOT NULL)
 ),
 pieces AS (
-    SELECT *, epoch_us(least(coalesce(data_saida, 'infinity'), first_day + INTERVAL 1 MONTH, TIMESTAMP '2025-06-16 12:00:00'))
+    SELECT *, epoch_us(least(coalesce(data_saida, 'infinity'), first_day + INTERVAL 1 MONTH,
+           TIMESTAMP '2025-06-16 12:00:00'))
               - epoch_us(greatest(data_entrada, first_day)) AS micros
     FROM months
 )

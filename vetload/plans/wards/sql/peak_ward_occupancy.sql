@@ -1,5 +1,6 @@
 WITH held AS (
-    SELECT DISTINCT * FROM ({{hospital_stays}}) WHERE unidade IS NOT NULL AND coalesce(data_saida, 'infinity') > data_entrada
+    SELECT DISTINCT * FROM ({{hospital_stays}}) WHERE unidade IS NOT NULL
+           AND coalesce(data_saida, 'infinity') > data_entrada
 ),
 levels AS (
     SELECT t.unidade, t.tipo_zona, t.data_entrada AS pico_em, count(*) AS pico

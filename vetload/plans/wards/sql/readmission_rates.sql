@@ -2,7 +2,8 @@ WITH episodes AS ({{care_episodes}}),
 discharges AS (
     SELECT *, EXISTS (
         SELECT 1 FROM episodes later
-        WHERE later.numero_animal = e.numero_animal AND later.inicio > e.inicio AND later.inicio <= e.fim + INTERVAL 720 HOUR
+        WHERE later.numero_animal = e.numero_animal AND later.inicio > e.inicio
+            AND later.inicio <= e.fim + INTERVAL 720 HOUR
     ) AS readmitted
     FROM episodes e
     WHERE fim IS NOT NULL

@@ -1,6 +1,7 @@
 WITH report AS ({{workload_report_from_snapshot}}),
 periods AS (
-    SELECT DISTINCT classificacao, periodo, dense_rank() OVER (PARTITION BY classificacao ORDER BY periodo)::INT AS coluna
+    SELECT DISTINCT classificacao, periodo,
+           dense_rank() OVER (PARTITION BY classificacao ORDER BY periodo)::INT AS coluna
     FROM report
 ),
 cells AS (

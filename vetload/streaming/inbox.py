@@ -11,6 +11,8 @@ from vetload.sources.schemas import SCHEMAS, ddl
 from vetload.sources.tables import LazyTables, Source, Tables
 
 FILES_PER_BATCH = 1000
+# By default Spark ignores a file that was last modified a week before the newest one, as late files often are.
+_ANY_AGE = "36500d"
 
 
 def open_inbox(spark: SparkSession, source: Source) -> Tables:
@@ -25,7 +27,7 @@ class Inbox(LazyTables):
         super().__init__()
         self._spark = spark
         self._folder = folder
-        self._options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+        self._options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": _ANY_AGE}
 
     def _open(self, name: str) -> DataFrame:
         reader = self._spark.readStream.schema(ddl(SCHEMAS[name])).options(**self._options)
