@@ -38,9 +38,14 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.call_function("div", as_column(end) - as_column(start), interval(MICROSECOND))
 
 
+def epoch_micros(time: ColumnOrName) -> Column:
+    """``time`` as an integer: the wall-clock microseconds since 1970."""
+    return micros_between(F.expr(_EPOCH), time)
+
+
 def floor_to(time: ColumnOrName, step: timedelta) -> Column:
     """The start of the ``step``-long slot that holds ``time``."""
-    excess = F.pmod(micros_between(F.expr(_EPOCH), time), F.lit(step // MICROSECOND))
+    excess = F.pmod(epoch_micros(time), F.lit(step // MICROSECOND))
     return as_column(time) - interval(MICROSECOND) * excess
 
 

@@ -34,6 +34,11 @@ def money_total(amount: str, scale: int = 4) -> str:
     return f"CAST(coalesce(sum({amount}), 0) AS decimal(38,{scale}))"
 
 
+def row_hash(names: Iterable[str], seed: int = 0) -> str:
+    """SQL for a 64-bit hash of the columns. Spark's hashes skip nulls, so their places are hashed as well."""
+    return f"xxhash64({seed:d}, {', '.join(f'{name}, {name} IS NULL' for name in names)})"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition is, and everywhere if there is none."""
     conditions = list(conditions)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vetload.functions.columns import named
+from vetload.functions.columns import named, row_hash
 from vetload.plans.archive.selection import on_both_sides, open_archive
 from vetload.plans.extract.sales import FACT_COLUMNS
 from vetload.plans.workload.monthly import monthly_totals, reportable
@@ -21,9 +21,12 @@ def snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
     """The invoices that appeared, vanished or changed between each snapshot and the one before it.
 
     Rows are compared as multisets: the later snapshot's count +1, the earlier one's -1, and equal rows cancel.
+    Within its invoice a row is known by a 128-bit digest, so the 20 columns themselves are never shuffled.
     """
-    rows = on_both_sides(open_archive(spark, source, *FACT_COLUMNS).selectExpr("arquivo", *FACT_COLUMNS))
-    copies = rows.groupBy("arquivo", *FACT_COLUMNS).agg(*named(depois="count_if(later)", antes="count_if(NOT later)"))
+    digest = {f"digest_{seed}": row_hash(FACT_COLUMNS, seed) for seed in (1, 2)}
+    rows = open_archive(spark, source, *FACT_COLUMNS).select("arquivo", "documento", *named(**digest))
+    sides = named(depois="count_if(later)", antes="count_if(NOT later)")
+    copies = on_both_sides(rows).groupBy(*rows.columns).agg(*sides)
     invoices = copies.groupBy("arquivo", "documento").agg(
         *named(
             mudanca="CASE WHEN sum(antes) = 0 THEN 'nova' WHEN sum(depois) = 0 THEN 'removida' ELSE 'alterada' END",

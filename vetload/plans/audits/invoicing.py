@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetload.functions.clock import MICROSECOND, MINUTE, micros_between, period_of
-from vetload.functions.columns import money_total, named
+from vetload.functions.columns import money_total, named, row_hash
 from vetload.operators.joins import broadcast_if_few, lookup
 from vetload.operators.quantiles import exact_quantiles
 from vetload.operators.sequences import close_followers, with_previous_number
@@ -18,8 +18,9 @@ from vetload.registry import job
 from vetload.sources.tables import Source, open_tables
 from vetload.workspace import materialize
 
-# One line of a basket. Hashing skips nulls, so their places are marked.
-_BASKET_LINE = ", ".join(f"{name}, {name} IS NULL" for name in ("numero_produto", "quantidade", "valor_venda"))
+_BASKET_LINE = ("numero_produto", "quantidade", "valor_venda")
+# Line hashes are summed in pieces of this many bits, which cannot overflow below a trillion lines.
+_PIECE_BITS = 22
 # The rank of an estimated quantile is off by at most the reciprocal of this.
 _QUANTILE_ACCURACY = 2000
 
@@ -40,13 +41,14 @@ def invoice_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
 def double_billed_invoices(spark: SparkSession, source: Source, *, within_seconds: int = 600) -> DataFrame:
     """Invoices that repeat, line for line, one that the same company issued to the same customer just before.
 
-    A basket is identified by its size, its value and two sums of 64-bit line hashes. Sums ignore order, count
+    A basket is identified by its size, its value and the sum of its lines' hashes. Sums ignore order, count
     repeats and combine on the map side, so the lines of a huge invoice never have to meet in one task.
     """
     tables = open_tables(spark, source)
-    hashes = {f"hash_{seed}": f"sum(CAST(xxhash64({seed}, {_BASKET_LINE}) AS decimal(28,0)))" for seed in (1, 2)}
-    basket = {"linhas": "count(*)", "valor": money_total("valor_venda"), **hashes}
-    baskets = billing.product_lines(tables).groupBy("id").agg(*named(**basket))
+    lines = billing.product_lines(tables).selectExpr("id", "valor_venda", f"{row_hash(_BASKET_LINE)} AS hashed")
+    pieces = ", ".join(f"sum(shiftright(hashed, {bit}) & {2**_PIECE_BITS - 1})" for bit in range(0, 64, _PIECE_BITS))
+    basket = {"linhas": "count(*)", "valor": money_total("valor_venda"), "contents": f"xxhash64({pieces})"}
+    baskets = lines.groupBy("id").agg(*named(**basket))
 
     parties = ["numero_cliente", "id_empresa"]
     invoices = billing.valid_invoices(tables).select("id", *parties, "data_criacao").dropna().join(baskets, "id")

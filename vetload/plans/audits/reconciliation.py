@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vetload.functions.columns import money_total, named
 from vetload.operators.frames import stack
-from vetload.operators.joins import broadcast_if_small, lookup
+from vetload.operators.joins import broadcast_if_small, join_groups, lookup
 from vetload.plans.extract import billing, sales
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.plans.workload.monthly import monthly_totals, reportable
@@ -33,7 +33,7 @@ def extract_funnel(spark: SparkSession, source: Source, *, spec: ExtractSpec = D
     prices = broadcast_if_small(tables["centre_prices"]).selectExpr("numero_produto", "id_centro", "true AS priced")
     services = billing.services(tables, spec).selectExpr("numero_produto", "true AS is_service")
 
-    lines = lookup(tables["invoice_lines"], headers, "id_cabecalho", ["numero_produto"])
+    lines = lookup(tables["invoice_lines"], headers, "id_cabecalho", ["numero_produto", "id_linha_carrinho"])
     lines = lines.join(prices, ["numero_produto", "id_centro"], "left").join(services, "numero_produto", "left")
     stage = F.coalesce(
         _first_failed(cabecalho=F.col("has_header"), tipo_linha=spec.is_product_line()),
@@ -56,8 +56,10 @@ def extract_funnel(spark: SparkSession, source: Source, *, spec: ExtractSpec = D
 def unpriced_services(spark: SparkSession, source: Source, *, spec: ExtractSpec = DEFAULT_SPEC) -> DataFrame:
     """Billed services that the extract drops because their product has no price row at that centre."""
     tables = open_tables(spark, source)
-    lines = billing.product_lines(tables, spec).join(billing.services(tables, spec), "numero_produto")
-    billed = lines.join(billing.valid_invoices(tables, spec).where(spec.in_window()), "id")
+    lines = billing.product_lines(tables, spec).where("id IS NOT NULL")
+    lines = lines.join(billing.services(tables, spec), "numero_produto")
+    # A plain join would hand its partitioning on to the distinct count, and a huge invoice could not be split.
+    billed = join_groups(lines, billing.valid_invoices(tables, spec).where(spec.in_window()), ["id"])
     losses = named(
         linhas="count(*)",
         faturas="count(DISTINCT id)",

@@ -39,16 +39,21 @@ def labelled_stays(tables: Tables) -> DataFrame:
     return with_care_type(tables["stays"], tables).selectExpr(*STAY_COLUMNS)
 
 
+def newest_first(stays: DataFrame) -> DataFrame:
+    """By admission, descending. The further keys let a sort share out a mass of equal times among tasks."""
+    return stays.orderBy(F.desc_nulls_last("data_entrada"), "numero_animal", F.spark_partition_id())
+
+
 @job
 def hospital_stays(spark: SparkSession, source: Source) -> DataFrame:
     """Every hospital stay with its centre, zone and type of care, newest first."""
-    return labelled_stays(open_tables(spark, source)).orderBy(F.desc_nulls_last("data_entrada"))
+    return newest_first(labelled_stays(open_tables(spark, source)))
 
 
 @job
 def open_stays(spark: SparkSession, source: Source) -> DataFrame:
     """The stay records without a discharge, newest first. Those at the end were probably never closed."""
-    return hospital_stays(spark, source).where("data_saida IS NULL").drop("data_saida")
+    return newest_first(labelled_stays(open_tables(spark, source)).where("data_saida IS NULL")).drop("data_saida")
 
 
 @job

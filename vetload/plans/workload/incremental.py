@@ -6,7 +6,7 @@ from collections import ChainMap
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetload.functions.clock import SECOND, period_of, wall_clock
@@ -50,11 +50,7 @@ class IncrementalFact:
         since, before = self.loaded_before(), before.replace(microsecond=0)
         if since and before <= since:
             return
-        entered = F.col("data_criacao")
-        is_new = entered < wall_clock(before)
-        is_new = is_new & (entered >= wall_clock(since)) if since else is_new | entered.isNull()
-
-        rows = prepare_sales(self._table.spark, _increment(tables, is_new), spec=self._spec, rules=self._rules)
+        rows = prepare_sales(self._table.spark, _increment(tables, since, before), spec=self._spec, rules=self._rules)
         # Rebalancing gives each month few files, yet splits a month that is too large for one task.
         rows = rows.withColumn(MONTH, period_of(read_day("dt_documento"))).hint("rebalance", MONTH)
         self._table.write(len(self._table.numbers()) + 1, rows, [MONTH], before=before.isoformat())
@@ -68,9 +64,12 @@ class IncrementalFact:
         return self._table.read()
 
 
-def _increment(tables: Tables, is_new: Column) -> Tables:
+def _increment(tables: Tables, since: datetime | None, before: datetime) -> Tables:
     """The tables with only the new headers, and with the two largest cut down to what those can refer to."""
-    headers = tables["invoice_headers"].where(is_new)
+    headers, entered = tables["invoice_headers"], F.col("data_criacao")
+    if since is None:
+        return ChainMap({"invoice_headers": headers.where((entered < wall_clock(before)) | entered.isNull())}, tables)
+    headers = headers.where((entered >= wall_clock(since)) & (entered < wall_clock(before)))
     lines = cut_down_to(tables["invoice_lines"], "id_cabecalho", headers.select("id"))
     cart = cut_down_to(tables["cart_lines"], "id", lines.select("id_linha_carrinho"))
     return ChainMap({"invoice_headers": headers, "invoice_lines": lines, "cart_lines": cart}, tables)

@@ -11,10 +11,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins skip their sort where the partitions of one side turn out to be small enough for a hash table.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Iterative jobs checkpoint at every pass; Spark drops the files that no plan can reach any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and stream batches repeat the same plans, and can then reuse the code compiled for them.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -81,10 +81,15 @@ class KeyedTable:
     def upsert(self, number: int, rows: DataFrame) -> None:
         """Store ``rows``, which are unique by key, as batch ``number``. Repeating a number does nothing."""
         live = self._live_numbers()
-        if len(live) >= self._full_every:
-            changes = rows.withColumn(BATCH, F.lit(number))
-            rows, live = self._latest(self._batches.read(live).unionByName(changes)), []
-        self._batches.write(number, rows, since=live[0] if live else number)
+        if len(live) < self._full_every:
+            self._batches.write(number, rows, since=live[0] if live else number)
+        else:
+            versions = rows.withColumn(BATCH, F.lit(number)).unionByName(self._batches.read(live))
+            self.replace(number, self._latest(versions))
+
+    def replace(self, number: int, rows: DataFrame) -> None:
+        """Store ``rows`` as batch ``number`` and as the whole table. Repeating a number does nothing."""
+        self._batches.write(number, rows, since=number)
 
     def rows(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those whose keys are ``among`` the rows of another frame."""
@@ -102,6 +107,5 @@ class KeyedTable:
         return [number for number in numbers if number >= since]
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in self._schema.names if name not in self._keys))
-        newest = versions.groupBy(*self._keys).agg(F.max_by(values, BATCH).alias("row"))
-        return newest.select(*self._keys, "row.*").select(*self._schema.names)
+        values = (F.max_by(name, BATCH).alias(name) for name in self._schema.names if name not in self._keys)
+        return versions.groupBy(*self._keys).agg(*values).select(*self._schema.names)

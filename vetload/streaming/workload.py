@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vetload.functions.clock import wall_clock
+from vetload.functions.clock import epoch_micros
 from vetload.functions.columns import named
-from vetload.operators.joins import cut_down_to, is_small, join_groups
+from vetload.operators.joins import cut_down_to, join_groups
 from vetload.plans.extract.sales import IDENTITY, ServiceLines, default_grain
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.plans.workload.monthly import CELL, monthly_report, monthly_totals, reportable
@@ -22,8 +22,8 @@ from vetload.sources.schemas import ARCHIVE
 from vetload.sources.tables import Source, Tables, open_tables
 from vetload.streaming.inbox import open_inbox
 from vetload.streaming.runner import StreamRun
-from vetload.workspace import materialize
 
+_ENTERED = "entrada"
 _HOURS = "decimal(24,2)"
 _REPORT = f"classificacao string, centro string, ano int, mes int, contagem bigint, horas {_HOURS}"
 
@@ -41,22 +41,22 @@ def stream_workload_report(
 ) -> DataFrame:
     """Keep the monthly workload report current as invoice lines arrive. ``lookups`` holds the other tables.
 
-    Equal rows count once however far apart they arrive, so every counted row is remembered. Those rows lie in a
-    Parquet table sorted by entry time rather than in executor state, and a batch reads only its own span of it.
+    Equal rows count once however far apart they arrive, so every row seen is remembered. Those rows lie in a
+    Parquet table sorted by entry time rather than in executor state, and a batch looks up only its own times.
     """
     tables = open_tables(spark, lookups)
     run = StreamRun(spark, output, every_seconds)
-    counted = BatchTable(spark, f"{run.folder}/counted")
+    seen = BatchTable(spark, f"{run.folder}/seen")
     report = run.table(StructType.fromDDL(_REPORT), CELL)
 
     def store(arrived: DataFrame, number: int) -> None:
         lines = ServiceLines(_with_lines(tables, arrived), spec)
-        if not counted.has(number):
-            rows = lines.identities(default_grain()).dropna(subset=["centro", "data_criacao"]).distinct()
-            counted.write(number, _not_yet_counted(rows, counted).sortWithinPartitions("data_criacao"))
-        added = monthly_totals(prepare(lines.as_fact(counted.read([number])), rules))
-        cells = added.unionByName(report.rows(among=added)).groupBy(*CELL)
-        report.upsert(number, cells.agg(*named(contagem="sum(contagem)", horas=f"CAST(sum(horas) AS {_HOURS})")))
+        rows = lines.identities(default_grain()).dropna(subset=["centro", "data_criacao"]).distinct()
+        seen.write(number, rows.withColumn(_ENTERED, epoch_micros("data_criacao")).sortWithinPartitions(_ENTERED))
+
+        added = monthly_totals(prepare(lines.as_fact(_first_seen_in(seen, number)), rules))
+        cells = added.unionByName(report.rows()).groupBy(*CELL)
+        report.replace(number, cells.agg(*named(contagem="sum(contagem)", horas=f"CAST(sum(horas) AS {_HOURS})")))
 
     run.for_each_batch(open_inbox(spark, source)["invoice_lines"], store)
     return monthly_report(report.rows())
@@ -88,14 +88,10 @@ def _with_lines(tables: Tables, lines: DataFrame) -> Tables:
     return ChainMap({"invoice_lines": lines, "invoice_headers": headers, "cart_lines": cart}, tables)
 
 
-def _not_yet_counted(rows: DataFrame, counted: BatchTable) -> DataFrame:
-    if not counted.numbers():
+def _first_seen_in(seen: BatchTable, number: int) -> DataFrame:
+    """The rows of a batch that no earlier batch has."""
+    rows = seen.read([number])
+    before = [other for other in seen.numbers() if other < number]
+    if not before:
         return rows
-    earlier = counted.read()
-    if not is_small(earlier):
-        rows = materialize(rows)
-        first, last = rows.agg(F.min("data_criacao"), F.max("data_criacao")).first()
-        if first is None:
-            return rows
-        earlier = earlier.where(F.col("data_criacao").between(wall_clock(first), wall_clock(last)))
-    return join_groups(rows, earlier, IDENTITY, "left_anti")
+    return join_groups(rows, cut_down_to(seen.read(before), _ENTERED, rows.select(_ENTERED)), IDENTITY, "left_anti")
