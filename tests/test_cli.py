@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,6 +27,11 @@ def test_help_lists_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in listing] == []
+
+
 def test_options_reach_the_job(command, books, tmp_path):
     source = books(invoice_headers=[header(1, "2020-05-05"), header(2)], invoice_lines=[line(1, FOOD), line(2, FOOD)])
     (tmp_path / "rules.json").write_text(json.dumps({"classes": [{"result": "Loja"}], "hours": [{"result": 0.1}]}))
