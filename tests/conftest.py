@@ -18,6 +18,8 @@ from vetload.sources.folders import Draft, Folder
 
 # Its clocks skip the hour after midnight each September, which exposes any reliance on the session zone.
 AWKWARD_ZONE = "America/Santiago"
+# The JVM gets yet another zone, and only the quick compiler, which suits many tiny jobs.
+JVM_OPTIONS = "-Duser.timezone=GMT+05:30 -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 # Every example is a Spark job over a long list of values, so a few are enough.
 settings.register_profile(
@@ -42,7 +44,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": AWKWARD_ZONE,
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.stream.error.file={scratch / 'derby.log'}",
+            "spark.sql.ui.explainMode": "simple",
             "spark.log.level": "OFF",
         },
     )

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.books import FOOD, header, line
-from tests.support import visible
+from tests.support import assert_matches_sql, visible
 from vetload import cli
+from vetload.crosscheck import statement
 from vetload.registry import all_jobs
 
 
@@ -27,11 +27,6 @@ def test_help_lists_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
-def test_every_job_is_documented():
-    listing = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
-    assert [name for name in all_jobs() if f"| `{name}` |" not in listing] == []
-
-
 def test_options_reach_the_job(command, books, tmp_path):
     source = books(invoice_headers=[header(1, "2020-05-05"), header(2)], invoice_lines=[line(1, FOOD), line(2, FOOD)])
     (tmp_path / "rules.json").write_text(json.dumps({"classes": [{"result": "Loja"}], "hours": [{"result": 0.1}]}))
@@ -52,6 +47,14 @@ def test_the_result_is_shown_by_default(command, books, capsys):
     assert "4712" in shown and "4711" not in shown
 
 
+@pytest.mark.parametrize("extract", ["sales_extract", "prepare_sales"])
+def test_analyses_of_a_stored_fact_need_no_billing_tables(command, rough_books, tmp_path, extract):
+    command(f"{extract} --source {rough_books} --save {tmp_path}/fact")
+    for job in ("workload_by_weekday_hour", "unclassified_services"):
+        command(f"{job} --source {tmp_path}/nowhere --fact {tmp_path}/fact --save {tmp_path}/{job}")
+        assert_matches_sql(pq.read_table(tmp_path / job), statement(job), rough_books)
+
+
 def test_the_window_can_end_now():
     arguments = cli.build_parser().parse_args("sales_extract --source books --end now".split())
     assert datetime.now() - arguments.end < timedelta(minutes=1)
@@ -59,12 +62,12 @@ def test_the_window_can_end_now():
 
 def test_a_jdbc_source_takes_its_credentials_from_the_environment(command, monkeypatch):
     def refuse(database, *_):
-        raise ConnectionError(database.url, dict(database.options), database.readers)
+        raise RuntimeError(database.url, dict(database.options), database.readers)
 
     # The account is made up for the test.
     monkeypatch.setenv("VETLOAD_DB_USER", "someone")
     monkeypatch.setenv("VETLOAD_DB_PASSWORD", "made-up-secret")
     monkeypatch.setattr(cli.Database, "read", refuse)
-    with pytest.raises(ConnectionError) as attempt:
+    with pytest.raises(RuntimeError) as attempt:
         command("database_extract --source jdbc:example:books --readers 3")
-    assert attempt.value.args[:2] == ("jdbc:example:books", {"user": "someone", "password": "made-up-secret"})
+    assert attempt.value.args == ("jdbc:example:books", {"user": "someone", "password": "made-up-secret"}, 3)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.books import INTENSIVE_ZONE, LOOKUPS, header, stay, write_books
+from tests.books import INTENSIVE_ZONE, LOOKUPS, header, line, stay, write_books
 from tests.support import plan_of, rows_of
-from vetload.plans.extract.loading import completed_stays, database_extract
+from vetload.plans.extract.loading import completed_stays, database_extract, sql_file_extract
 from vetload.plans.wards.stays import hospital_stays
 from vetload.sources.database import Database, DatabaseTables
 from vetload.sources.schemas import SCHEMAS, MissingColumnError
@@ -33,9 +34,11 @@ UNWANTED = [
 ROWS = {
     "invoice_headers": WANTED + UNWANTED,
     "stays": [stay(animal, "2024-09-08 00:30:00", "2024-09-09", id_zona=INTENSIVE_ZONE) for animal in (1, 1, 90, None)],
-    "companies": LOOKUPS["companies"],
-    "care_zones": LOOKUPS["care_zones"],
+    "invoice_lines": [line(row["id"], quantidade=0.125, id_linha_carrinho=1) for row in WANTED + UNWANTED],
+    "cart_lines": [{"id": 1, "data_criacao": "2024-04-06 23:30:00.5"}],
+    "pet_owners": [{"numero": 10, "cep": None, "bairro_morada": "Sé "}],
     "animals": [],
+    **LOOKUPS,
 }
 
 
@@ -48,12 +51,13 @@ def url(spark):
         return "'" + text.replace("'", "''") + "'"
 
     address = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    types = {"bigint": "BIGINT", "string": "VARCHAR(99)", "timestamp_ntz": "TIMESTAMP"}
+    types = {"string": "VARCHAR(99)", "timestamp_ntz": "TIMESTAMP"}
     with closing(spark._jvm.java.sql.DriverManager.getConnection(f"{address};create=true")) as connection:
         statement = connection.createStatement()
         for table, records in ROWS.items():
             columns = SCHEMAS[table].items()
-            statement.execute(f"CREATE TABLE {table} ({', '.join(f'{name} {types[kind]}' for name, kind in columns)})")
+            definitions = ", ".join(f"{name} {types.get(kind, kind)}" for name, kind in columns)
+            statement.execute(f"CREATE TABLE {table} ({definitions})")
             for record in records:
                 values = ", ".join(literal(record[name], kind) for name, kind in columns)
                 statement.execute(f"INSERT INTO {table} VALUES ({values})")
@@ -74,11 +78,18 @@ def test_invoices_arrive_exactly_whatever_the_collation(spark, url, same_as_parq
     assert f"numPartitions={readers}" in plan_of(invoices)
 
 
-@pytest.mark.parametrize("job", [hospital_stays, completed_stays])
+@pytest.mark.parametrize("job", [sql_file_extract, hospital_stays, completed_stays])
 def test_a_database_serves_as_the_source_of_other_jobs(spark, url, same_as_parquet, job):
     assert rows_of(job(spark, DatabaseTables(spark, Database(url)))) == rows_of(job(spark, same_as_parquet))
 
 
+def test_the_database_filters_by_number_but_never_by_text(spark, url):
+    headers = DatabaseTables(spark, Database(url))["invoice_headers"].where("id > 1 AND estado = 'A'")
+    (pushed,) = re.findall("PushedFilters: .*", plan_of(headers))
+    assert "GreaterThan(ID,1)" in pushed and "EqualTo" not in pushed
+    assert rows_of(headers, "id") == [(8,)]
+
+
 def test_a_table_can_be_given_as_a_query(spark, url):
     queries = {"companies": "SELECT id, descricao AS sigla FROM care_zones WHERE id = 2;", "stays": "VALUES 1"}
     tables = DatabaseTables(spark, Database(url, readers=1), queries)

@@ -114,7 +114,7 @@ def test_a_back_dated_invoice_touches_only_its_own_month(spark, books, tmp_path)
         fact.catch_up(open_tables(spark, books(invoice_headers=entered, invoice_lines=map(line, (1, 2, 3)))))
     assert visible(tmp_path / "carga=2") == ["mes_documento=2024-01"]
     assert rows_of(fact.rows(), "mes_documento", "carga") == [("2024-01", 1), ("2024-01", 2), ("2024-02", 1)]
-    assert fact.loaded_before() == datetime(2024, 3, 10, 0, 0, 1)
+    assert fact.loaded_through() == datetime(2024, 3, 10, microsecond=999_999)
 
 
 def test_accepted_and_quarantined_lines_together_are_the_input(spark, books, tmp_path):

@@ -18,12 +18,13 @@ from typing import Any, Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vetload.plans.extract.sales import with_stored_fact
 from vetload.plans.extract.spec import ExtractSpec
 from vetload.plans.workload.rules import RuleBook
 from vetload.registry import Job, all_jobs
 from vetload.session import build_session
 from vetload.sources.database import Database, DatabaseTables
-from vetload.sources.tables import Source
+from vetload.sources.tables import Source, open_tables
 
 # Database credentials come from the environment, so that they never show in a process list or a log.
 CREDENTIAL_VARIABLES = {"user": "VETLOAD_DB_USER", "password": "VETLOAD_DB_PASSWORD"}
@@ -69,7 +70,10 @@ def run(spark: SparkSession, arguments: Namespace) -> DataFrame:
             options[name] = _source(spark, getattr(arguments, name), arguments)
         else:
             options[name] = getattr(arguments, name)
-    return arguments.job(spark, _source(spark, arguments.source, arguments), **options)
+    source = _source(spark, arguments.source, arguments)
+    if arguments.fact:
+        source = with_stored_fact(open_tables(spark, source), spark.read.parquet(arguments.fact))
+    return arguments.job(spark, source, **options)
 
 
 def moment(text: str) -> datetime:
@@ -79,6 +83,7 @@ def moment(text: str) -> datetime:
 
 def _add_common_options(command: ArgumentParser) -> None:
     command.add_argument("--source", required=True, help="a folder of Parquet tables, or a JDBC URL")
+    command.add_argument("--fact", metavar="FOLDER", help="for an analysis: a stored extract to start from")
     command.add_argument("--table-queries", metavar="FILE", help="for a database: JSON with a SELECT per table")
     command.add_argument("--readers", type=int, default=Database.readers, help="for a database: connections per read")
     command.add_argument("--master", help="the Spark master, if spark-submit does not give one")

@@ -90,11 +90,13 @@ def broken_references(spark: SparkSession, source: Source) -> DataFrame:
 def animal_role_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per centre, whether the animals on invoices and on their lines are registered, and how often they differ."""
     tables = open_tables(spark, source)
-    lines = billing.with_centre(billing.lines_with_registrations(tables), tables)
+    # Lines are counted per pair of animals first, so a stand-in animal reaches the register as a few rows.
+    pairs = billing.invoiced_lines(tables).groupBy("id_empresa", "numero_animal", "animal_da_linha")
+    pairs = billing.with_both_registrations(pairs.agg(*named(lines="count(*)", id="min(id)")), tables)
     standing = "CASE WHEN {} IS NULL THEN 'nulo' WHEN {} THEN 'conhecido' ELSE 'desconhecido' END".format
     roles = named(
         no_cabecalho=standing("numero_animal", "registrado"),
         na_linha=standing("animal_da_linha", "registrado_na_linha"),
     )
-    counts = named(linhas="count(*)", divergentes="count_if(numero_animal <> animal_da_linha)")
-    return lines.groupBy("centro", *roles).agg(*counts)
+    counts = named(linhas="sum(lines)", divergentes="sum(IF(numero_animal <> animal_da_linha, lines, 0))")
+    return billing.with_centre(pairs, tables).groupBy("centro", *roles).agg(*counts)

@@ -72,11 +72,10 @@ def with_registration(rows: DataFrame, tables: Tables, animal: str, flag: str) -
     return lookup(rows, tables["animals"].selectExpr(f"numero AS {animal}", f"true AS {flag}"), animal, ["id"])
 
 
-def lines_with_registrations(tables: Tables, spec: ExtractSpec = DEFAULT_SPEC) -> DataFrame:
-    """The invoiced lines, flagged for the invoice's animal (``registrado``) and their own (``registrado_na_linha``)."""
-    invoices = with_registration(valid_invoices(tables, spec), tables, "numero_animal", "registrado")
-    lines = with_registration(product_lines(tables, spec), tables, "animal_da_linha", "registrado_na_linha")
-    return lines.join(invoices, "id")
+def with_both_registrations(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Flag the invoice's animal as ``registrado`` and the line's as ``registrado_na_linha``."""
+    rows = with_registration(rows, tables, "numero_animal", "registrado")
+    return with_registration(rows, tables, "animal_da_linha", "registrado_na_linha")
 
 
 def performance_times(tables: Tables) -> DataFrame:

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetload.functions.clock import SECOND, day_text, floor_to, nearest_minute, time_text
+from vetload.functions.parsing import read_day, read_time
 from vetload.plans.extract import billing
 from vetload.plans.extract.billing import PRODUCT_LABELS
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.registry import job
+from vetload.sources.schemas import require_columns
 from vetload.sources.tables import Source, Tables, open_tables
 
 Grain = Mapping[str, Column]
 
+_STORED_FACT = "sales_fact"
+
 FACT_COLUMNS = (
     "centro",
     "dt_documento",
@@ -126,11 +131,24 @@ def variant_grain() -> Grain:
     }
 
 
+def with_stored_fact(tables: Tables, fact: DataFrame) -> Tables:
+    """A source whose analyses start from a snapshot, or from the incremental fact, instead of extracting again.
+
+    The window and the keywords are then those of that extract. Jobs that need more than it read ``tables``.
+    """
+    readers = {"dt_documento": read_day, "data_criacao": read_time, "data_execucao": read_time}
+    require_columns(fact.columns, FACT_COLUMNS, "The stored fact")
+    typed = {name: readers[name](name) for name, data_type in fact.dtypes if name in readers and data_type == "string"}
+    return ChainMap({_STORED_FACT: fact.select(*FACT_COLUMNS).withColumns(typed)}, tables)
+
+
 def sales_rows(tables: Tables, spec: ExtractSpec = DEFAULT_SPEC, only: Column | None = None) -> DataFrame:
     """The rows of the default extract with typed dates and no address: what the analyses start from.
 
     ``only`` is a condition on the product's labels. Given here, it takes effect before the first shuffle.
     """
+    if _STORED_FACT in tables:
+        return tables[_STORED_FACT] if only is None else tables[_STORED_FACT].where(only)
     lines = ServiceLines(tables, spec, only)
     return lines.as_fact(lines.identities(default_grain()).distinct())
 

@@ -100,7 +100,8 @@ def lines_with_hierarchy(spark: SparkSession, source: Source, *, spec: ExtractSp
 @job
 def lines_with_animals(spark: SparkSession, source: Source, *, spec: ExtractSpec = DEFAULT_SPEC) -> DataFrame:
     """Every invoiced line with the invoice's animal and its own, and whether each is registered."""
-    lines = billing.lines_with_registrations(open_tables(spark, source), spec)
+    tables = open_tables(spark, source)
+    lines = billing.with_both_registrations(billing.invoiced_lines(tables, spec), tables)
     return lines.select(*LINE, "numero_animal", "registrado", "animal_da_linha", "registrado_na_linha").fillna(False)
 
 

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetload.functions.clock import SECOND, period_of, wall_clock
+from vetload.functions.clock import MICROSECOND, period_of, wall_clock
 from vetload.functions.columns import money_total, named
 from vetload.functions.parsing import read_day
 from vetload.operators.joins import cut_down_to
@@ -31,6 +31,7 @@ class IncrementalFact:
 
     Loads go by entry time, so a back-dated invoice is picked up when it is entered and adds a file to its
     older month. Equal rows share their entry second, hence their load, and none is ever stored twice.
+    The source has no time of change, so a load cannot see what happens to an invoice after its own.
     """
 
     def __init__(
@@ -40,36 +41,40 @@ class IncrementalFact:
         self._spec = spec
         self._rules = rules
 
-    def loaded_before(self) -> datetime | None:
-        """How far loading has come: everything entered before this time is stored."""
+    def loaded_through(self) -> datetime | None:
+        """How far loading has come: everything entered up to this time is stored."""
         numbers = self._table.numbers()
-        return datetime.fromisoformat(self._table.note(numbers[-1])["before"]) if numbers else None
+        return datetime.fromisoformat(self._table.note(numbers[-1])["through"]) if numbers else None
 
-    def load(self, tables: Tables, before: datetime) -> None:
-        """Add the invoices entered since the last load and before ``before``. The first also takes undated ones."""
-        since, before = self.loaded_before(), before.replace(microsecond=0)
-        if since and before <= since:
+    def load(self, tables: Tables, through: datetime) -> None:
+        """Add the invoices entered since the last load, to the end of the second ``through``.
+
+        The first load also takes those without an entry time.
+        """
+        after, through = self.loaded_through(), through.replace(microsecond=999_999)
+        if after and through <= after:
             return
-        rows = prepare_sales(self._table.spark, _increment(tables, since, before), spec=self._spec, rules=self._rules)
+        rows = prepare_sales(self._table.spark, _increment(tables, after, through), spec=self._spec, rules=self._rules)
         # Rebalancing gives each month few files, yet splits a month that is too large for one task.
         rows = rows.withColumn(MONTH, period_of(read_day("dt_documento"))).hint("rebalance", MONTH)
-        self._table.write(len(self._table.numbers()) + 1, rows, [MONTH], before=before.isoformat())
+        self._table.write(len(self._table.numbers()) + 1, rows, [MONTH], through=through.isoformat())
 
     def catch_up(self, tables: Tables) -> None:
         """Load all that has been entered so far."""
         newest = tables["invoice_headers"].agg(F.max("data_criacao")).first()[0]
-        self.load(tables, (newest or self._spec.start) + SECOND)
+        self.load(tables, newest or self._spec.start)
 
     def rows(self) -> DataFrame:
         return self._table.read()
 
 
-def _increment(tables: Tables, since: datetime | None, before: datetime) -> Tables:
+def _increment(tables: Tables, after: datetime | None, through: datetime) -> Tables:
     """The tables with only the new headers, and with the two largest cut down to what those can refer to."""
-    headers, entered = tables["invoice_headers"], F.col("data_criacao")
-    if since is None:
-        return ChainMap({"invoice_headers": headers.where((entered < wall_clock(before)) | entered.isNull())}, tables)
-    headers = headers.where((entered >= wall_clock(since)) & (entered < wall_clock(before)))
+    entered = F.col("data_criacao")
+    headers = tables["invoice_headers"].where((entered <= wall_clock(through)) | entered.isNull())
+    if after is None:
+        return ChainMap({"invoice_headers": headers}, tables)
+    headers = headers.where(entered > wall_clock(after))
     lines = cut_down_to(tables["invoice_lines"], "id_cabecalho", headers.select("id"))
     cart = cut_down_to(tables["cart_lines"], "id", lines.select("id_linha_carrinho"))
     return ChainMap({"invoice_headers": headers, "invoice_lines": lines, "cart_lines": cart}, tables)
@@ -92,7 +97,7 @@ def incremental_fact_refresh(
     tables = open_tables(spark, source)
     fact = IncrementalFact(spark, output_folder(spark, output, "prepared-fact"), spec, rules)
     for cut in sorted(cuts):
-        fact.load(tables, cut)
+        fact.load(tables, cut - MICROSECOND)
     fact.catch_up(tables)
     totals = named(
         linhas="count(*)",

@@ -33,6 +33,7 @@ class Database:
     ``url`` and ``options`` (``user``, ``password`` and any other option of Spark's JDBC source) may hold
     secrets, so they are neither printed nor stored. ``readers`` bounds the connections used for one query.
     Each Spark task opens its own connection and closes it when it ends, whether or not it succeeded.
+    Run the JVMs in a zone without daylight saving: some JDBC libraries move the times that their zone skips.
     """
 
     url: str = field(repr=False)
@@ -44,8 +45,8 @@ class Database:
         """The result of a ``SELECT`` in the database's own dialect.
 
         With ``split_by``, an integer column of the result, ranges of that column are read in parallel.
-        Filters added to the DataFrame run in Spark: the database would compare text by its own collation,
-        and so lose rows. Put the conditions that it may apply in ``query``.
+        Of the filters added to the DataFrame, the database applies those on numbers. It would compare text by
+        its own collation, and so lose rows; put the conditions that it may apply to text in ``query``.
         """
         subquery = f"({query.strip().rstrip(';')}\n) q"
         if split_by is None or self.readers == 1:
@@ -58,16 +59,17 @@ class Database:
         return self._load(spark, subquery, partitionColumn=split_by, **ranges)
 
     def _load(self, spark: SparkSession, table: str, **split: object) -> DataFrame:
-        defaults = {"fetchsize": self.fetch_size, "preferTimestampNTZ": True, "pushDownPredicate": False}
-        options = {**defaults, **self.options, **split, "url": self.url, "dbtable": table}
-        reader = spark.read.format("jdbc").options(**options)
+        options = {"fetchsize": self.fetch_size, "preferTimestampNTZ": True, **self.options, **split}
+        reader = spark.read.format("jdbc").options(**options, url=self.url, dbtable=table)
         result = reader.load()
+        texts = [name for name, data_type in result.dtypes if data_type == TEXT]
         times = [name for name, data_type in result.dtypes if data_type == WALL_CLOCK]
-        if not times:
-            return result
-        # JDBC hands times over as instants in the JVM's own zone, which shifts them. As text they stay put.
-        as_text = reader.option("customSchema", ddl(dict.fromkeys(times, TEXT))).load()
-        return as_text.withColumns({name: F.col(quoted(name)).cast(WALL_CLOCK) for name in times})
+        if times:
+            # JDBC hands times over as instants in the JVM's own zone, which shifts them. As text they stay put.
+            result = reader.option("customSchema", ddl(dict.fromkeys(times, TEXT))).load()
+            result = result.withColumns({name: F.col(quoted(name)).cast(WALL_CLOCK) for name in times})
+        # Spark only hands the database filters on bare columns, so this keeps text comparisons on its own side.
+        return result.withColumns({name: F.substr(quoted(name), F.lit(1)) for name in texts})
 
 
 class DatabaseTables(LazyTables):
