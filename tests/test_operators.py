@@ -239,8 +239,8 @@ def test_pagerank_solves_the_walk(spark, random, link_count):
 
 def test_frequent_values_keep_their_error_bounds_when_the_sketch_overflows(spark):
     planted = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 150 = 1 THEN -2 WHEN id % 300 = 2 THEN -3 ELSE id END AS value"
-    rows = spark.range(300_000).selectExpr("'all' AS key", planted)
-    found = frequent_values(rows.union(rows.selectExpr("key", "NULL")), ["key"], "value", 0.005).collect()
+    rows = spark.range(300_000).selectExpr(planted)
+    found = frequent_values(rows.union(rows.selectExpr("NULL")), 0.005).collect()
     assert {row.value: row.estimate for row in found} == pytest.approx({-1: 100_000, -2: 2000}, abs=300)
     assert {row.total for row in found} == {300_000}
 
@@ -269,11 +269,11 @@ def test_broadcast_is_only_asked_for_within_the_limits(spark, configure):
         assert ("BroadcastHashJoin" in plan_of(spark.range(5).join(side, "id"))) == expected
 
 
-@pytest.mark.parametrize(("row_limit", "kept"), [(10, [3, 6]), (1, [3, 4, 5, 6])])
-def test_a_table_is_cut_down_by_its_keys_or_else_by_their_range(spark, nothing_is_small, monkeypatch, row_limit, kept):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_ROWS", row_limit)
-    wanted = spark.createDataFrame([(3,), (6,), (6,), (None,)], "pointer bigint")
-    assert values_of(joins.cut_down_to(spark.range(10), "id", wanted), "id") == kept
+@pytest.mark.parametrize(("blocks", "kept"), [(5, [-9, 3, 6]), (4, [-9, 0, 1, 2, 3, 4, 5, 6])])
+def test_a_table_is_cut_down_by_its_keys_or_else_by_their_blocks(spark, nothing_is_small, monkeypatch, blocks, kept):
+    monkeypatch.setattr(joins, "FILTER_BLOCKS", blocks)
+    wanted = spark.createDataFrame([(-9,), (3,), (6,), (6,), (6,), (None,)], "pointer bigint")
+    assert values_of(joins.cut_down_to(spark.range(-20, 20), "id", wanted), "id") == kept
     assert joins.cut_down_to(spark.range(10), "id", wanted.limit(0)).isEmpty()
 
 

@@ -15,6 +15,7 @@ from vetload.functions.columns import quoted
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 BROADCAST_LIMIT_ROWS = 500_000
+FILTER_BLOCKS = 200_000
 
 
 def is_small(*tables: DataFrame) -> bool:
@@ -61,12 +62,16 @@ def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how:
 def cut_down_to(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """A part of ``table`` that still has every row whose integer ``key`` is in the one column of ``wanted``.
 
-    This keeps the cost of joining an increment in proportion to the increment: the range of its keys lets the
-    scan skip files, and if the keys are few they filter the table before anything is shuffled.
+    This keeps the cost of joining an increment in proportion to the increment. The range of its keys lets the
+    scan skip files, and the keys then filter the table before anything is shuffled. If there are too many to
+    broadcast, the blocks of that range which hold a key do so instead.
     """
     if is_small(table):
         return table
     keys = wanted.toDF(key).dropna()
     count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
-    in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    return in_range.join(F.broadcast(keys), key, "left_semi") if count <= BROADCAST_LIMIT_ROWS else in_range
+    if not count:
+        return table.limit(0)
+    block = F.shiftright(key, 0 if count <= FILTER_BLOCKS else ((highest - lowest) // FILTER_BLOCKS).bit_length())
+    blocks = F.broadcast(keys.select(block.alias("_block")).distinct())
+    return table.where(F.col(key).between(lowest, highest)).join(blocks, block == F.col("_block"), "left_semi")

@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vetload.functions.columns import named
 
 _MERGERS = 64
 
 
-def frequent_values(rows: DataFrame, keys: Sequence[str], value: str, share: float) -> DataFrame:
-    """Per group, the non-null values on at least ``share`` of its ``total`` rows, with an ``estimate`` of their rows.
+def frequent_values(rows: DataFrame, share: float) -> DataFrame:
+    """Per ``column``, each ``value`` on at least ``share`` of its ``total`` non-null rows, and its ``estimate``.
 
-    A frequent-items sketch with ``m`` counters is never off by more than ``3.5 / m`` of the total. With the
-    size chosen here that is under a tenth of ``share``: no value at ``share`` is missed, and none below four
-    fifths of it is reported. The tasks' sketches are merged in two stages.
+    The columns must be of one type. A frequent-items sketch with ``m`` counters is never off by more than
+    ``3.5 / m`` of the total. With the size chosen here that is under a tenth of ``share``: no value at ``share``
+    is missed, and none below four fifths of it is reported. The tasks' sketches are merged in two stages.
     """
     counters = ceil(50 / share)
-    present = rows.where(f"{value} IS NOT NULL").selectExpr("*", f"spark_partition_id() % {_MERGERS} AS _merger")
-    partial = present.groupBy(*keys, "_merger").agg(
-        *named(sketch=f"approx_top_k_accumulate({value}, {counters})", total="count(*)")
-    )
-    merged = partial.groupBy(*keys).agg(*named(sketch=f"approx_top_k_combine(sketch, {counters})", total="sum(total)"))
-    candidates = f"inline(approx_top_k_estimate(sketch, {ceil(2 / share)})) AS ({value}, estimate)"
-    return merged.selectExpr(*keys, candidates, "total").where(f"estimate >= total * {0.9 * share}")
+    summaries = {
+        name: f"struct(approx_top_k_accumulate({name}, {counters}) AS sketch, count({name}) AS total)"
+        for name in rows.columns
+    }
+    partial = rows.withColumn("_merger", F.spark_partition_id() % _MERGERS).groupBy("_merger").agg(*named(**summaries))
+    per_column = partial.unpivot([], rows.columns, "column", "summary").select("column", "summary.*").groupBy("column")
+    merged = per_column.agg(*named(sketch=f"approx_top_k_combine(sketch, {counters})", total="sum(total)"))
+
+    candidates = f"inline(approx_top_k_estimate(sketch, {ceil(2 / share)})) AS (value, estimate)"
+    frequent = f"value IS NOT NULL AND estimate >= total * {0.9 * share}"
+    return merged.selectExpr("column", candidates, "total").where(frequent)

@@ -41,18 +41,21 @@ def invoice_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
 def double_billed_invoices(spark: SparkSession, source: Source, *, within_seconds: int = 600) -> DataFrame:
     """Invoices that repeat, line for line, one that the same company issued to the same customer just before.
 
-    A basket is identified by its size, its value and the sum of its lines' hashes. Sums ignore order, count
+    A basket is identified by its size and the sum of its lines' 64-bit hashes. Sums ignore order, count
     repeats and combine on the map side, so the lines of a huge invoice never have to meet in one task.
     """
     tables = open_tables(spark, source)
     lines = billing.product_lines(tables).selectExpr("id", "valor_venda", f"{row_hash(_BASKET_LINE)} AS hashed")
     pieces = ", ".join(f"sum(shiftright(hashed, {bit}) & {2**_PIECE_BITS - 1})" for bit in range(0, 64, _PIECE_BITS))
-    basket = {"linhas": "count(*)", "valor": money_total("valor_venda"), "contents": f"xxhash64({pieces})"}
-    baskets = lines.groupBy("id").agg(*named(**basket))
+    basket = named(linhas="count(*)", valor=money_total("valor_venda"), contents=f"xxhash64(count(*), {pieces})")
+    baskets = lines.groupBy("id").agg(*basket)
 
     parties = ["numero_cliente", "id_empresa"]
     invoices = billing.valid_invoices(tables).select("id", *parties, "data_criacao").dropna().join(baskets, "id")
-    repeats = close_followers(invoices, [*parties, *basket], "data_criacao", "id", timedelta(seconds=within_seconds))
+    # A nearly unique first key lets the sorts decide on it alone.
+    invoices = invoices.withColumn("contents", F.xxhash64("contents", *parties))
+    reach = timedelta(seconds=within_seconds)
+    repeats = close_followers(invoices, ["contents", *parties], "data_criacao", "id", reach)
     return repeats.selectExpr("id", "previous AS id_anterior", "numero_cliente", "linhas", "valor")
 
 

@@ -63,8 +63,7 @@ def approx_dominant_keys(spark: SparkSession, source: Source, *, share: float =
     """
     lines = billing.invoiced_lines(open_tables(spark, source))
     keys = lines.selectExpr("numero_produto AS produto", "numero_cliente AS cliente", "animal_da_linha AS animal")
-    dominant = frequent_values(keys.unpivot([], None, "dimensao", "chave"), ["dimensao"], "chave", share)
-    return dominant.selectExpr("dimensao", "chave", "estimate AS linhas", "total")
+    return frequent_values(keys, share).toDF("dimensao", "chave", "linhas", "total")
 
 
 def _by_table(results: Mapping[str, DataFrame]) -> DataFrame:
