@@ -9,8 +9,9 @@ import pytest
 from tests.books import header, line
 from tests.support import assert_matches_sql, plan_of
 from vetload.crosscheck import statement
+from vetload.plans.extract.sales import sales_extract
 from vetload.registry import all_jobs
-from vetload.sources.tables import open_tables
+from vetload.sources.tables import CatalogTables, open_tables
 
 JOBS = all_jobs()
 
@@ -50,6 +51,18 @@ def test_the_joins_of_a_hot_key_are_split(spark, one_huge_invoice, name, hot_joi
     assert tree.count("skew=true") >= hot_joins
 
 
+def test_bucketed_lines_and_cart_lines_are_joined_where_they_lie(spark, rough_books, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    buckets = {"invoice_lines": "id_cabecalho", "cart_lines": "id"}
+    spark.sql("CREATE NAMESPACE bucketed")
+    for name, table in open_tables(spark, rough_books).items():
+        (table.write.bucketBy(4, buckets[name]) if name in buckets else table.write).saveAsTable(f"bucketed.{name}")
+
+    plain, bucketed = (sales_extract(spark, source) for source in (rough_books, CatalogTables(spark, "bucketed")))
+    assert plan_of(bucketed).count(") Exchange") == plan_of(plain).count(") Exchange") - 2
+    assert_matches_sql(bucketed.toArrow(), statement("sales_extract"), rough_books)
+
+
 @pytest.mark.parametrize("name", ["sales_extract", "extract_funnel", "price_outliers", "service_bundles"])
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, rough_books, nothing_is_small, monkeypatch, name):
     monkeypatch.setattr("vetload.operators.joins.BROADCAST_LIMIT_ROWS", -1)

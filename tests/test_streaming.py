@@ -10,6 +10,7 @@ import pytest
 
 from tests.books import INTENSIVE_ZONE, RB, X_RAY, header, line, saved, stay, write_table
 from tests.support import rows_of
+from vetload.sources.schemas import MissingColumnError
 from vetload.streaming import invoices, wards, workload
 from vetload.streaming.inbox import Inbox
 from vetload.streaming.runner import STATE_SETTINGS
@@ -118,6 +119,12 @@ def test_an_empty_inbox_gives_an_empty_table_and_leaves_the_session_as_it_was(sp
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
+def test_files_that_lack_a_column_stop_the_job_before_it_starts(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "invoice_headers" / "day 1"))
+    with pytest.raises(MissingColumnError, match="documento"):
+        invoices.stream_animal_visits(spark, str(tmp_path))
+
+
 def test_a_file_with_an_old_date_is_still_taken(spark, tmp_path):
     for number, modified in ((1, 1_700_000_000), (2, 1_600_000_000)):
         path = tmp_path / "inbox" / "invoice_headers" / f"{number}.parquet"

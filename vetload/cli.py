@@ -1,4 +1,4 @@
-"""The command line: ``vetload <job> --source <folder or JDBC URL> [options]``.
+"""The command line: ``vetload <job> --source <tables> [options]``.
 
 A job's options are the keyword parameters of its function, so the two can never drift apart.
 """
@@ -24,7 +24,7 @@ from vetload.plans.workload.rules import RuleBook
 from vetload.registry import Job, all_jobs
 from vetload.session import build_session
 from vetload.sources.database import Database, DatabaseTables
-from vetload.sources.tables import Source, open_tables
+from vetload.sources.tables import CatalogTables, Source, open_tables
 
 # Database credentials come from the environment, so that they never show in a process list or a log.
 CREDENTIAL_VARIABLES = {"user": "VETLOAD_DB_USER", "password": "VETLOAD_DB_PASSWORD"}
@@ -82,7 +82,7 @@ def moment(text: str) -> datetime:
 
 
 def _add_common_options(command: ArgumentParser) -> None:
-    command.add_argument("--source", required=True, help="a folder of Parquet tables, or a JDBC URL")
+    command.add_argument("--source", required=True, help="a folder of Parquet tables, catalog:NAMESPACE or a JDBC URL")
     command.add_argument("--fact", metavar="FOLDER", help="for an analysis: a stored extract to start from")
     command.add_argument("--table-queries", metavar="FILE", help="for a database: JSON with a SELECT per table")
     command.add_argument("--readers", type=int, default=Database.readers, help="for a database: connections per read")
@@ -118,6 +118,8 @@ def _add_option(command: ArgumentParser, name: str, hint: Any, default: Any) ->
 
 
 def _source(spark: SparkSession, location: str, arguments: Namespace) -> Source:
+    if location.startswith("catalog:"):
+        return CatalogTables(spark, location.removeprefix("catalog:"))
     if not location.startswith("jdbc:"):
         return location
     credentials = {option: os.environ[name] for option, name in CREDENTIAL_VARIABLES.items() if name in os.environ}

@@ -39,10 +39,11 @@ def catalogue(tables: Tables) -> DataFrame:
     products = tables["products"].withColumnsRenamed(
         {"numero": "numero_produto", "codigo": "cod_produto", "descricao": "produto"}
     )
-    groups = broadcast_if_small(tables["product_groups"])
+    # With level and id in one key, the three joins share a single read of the groups.
+    groups = broadcast_if_small(tables["product_groups"]).selectExpr("struct(nivel, id)", "descricao")
     for level, key in GROUP_LEVELS.items():
-        labels = groups.where(f"nivel = '{level}'").selectExpr(f"id AS {key}", f"descricao AS {level}")
-        products = products.join(labels, key, "left")
+        in_group = F.expr(f"_{level} = struct('{level}' AS nivel, {key} AS id)")
+        products = products.join(groups.toDF(f"_{level}", level), in_group, "left")
     return products.select("numero_produto", *PRODUCT_LABELS, is_club_product().alias("clube"))
 
 

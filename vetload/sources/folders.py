@@ -16,7 +16,7 @@ from datetime import datetime, timedelta
 from functools import cached_property
 from typing import Any, Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
@@ -96,8 +96,12 @@ class Folder:
         finally:
             stream.close()
 
-    def parquet_columns(self, file_uri: str) -> list[str]:
-        """The column names in the footer of one Parquet file of the folder. No Spark job is needed."""
+    def parquet_columns(self, table: DataFrame) -> list[str] | None:
+        """The column names in one footer of a table read from this folder; None if it has no file. No job is run."""
+        # The list of files stays in the JVM, since a large table has millions.
+        file_uri = next(iter(table._jdf.inputFiles()), None)
+        if file_uri is None:
+            return None
         jvm = self.spark._jvm
         path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(file_uri))
         reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(self._configuration, path)

@@ -9,7 +9,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from vetload.sources.folders import Folder
-from vetload.sources.schemas import ARCHIVE, SCHEMAS, ddl, require_columns
+from vetload.sources.schemas import ARCHIVE, SCHEMAS, conform, ddl, require_columns
 
 Tables = Mapping[str, DataFrame]
 Source = str | PathLike | Tables
@@ -57,10 +57,28 @@ class ParquetTables(LazyTables):
         if name == ARCHIVE:
             # Snapshots carry whatever columns their extract had, so each job checks the ones it needs.
             return self._spark.read.parquet(location.path)
-        schema = SCHEMAS[name]
-        table = self._spark.read.schema(ddl(schema)).parquet(location.path)
-        files = table.inputFiles()
-        if files and not set(schema) <= set(location.parquet_columns(files[0])):
-            # Partition columns are in no footer; only Spark's own, slower discovery sees them.
-            require_columns(map(str.lower, self._spark.read.parquet(location.path).columns), schema, name)
-        return table
+        return read_declared(location, name)
+
+
+class CatalogTables(LazyTables):
+    """The tables of one namespace of Spark's catalogue, in any format. Joins make use of their bucketing."""
+
+    def __init__(self, spark: SparkSession, namespace: str):
+        super().__init__()
+        self._spark = spark
+        self._namespace = namespace
+
+    def _open(self, name: str) -> DataFrame:
+        table = self._spark.table(f"{self._namespace}.{name}")
+        return table if name == ARCHIVE else conform(table, name)
+
+
+def read_declared(location: Folder, name: str, **options: object) -> DataFrame:
+    """Parquet files with the declared schema of the table ``name``, after checking that they have its columns."""
+    spark, schema = location.spark, SCHEMAS[name]
+    table = spark.read.schema(ddl(schema)).options(**options).parquet(location.path)
+    stored = location.parquet_columns(table)
+    if stored is not None and not set(schema) <= set(stored):
+        # Partition columns are in no footer; only Spark's own, slower discovery sees them.
+        require_columns(map(str.lower, spark.read.options(**options).parquet(location.path).columns), schema, name)
+    return table

@@ -7,8 +7,8 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vetload.sources.schemas import SCHEMAS, ddl
-from vetload.sources.tables import LazyTables, Source, Tables
+from vetload.sources.folders import Folder
+from vetload.sources.tables import LazyTables, Source, Tables, read_declared
 
 FILES_PER_BATCH = 1000
 # By default Spark ignores a file that was last modified a week before the newest one, as late files often are.
@@ -26,9 +26,10 @@ class Inbox(LazyTables):
     def __init__(self, spark: SparkSession, folder: str | PathLike, files_per_batch: int = FILES_PER_BATCH):
         super().__init__()
         self._spark = spark
-        self._folder = folder
+        self._folder = Folder(spark, str(folder))
         self._options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": _ANY_AGE}
 
     def _open(self, name: str) -> DataFrame:
-        reader = self._spark.readStream.schema(ddl(SCHEMAS[name])).options(**self._options)
-        return reader.parquet(f"{self._folder}/{name}")
+        location = self._folder / name
+        arrived = read_declared(location, name, recursiveFileLookup=True)
+        return self._spark.readStream.schema(arrived.schema).options(**self._options).parquet(location.path)
