@@ -26,6 +26,7 @@ from vetload.operators.ranking import first_per_group
 from vetload.operators.sequences import close_followers, with_previous_number
 from vetload.operators.sketches import frequent_values
 from vetload.operators.spelling import one_edit_links
+from vetload.operators.subtotals import cube_distinct_counts
 from vetload.operators.transitions import items_of, transitions, visit_words
 from vetload.sources.schemas import MissingColumnError
 
@@ -153,6 +154,13 @@ def test_quantiles_agree_with_numpy(spark, random, method):
     }
 
 
+def test_cube_counts_agree_with_sparks_own_cube(spark, random):
+    rows = {(random.choice("abc"), random.randrange(4), hot_key(random, 90) or None) for _ in range(300)}
+    table = spark.createDataFrame(list(rows), "kind string, year int, animal int")
+    expected = table.cube("kind", "year").agg(F.count_distinct("animal"))
+    assert rows_of(cube_distinct_counts(table, ["kind", "year"], "animal")) == rows_of(expected)
+
+
 def test_first_rows_per_group_are_cut_before_the_shuffle(spark, random):
     rows = [(hot_key(random) or None, number) for number in random.sample(range(9999), 300)]
     first = first_per_group(spark.createDataFrame(rows, "key int, number int"), ["key"], ["number"], 3)

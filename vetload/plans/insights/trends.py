@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vetload.functions.clock import period_text
 from vetload.functions.columns import named
+from vetload.operators.joins import join_groups
+from vetload.operators.subtotals import cube_distinct_counts
 from vetload.plans.extract.sales import variant_rows
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.plans.workload.monthly import monthly_totals, reportable
@@ -13,6 +15,7 @@ from vetload.plans.workload.preparation import prepared_rows, reported_rows
 from vetload.plans.workload.rules import CONSULTATIONS, STANDARD_RULES, Rule, RuleBook, classify
 from vetload.registry import job
 from vetload.sources.tables import Source, open_tables
+from vetload.workspace import materialize
 
 # A rule book to compare with the standard one: all cardiology is one class, and anaesthesia counts as surgery.
 PROPOSED_RULES = RuleBook(
@@ -51,11 +54,13 @@ def workload_rollup(
     """Every subtotal of services, hours and distinct animals by class, centre and year. Null means all."""
     dimensions = "classificacao", "centro", "ano"
     rows = reported_rows(open_tables(spark, source), spec, rules)
-    # The cube copies its input eight times, so it gets one row per animal and group, not one per service.
     per_animal = rows.groupBy(*dimensions, "id_animal").agg(*named(contagem="count(*)", horas="sum(hora)"))
-    subtotals = per_animal.cube(*dimensions).agg(
-        *named(contagem="sum(contagem)", total_horas="double(sum(horas))", animais="count(DISTINCT id_animal)")
-    )
+    per_animal = materialize(per_animal)
+    cells = per_animal.groupBy(*dimensions).agg(*named(contagem="sum(contagem)", horas="sum(horas)"))
+    sums = cells.cube(*dimensions).agg(*named(contagem="sum(contagem)", total_horas="double(sum(horas))"))
+    animals = cube_distinct_counts(per_animal, dimensions, "id_animal").withColumnRenamed("members", "animais")
+    subtotals = join_groups(sums, animals, dimensions, "left").fillna(0, "animais")
+    # Only the subtotals themselves go through this one window.
     grand_total = "max(IF(classificacao IS NULL AND centro IS NULL AND ano IS NULL, total_horas, NULL)) OVER ()"
     return subtotals.selectExpr("*", f"try_divide(total_horas, {grand_total}) AS quota")
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vetload.functions.clock import epoch_micros
-from vetload.functions.columns import named
-from vetload.operators.joins import cut_down_to, join_groups
-from vetload.plans.extract.sales import IDENTITY, ServiceLines, default_grain
+from vetload.functions.columns import named, row_hash
+from vetload.operators.joins import cut_down_to
+from vetload.plans.extract.sales import ServiceLines, default_grain
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.plans.workload.monthly import CELL, monthly_report, monthly_totals, reportable
 from vetload.plans.workload.preparation import prepare
@@ -24,6 +24,7 @@ from vetload.streaming.inbox import open_inbox
 from vetload.streaming.runner import StreamRun
 
 _ENTERED = "entrada"
+_DIGEST = ("digest_1", "digest_2")
 _HOURS = "decimal(24,2)"
 _REPORT = f"classificacao string, centro string, ano int, mes int, contagem bigint, horas {_HOURS}"
 
@@ -41,8 +42,8 @@ def stream_workload_report(
 ) -> DataFrame:
     """Keep the monthly workload report current as invoice lines arrive. ``lookups`` holds the other tables.
 
-    Equal rows count once however far apart they arrive, so every row seen is remembered. Those rows lie in a
-    Parquet table sorted by entry time rather than in executor state, and a batch looks up only its own times.
+    Equal rows count once however far apart they arrive, so a digest of every row seen is kept. The digests lie
+    in a Parquet table sorted by entry time rather than in executor state, and a batch looks up only its own times.
     """
     tables = open_tables(spark, lookups)
     run = StreamRun(spark, output, every_seconds)
@@ -51,10 +52,8 @@ def stream_workload_report(
 
     def store(arrived: DataFrame, number: int) -> None:
         lines = ServiceLines(_with_lines(tables, arrived), spec)
-        rows = lines.identities(default_grain()).dropna(subset=["centro", "data_criacao"]).distinct()
-        seen.write(number, rows.withColumn(_ENTERED, epoch_micros("data_criacao")).sortWithinPartitions(_ENTERED))
-
-        added = monthly_totals(prepare(lines.as_fact(_first_seen_in(seen, number)), rules))
+        seen.write(number, _digested(lines.identities(default_grain())).sortWithinPartitions(_ENTERED))
+        added = monthly_totals(prepare(lines.with_labels(_first_seen_in(seen, number)), rules))
         cells = added.unionByName(report.rows()).groupBy(*CELL)
         report.replace(number, cells.agg(*named(contagem="sum(contagem)", horas=f"CAST(sum(horas) AS {_HOURS})")))
 
@@ -88,10 +87,19 @@ def _with_lines(tables: Tables, lines: DataFrame) -> Tables:
     return ChainMap({"invoice_lines": lines, "invoice_headers": headers, "cart_lines": cart}, tables)
 
 
+def _digested(identities: DataFrame) -> DataFrame:
+    """The distinct reportable rows, reduced to a 128-bit digest and to what decides their cell and hours."""
+    rows = identities.dropna(subset=["centro", "data_criacao"]).selectExpr("* EXCEPT (valores)", "valores.*")
+    digests = {name: row_hash(rows.columns, seed) for seed, name in enumerate(_DIGEST)}
+    entered = epoch_micros("data_criacao").alias(_ENTERED)
+    return rows.select(entered, *named(**digests), "centro", "data_criacao", "servico").distinct()
+
+
 def _first_seen_in(seen: BatchTable, number: int) -> DataFrame:
     """The rows of a batch that no earlier batch has."""
     rows = seen.read([number])
     before = [other for other in seen.numbers() if other < number]
     if not before:
         return rows
-    return join_groups(rows, cut_down_to(seen.read(before), _ENTERED, rows.select(_ENTERED)), IDENTITY, "left_anti")
+    earlier = cut_down_to(seen.read(before), _ENTERED, rows.select(_ENTERED))
+    return rows.join(earlier, list(_DIGEST), "left_anti")
