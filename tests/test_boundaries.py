@@ -12,7 +12,7 @@ from vetload.plans.insights.customers import follow_up_returns, household_groups
 from vetload.plans.insights.neighbourhoods import neighbourhood_name_groups
 from vetload.plans.wards.episodes import care_episodes, readmission_rates
 from vetload.plans.wards.occupancy import daily_ward_census, monthly_bed_hours
-from vetload.plans.wards.stays import hospital_stays
+from vetload.plans.wards.stays import CareRule, hospital_stays
 from vetload.plans.workload.views import monthly_counts
 
 at = datetime.fromisoformat
@@ -24,8 +24,11 @@ def test_stays_come_newest_first_and_are_intensive_only_where_there_is_a_unit(sp
         stay(2, None, None, id_zona=None),
         stay(3, "2024-01-01", "2023-01-01", id_zona=INTENSIVE_ZONE, id_centro=RB),
     ]
-    listed = hospital_stays(spark, books(stays=stays)).collect()
+    source = books(stays=stays)
+    listed = hospital_stays(spark, source).collect()
     assert [(row.numero_animal, row.tipo_zona) for row in listed] == [(3, "Inter"), (1, "UTI"), (2, "Inter")]
+    moved = hospital_stays(spark, source, care=CareRule(intensive_centres=("RB",))).collect()
+    assert [row.tipo_zona for row in moved] == ["UTI", "Inter", "Inter"]
 
 
 def test_monthly_tables_come_by_year_month_and_centre(spark, books):

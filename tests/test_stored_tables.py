@@ -54,6 +54,13 @@ def test_single_files_of_other_tools_are_snapshots_dated_by_modification(spark,
     assert rows_of(workload_report_from_folder(spark, str(tmp_path))) == [("Imagem", "RB", 2023, 3, "2023-03", 1, 0.5)]
 
 
+def test_a_snapshot_that_another_tool_has_prepared_is_reported_as_it_is(spark, tmp_path):
+    row = {"Centro": "RB", "Classificacao": "Vacinas", "Ano": 2023.0, "Mes": 3.0, "hora": 0.25}
+    pq.write_table(pa.Table.from_pylist([row, row | {"Ano": None}]), tmp_path / "prepared.parquet")
+    report = workload_report_from_folder(spark, str(tmp_path))
+    assert rows_of(report, "classificacao", "periodo", "total_horas") == [("Vacinas", "2023-03", 0.25)]
+
+
 def test_a_writer_that_loses_the_race_for_a_name_leaves_the_winner_alone(spark, tmp_path, monkeypatch):
     folder = Folder(spark, tmp_path)
     target = folder / "report"

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vetload.plans.extract.sales import with_stored_fact
 from vetload.plans.extract.spec import ExtractSpec
+from vetload.plans.wards.stays import CareRule
 from vetload.plans.workload.rules import RuleBook
 from vetload.registry import Job, all_jobs
 from vetload.session import build_session
@@ -28,6 +29,8 @@ from vetload.sources.tables import CatalogTables, Source, open_tables
 
 # Database credentials come from the environment, so that they never show in a process list or a log.
 CREDENTIAL_VARIABLES = {"user": "VETLOAD_DB_USER", "password": "VETLOAD_DB_PASSWORD"}
+# A parameter of one of these types becomes one option per field.
+OPTION_GROUPS = (ExtractSpec, CareRule)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -52,8 +55,8 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(job=function)
         _add_common_options(command)
         for option, (hint, default) in _options_of(function).items():
-            if hint is ExtractSpec:
-                for field, field_hint in get_type_hints(ExtractSpec).items():
+            if hint in OPTION_GROUPS:
+                for field, field_hint in get_type_hints(hint).items():
                     _add_option(command, field, field_hint, getattr(default, field))
             else:
                 _add_option(command, option, hint, default)
@@ -64,8 +67,8 @@ def run(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Call the chosen job with the parsed options."""
     options = {}
     for name, (hint, _) in _options_of(arguments.job).items():
-        if hint is ExtractSpec:
-            options[name] = ExtractSpec(*(getattr(arguments, field.name) for field in fields(ExtractSpec)))
+        if hint in OPTION_GROUPS:
+            options[name] = hint(*(getattr(arguments, field.name) for field in fields(hint)))
         elif hint == Source:
             options[name] = _source(spark, getattr(arguments, name), arguments)
         else:

@@ -77,5 +77,6 @@ def period_of(day: ColumnOrName) -> Column:
 
 
 def period_text(year: ColumnOrName, month: ColumnOrName) -> Column:
-    """``yyyy-MM`` of a year and a month; null if either is."""
+    """``yyyy-MM`` of a year and a month of any numeric type; null if either is."""
+    year, month = (as_column(part).try_cast("int") for part in (year, month))
     return F.when(F.isnotnull(year) & F.isnotnull(month), F.format_string("%04d-%02d", year, month))

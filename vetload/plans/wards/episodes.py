@@ -11,7 +11,7 @@ from vetload.functions.clock import period_of
 from vetload.functions.columns import named
 from vetload.operators.intervals import flag_covered, merge_intervals
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
-from vetload.plans.wards.stays import INTENSIVE, ORDINARY, labelled_stays
+from vetload.plans.wards.stays import INTENSIVE, ORDINARY, STANDARD_CARE, CareRule, labelled_stays
 from vetload.plans.workload.monthly import CELL, monthly_totals, reportable
 from vetload.plans.workload.preparation import reported_rows
 from vetload.plans.workload.rules import STANDARD_RULES, RuleBook
@@ -23,13 +23,16 @@ OUTPATIENT = "Externo"
 
 
 @job
-def care_episodes(spark: SparkSession, source: Source, *, transfer_hours: float = TRANSFER_HOURS) -> DataFrame:
+def care_episodes(
+    spark: SparkSession, source: Source, *, transfer_hours: float = TRANSFER_HOURS, care: CareRule = STANDARD_CARE
+) -> DataFrame:
     """Each animal's stays joined into episodes, across transfers that leave a gap of ``transfer_hours`` at most.
 
     An episode belongs to the centre of its first stay, and has no end while one of its stays is open.
     """
-    stays = labelled_stays(open_tables(spark, source)).dropna(subset=["numero_animal", "data_entrada"]).distinct()
-    parts = stays.where("data_saida IS NULL OR data_saida >= data_entrada").selectExpr(
+    stays = labelled_stays(open_tables(spark, source), care).dropna(subset=["numero_animal", "data_entrada"])
+    sound = stays.where("data_saida IS NULL OR data_saida >= data_entrada").distinct()
+    parts = sound.selectExpr(
         "numero_animal",
         "data_entrada AS inicio",
         "data_saida AS fim",
@@ -44,10 +47,15 @@ def care_episodes(spark: SparkSession, source: Source, *, transfer_hours: float
 
 @job
 def readmission_rates(
-    spark: SparkSession, source: Source, *, within_days: int = 30, transfer_hours: float = TRANSFER_HOURS
+    spark: SparkSession,
+    source: Source,
+    *,
+    within_days: int = 30,
+    transfer_hours: float = TRANSFER_HOURS,
+    care: CareRule = STANDARD_CARE,
 ) -> DataFrame:
     """The share of discharges after which the animal is back in any hospital soon. Transfers do not count."""
-    episodes = care_episodes(spark, source, transfer_hours=transfer_hours)
+    episodes = care_episodes(spark, source, transfer_hours=transfer_hours, care=care)
     # Episodes lie hours apart, so the calendar bounds how many one animal can have.
     followed = episodes.selectExpr("*", "lead(inicio) OVER (PARTITION BY numero_animal ORDER BY inicio) AS back")
     discharges = followed.where("fim IS NOT NULL").groupBy("unidade", "teve_uti", period_of("fim").alias("periodo"))
@@ -57,7 +65,12 @@ def readmission_rates(
 
 @job
 def inpatient_workload(
-    spark: SparkSession, source: Source, *, spec: ExtractSpec = DEFAULT_SPEC, rules: RuleBook = STANDARD_RULES
+    spark: SparkSession,
+    source: Source,
+    *,
+    spec: ExtractSpec = DEFAULT_SPEC,
+    rules: RuleBook = STANDARD_RULES,
+    care: CareRule = STANDARD_CARE,
 ) -> DataFrame:
     """The monthly workload split by where the animal was at the time: in intensive care, on a ward or at home."""
     tables = open_tables(spark, source)
@@ -67,7 +80,7 @@ def inpatient_workload(
     # Simultaneous services are summed first, so even a huge invoice is only a few points in time.
     placed = flag_covered(
         monthly_totals(rows, "numero_animal", "momento"),
-        labelled_stays(tables),
+        labelled_stays(tables, care),
         key="numero_animal",
         at="momento",
         start="data_entrada",

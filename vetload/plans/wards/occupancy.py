@@ -11,7 +11,7 @@ from vetload.functions.clock import micros_between, period_of, wall_clock
 from vetload.functions.columns import named
 from vetload.operators.intervals import earlier_rows, peak_overlap
 from vetload.plans.extract.spec import AS_OF
-from vetload.plans.wards.stays import MICROS_PER_HOUR, WARD, labelled_stays
+from vetload.plans.wards.stays import MICROS_PER_HOUR, STANDARD_CARE, WARD, CareRule, labelled_stays
 from vetload.registry import job
 from vetload.sources.tables import Source, open_tables
 
@@ -23,7 +23,12 @@ _TICK = "INTERVAL 1 MICROSECOND"
 
 @job
 def daily_ward_census(
-    spark: SparkSession, source: Source, *, start: datetime = WARD_FIRST_DAY, end: datetime = AS_OF
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: datetime = WARD_FIRST_DAY,
+    end: datetime = AS_OF,
+    care: CareRule = STANDARD_CARE,
 ) -> DataFrame:
     """The distinct animals in intensive and in ordinary care at each centre, at every midnight of a range of days.
 
@@ -31,7 +36,8 @@ def daily_ward_census(
     cover, and takes it off after its last; the census is the running sum.
     """
     first_day, last_day = f"DATE '{start:%Y-%m-%d}'", f"DATE '{end:%Y-%m-%d}'"
-    stays = labelled_stays(open_tables(spark, source)).dropna(subset=["numero_animal", "unidade", "data_entrada"])
+    stays = labelled_stays(open_tables(spark, source), care)
+    stays = stays.dropna(subset=["numero_animal", "unidade", "data_entrada"])
     nights = stays.selectExpr(
         *WARD,
         "numero_animal",
@@ -54,10 +60,15 @@ def daily_ward_census(
 
 @job
 def monthly_bed_hours(
-    spark: SparkSession, source: Source, *, start: datetime = WARD_FIRST_DAY, end: datetime = AS_OF
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: datetime = WARD_FIRST_DAY,
+    end: datetime = AS_OF,
+    care: CareRule = STANDARD_CARE,
 ) -> DataFrame:
     """Stays, admissions and bed hours per centre, type of care and month. Open stays run to ``end``."""
-    stays = labelled_stays(open_tables(spark, source)).dropna(subset=["unidade", "data_entrada"]).distinct()
+    stays = labelled_stays(open_tables(spark, source), care).dropna(subset=["unidade", "data_entrada"]).distinct()
     within = {"since": F.greatest("data_entrada", wall_clock(start)), "until": F.least("data_saida", wall_clock(end))}
     months = f"explode(sequence(to_timestamp_ntz(trunc(since, 'month')), until - {_TICK}, INTERVAL 1 MONTH)) AS month"
     pieces = stays.withColumns(within).where("since < until").selectExpr("*", months)
@@ -72,9 +83,9 @@ def monthly_bed_hours(
 
 
 @job
-def peak_ward_occupancy(spark: SparkSession, source: Source) -> DataFrame:
+def peak_ward_occupancy(spark: SparkSession, source: Source, *, care: CareRule = STANDARD_CARE) -> DataFrame:
     """The most beds that each centre has needed at once per type of care, and when that first happened."""
-    stays = labelled_stays(open_tables(spark, source)).dropna(subset=["unidade", "data_entrada"]).distinct()
+    stays = labelled_stays(open_tables(spark, source), care).dropna(subset=["unidade", "data_entrada"]).distinct()
     held = stays.where("data_saida IS NULL OR data_saida > data_entrada")
     peaks = peak_overlap(held, WARD, "data_entrada", "data_saida")
     return peaks.toDF(*WARD, "estadias", "abertas", "pico", "pico_em")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetload.functions.clock import HOUR, MICROSECOND, micros_between
@@ -15,28 +17,40 @@ from vetload.plans.extract.billing import with_centre
 from vetload.registry import job
 from vetload.sources.tables import Source, Tables, open_tables
 
-# The two types of care. A stay is intensive in a zone with the keyword, at a centre that has such a unit.
+# The two types of care.
 INTENSIVE = "UTI"
 ORDINARY = "Inter"
-INTENSIVE_KEYWORD = "intensiva"
-INTENSIVE_CARE_CENTRES = ("BL", "BT", "CB", "MA")
 
 STAY_COLUMNS = ("numero_animal", "data_entrada", "data_saida", "unidade", "zona", "tipo_zona")
 WARD = ("unidade", "tipo_zona")
 MICROS_PER_HOUR = HOUR // MICROSECOND
 
 
-def with_care_type(stays: DataFrame, tables: Tables) -> DataFrame:
+@dataclass(frozen=True)
+class CareRule:
+    """A stay is intensive in a zone whose name has one of the keywords, at a centre that has such a unit."""
+
+    intensive_keywords: tuple[str, ...] = ("intensiva",)
+    intensive_centres: tuple[str, ...] = ("BL", "BT", "CB", "MA")
+
+    def care_type(self) -> Column:
+        intensive = contains_any("zona", self.intensive_keywords) & F.col("unidade").isin(list(self.intensive_centres))
+        return F.when(intensive, INTENSIVE).otherwise(ORDINARY)
+
+
+STANDARD_CARE = CareRule()
+
+
+def with_care_type(stays: DataFrame, tables: Tables, care: CareRule) -> DataFrame:
     """Add the centre code ``unidade``, the zone name ``zona`` and the type of care ``tipo_zona``."""
     zones = broadcast_if_small(tables["care_zones"]).selectExpr("id AS id_zona", "descricao AS zona")
-    intensive = contains_any("zona", [INTENSIVE_KEYWORD]) & F.col("unidade").isin(*INTENSIVE_CARE_CENTRES)
     located = with_centre(stays, tables, "id_centro", "unidade").join(zones, "id_zona", "left")
-    return located.withColumn("tipo_zona", F.when(intensive, INTENSIVE).otherwise(ORDINARY))
+    return located.withColumn("tipo_zona", care.care_type())
 
 
-def labelled_stays(tables: Tables) -> DataFrame:
+def labelled_stays(tables: Tables, care: CareRule) -> DataFrame:
     """Every stay record with its labels, repeats included, in no order."""
-    return with_care_type(tables["stays"], tables).selectExpr(*STAY_COLUMNS)
+    return with_care_type(tables["stays"], tables, care).selectExpr(*STAY_COLUMNS)
 
 
 def newest_first(stays: DataFrame) -> DataFrame:
@@ -45,36 +59,39 @@ def newest_first(stays: DataFrame) -> DataFrame:
 
 
 @job
-def hospital_stays(spark: SparkSession, source: Source) -> DataFrame:
+def hospital_stays(spark: SparkSession, source: Source, *, care: CareRule = STANDARD_CARE) -> DataFrame:
     """Every hospital stay with its centre, zone and type of care, newest first."""
-    return newest_first(labelled_stays(open_tables(spark, source)))
+    return newest_first(labelled_stays(open_tables(spark, source), care))
 
 
 @job
-def open_stays(spark: SparkSession, source: Source) -> DataFrame:
+def open_stays(spark: SparkSession, source: Source, *, care: CareRule = STANDARD_CARE) -> DataFrame:
     """The stay records without a discharge, newest first. Those at the end were probably never closed."""
-    return newest_first(labelled_stays(open_tables(spark, source)).where("data_saida IS NULL")).drop("data_saida")
+    stays = labelled_stays(open_tables(spark, source), care)
+    return newest_first(stays.where("data_saida IS NULL")).drop("data_saida")
 
 
 @job
-def newest_admissions(spark: SparkSession, source: Source, *, count: int = 5) -> DataFrame:
+def newest_admissions(
+    spark: SparkSession, source: Source, *, count: int = 5, care: CareRule = STANDARD_CARE
+) -> DataFrame:
     """The latest admissions, to see how fresh the ward records are."""
     order = map(F.desc_nulls_last, ["data_entrada", "numero_animal", "data_saida", "unidade", "zona"])
-    return first_rows(labelled_stays(open_tables(spark, source)), list(order), count)
+    return first_rows(labelled_stays(open_tables(spark, source), care), list(order), count)
 
 
 @job
-def zone_types(spark: SparkSession, source: Source) -> DataFrame:
+def zone_types(spark: SparkSession, source: Source, *, care: CareRule = STANDARD_CARE) -> DataFrame:
     """Which zones count as intensive care at which centre, with the number of stay records in each."""
-    zones = labelled_stays(open_tables(spark, source)).groupBy("unidade", "zona", "tipo_zona")
+    zones = labelled_stays(open_tables(spark, source), care).groupBy("unidade", "zona", "tipo_zona")
     return zones.agg(*named(estadias="count(*)"))
 
 
 @job
-def stay_length_summary(spark: SparkSession, source: Source) -> DataFrame:
+def stay_length_summary(spark: SparkSession, source: Source, *, care: CareRule = STANDARD_CARE) -> DataFrame:
     """How long completed stays last per centre, type of care and year, with open and faulty records counted apart."""
     length = F.when(F.expr("data_saida > data_entrada"), micros_between("data_entrada", "data_saida"))
-    stays = labelled_stays(open_tables(spark, source)).distinct()
+    stays = labelled_stays(open_tables(spark, source), care).distinct()
     stays = stays.withColumns({"ano": F.year("data_entrada"), "horas": length / MICROS_PER_HOUR})
 
     keys = [*WARD, "ano"]

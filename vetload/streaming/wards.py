@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vetload.functions.columns import named
-from vetload.plans.wards.stays import STAY_COLUMNS, with_care_type
+from vetload.plans.wards.stays import STANDARD_CARE, STAY_COLUMNS, CareRule, with_care_type
 from vetload.registry import job
 from vetload.sources.tables import Source, open_tables
 from vetload.streaming.inbox import open_inbox
@@ -20,6 +20,7 @@ def stream_ward_board(
     lookups: Source,
     output: str | None = None,
     every_seconds: int | None = None,
+    care: CareRule = STANDARD_CARE,
 ) -> DataFrame:
     """Keep each animal's latest stay, and whether it is still in hospital.
 
@@ -28,6 +29,6 @@ def stream_ward_board(
     """
     stays = open_inbox(spark, source)["stays"].dropna(subset=["numero_animal", "data_entrada"])
     latest = stays.groupBy("numero_animal").agg(*named(stay="max((data_entrada, data_saida, id_centro, id_zona))"))
-    labelled = with_care_type(latest.select("numero_animal", "stay.*"), open_tables(spark, lookups))
+    labelled = with_care_type(latest.select("numero_animal", "stay.*"), open_tables(spark, lookups), care)
     board = labelled.selectExpr(*STAY_COLUMNS, "data_saida IS NULL AS internado")
     return StreamRun(spark, output, every_seconds).upsert(board, ["numero_animal"])
