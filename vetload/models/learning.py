@@ -7,13 +7,14 @@ from math import ceil
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ROWS_PER_TASK = 20_000
 _MAX_TASKS = 20_000
-# Partial sums reach the optimiser in varying order, which moves a probability far below this many digits.
+# Partial sums reach the optimiser in varying order, which moves a coefficient far below this many digits.
 _DIGITS = 6
 
 
@@ -28,8 +29,11 @@ def with_probability(rows: DataFrame, name: str, examples: DataFrame, key: Seque
         return rows.withColumn(name, F.lit(((positive or 0) + 1) / ((total or 0) + 2)))
     training = _in_stable_order(examples, key, size).withColumn("label", F.expr("double(label)"))
     model = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-5).fit(training)
-    chance = F.round(vector_to_array(F.col("probability"))[1], _DIGITS)
-    return model.transform(rows).select(*rows.columns, chance.alias(name))
+
+    coefficients = Vectors.dense(model.coefficients.toArray().round(_DIGITS))
+    weighted = ElementwiseProduct(scalingVec=coefficients, inputCol="features", outputCol="terms").transform(rows)
+    log_odds = F.aggregate(F.unwrap_udt("terms")["values"], F.lit(round(model.intercept, _DIGITS)), lambda a, b: a + b)
+    return weighted.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias(name))
 
 
 def with_cluster(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vetload.functions.columns import quoted
 from vetload.operators.profiling import integer_columns
-from vetload.sources.schemas import TEXT, WALL_CLOCK, conform, ddl
+from vetload.sources.schemas import TEXT, WALL_CLOCK, conform, ddl, require_columns
 from vetload.sources.tables import LazyTables
 
 FETCH_SIZE = 50_000
@@ -49,14 +49,17 @@ class Database:
         its own collation, and so lose rows; put the conditions that it may apply to text in ``query``.
         """
         subquery = f"({query.strip().rstrip(';')}\n) q"
+        whole = self._load(spark, subquery)
         if split_by is None or self.readers == 1:
-            return self._load(spark, subquery)
+            return whole
+        spellings = {name.lower(): name for name in whole.columns}
+        require_columns(spellings, [split_by.lower()], "The query's result")
         bounds = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {subquery}) b"
         low, high = self._load(spark, bounds).first()
         if low is None:
-            return self._load(spark, subquery)
+            return whole
         ranges = {"lowerBound": int(low), "upperBound": int(high), "numPartitions": self.readers}
-        return self._load(spark, subquery, partitionColumn=split_by, **ranges)
+        return self._load(spark, subquery, partitionColumn=spellings[split_by.lower()], **ranges)
 
     def _load(self, spark: SparkSession, table: str, **split: object) -> DataFrame:
         options = {"fetchsize": self.fetch_size, "preferTimestampNTZ": True, **self.options, **split}

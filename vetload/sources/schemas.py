@@ -113,6 +113,6 @@ def ddl(schema: Schema) -> str:
 
 def conform(frame: DataFrame, table: str) -> DataFrame:
     """``frame`` with the declared names, order and types of ``table``. Its names may be in any case."""
-    schema = SCHEMAS[table]
-    require_columns((name.lower() for name in frame.columns), schema, table)
+    schema, frame = SCHEMAS[table], frame.toDF(*map(str.lower, frame.columns))
+    require_columns(frame.columns, schema, table)
     return frame.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in schema.items()))
