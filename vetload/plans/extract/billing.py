@@ -86,7 +86,7 @@ def performance_times(tables: Tables) -> DataFrame:
 
 def with_performance_time(lines: DataFrame, tables: Tables) -> DataFrame:
     """Add the ``data_execucao`` of the line's cart line. Many lines have none and get null."""
-    return lookup(lines, performance_times(tables), "id_linha_carrinho", ["id"])
+    return lookup(lines, performance_times(tables), "id_linha_carrinho", ["id", "numero_produto"])
 
 
 def with_address(rows: DataFrame, tables: Tables) -> DataFrame:
