@@ -66,6 +66,11 @@ class Folder:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self._configuration)
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, so that it means the same outside Spark."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
