@@ -110,8 +110,8 @@ def _hash_set(items: pa.Table, window_words: int) -> tuple:
         firsts = np.flatnonzero(np.append(True, (spelt[1:] != spelt[:-1]).any(axis=1)))
         occupied = np.zeros(1 << max(18, (8 * len(firsts)).bit_length()), bool)
         occupied[_slots(keys, occupied)] = True
-        bounds = np.append(firsts, len(places))
-        tables.append((width, keys[firsts], occupied, np.int32(places[firsts]), bounds, np.int32(owners[places])))
+        links = (each.astype(np.int32) for each in (places[firsts], np.append(firsts, len(places)), owners[places]))
+        tables.append((width, keys[firsts], occupied, *links))
     return items["item_id"].to_pylist(), words.vocabulary, words.codes, tables
 
 

@@ -9,6 +9,7 @@ rounding errors cancel: a source misses its target by less than the size of its
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,50 +25,57 @@ _ADDED = ("size", "source_size", "target", "copies")
 _BLOCK = ["source", "size", "slice"]
 
 
-def plan_mix(
-    docs: DataFrame,
-    weights: Weights,
-    *,
-    budget: float = 1.0,
-    max_repeats: float = 3.0,
-    seed: int = 0,
-    block_rows: int = 1_000_000,
-) -> DataFrame:
+@dataclass(frozen=True)
+class MixOptions:
+    """The mix has ``budget`` times the corpus's words, and at most ``max_repeats`` times those of any source.
+
+    Prefix sums are taken in blocks of at most about ``block_rows`` rows, so no task sorts a whole source. The result
+    depends on ``seed``, but not on the blocks, on partitioning or on row order.
+    """
+
+    budget: float = 1.0
+    max_repeats: float = 3.0
+    seed: int = 0
+    block_rows: int = 1_000_000
+
+
+def plan_mix(docs: DataFrame, weights: Weights, options: MixOptions = MixOptions()) -> DataFrame:
     """Add to every row its ``size`` in words, its ``source``'s ``source_size`` and ``target``, and its ``copies``.
 
     ``weights`` maps sources to weights, 0 for any not named. A sequence is dealt out in turn to the sources in code
-    point order, null last. The sources share ``budget`` times the corpus's words by weight. No target exceeds
-    ``max_repeats`` times its source's size; the excess is shared among the other sources by weight.
-
-    The prefix sums are taken in blocks of at most about ``block_rows`` rows, so no task sorts a whole source. The
-    result depends on ``seed`` but not on the blocks, on partitioning or on row order.
+    point order, null last. The sources share the budget by weight, and what one cannot take goes to the others.
 
     A null source is a source like any other. A null or empty text has size 0, and a source without words gets no
     copies. Repeated rows and null ids are documents of their own. Ties in size are broken by a hash of id and text.
     """
-    carried = [name for name in docs.columns if name.lower() not in _ADDED]
+    docs = docs.select(*(quoted(name) for name in docs.columns if name.lower() not in _ADDED))
+    return _planned(docs, weights, options).select("row.*", *_ADDED)
+
+
+def mix_sources(docs: DataFrame, weights: Weights, options: MixOptions = MixOptions()) -> DataFrame:
+    """The mix itself: the corpus in its own columns, with each row as many times as ``plan_mix`` gives it copies."""
+    planned = _planned(docs, weights, options)
+    return planned.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+
+
+def _planned(docs: DataFrame, weights: Weights, options: MixOptions) -> DataFrame:
     rows = docs.select(
         "source",
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1).alias("draw"),
-        *(F.col(quoted(name)).alias(f"carried_{place}") for place, name in enumerate(carried)),
+        F.shiftrightunsigned(F.xxhash64(F.lit(options.seed), "doc_id", "text"), 1).alias("draw"),
+        *(F.col(quoted(name)).alias(f"carried_{place}") for place, name in enumerate(docs.columns)),
     )
-    rows, blocks = _in_blocks(rows, block_rows)
+    rows, blocks = _in_blocks(rows, options.block_rows)
     sources = blocks.groupBy("source").agg(*named(source_size="sum(size * members)"))
+    targets = _targets(sources, weights, options.budget, options.max_repeats)
     earlier = F.sum("members").over(Window.partitionBy("source").orderBy("size", "slice")) - F.col("members")
-    targets = _targets(sources, weights, budget, max_repeats)
     starts = materialize(join_groups(blocks.select(*_BLOCK, earlier.alias("earlier")), targets, ["source"]))
 
     placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("draw")))
     planned = join_groups(placed, broadcast_if_few(starts, starts.count()), _BLOCK)
-    restored = [F.col(f"carried_{place}").alias(name) for place, name in enumerate(carried)]
-    return planned.withColumn("copies", _copies(F.col("earlier") + F.col("place"), seed)).select(*restored, *_ADDED)
-
-
-def mix_sources(docs: DataFrame, weights: Weights, **options: float) -> DataFrame:
-    """The mix itself: each row of ``plan_mix`` as many times as it has ``copies``, numbered from 0 in ``copy``."""
-    taken = plan_mix(docs, weights, **options).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    # Packed only after the shuffle, so that Spark can still prune the columns that nobody asks for.
+    row = F.struct(*(F.col(f"carried_{place}").alias(name) for place, name in enumerate(docs.columns)))
+    return planned.withColumns({"row": row, "copies": _copies(F.col("earlier") + F.col("place"), options.seed)})
 
 
 def _in_blocks(rows: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:

@@ -55,7 +55,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     r"^(?:[0-9]+|[A-Z_/-]+)$",
     r"^(?:[A-Z]?[a-z]{2,}+|[0-9]*+[_/+-][0-9]*+[a-z]?+)++[a-z]?$",
-    r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
+    r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"(?i)example|placeholder|changeme|abcdefghij|0123456789",
 )
 
@@ -106,25 +106,33 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     """The highest Shannon entropy of any ``window`` consecutive characters, for a string of at least that many.
 
     With counts c, a window's entropy is log2(window) - sum(c log2 c) / window. A step changes two counts, so the
-    sum is corrected by two terms instead of being taken anew.
+    sum is corrected by two terms instead of being taken anew. The counts are the character codes of a string, since
+    Spark can replace one character but not one element of an array.
     """
+    if not 0 < window < 256:
+        raise ValueError("A window has 1 to 255 characters")
     terms = [count * math.log2(count) if count else 0.0 for count in range(window + 1)]
     rise = F.lit([after - before for before, after in zip(terms, terms[1:])])
 
+    def count(counts: Column, symbol: Column) -> Column:
+        return F.ascii(F.substring(counts, symbol, 1))
+
+    def changed(counts: Column, symbol: Column, by: int) -> Column:
+        return F.overlay(counts, F.char(count(counts, symbol) + by), symbol, 1)
+
     def slide(symbols: Column) -> Column:
         def step(state: Column, entering: Column) -> Column:
-            leaving = F.coalesce(F.get(symbols, state.seen - window), F.lit(-1))
-            lost = F.when(leaving >= 0, rise[state.counts[leaving] - 1]).otherwise(0.0)
-            total = state.total + F.when(entering == leaving, 0.0).otherwise(rise[state.counts[entering]] - lost)
-            counts = F.transform(state.counts, lambda n, k: n + (k == entering).cast("int") - (k == leaving).cast("int"))
-            least = F.when(state.seen < window, total).otherwise(F.least(state.least, total))
-            return _state(state.seen + 1, counts, total, least)
-
-        empty = _state(F.lit(0), F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(0.0))
+            full, leaving = state.seen >= window, F.get(symbols, state.seen - window)
+            fewer = F.when(full, changed(state.counts, leaving, -1)).otherwise(state.counts)
+            total = state.total - F.when(full, rise[count(fewer, leaving)]).otherwise(0.0) + rise[count(fewer, entering)]
+            least = F.when(full, F.least(state.least, total)).otherwise(total)
+            return _state(state.seen + 1, changed(fewer, entering, 1), total, least)
+
+        empty = _state(F.lit(0), F.lit("\0" * len(alphabet)), F.lit(0.0), F.lit(0.0))
         return F.aggregate(symbols, empty, step, lambda state: F.round(math.log2(window) - state.least / window, 9))
 
     characters = F.regexp_extract_all(candidate, F.lit("."), 0)
-    return let(F.transform(characters, lambda character: F.instr(F.lit(alphabet), character) - 1), slide)
+    return let(F.transform(characters, lambda character: F.instr(F.lit(alphabet), character)), slide)
 
 
 def _state(seen: Column, counts: Column, total: Column, least: Column) -> Column:
