@@ -8,11 +8,16 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vetload.functions.columns import named
 from vetload.llm.boilerplate import remove_boilerplate
 from vetload.llm.decontamination import find_contamination
 from vetload.llm.mixing import plan_mix
+from vetload.llm.near_duplicates import Likeness, near_duplicate_groups
+from vetload.llm.pivot_search import quantized, top_inner_products
+from vetload.llm.quality import score_quality, train_quality
 from vetload.llm.secret_scan import SHAPES, find_secrets
 from vetload.llm.token_files import Encoding, read_documents, write_token_files
+from vetload.llm.toxicity import score_toxicity, train_toxicity
 from vetload.workspace import output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -25,6 +30,11 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def read_labels(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """One column of the labels table, as ``(doc_id, label)``."""
+    return read_table(spark, source, "labels").select("doc_id", F.col(name).alias("label"))
+
+
 def store_tokens(docs: DataFrame, output: str | None = None, tokenizer_folder: str | None = None) -> DataFrame:
     """Write the documents' token ids to ``output``, or to a new shared folder, and describe what the files hold."""
     tokenizer = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -58,11 +68,22 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Per document: its group of near duplicates by four-word shingles, and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, source, "documents"), Likeness(shingle_words=4))
+
+
 def texts_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:
     """Every document's text without the lines that ten or more sources share, and how many lines it lost."""
     return remove_boilerplate(read_table(spark, source, "documents")).select("doc_id", "text", "n_lines", "n_removed")
 
 
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product, in units of 1/1024."""
+    vectors = read_table(spark, source, "embeddings").select("vec_id", quantized(F.col("embedding")).alias("vector"))
+    return top_inner_products(vectors, vectors.where("vec_id % 100 = 0").withColumnRenamed("vec_id", "query_id"))
+
+
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Per document: how many of its words lie in ten-word windows of the benchmark, and a digest of the items met."""
     found = find_contamination(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
@@ -76,7 +97,23 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's toxicity. The labels of a third of the ids are ``held_out``, for measuring the classifier."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_table(spark, source, "documents")
+    scored = score_toxicity(docs, train_toxicity(docs, read_labels(spark, source, "toxic").where(~held_out)))
+    predicted = (F.col("toxicity") >= 0.7).cast("int")
+    return scored.select("doc_id", *named(held_out=held_out, score="toxicity", predicted=predicted))
+
+
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """Per document: the words that a mix as large as the corpus takes of it, and its source's size and target."""
     plan = plan_mix(read_table(spark, source, "documents"), SOURCE_WEIGHTS)
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's chance of being good, by each view and by both, and whether it is ``kept``."""
+    docs = read_table(spark, source, "documents")
+    scored = score_quality(docs, train_quality(docs, read_labels(spark, source, "quality")))
+    return scored.selectExpr("doc_id", "quality AS score", "quality >= 0.5 AS kept", "content_score", "metadata_score")
