@@ -43,7 +43,7 @@ def toxicity_model(spark):
 
 def test_insults_are_found_in_any_case_and_at_the_end_of_a_very_long_text(spark, toxicity_model):
     chance = random.Random(13)
-    toxic = [*(rude(chance, 100) for _ in range(50)), rude(chance, 400_000), "DRÄCKJÖX!", "you snorfwits"]
+    toxic = [*(rude(chance, 100) for _ in range(50)), prose(chance, 400_000) + " ".join(INSULTS * 30), "DRÄCKJÖX!", "you snorfwits"]
     clean = [*(prose(chance, 100) for _ in range(200)), prose(chance, 400_000), *ODD_TEXTS]
     found = scores(score_toxicity(corpus(spark, toxic + clean), toxicity_model), "toxicity")
     assert found[: len(toxic)].min() >= 0.7 and 0 <= found[len(toxic) :].min() <= found[len(toxic) :].max() < 0.3
@@ -52,7 +52,7 @@ def test_insults_are_found_in_any_case_and_at_the_end_of_a_very_long_text(spark,
 def test_features_are_the_log_count_ratios_of_character_grams(spark):
     texts, labels = ["xy"] * 10 + ["z"] * 30, [1] * 10 + [0] * 30
     model = train_toxicity(corpus(spark, texts), table(spark, LABELS, enumerate(labels)), gram_sizes=(3,))
-    np.testing.assert_allclose(model.grams.of([b"XY xy", b"x y"]).values, [np.log(1.05 / 0.05)] * 2)
+    np.testing.assert_allclose(model.grams.of([b"XY xy", b"x y"]).values, [np.log(1.05 / 0.05) * 2 / (2 + 2 / 300)] * 2)
 
 
 def test_toxicity_keeps_repeated_rows_and_replaces_its_own_column(spark, toxicity_model):

@@ -1,8 +1,8 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
 The scaling (Wang and Manning, ACL 2012) lets an n-gram that is far commoner in one class earn a large weight
-cheaply, while the penalty holds back all others. Features say whether an n-gram occurs at all, so one insult weighs
-the same in a long text as in a short one. N-grams are lower-cased and lie within a word and the spaces around it.
+cheaply, while the penalty holds back all others. A feature saturates with the n-gram's count, more slowly in a long
+text, where a harsh word also turns up by chance. N-grams are lower-cased and lie within a word and its two edges.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vetload.functions.columns import named
 from vetload.llm.corpus import bounded_sample, usable_labels, with_text_fields
 from vetload.llm.logistic import Linear, SparseMatrix, fit_logistic, probability
-from vetload.llm.words import Words, distinct, gather_runs, offsets, pieces, split_words, window_hashes
+from vetload.llm.words import WHITE_SPACE, Words, distinct, gather_runs, offsets, pieces, split_words, window_hashes
 from vetload.operators.joins import broadcast_if_few
 from vetload.workspace import materialize
 
@@ -27,6 +27,12 @@ from vetload.workspace import materialize
 _MIN_EVIDENCE = 10.83
 # ... and its log-count ratio this far from 0.
 _MIN_RATIO = 1.0
+# A feature has half its strength at one occurrence in this many words ...
+_HALF_STRENGTH_WORDS = 300
+# ... or at this many occurrences, so that no amount of harmless text can drown a toxic passage.
+_HALF_STRENGTH_COUNT = 20
+# Other marks stay in their words, where they often stand for letters.
+_SEPARATORS = WHITE_SPACE + b'.,;:?"()'
 
 
 class Grams(NamedTuple):
@@ -37,14 +43,16 @@ class Grams(NamedTuple):
     ratios: np.ndarray
 
     def of(self, texts: list[bytes]) -> SparseMatrix:
-        """One row per text, with the ratio of each n-gram that it has."""
-        words = split_words(texts)
+        """One row per text, with the strength times the ratio of each n-gram that it has."""
+        words = split_words(texts, _SEPARATORS)
         holders, hashes = _word_grams(words, self.sizes)
         places = np.searchsorted(self.hashes, hashes)
         known = np.flatnonzero(places < len(self.hashes))
         known = known[self.hashes[places[known]] == hashes[known]]
-        rows, columns = _occurrences(words, holders[known], places[known])
-        return SparseMatrix(rows, columns, self.ratios[columns], (len(texts), len(self.hashes)))
+        cells, counts = np.unique(_spread(_uses(words), holders[known], places[known]), return_counts=True)
+        rows, columns = _unpaired(cells)
+        strengths = counts / (counts + np.minimum(words.counts() / _HALF_STRENGTH_WORDS, _HALF_STRENGTH_COUNT)[rows])
+        return SparseMatrix(rows, columns, strengths * self.ratios[columns], (len(texts), len(self.hashes)))
 
 
 class ToxicityModel(NamedTuple):
@@ -56,15 +64,16 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    gram_sizes: Sequence[int] = (3, 4, 5),
+    gram_sizes: Sequence[int] = (4, 6, 8),
     max_examples: int = 20_000,
     max_features: int = 4096,
-    penalty: float = 1.0,
+    penalty: float = 0.3,
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that ``labels`` (``doc_id``, ``label``) marks with 0 or 1.
 
     A uniform sample of at most ``max_examples`` of them is used. Spark counts its n-grams and keeps the
-    ``max_features`` with the most evidence; only the positions of those leave the executors, for the final fit.
+    ``max_features`` with the most evidence; only the values of those leave the executors, for the final fit. Scores
+    take both classes as equally likely beforehand, so a threshold means the same however rare toxic examples are.
 
     Null labels, null ids and contradictory labels are ignored, and a repeated document counts once. Without
     examples every text scores 0.5, and with examples of one class every text is put in that class.
@@ -75,15 +84,18 @@ def train_toxicity(
     examples = materialize(examples.agg(F.max(F.col("text").cast("string")).alias("text")))
     grams = _select_grams(examples, gram_sizes, max_features)
 
-    def positions(texts: list[bytes]) -> tuple:
+    def cells(texts: list[bytes]) -> list:
         found = grams.of(texts)
-        return (np.split(found.columns.astype(np.int32), np.searchsorted(found.rows, np.arange(1, len(texts)))),)
+        cuts = np.searchsorted(found.rows, np.arange(1, len(texts)))
+        return [np.split(found.columns.astype(np.int32), cuts), np.split(found.values.astype(np.float32), cuts)]
 
-    sample = with_text_fields(examples, "grams array<int>", positions).drop("text").toArrow().sort_by("doc_id")
-    found = sample["grams"].combine_chunks()
-    rows, columns = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
-    features = SparseMatrix(rows, columns, grams.ratios[columns], (len(found), len(grams.hashes)))
-    return ToxicityModel(grams, fit_logistic(features, sample["label"].to_numpy(), penalty))
+    sample = with_text_fields(examples, "grams array<int>, features array<float>", cells).drop("text")
+    sample = sample.toArrow().sort_by("doc_id")
+    columns, values, truth = (sample[name].combine_chunks() for name in ("grams", "features", "label"))
+    parts = (part.to_numpy() for part in (columns.value_parent_indices(), columns.flatten(), values.flatten()))
+    weights, bias = fit_logistic(SparseMatrix(*parts, (len(truth), len(grams.hashes))), truth.to_numpy(), penalty)
+    n_clean, n_toxic = np.bincount(truth.to_numpy(), minlength=2)
+    return ToxicityModel(grams, Linear(weights, bias + (np.log(n_clean / n_toxic) if n_clean and n_toxic else 0)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -125,10 +137,10 @@ def _count_grams(sizes: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Ite
     for batch in batches:
         labels = batch["label"].to_numpy()
         for texts in pieces(batch["text"]):
-            words = split_words(texts)
+            words = split_words(texts, _SEPARATORS)
             holders, hashes = _word_grams(words, sizes)
             hashes, places = np.unique(hashes, return_inverse=True)
-            rows, columns = _occurrences(words, holders, places)
+            rows, columns = _unpaired(distinct(_spread(distinct(_uses(words)), holders, places)))
             clean, toxic = np.bincount(2 * columns + labels[rows], minlength=2 * len(hashes)).reshape(-1, 2).T
             yield pa.record_batch({"gram": hashes, "toxic": toxic, "clean": clean})
             labels = labels[len(texts) :]
@@ -149,15 +161,17 @@ def _word_grams(words: Words, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndar
     return tuple(np.concatenate(found, axis=1))
 
 
-def _occurrences(words: Words, holders: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and feature, by text, given the features of the vocabulary's words."""
-    per_word = np.bincount(holders, minlength=len(words.vocabulary))
-    telling = per_word[words.codes] > 0
-    texts, codes = _distinct_pairs(words.owners()[telling], words.codes[telling])
-    places, lengths = gather_runs(offsets(per_word), codes)
-    return _distinct_pairs(np.repeat(texts, lengths), features[np.argsort(holders, kind="stable")][places])
+def _uses(words: Words) -> np.ndarray:
+    """For each word, its text and its entry of the vocabulary, paired in one number."""
+    return words.owners() << 32 | words.codes
 
 
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    packed = distinct(first << 32 | second)
-    return packed >> 32, packed & 0xFFFFFFFF
+def _unpaired(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _spread(uses: np.ndarray, holders: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Turn pairs of text and word into pairs of text and feature, given the word that holds each feature."""
+    texts, codes = _unpaired(uses)
+    places, lengths = gather_runs(offsets(np.bincount(holders, minlength=codes.max(initial=0) + 1)), codes)
+    return np.repeat(texts, lengths) << 32 | features[np.argsort(holders, kind="stable")][places]
