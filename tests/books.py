@@ -106,7 +106,7 @@ def saved(number: int, snapshot: str = "s1", **changes: Any) -> Record:
 
 
 def write_books(folder: Path, **tables: Iterable[Record]) -> str:
-    """All twelve tables. Those not given are the standard lookups, or else empty."""
+    """All the tables. Those not given are the standard lookups, or else empty."""
     for name in SCHEMAS:
         write_table(folder / f"{name}.parquet", name, tables.get(name, LOOKUPS.get(name, [])))
     return str(folder)

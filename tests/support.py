@@ -14,8 +14,6 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import DataFrame
 
-from vetload.sources.schemas import SCHEMAS
-
 
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -24,8 +22,8 @@ def data_folder(name: str) -> str:
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each table in ``folder``."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{folder}/{table}.parquet')")
+    for table in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
     return connection
 
 

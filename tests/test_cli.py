@@ -49,15 +49,32 @@ def test_the_result_is_shown_by_default(command, books, capsys):
 
 @pytest.mark.parametrize("extract", ["sales_extract", "prepare_sales"])
 def test_analyses_of_a_stored_fact_need_no_billing_tables(command, rough_books, tmp_path, extract):
-    command(f"{extract} --source {rough_books} --save {tmp_path}/fact")
+    command(f"{extract} --source {rough_books} --end 2025-06-16T12:00 --save {tmp_path}/fact")
     for job in ("workload_by_weekday_hour", "unclassified_services"):
         command(f"{job} --source {tmp_path}/nowhere --fact {tmp_path}/fact --save {tmp_path}/{job}")
         assert_matches_sql(pq.read_table(tmp_path / job), statement(job), rough_books)
 
 
-def test_the_window_can_end_now():
-    arguments = cli.build_parser().parse_args("sales_extract --source books --end now".split())
-    assert datetime.now() - arguments.end < timedelta(minutes=1)
+def test_the_window_ends_now_unless_told_otherwise(command, books, tmp_path):
+    headers = [header(days, str(datetime.now() + timedelta(days))) for days in (0, 1)]
+    command(f"sales_extract --source {books(invoice_headers=headers, invoice_lines=[line(0), line(1)])} --save {tmp_path}/a")
+    assert pq.read_table(tmp_path / "a")["documento"].to_pylist() == ["FAT S/0"]
+
+    parser = cli.build_parser()
+    assert parser.parse_args("sales_extract --source books --end now".split()).end is None
+    assert datetime.now() - parser.parse_args("daily_ward_census --source books".split()).end < timedelta(minutes=1)
+
+
+def test_a_stored_fact_is_cut_to_the_window_and_refuses_what_it_cannot_honour(command, books, tmp_path):
+    headers = [header(1, "2024-12-31 23:59"), header(2, "2025-01-01"), header(3, "2025-03-01")]
+    source = books(invoice_headers=headers, invoice_lines=map(line, (1, 2, 3)))
+    command(f"sales_extract --source {source} --save {tmp_path}/fact")
+    for name, option in {"tables": "", "stored": f"--fact {tmp_path}/fact"}.items():
+        command(f"monthly_counts --source {source} {option} --start 2025-01-01 --end 2025-02-28 --save {tmp_path}/{name}")
+        assert pq.read_table(tmp_path / name)["periodo"].to_pylist() == ["2025-01"]
+    for refused in ("workload_source_collation", "monthly_counts --families Loja", "monthly_counts --start 2025-01-01T12:00"):
+        with pytest.raises(ValueError, match="stored fact"):
+            command(f"{refused} --source {source} --fact {tmp_path}/fact")
 
 
 def test_a_jdbc_source_takes_its_credentials_from_the_environment(command, monkeypatch):

@@ -5,16 +5,21 @@ from __future__ import annotations
 import re
 import uuid
 from contextlib import closing
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.books import INTENSIVE_ZONE, LOOKUPS, header, line, stay, write_books
-from tests.support import plan_of, rows_of
-from vetload.plans.extract.loading import completed_stays, database_extract, sql_file_extract
+from tests.support import plan_of, rows_of, values_of, visible
+from vetload.plans.extract.loading import EXAMPLES, completed_stays, database_extract, snapshot_extract
+from vetload.plans.extract.scope import for_window
+from vetload.plans.extract.spec import ExtractSpec
 from vetload.plans.wards.stays import hospital_stays
+from vetload.plans.workload.reports import workload_report
 from vetload.sources.database import Database, DatabaseTables
 from vetload.sources.schemas import SCHEMAS, MissingColumnError
+from vetload.sources.sql_files import read_sql_file, split_with_clause
 from vetload.sources.tables import open_tables
 
 WANTED = [
@@ -78,7 +83,7 @@ def test_invoices_arrive_exactly_whatever_the_collation(spark, url, same_as_parq
     assert f"numPartitions={readers}" in plan_of(invoices)
 
 
-@pytest.mark.parametrize("job", [sql_file_extract, hospital_stays, completed_stays])
+@pytest.mark.parametrize("job", [snapshot_extract, hospital_stays, completed_stays])
 def test_a_database_serves_as_the_source_of_other_jobs(spark, url, same_as_parquet, job):
     assert rows_of(job(spark, DatabaseTables(spark, Database(url)))) == rows_of(job(spark, same_as_parquet))
 
@@ -117,3 +122,45 @@ def test_credentials_show_in_neither_text_nor_plan(spark, url):
     database = Database(url, {"user": "app", "password": "made-up-secret"})
     shown = repr(database) + plan_of(database_extract(spark, DatabaseTables(spark, database)))
     assert "made-up-secret" not in shown and url not in shown
+
+
+@pytest.mark.parametrize("count", [400, 40_000])
+def test_a_stray_id_does_not_leave_one_reader_with_all_rows(spark, url, count):
+    ids = spark.range(0, 8 * count, 8, 1).union(spark.sql(f"VALUES ({2**62}), (NULL)"))
+    ids.toDF("ID").write.jdbc(url, f"spread_{count}")
+    rows = Database(url, readers=4).read(spark, f"SELECT id FROM spread_{count}", "id")
+    shares = values_of(rows.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(shares) == count + 2 and len(shares) == 4 and max(shares) < 0.3 * count
+
+
+def test_lines_and_lookups_outside_the_window_stay_in_the_database(spark, url):
+    tables = DatabaseTables(spark, Database(url, readers=1))
+    september = for_window(tables, ExtractSpec(datetime(2024, 9, 1), datetime(2024, 9, 30)))
+    assert rows_of(september["invoice_lines"], "id_cabecalho") == [(1,)]
+    assert for_window(tables, ExtractSpec(datetime(2020, 1, 1), datetime(2020, 2, 1)))["cart_lines"].isEmpty()
+
+
+def test_a_query_that_cannot_be_nested_runs_as_it_is(spark, url):
+    query = "SELECT id, data_criacao FROM invoice_headers WHERE id = 1 ORDER BY id FOR READ ONLY WITH UR; -- done"
+    tables = DatabaseTables(spark, Database(url))
+    assert rows_of(tables.query(query), "data_criacao") == [(datetime(2024, 9, 8, 0, 30, 0, 123456),)]
+    with pytest.raises(Exception, match="(?i)syntax"):
+        tables.query(query, split_by="id")
+
+
+def test_the_report_takes_a_sql_file_for_the_database(spark, url, tmp_path):
+    def report(sql_file):
+        return workload_report(spark, DatabaseTables(spark, Database(url)), sql_file=str(sql_file), output=str(tmp_path / "out"))
+
+    (tmp_path / "bare.sql").write_text("SELECT sigla AS Centro FROM companies")
+    with pytest.raises(MissingColumnError, match="secao"):
+        report(tmp_path / "bare.sql")
+    assert visible(tmp_path / "out") == []
+    assert rows_of(report(EXAMPLES / "annulled_work.sql")) == [("Clinica", "BL", 2024, 3, "2024-03", 1, 1.0)]
+
+
+def test_comments_may_follow_the_last_semicolon_and_a_with_clause_is_set_apart(tmp_path):
+    prefix, select = "-- it's; first\nWITH a (x) AS (SELECT ')') /* select */ ", "SELECT x, ';--' FROM a"
+    (tmp_path / "query.sql").write_text(f"{prefix}{select} ; -- that's all;\n/* really; */\n")
+    assert split_with_clause(read_sql_file(tmp_path / "query.sql")) == (prefix, select)
+    assert split_with_clause(select) == ("", select)

@@ -21,7 +21,7 @@ from tests.books import (
     line,
 )
 from tests.support import data_folder, plan_of, rows_of, values_of
-from vetload.plans.extract.loading import sql_file_extract
+from vetload.plans.extract.loading import snapshot_extract
 from vetload.plans.extract.sales import sales_extract, sales_extract_variant
 from vetload.plans.extract.spec import ExtractSpec
 from vetload.sources.schemas import MissingColumnError
@@ -154,7 +154,7 @@ def test_own_sql_file_sees_the_tables_and_the_window(spark, books, tmp_path):
         ;"""
     (tmp_path / "own.sql").write_text(query, encoding="utf-8-sig")
     source = books(invoice_headers=[header(1), header(2, "2020-01-01")])
-    result = sql_file_extract(spark, source, sql_file=str(tmp_path / "own.sql"), output=str(tmp_path / "out"))
+    result = snapshot_extract(spark, source, sql_file=str(tmp_path / "own.sql"), output=str(tmp_path / "out"))
     assert [row.asDict() for row in result.collect()] == [{"id_fatura": 1, "nota": "{ação}"}]
     assert len(list(Path(tmp_path, "out").glob("dados_vendas_*"))) == 1
     assert not spark.catalog.listTables()
@@ -162,7 +162,7 @@ def test_own_sql_file_sees_the_tables_and_the_window(spark, books, tmp_path):
 
 def test_a_missing_or_empty_sql_file_fails_clearly(spark, empty_books, tmp_path):
     with pytest.raises(FileNotFoundError, match="no SQL file"):
-        sql_file_extract(spark, empty_books, sql_file=str(tmp_path / "own.sql"))
+        snapshot_extract(spark, empty_books, sql_file=str(tmp_path / "own.sql"))
     (tmp_path / "own.sql").write_text(" \n")
     with pytest.raises(ValueError, match="is empty"):
-        sql_file_extract(spark, empty_books, sql_file=str(tmp_path / "own.sql"))
+        snapshot_extract(spark, empty_books, sql_file=str(tmp_path / "own.sql"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -11,15 +11,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.books import CONSULTATION, ECHO, SURGERY, X_RAY, header, line, saved, stay
+from tests.books import BL, CONSULTATION, ECHO, MA, RB, SURGERY, X_RAY, header, line, saved, stay
 from tests.support import data_folder, duck, rows_of, values_of
 from vetload.crosscheck import statement
-from vetload.models.anomalies import workload_anomalies
+from vetload.models.anomalies import partner_anomalies, workload_anomalies
 from vetload.models.forecast import workload_forecast
 from vetload.models.long_stays import long_stay_risk
 from vetload.models.owners import owner_return_model, owner_segments
 from vetload.models.recommendations import service_recommendations
 from vetload.models.service_classes import service_class_suggestion
+from vetload.plans.extract.spec import ExtractSpec
 from vetload.sources.tables import open_tables
 
 BEFORE_CUT = "data_criacao < TIMESTAMP_NTZ '2025-01-01'"
@@ -178,8 +179,32 @@ def test_an_outage_a_bulk_entry_and_a_miscoded_day_are_flagged(spark, books):
             for place, product in enumerate(planted.get(number, usual[number % 5 :]))
         ],
     )
-    scored = workload_anomalies(spark, source)
+    scored = workload_anomalies(spark, source, spec=ExtractSpec(end=datetime(2024, 4, 30)))
     assert values_of(scored, "dia") == days
     flagged = rows_of(scored.where("sinal IS NOT NULL"), "dia", "sinal", "classe_em_excesso")
     assert [row[:2] for row in flagged] == [(days[40], "queda"), (days[60], "pico"), (days[80], "mistura")]
     assert flagged[2][2] == "Cardiologia"
+
+
+def test_outages_that_are_still_going_on_are_flagged_however_long(spark, books):
+    days = [date(2025, 6, 15) - timedelta(days=ago) for ago in range(200)]
+    # Silences that are made up for the test.
+    silent_days = {BL: 0, RB: 14, MA: 61}
+    visits = [(centre, day) for centre, silence in silent_days.items() for day in days[silence:]]
+    source = books(
+        invoice_headers=[header(number, f"{day} 10:00", id_empresa=centre) for number, (centre, day) in enumerate(visits)],
+        invoice_lines=[line(number, pv=place) for number in range(len(visits)) for place in range(2 + number % 3)],
+    )
+    flagged = rows_of(workload_anomalies(spark, source).where("sinal IS NOT NULL"), "centro", "dia", "sinal")
+    assert flagged == sorted((centre, day, "queda") for centre, silence in (("RB", 14), ("MA", 61)) for day in days[:silence])
+
+
+def test_a_partner_clinic_is_not_blamed_for_its_closed_sundays(spark, books):
+    days = [day for day in (date(2025, 6, 15) - timedelta(days=ago) for ago in range(150)) if day.weekday() < 6]
+    # A silence that is made up for the test.
+    silent = days[40:58]
+    entries = [day for day in days if day not in silent for _ in range(20 + day.day % 4)]
+    labels = {"secao": "Imagem", "familia": "Exames"}
+    rows = [{"id": n, "centro": "P1" + " " * (n % 2), "data_criacao": f"{day} 09:00"} | labels for n, day in enumerate(entries)]
+    flagged = partner_anomalies(spark, books(partner_services=rows)).where("sinal IS NOT NULL")
+    assert rows_of(flagged, "centro", "dia", "sinal") == sorted(("P1", day, "queda") for day in silent)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections import ChainMap
+from datetime import datetime
 
 import pytest
 
 from tests.books import header, line
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, data_folder, plan_of, rows_of
 from vetload.crosscheck import statement
 from vetload.plans.extract.sales import sales_extract
+from vetload.plans.extract.scope import REFERENCES, for_window
+from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.registry import all_jobs
 from vetload.sources.tables import CatalogTables, open_tables
 
@@ -69,3 +72,19 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, rough_books,
     result = JOBS[name](spark, rough_books)
     assert_matches_sql(result.toArrow(), statement(name), rough_books)
     assert "Broadcast" not in plan_of(result)
+
+
+def test_a_short_window_prunes_the_large_tables_before_their_shuffles(spark, request):
+    month, tables = ExtractSpec(datetime(2024, 3, 1), datetime(2024, 3, 31)), open_tables(spark, data_folder("sf0.01"))
+    unpruned = rows_of(sales_extract(spark, tables, spec=month))
+    request.getfixturevalue("nothing_is_small")
+
+    scope = for_window(tables, month)
+    for name in REFERENCES:
+        assert scope[name].count() < tables[name].count() / 5
+        assert "SortMergeJoin" not in plan_of(scope[name])
+    extract = sales_extract(spark, tables, spec=month)
+    assert plan_of(extract).count("BroadcastHashJoin LeftSemi") >= len(REFERENCES)
+    assert "GreaterThanOrEqual(id_cabecalho," in plan_of(extract)
+    assert rows_of(extract) == unpruned != []
+    assert for_window(tables, DEFAULT_SPEC) is tables

@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 from tests.books import header, line, saved
 from tests.support import assert_matches_sql, rows_of, values_of, visible
 from vetload.crosscheck import statement
+from vetload.plans.archive.browsing import open_snapshot
 from vetload.plans.archive.merging import MergedFact, snapshot_upsert
 from vetload.plans.audits.integrity import validate_invoice_lines
 from vetload.plans.workload.incremental import IncrementalFact, incremental_fact_refresh
 from vetload.plans.workload.reports import workload_report_from_folder
-from vetload.sources.batch_table import KeyedTable
+from vetload.sources.batch_table import MAX_PIECES, KeyedTable, PartitionedTable
 from vetload.sources.folders import Folder
 from vetload.sources.snapshots import SnapshotStore
 from vetload.sources.tables import open_tables
@@ -42,8 +43,9 @@ def test_unfinished_snapshots_are_never_listed(spark, tmp_path, stop_at):
         store.write(spark.range(1))
     (tmp_path / "copied_by_hand" / "_temporary").mkdir(parents=True)
     assert store.choose() is None
+    assert workload_report_from_folder(spark, str(tmp_path)).collect() == []
     with pytest.raises(FileNotFoundError, match="no snapshot"):
-        workload_report_from_folder(spark, str(tmp_path))
+        open_snapshot(spark, str(tmp_path))
 
 
 def test_single_files_of_other_tools_are_snapshots_dated_by_modification(spark, tmp_path):
@@ -51,7 +53,8 @@ def test_single_files_of_other_tools_are_snapshots_dated_by_modification(spark,
         row = {"Centro": centre, "Secao": "Imagem", "Familia": "Exames", "DataCriacao": "2023-03-31 23:40:17 -03"}
         pq.write_table(pa.Table.from_pylist([row]), tmp_path / f"{name}.parquet")
         os.utime(tmp_path / f"{name}.parquet", (modified, modified))
-    assert rows_of(workload_report_from_folder(spark, str(tmp_path))) == [("Imagem", "RB", 2023, 3, "2023-03", 1, 0.5)]
+    report = workload_report_from_folder(spark, str(tmp_path))
+    assert rows_of(report) == [("a", "Imagem", "RB", 2023, 3, "2023-03", 1, 0.5)]
 
 
 def test_a_snapshot_that_another_tool_has_prepared_is_reported_as_it_is(spark, tmp_path):
@@ -118,10 +121,10 @@ def test_a_back_dated_invoice_touches_only_its_own_month(spark, books, tmp_path)
     headers = [header(1, "2024-01-10"), header(2, "2024-02-10"), header(3, "2024-03-10", data_documento="2024-01-20")]
     fact = IncrementalFact(spark, str(tmp_path))
     for entered in (headers[:2], headers):
-        fact.catch_up(open_tables(spark, books(invoice_headers=entered, invoice_lines=map(line, (1, 2, 3)))))
+        fact.load(open_tables(spark, books(invoice_headers=entered, invoice_lines=map(line, (1, 2, 3)))))
     assert visible(tmp_path / "carga=2") == ["mes_documento=2024-01"]
     assert rows_of(fact.rows(), "mes_documento", "carga") == [("2024-01", 1), ("2024-01", 2), ("2024-02", 1)]
-    assert fact.loaded_through() == datetime(2024, 3, 10, microsecond=999_999)
+    assert fact.loaded_through() == datetime(2024, 3, 10)
 
 
 def test_accepted_and_quarantined_lines_together_are_the_input(spark, books, tmp_path):
@@ -144,10 +147,20 @@ def test_a_keyed_table_keeps_the_last_row_per_key_through_compaction(spark, tmp_
     table.upsert(3, spark.createDataFrame([("a", 99)], schema))
 
     assert rows_of(table.rows()) == [(None, 2), ("a", 0), ("b", 1), ("c", 3)]
-    assert rows_of(table.rows(among=spark.createDataFrame([(None, 0), ("c", 0)], schema))) == [(None, 2), ("c", 3)]
     assert not any("carga=1" in path for path in table.rows().inputFiles())
 
 
+def test_the_files_of_a_partition_stay_few_over_forty_batches(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "part")
+    for number in range(40):
+        rows = spark.range(0, 2 if number % 10 == 0 else 1, 1, 1).selectExpr("id AS part", f"{number} AS value")
+        assert len(table.read_beside(rows.where("part = 0")).inputFiles()) <= MAX_PIECES
+        table.add(number, rows, order="value")
+    reopened = PartitionedTable(spark, str(tmp_path), "part")
+    assert values_of(reopened.read([0]), "value") == list(range(40))
+    assert values_of(reopened.read([1, 2]), "value") == [0, 10, 20, 30]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     materialize(spark.range(1))
     assert output_folder(spark, None, "trial").startswith(shared_folder(spark))

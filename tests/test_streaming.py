@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.books import INTENSIVE_ZONE, RB, X_RAY, header, line, saved, stay, write_table
 from tests.support import rows_of
+from vetload.plans.extract.spec import UNTIL_NOW, ExtractSpec
+from vetload.sources.batch_table import BatchTable
 from vetload.sources.schemas import MissingColumnError
+from vetload.sources.tables import open_tables
 from vetload.streaming import invoices, wards, workload
 from vetload.streaming.inbox import Inbox
 from vetload.streaming.runner import STATE_SETTINGS
@@ -132,3 +136,44 @@ def test_a_file_with_an_old_date_is_still_taken(spark, tmp_path):
         os.utime(path, (modified, modified))
         courses = invoices.stream_animal_visits(spark, str(tmp_path / "inbox"), output=str(tmp_path / "output"))
     assert rows_of(courses, "faturas") == [(2,)]
+
+
+def test_any_file_that_lacks_a_column_stops_the_job_also_if_it_arrives_later(spark, tmp_path):
+    folder = tmp_path / "invoice_headers"
+    for number in (1, 3):
+        write_table(folder / f"{number}.parquet", "invoice_headers", [header(number)])
+    (tmp_path / "invoice_headers.parquet").symlink_to(folder)
+    started = {"invoice_headers": Inbox(spark, tmp_path)["invoice_headers"]}
+
+    pq.write_table(pq.read_table(folder / "1.parquet").drop_columns("estado"), folder / "2.parquet")
+    with pytest.raises(MissingColumnError, match=r"estado in .*2\.parquet"):
+        open_tables(spark, tmp_path)["invoice_headers"]
+    with pytest.raises(Exception, match=r"lacks the column\(s\) estado"):
+        invoices.stream_animal_visits(spark, started)
+
+
+@pytest.mark.parametrize(
+    ("job", "total"),
+    [(workload.stream_workload_report, "contagem"), (invoices.stream_invoice_totals, "linhas"), (invoices.stream_animal_visits, "faturas")],
+)
+def test_a_batch_opens_a_bounded_number_of_stored_pieces(spark, books, tmp_path, monkeypatch, job, total):
+    opened, read_folders = [], BatchTable.read_folders
+    monkeypatch.setattr("vetload.sources.batch_table.MAX_PIECES", 2)
+    monkeypatch.setattr(BatchTable, "read_folders", lambda table, some: opened.append(len(some)) or read_folders(table, some))
+    headers = [header(number, f"2024-03-0{number + 1}") for number in range(5)]
+    for number in range(5):
+        write_table(tmp_path / "invoice_headers" / f"{number}.parquet", "invoice_headers", [headers[number]])
+        write_table(tmp_path / "invoice_lines" / f"{number}.parquet", "invoice_lines", [line(number % 2, pv=number)])
+
+    options = {"lookups": books(invoice_headers=headers)} if total == "contagem" else {}
+    assert job(spark, Inbox(spark, tmp_path, 1), **options).groupBy().sum(total).first()[0] == 5
+    assert max(opened) == 2
+
+
+def test_a_post_dated_line_waits_until_an_open_window_reaches_it(spark, books, tmp_path, monkeypatch):
+    lookups = books(invoice_headers=[header(1), header(2, data_documento="2024-03-07")])
+    for days, expected in enumerate([1, 1, 2]):
+        monkeypatch.setattr(ExtractSpec, "last_moment", property(lambda spec: spec.end or at("2024-03-05 12:00") + timedelta(days)))
+        write_table(tmp_path / "invoice_lines" / f"{days}.parquet", "invoice_lines", [line(1), line(1 if days else 2)])
+        report = workload.stream_workload_report(spark, str(tmp_path), lookups=lookups, output=str(tmp_path / "out"), spec=UNTIL_NOW)
+        assert rows_of(report, "contagem") == [(expected,)]

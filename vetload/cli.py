@@ -19,7 +19,7 @@ from typing import Any, Literal, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from vetload.plans.extract.sales import with_stored_fact
-from vetload.plans.extract.spec import ExtractSpec
+from vetload.plans.extract.spec import AS_OF, ExtractSpec
 from vetload.plans.wards.stays import CareRule
 from vetload.plans.workload.rules import RuleBook
 from vetload.registry import Job, all_jobs
@@ -84,6 +84,11 @@ def moment(text: str) -> datetime:
     return datetime.now() if text == "now" else datetime.fromisoformat(text)
 
 
+def window_end(text: str) -> datetime | None:
+    """As ``moment``, but ``now`` leaves the window open, so that a stream's moves on with every batch."""
+    return None if text == "now" else moment(text)
+
+
 def _add_common_options(command: ArgumentParser) -> None:
     command.add_argument("--source", required=True, help="a folder of Parquet tables, catalog:NAMESPACE or a JDBC URL")
     command.add_argument("--fact", metavar="FOLDER", help="for an analysis: a stored extract to start from")
@@ -113,6 +118,9 @@ def _add_option(command: ArgumentParser, name: str, hint: Any, default: Any) ->
         many = get_origin(hint) in (Sequence, tuple)
         settings = {"type": readers.get(value_type, value_type), "nargs": "*" if many else None}
 
+    if name == "end" and default in (AS_OF, None):
+        # Whoever runs a job wants today's books, not the fixed window of a bare function call.
+        default, settings["type"] = "now", moment if hint is datetime else window_end
     if default is inspect.Parameter.empty:
         settings["required"] = True
     else:

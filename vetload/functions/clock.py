@@ -60,6 +60,13 @@ def local_time(instant: ColumnOrName, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
+def from_nanoseconds(count: ColumnOrName, is_instant: bool = False) -> Column:
+    """The wall-clock time, or the instant, so many nanoseconds after 1970 began, rounded down to the microsecond."""
+    count = as_column(count)
+    micros = F.call_function("div", count, F.lit(1000)) - (count % 1000 < 0).cast("int")
+    return F.timestamp_micros(micros) if is_instant else F.expr(_EPOCH) + interval(MICROSECOND) * micros
+
+
 def time_text(time: ColumnOrName) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, fractions cut."""
     return F.substring(as_column(time).cast("string"), 1, 19)

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vetload.functions.columns import named
-from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
+from vetload.functions.text import trimmed
+from vetload.plans.extract.spec import AS_OF, DEFAULT_SPEC, FIRST_DAY, ExtractSpec
 from vetload.plans.insights.staffing import TEAM, daily_totals
-from vetload.plans.workload.rules import STANDARD_RULES, RuleBook
+from vetload.plans.workload.rules import STANDARD_RULES, RuleBook, classify
 from vetload.registry import job
 from vetload.sources.tables import Source, open_tables
 from vetload.workspace import materialize
 
 _NEIGHBOURING_WEEKS = 6
+_SILENT_DAYS = 7
 # The standard deviation of a normal distribution, in median absolute deviations.
 _DEVIATIONS = 1.4826
 
@@ -32,14 +34,34 @@ def workload_anomalies(
     """Every day of every centre, scored in standard deviations against that centre's normal volume and mix.
 
     ``sinal`` flags the days beyond ``threshold``: ``queda`` suggests an outage, ``pico`` bulk entry, and
-    ``mistura`` miscoding, with the most over-represented class in ``classe_em_excesso``.
+    ``mistura`` miscoding, with the most over-represented class in ``classe_em_excesso``. A centre's days run from its
+    first service to the window's last whole day, so an outage that is still going on is flagged too.
     """
-    last_whole_day = spec.end - timedelta(days=1)
-    teams = daily_totals(open_tables(spark, source), TEAM, spec, rules)
-    teams = materialize(teams.where(f"dia BETWEEN DATE '{spec.start:%Y-%m-%d}' AND DATE '{last_whole_day:%Y-%m-%d}'"))
-    # A day without rows, between a centre's first and last, counts as a day of no services.
-    spans = teams.groupBy("centro").agg(*named(first="unix_date(min(dia))", last="unix_date(max(dia))"))
-    calendar = spans.selectExpr("centro", "explode(sequence(first, last)) AS day")
+    spec = spec.pinned()
+    return _scored_days(daily_totals(open_tables(spark, source), TEAM, spec, rules), spec, threshold)
+
+
+@job
+def partner_anomalies(
+    spark: SparkSession,
+    source: Source,
+    *,
+    threshold: float = 4.0,
+    start: datetime = FIRST_DAY,
+    end: datetime = AS_OF,
+    rules: RuleBook = STANDARD_RULES,
+) -> DataFrame:
+    """The same scores and flags for every day of every partner clinic, from the services that they enter."""
+    services = open_tables(spark, source)["partner_services"].dropna(subset=["centro", "data_criacao"])
+    teams = classify(services, rules).groupBy("classificacao", *named(centro=trimmed("centro"), dia="date(data_criacao)"))
+    return _scored_days(teams.agg(*named(contagem="count(*)")), ExtractSpec(start, end), threshold)
+
+
+def _scored_days(teams: DataFrame, window: ExtractSpec, threshold: float) -> DataFrame:
+    first, last = (f"DATE '{day:%Y-%m-%d}'" for day in (window.start, window.last_moment - timedelta(days=1)))
+    teams = materialize(teams.where(f"dia BETWEEN {first} AND {last}"))
+    opened = teams.groupBy("centro").agg(*named(opened="unix_date(min(dia))"))
+    calendar = opened.selectExpr("centro", f"explode(sequence(opened, unix_date({last}))) AS day")
     calendar = calendar.selectExpr("centro", "date_from_unix_date(day) AS dia")
     days = _with_volume_score(calendar.join(_mix_scores(teams), ["centro", "dia"], "left").fillna(0))
 
@@ -55,13 +77,23 @@ def workload_anomalies(
 def _with_volume_score(days: DataFrame) -> DataFrame:
     """Compare each day with the median of the same weekday in the weeks around it.
 
-    That median follows the season and ignores other odd days. The square root gives counts of any size the
-    same variance (Anscombe, 1948).
+    That median follows the season and ignores other odd days. A silence of a week or more is left out of it, so that
+    it cannot become the norm; it is held against the days before it, and scored as a whole. The square root gives
+    counts of any size the same variance (Anscombe, 1948).
     """
-    same_weekday = Window.partitionBy("centro", F.weekday("dia")).orderBy("dia")
-    usual = F.percentile("contagem", 0.5).over(same_weekday.rowsBetween(-_NEIGHBOURING_WEEKS, _NEIGHBOURING_WEEKS))
-    volume = F.expr("2 * (sqrt(contagem + 0.375) - sqrt(esperado + 0.375))")
-    return days.withColumn("esperado", usual).withColumn("volume", volume)
+    last_active = F.max(F.expr("IF(contagem > 0, dia, NULL)")).over(Window.partitionBy("centro").orderBy("dia"))
+    stretch = Window.partitionBy("centro", "last_active")
+    silent = (F.col("contagem") == 0) & (F.count("*").over(stretch) > _SILENT_DAYS)
+    days = days.withColumn("last_active", last_active).withColumn("silent", silent)
+
+    around = Window.partitionBy("centro", F.weekday("dia"), "silent").orderBy("dia")
+    usual = F.percentile("contagem", 0.5).over(around.rowsBetween(-_NEIGHBOURING_WEEKS, _NEIGHBOURING_WEEKS))
+    carried = F.last("usual", ignorenulls=True).over(Window.partitionBy("centro", F.weekday("dia")).orderBy("dia"))
+    days = days.withColumn("usual", F.when(~F.col("silent"), usual)).withColumn("esperado", F.coalesce(carried, F.lit(0)))
+
+    missed = F.sum(F.expr("IF(silent, esperado, 0)")).over(stretch)
+    expected = F.when(F.col("silent") & (F.col("esperado") > 0), missed).otherwise(F.col("esperado"))
+    return days.withColumn("volume", 2 * (F.sqrt(F.col("contagem") + 0.375) - F.sqrt(expected + 0.375)))
 
 
 def _mix_scores(teams: DataFrame) -> DataFrame:
@@ -89,5 +121,5 @@ def _mix_scores(teams: DataFrame) -> DataFrame:
 
 def _rescaled(score: str) -> Column:
     """Services come in visits, so they vary more than independent events. The median deviation says how much."""
-    spread = _DEVIATIONS * F.median(F.abs(score)).over(Window.partitionBy("centro"))
+    spread = _DEVIATIONS * F.median(F.when(~F.col("silent"), F.abs(score))).over(Window.partitionBy("centro"))
     return F.col(score) / F.greatest(spread, F.lit(1))

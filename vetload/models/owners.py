@@ -60,7 +60,7 @@ def owner_segments(
     """
     rows = prepared_rows(open_tables(spark, source), spec, rules).dropna(subset=["id_cliente", "data_criacao"])
     habits = named(
-        recencia=f"greatest(datediff(DATE '{spec.end:%Y-%m-%d}', max(data_criacao)), 0)",
+        recencia=f"greatest(datediff(DATE '{spec.last_moment:%Y-%m-%d}', max(data_criacao)), 0)",
         visitas="count(DISTINCT date(data_criacao))",
         total_horas="double(sum(hora))",
     )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
@@ -26,6 +28,12 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).selectExpr(f"inline(CAST(array() AS array<struct<{schema}>>))")
 
 
+def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Sequence[Mapping[str, object]]) -> DataFrame:
+    """A few rows of JSON values as a table with the given columns and types. No Python worker is needed to read it."""
+    fields = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")))
+
+
 def side_by_side(spark: SparkSession, action: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:
     """Run independent Spark actions at the same time, so that small ones do not queue on an idle cluster."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

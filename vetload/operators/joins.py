@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetload.functions.columns import quoted
+from vetload.workspace import materialize
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 BROADCAST_LIMIT_ROWS = 500_000
 FILTER_BLOCKS = 200_000
 
+_CHECKSUM_BLOCK_BITS = 12
+
 
 def is_small(*tables: DataFrame) -> bool:
     """Whether the tables' stored sizes are known and together within the broadcast limit. No job is run."""
@@ -75,3 +78,18 @@ def cut_down_to(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     block = F.shiftright(key, 0 if count <= FILTER_BLOCKS else ((highest - lowest) // FILTER_BLOCKS).bit_length())
     blocks = F.broadcast(keys.select(block.alias("_block")).distinct())
     return table.where(F.col(key).between(lowest, highest)).join(blocks, block == F.col("_block"), "left_semi")
+
+
+def new_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``keys`` that are not ``known``. Each has one column of distinct integers.
+
+    Blocks of neighbouring keys are first compared by checksum, which needs next to no shuffle. Only the keys of the
+    blocks that differ are joined, so few new keys cost little however many are known.
+    """
+    (name,) = keys.columns
+    known, block = known.toDF(name), F.shiftright(name, _CHECKSUM_BLOCK_BITS)
+    sums = keys.union(known).groupBy(block.alias("_block")).agg(F.bit_xor(F.xxhash64(name)).alias("_checksum"))
+    differing = materialize(sums.where("_checksum <> 0").select("_block"))
+    differing = broadcast_if_few(differing, differing.count())
+    keys, known = (side.join(differing, block == F.col("_block"), "left_semi") for side in (keys, known))
+    return keys.join(known, name, "left_anti")

@@ -11,7 +11,7 @@ from vetload.functions.columns import named, quoted
 from vetload.functions.parsing import read_day
 from vetload.operators.joins import broadcast_if_few, join_groups
 from vetload.operators.ranking import first_per_group
-from vetload.plans.archive.selection import open_archive, snapshot_names, snapshot_rows
+from vetload.plans.archive.selection import open_archive, snapshot_rows
 from vetload.plans.workload.rules import STANDARD_RULES, RuleBook, classify
 from vetload.registry import job
 from vetload.sources.snapshots import SnapshotStore
@@ -68,11 +68,13 @@ def restored_snapshot(
 
 
 @job
-def named_snapshot(spark: SparkSession, source: Source, *, name: str | None = None) -> DataFrame:
-    """All rows and columns of one snapshot of the archive: the one called ``name``, or the last by name."""
-    archive = open_archive(spark, source)
-    name = name or max(snapshot_names(archive), default=None)
-    return archive.where(F.col("arquivo") == F.lit(name))
+def open_snapshot(spark: SparkSession, source: str, *, name: str | None = None, position: int = 1) -> DataFrame:
+    """All rows of one snapshot in the folder ``source``: the one called ``name``, or the ``position``-th newest."""
+    store = SnapshotStore(spark, source)
+    snapshot = store.choose(position, name)
+    if snapshot is None:
+        raise FileNotFoundError(f"There is no snapshot in {source}")
+    return store.read(snapshot)
 
 
 @job

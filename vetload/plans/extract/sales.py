@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
+from datetime import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from vetload.functions.clock import SECOND, day_text, floor_to, nearest_minute,
 from vetload.functions.parsing import read_day, read_time
 from vetload.plans.extract import billing
 from vetload.plans.extract.billing import PRODUCT_LABELS
+from vetload.plans.extract.scope import for_window
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.registry import job
 from vetload.sources.schemas import require_columns
@@ -64,8 +66,8 @@ class ServiceLines:
     """
 
     def __init__(self, tables: Tables, spec: ExtractSpec = DEFAULT_SPEC, only: Column | None = None):
-        self._tables = tables
-        self._spec = spec
+        self._spec = spec.pinned()
+        self._tables = for_window(tables, self._spec)
         services = billing.catalogue(tables).where(spec.is_service())
         self._services = services if only is None else services.where(only)
 
@@ -77,9 +79,9 @@ class ServiceLines:
         """The same with the time each was performed, which costs a join with the cart lines."""
         return self._priced(billing.with_performance_time(self._invoiced(), self._tables))
 
-    def identities(self, grain: Grain) -> DataFrame:
-        """The ``IDENTITY`` of every qualifying line, repeats included."""
-        return self.timed().withColumns(grain).selectExpr(*IDENTITY)
+    def identities(self, grain: Grain, *beside: str) -> DataFrame:
+        """The ``IDENTITY`` of every qualifying line, repeats included, and any further columns of it or its header."""
+        return self.timed().withColumns(grain).selectExpr(*IDENTITY, *beside)
 
     def with_labels(self, rows: DataFrame) -> DataFrame:
         """Add the labels that ``servico`` stands for."""
@@ -134,7 +136,9 @@ def variant_grain() -> Grain:
 def with_stored_fact(tables: Tables, fact: DataFrame) -> Tables:
     """A source whose analyses start from a snapshot, or from the incremental fact, instead of extracting again.
 
-    The window and the keywords are then those of that extract. Jobs that need more than it read ``tables``.
+    A job's window then selects among the stored rows. Those keep only the day of a document, so the window's last
+    day counts whole. Other keywords, folded codes and a start within a day are refused, since the stored rows cannot
+    honour them. Jobs that need more than the fact read ``tables``.
     """
     readers = {"dt_documento": read_day, "data_criacao": read_time, "data_execucao": read_time}
     require_columns(fact.columns, FACT_COLUMNS, "The stored fact")
@@ -148,11 +152,19 @@ def sales_rows(tables: Tables, spec: ExtractSpec = DEFAULT_SPEC, only: Column |
     ``only`` is a condition on the product's labels. Given here, it takes effect before the first shuffle.
     """
     if _STORED_FACT in tables:
-        return tables[_STORED_FACT] if only is None else tables[_STORED_FACT].where(only)
+        rows = _stored_rows(tables[_STORED_FACT], spec)
+        return rows if only is None else rows.where(only)
     lines = ServiceLines(tables, spec, only)
     return lines.as_fact(lines.identities(default_grain()).distinct())
 
 
+def _stored_rows(fact: DataFrame, spec: ExtractSpec) -> DataFrame:
+    selection = set(spec.sections), set(spec.families), spec.fold_codes
+    if selection != (set(DEFAULT_SPEC.sections), set(DEFAULT_SPEC.families), False) or spec.start.time() != time():
+        raise ValueError("A stored fact can only be cut by whole days; other keywords or codes need the billing tables")
+    return fact.where(F.col("dt_documento").between(spec.start.date(), spec.last_moment.date()))
+
+
 def variant_rows(tables: Tables, spec: ExtractSpec = DEFAULT_SPEC) -> DataFrame:
     """The same for the variant extract."""
     lines = ServiceLines(tables, spec.variant())

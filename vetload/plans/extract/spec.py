@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from vetload.functions.clock import wall_clock
 from vetload.functions.text import contains_any, folded_code
 
-# The books are reported from FIRST_DAY up to AS_OF. The cut-off is pinned so that a call without one gives
-# the same figures on any day; scheduled runs pass their own (``--end now`` on the command line).
+# The books are reported from FIRST_DAY on. AS_OF ends the standard window, whose figures are the same on any day.
 FIRST_DAY = datetime(2023, 1, 1)
 AS_OF = datetime(2025, 6, 16, 12)
 
@@ -32,26 +31,36 @@ CLUB_KEYWORD = "Clube"
 class ExtractSpec:
     """The window of document dates, both ends included, and the keywords that select services.
 
+    A window without an ``end`` reaches to the present, whenever it is used.
+
     ``fold_codes`` compares the three codes as the billing database does, ignoring case and trailing spaces.
     It is off by default because a folded comparison cannot be pushed into the Parquet scan.
     """
 
     start: datetime = FIRST_DAY
-    end: datetime = AS_OF
+    end: datetime | None = None
     sections: tuple[str, ...] = SERVICE_SECTIONS
     families: tuple[str, ...] = SERVICE_FAMILIES
     fold_codes: bool = False
 
     def __post_init__(self) -> None:
-        if self.start.tzinfo or self.end.tzinfo:
+        if self.start.tzinfo or self.last_moment.tzinfo:
             raise ValueError("The books are kept on the local wall clock, so the window takes no time zone")
-        if self.end < self.start:
-            raise ValueError(f"The window ends at {self.end}, before its start at {self.start}")
+        if self.last_moment < self.start:
+            raise ValueError(f"The window ends at {self.last_moment}, before its start at {self.start}")
+
+    @property
+    def last_moment(self) -> datetime:
+        return self.end or datetime.now()
+
+    def pinned(self) -> ExtractSpec:
+        """The same with its end fixed, for work that must see one window throughout."""
+        return replace(self, end=self.last_moment)
 
     def variant(self) -> ExtractSpec:
         """The same with anaesthesia added and the window taken as two dates, so it ends at a midnight."""
         sections = (*self.sections, VARIANT_SECTION)
-        return replace(self, start=_midnight(self.start), end=_midnight(self.end), sections=sections)
+        return replace(self, start=_midnight(self.start), end=_midnight(self.last_moment), sections=sections)
 
     def is_invoice(self) -> Column:
         return self._has_code("documento", INVOICE)
@@ -64,7 +73,7 @@ class ExtractSpec:
         return self._has_code("tipo_linha", PRODUCT_LINE)
 
     def in_window(self) -> Column:
-        return F.call_function("between", "data_documento", wall_clock(self.start), wall_clock(self.end))
+        return F.call_function("between", "data_documento", wall_clock(self.start), wall_clock(self.last_moment))
 
     def is_service(self) -> Column:
         return contains_any("secao", self.sections) | contains_any("familia", self.families)
@@ -73,7 +82,8 @@ class ExtractSpec:
         return folded_code(column) == code if self.fold_codes else F.expr(f"{column} = '{code}'")
 
 
-DEFAULT_SPEC = ExtractSpec()
+DEFAULT_SPEC = ExtractSpec(end=AS_OF)
+UNTIL_NOW = ExtractSpec()
 
 
 def is_club_product() -> Column:

@@ -1 +1 @@
-SELECT * FROM invoice_headers WHERE data_documento BETWEEN TIMESTAMP '2023-01-01' AND TIMESTAMP '2025-06-16 12:00:00'
+SELECT * FROM invoice_headers WHERE data_documento BETWEEN TIMESTAMP '2023-01-01' AND current_localtimestamp()

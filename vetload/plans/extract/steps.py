@@ -10,7 +10,7 @@ from vetload.functions.columns import named
 from vetload.functions.text import contains_any
 from vetload.plans.extract import billing
 from vetload.plans.extract.sales import ServiceLines, counted_rows, default_grain, with_times_as_text
-from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
+from vetload.plans.extract.spec import DEFAULT_SPEC, UNTIL_NOW, ExtractSpec
 from vetload.plans.workload.preparation import with_entry_month
 from vetload.registry import job
 from vetload.sources.tables import Source, Tables, open_tables
@@ -25,8 +25,8 @@ def valid_invoices(spark: SparkSession, source: Source, *, spec: ExtractSpec = D
 
 
 @job
-def documents_in_window(spark: SparkSession, source: Source, *, spec: ExtractSpec = DEFAULT_SPEC) -> DataFrame:
-    """The headers of any type whose document date is in the window, both ends included."""
+def documents_in_window(spark: SparkSession, source: Source, *, spec: ExtractSpec = UNTIL_NOW) -> DataFrame:
+    """The headers of any type whose document date is in the window, which by default ends now."""
     return open_tables(spark, source)["invoice_headers"].where(spec.in_window())
 
 

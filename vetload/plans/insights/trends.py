@@ -73,7 +73,7 @@ def workload_trends(
 
     Every month of the extract's window has a row, so that a quiet month counts as 0 and is not skipped.
     """
-    first, last = (moment.year * 12 + moment.month - 1 for moment in (spec.start, spec.end))
+    first, last = (moment.year * 12 + moment.month - 1 for moment in (spec.start, spec.last_moment))
     totals = reportable(monthly_totals(prepared_rows(open_tables(spark, source), spec, rules)))
     totals = totals.selectExpr("*", "ano * 12 + mes - 1 AS month").where(f"month BETWEEN {first} AND {last}")
     by_month = named(hours="map_from_entries(collect_list((month, horas)))")

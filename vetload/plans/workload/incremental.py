@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetload.functions.clock import MICROSECOND, period_of, wall_clock
+from vetload.functions.clock import SECOND, floor_to, period_of, wall_clock
 from vetload.functions.columns import money_total, named
 from vetload.functions.parsing import read_day
-from vetload.operators.joins import cut_down_to
+from vetload.operators.joins import cut_down_to, new_keys
+from vetload.plans.extract import billing
+from vetload.plans.extract.scope import InvoiceScope
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.plans.workload.preparation import prepare_sales
 from vetload.plans.workload.rules import STANDARD_RULES, RuleBook
+from vetload.plans.workload.settings import require_same_settings, settings_note
 from vetload.registry import job
 from vetload.sources.batch_table import BATCH, BatchTable
 from vetload.sources.tables import Source, Tables, open_tables
-from vetload.workspace import output_folder
+from vetload.workspace import materialize, output_folder
 
 # The entry times at which the history is cut into its first loads.
 BACKFILL_CUTS = (datetime(2025, 1, 1), datetime(2025, 4, 1))
@@ -29,9 +31,10 @@ MONTH = "mes_documento"
 class IncrementalFact:
     """The prepared fact as a stored table, partitioned by load and by document month.
 
-    Loads go by entry time, so a back-dated invoice is picked up when it is entered and adds a file to its
-    older month. Equal rows share their entry second, hence their load, and none is ever stored twice.
-    The source has no time of change, so a load cannot see what happens to an invoice after its own.
+    Each load keeps the ids of its invoices, and the next takes every valid invoice of the window that is not among
+    them. No clock decides that, so it misses neither a back-dated invoice nor one that turns up late, lies in the
+    future, or enters the window only when its end moves on. What happens to an invoice after its load is not seen;
+    ``billing_change_sync`` follows that too.
     """
 
     def __init__(
@@ -42,44 +45,51 @@ class IncrementalFact:
         self._rules = rules
 
     def loaded_through(self) -> datetime | None:
-        """How far loading has come: everything entered up to this time is stored."""
-        numbers = self._table.numbers()
-        return datetime.fromisoformat(self._table.note(numbers[-1])["through"]) if numbers else None
+        """How far loading has come: the newest entry time of any invoice loaded."""
+        newest = self._table.last_note().get("newest")
+        return newest and datetime.fromisoformat(newest)
 
-    def load(self, tables: Tables, through: datetime) -> None:
-        """Add the invoices entered since the last load, to the end of the second ``through``.
+    def load(self, tables: Tables, before: datetime | None = None) -> None:
+        """Add the invoices that are not stored yet: all, or those entered ``before`` a time or at none.
 
-        The first load also takes those without an entry time.
+        Nothing is written for a time that an earlier load has passed, nor by a full load that finds nothing new.
+        The window's end may only move on, and its start, the keywords and the rules must stay as they were.
         """
-        after, through = self.loaded_through(), through.replace(microsecond=999_999)
-        if after and through <= after:
+        spec, last = self._spec.pinned(), self._table.last_note()
+        require_same_settings(last, spec, self._rules)
+        cut = (before or datetime.max).isoformat()
+        if before and cut <= last.get("cut", ""):
+            return
+        entered = F.col("data_criacao")
+        invoices = billing.valid_invoices(tables, spec).where(spec.in_window())
+        if before:
+            invoices = invoices.where((entered < wall_clock(before)) | entered.isNull())
+        if last:
+            unknown = materialize(new_keys(invoices.select("id"), self._table.ledger()))
+            invoices = cut_down_to(invoices, "id", unknown).join(unknown, "id", "left_semi")
+        # Fixed here, so that the ledger names exactly the invoices whose rows are stored, even if the source moves.
+        invoices = materialize(invoices)
+        count, dated, oldest, newest = invoices.agg(F.count("*"), F.count(entered), F.min(entered), F.max(entered)).first()
+        if last and not (count or before):
             return
-        rows = prepare_sales(self._table.spark, _increment(tables, after, through), spec=self._spec, rules=self._rules)
-        # Rebalancing gives each month few files, yet splits a month that is too large for one task.
-        rows = rows.withColumn(MONTH, period_of(read_day("dt_documento"))).hint("rebalance", MONTH)
-        self._table.write(len(self._table.numbers()) + 1, rows, [MONTH], through=through.isoformat())
 
-    def catch_up(self, tables: Tables) -> None:
-        """Load all that has been entered so far."""
-        newest = tables["invoice_headers"].agg(F.max("data_criacao")).first()[0]
-        self.load(tables, newest or self._spec.start)
+        rows = prepare_sales(self._table.spark, InvoiceScope(tables, invoices), spec=spec, rules=self._rules)
+        rows = rows.withColumn(MONTH, period_of(read_day("dt_documento")))
+        through = self.loaded_through()
+        # Invoices that look alike give equal rows, and may fall into different loads. They share their entry second.
+        if last and (dated < count or through and oldest and oldest.replace(microsecond=0) <= through):
+            alike = (entered >= floor_to(wall_clock(oldest or datetime.max), SECOND)) | entered.isNull()
+            rows = rows.exceptAll(self.rows().where(alike).select(rows.columns))
+        newest = max(filter(None, (through, newest)), default=None)
+        note = {**settings_note(spec, self._rules), "cut": cut, "newest": newest and newest.isoformat()}
+        # Rebalancing gives each month few files, yet splits a month that is too large for one task.
+        number = len(self._table.numbers()) + 1
+        self._table.write(number, rows.hint("rebalance", MONTH), [MONTH], ledger=invoices.select("id"), **note)
 
     def rows(self) -> DataFrame:
         return self._table.read()
 
 
-def _increment(tables: Tables, after: datetime | None, through: datetime) -> Tables:
-    """The tables with only the new headers, and with the two largest cut down to what those can refer to."""
-    entered = F.col("data_criacao")
-    headers = tables["invoice_headers"].where((entered <= wall_clock(through)) | entered.isNull())
-    if after is None:
-        return ChainMap({"invoice_headers": headers}, tables)
-    headers = headers.where(entered > wall_clock(after))
-    lines = cut_down_to(tables["invoice_lines"], "id_cabecalho", headers.select("id"))
-    cart = cut_down_to(tables["cart_lines"], "id", lines.select("id_linha_carrinho"))
-    return ChainMap({"invoice_headers": headers, "invoice_lines": lines, "cart_lines": cart}, tables)
-
-
 @job
 def incremental_fact_refresh(
     spark: SparkSession,
@@ -96,9 +106,8 @@ def incremental_fact_refresh(
     """
     tables = open_tables(spark, source)
     fact = IncrementalFact(spark, output_folder(spark, output, "prepared-fact"), spec, rules)
-    for cut in sorted(cuts):
-        fact.load(tables, cut - MICROSECOND)
-    fact.catch_up(tables)
+    for cut in [*sorted(cuts), None]:
+        fact.load(tables, before=cut)
     totals = named(
         linhas="count(*)",
         total_horas="double(sum(hora))",

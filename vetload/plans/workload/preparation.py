@@ -9,7 +9,7 @@ from vetload.functions.clock import local_time
 from vetload.functions.parsing import read_time
 from vetload.plans.extract.sales import default_grain, sales_rows, typed_extract, with_times_as_text
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
-from vetload.plans.workload.rules import STANDARD_RULES, RuleBook, classify
+from vetload.plans.workload.rules import STANDARD_RULES, RuleBook, classify, service_class
 from vetload.registry import job
 from vetload.sources.schemas import require_columns
 from vetload.sources.tables import Source, Tables, open_tables
@@ -45,6 +45,15 @@ def prepare(fact: DataFrame, rules: RuleBook = STANDARD_RULES) -> DataFrame:
     return prepared.selectExpr("* EXCEPT (hora)", "hora")
 
 
+def ready_to_report(fact: DataFrame, rules: RuleBook = STANDARD_RULES) -> DataFrame:
+    """As ``prepare``, but a fact that brings its own hours still gets the class or the month that it lacks."""
+    fact = prepare(fact, rules)
+    if "classificacao" not in fact.columns:
+        require_columns(fact.columns, ["secao", "familia"], "The sales fact")
+        fact = fact.withColumn("classificacao", service_class(rules))
+    return fact if {"ano", "mes"} <= set(fact.columns) else with_entry_month(fact)
+
+
 def prepared_rows(tables: Tables, spec: ExtractSpec = DEFAULT_SPEC, rules: RuleBook = STANDARD_RULES) -> DataFrame:
     """The rows of ``prepare_sales`` with all dates typed and no address."""
     return prepare(sales_rows(tables, spec), rules)

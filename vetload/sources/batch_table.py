@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vetload.operators.frames import no_rows
-from vetload.operators.joins import join_groups
 from vetload.sources.folders import Folder
 
 BATCH = "carga"
+MAX_PIECES = 8
 
 _NOTE = "_batch.json"
+_LEDGER = "_ledger"
 
 
 class BatchTable:
@@ -28,6 +29,7 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._last: int | None = None
 
     def numbers(self) -> list[int]:
         """The finished batches, ascending."""
@@ -35,33 +37,121 @@ class BatchTable:
         return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{BATCH}="))
 
     def note(self, number: int) -> dict[str, Any]:
-        return self._batch(number).read_note(_NOTE)
-
-    def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = (), **note: Any) -> None:
-        """Add ``rows`` as batch ``number``, unless that batch is already there."""
+        return self.batch(number).read_note(_NOTE)
+
+    def last(self) -> int | None:
+        """The newest finished batch. The folder is listed once; after that, only the next numbers are tried."""
+        if self._last is None:
+            self._last = max(self.numbers(), default=None)
+        while self._last is not None and self.has(self._last + 1):
+            self._last += 1
+        return self._last
+
+    def last_note(self) -> dict[str, Any]:
+        """The note of the newest batch; empty if there is none."""
+        return {} if self.last() is None else self.note(self.last())
+
+    def write(
+        self,
+        number: int,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        ledger: DataFrame | None = None,
+        **note: Any,
+    ) -> None:
+        """Add ``rows`` as batch ``number``, unless that batch is already there.
+
+        ``ledger``, one column of integers, names the source rows that the batch has dealt with.
+        """
         if self.has(number):
             return
         with self.folder.draft() as draft:
             rows.write.parquet(draft.path, mode="append", partitionBy=list(partition_by) or None)
+            if ledger is not None:
+                ledger.toDF("id").write.parquet((draft / _LEDGER / "ids").path)
             draft.write_note(_NOTE, {**note, "schema": rows.schema.jsonValue()})
-            draft.publish_as(self._batch(number))
+            draft.publish_as(self.batch(number))
+        self._last = max(number, self.last())
+
+    def ledger(self) -> DataFrame:
+        """The ledgers of all batches, as the column ``id``."""
+        folders = ((self.batch(number) / _LEDGER / "ids").path for number in self.numbers())
+        return self.spark.read.schema("id bigint").parquet(*folders)
 
     def has(self, number: int) -> bool:
-        return self._batch(number).exists()
+        return self.batch(number).exists()
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their batch number in ``carga``."""
-        numbers = self.numbers() if numbers is None else numbers
-        if not numbers:
+        return self.read_folders([self.batch(number) for number in (self.numbers() if numbers is None else numbers)])
+
+    def read_folders(self, folders: Sequence[Folder]) -> DataFrame:
+        """The same for any batches or partitions of batches."""
+        if self.last() is None:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder.path}")
-        schema = StructType.fromJson(self.note(numbers[-1])["schema"]).add(BATCH, "integer")
+        schema = StructType.fromJson(self.last_note()["schema"]).add(BATCH, "integer")
+        if not folders:
+            return no_rows(self.spark, schema.toNullable().toDDL())
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(self._batch(number).path for number in numbers))
+        return reader.parquet(*(folder.path for folder in folders))
 
-    def _batch(self, number: int) -> Folder:
+    def batch(self, number: int) -> Folder:
         return self.folder / f"{BATCH}={number}"
 
 
+class PartitionedTable:
+    """A stored table whose batches add to, or replace, only some of its partitions: ``carga=<n>/<by>=<value>/``.
+
+    A reader opens the current pieces of the partitions that it asks for, and nothing else. Values of ``by`` are
+    numbers or plain labels, never null. Replaced pieces are left to the owner's retention policy.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, by: str):
+        self.batches = BatchTable(spark, path)
+        self._by = by
+
+    def write(self, number: int, rows: DataFrame, replaced: Collection[str] = (), **note: Any) -> None:
+        """Store ``rows`` as batch ``number``, in place of all that the ``replaced`` partitions had."""
+        kept = {value: pieces for value, pieces in self._pieces().items() if value not in replaced}
+        self.batches.write(number, rows, [self._by], kept=kept, **note)
+
+    def add(
+        self, number: int, rows: DataFrame, merged: Callable[[DataFrame], DataFrame] = lambda rows: rows, *, order: str
+    ) -> None:
+        """Add ``merged(rows)`` as batch ``number``, sorted by ``order``. Repeating a number does nothing.
+
+        A partition that has ``MAX_PIECES`` already is merged in as well and so becomes one piece again, which bounds
+        the files that any reader opens. ``merged`` sees the batch of each row in ``carga``.
+        """
+        crowded = [value for value, pieces in self._pieces().items() if len(pieces) >= MAX_PIECES]
+        rows = rows.withColumn(BATCH, F.lit(number))
+        rows = merged(rows.unionByName(self.read(crowded)) if crowded else rows).drop(BATCH)
+        self.write(number, rows.hint("rebalance", self._by).sortWithinPartitions(self._by, order), crowded)
+
+    def read(self, values: Collection[object] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all, with the batch that wrote them in ``carga``."""
+        pieces = self._pieces()
+        wanted = pieces.keys() if values is None else pieces.keys() & map(str, values)
+        folders = [self.batches.batch(number) / f"{self._by}={value}" for value in wanted for number in pieces[value]]
+        return self.batches.read_folders(folders)
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The partitions that ``rows`` fall into. Before the first batch, no rows with the columns of ``rows``."""
+        if self.batches.last() is None:
+            return rows.withColumn(BATCH, F.lit(0)).limit(0)
+        return self.read([value for (value,) in rows.select(self._by).distinct().collect()])
+
+    def _pieces(self) -> dict[str, list[int]]:
+        """For each partition, the batches that hold its current rows."""
+        number = self.batches.last()
+        if number is None:
+            return {}
+        pieces = self.batches.note(number)["kept"]
+        for entry in self.batches.batch(number).entries():
+            pieces.setdefault(entry.name.partition("=")[2], []).append(number)
+        return pieces
+
+
 class KeyedTable:
     """A stored table with one row per key. An upsert writes only the rows that changed, and the last one wins.
 
@@ -91,20 +181,17 @@ class KeyedTable:
         """Store ``rows`` as batch ``number`` and as the whole table. Repeating a number does nothing."""
         self._batches.write(number, rows, since=number)
 
-    def rows(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those whose keys are ``among`` the rows of another frame."""
+    def rows(self) -> DataFrame:
+        """The current row of every key."""
         live = self._live_numbers()
         if not live:
             return no_rows(self._batches.spark, self._schema.toNullable().toDDL())
         stored = self._batches.read(live)
-        if among is not None:
-            stored = join_groups(stored, among.select(*self._keys).distinct(), self._keys, "left_semi")
         return self._latest(stored) if len(live) > 1 else stored.select(*self._schema.names)
 
     def _live_numbers(self) -> list[int]:
-        numbers = self._batches.numbers()
-        since = self._batches.note(numbers[-1])["since"] if numbers else 0
-        return [number for number in numbers if number >= since]
+        last = self._batches.last()
+        return [] if last is None else list(filter(self.has, range(self._batches.note(last)["since"], last + 1)))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = (F.max_by(name, BATCH).alias(name) for name in self._schema.names if name not in self._keys)

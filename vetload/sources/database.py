@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetload.functions.columns import quoted
-from vetload.operators.profiling import integer_columns
 from vetload.sources.schemas import TEXT, WALL_CLOCK, conform, ddl, require_columns
+from vetload.sources.sql_files import split_with_clause, without_terminator
 from vetload.sources.tables import LazyTables
+from vetload.workspace import output_folder
 
 FETCH_SIZE = 50_000
 # The tables that grow with the business, and the integer column that shares each out among readers.
@@ -23,8 +25,13 @@ SPLIT_COLUMNS = {
     "animals": "numero",
     "stays": "numero_animal",
     "saved_extracts": "linha",
+    "partner_services": "id",
 }
 
+# A prime, so that keys which rise in steps are sampled like any others.
+_SAMPLE_STRIDE = 1009
+_SAMPLED_KEYS_PER_READER = 4
+
 
 @dataclass(frozen=True)
 class Database:
@@ -42,34 +49,61 @@ class Database:
     readers: int = 8
 
     def read(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:
-        """The result of a ``SELECT`` in the database's own dialect.
+        """The result of a ``SELECT`` in the database's own dialect, which is run as a subquery.
 
-        With ``split_by``, an integer column of the result, ranges of that column are read in parallel.
+        With ``split_by``, an integer column of the result, ranges of about equally many rows are read in parallel.
         Of the filters added to the DataFrame, the database applies those on numbers. It would compare text by
         its own collation, and so lose rows; put the conditions that it may apply to text in ``query``.
         """
-        subquery = f"({query.strip().rstrip(';')}\n) q"
-        whole = self._load(spark, subquery)
+        prefix, select = split_with_clause(without_terminator(query))
+        subquery = f"({select}\n) q"
+        whole = self._load(spark, subquery, prefix)
         if split_by is None or self.readers == 1:
             return whole
-        spellings = {name.lower(): name for name in whole.columns}
-        require_columns(spellings, [split_by.lower()], "The query's result")
-        bounds = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {subquery}) b"
-        low, high = self._load(spark, bounds).first()
-        if low is None:
+        require_columns(map(str.lower, whole.columns), [split_by.strip('"').lower()], "The query's result")
+        cuts = self._cuts(spark, subquery, prefix, split_by)
+        if not cuts:
             return whole
-        ranges = {"lowerBound": int(low), "upperBound": int(high), "numPartitions": self.readers}
-        return self._load(spark, subquery, partitionColumn=spellings[split_by.lower()], **ranges)
+        inner = [f"{split_by} > {low} AND {split_by} <= {high}" for low, high in pairwise(cuts)]
+        ranges = [f"{split_by} <= {cuts[0]} OR {split_by} IS NULL", *inner, f"{split_by} > {cuts[-1]}"]
+        return self._load(spark, subquery, prefix, ranges)
+
+    def run(self, spark: SparkSession, query: str) -> DataFrame:
+        """The result of any query that the database accepts, also of one that cannot be nested in another.
 
-    def _load(self, spark: SparkSession, table: str, **split: object) -> DataFrame:
-        options = {"fetchsize": self.fetch_size, "preferTimestampNTZ": True, **self.options, **split}
-        reader = spark.read.format("jdbc").options(**options, url=self.url, dbtable=table)
-        result = reader.load()
+        The database gets the text as it is. One task streams the result into the shared folder, from where Spark
+        reads it in parallel. Before that, the query is opened once more, only to learn its columns.
+        """
+        # Spark appends a SELECT of its own to the prefix, so the prefix ends by starting a comment. Nothing may
+        # then be pruned or pushed down, which is why all columns are stored before anyone can use them.
+        result = self._load(spark, "unused", f"{without_terminator(query)}\n--")
+        folder = output_folder(spark, None, "query-result")
+        result.write.parquet(folder)
+        return spark.read.schema(result.schema).parquet(folder)
+
+    def _cuts(self, spark: SparkSession, subquery: str, prefix: str, column: str) -> list[int]:
+        """Quantiles of the column. A thin sample of its values gives them, unless that is too small to tell."""
+        for stride in (_SAMPLE_STRIDE, 1):
+            sample = f"(SELECT {column} AS split_key FROM {subquery} WHERE {{fn MOD({column}, {stride})}} = 0) s"
+            keys = self._load(spark, sample, prefix).select(F.col("split_key").cast("long"))
+            shares = [reader / self.readers for reader in range(1, self.readers)]
+            count, cuts = keys.agg(F.approx_count_distinct("split_key"), F.percentile_approx("split_key", shares)).first()
+            if count >= _SAMPLED_KEYS_PER_READER * self.readers:
+                break
+        return sorted(set(cuts or ()))
+
+    def _load(self, spark: SparkSession, table: str, prefix: str, ranges: list[str] | None = None) -> DataFrame:
+        options = {"fetchsize": self.fetch_size, "preferTimestampNTZ": True, "prepareQuery": prefix, **self.options}
+
+        def load(**more: str) -> DataFrame:
+            return spark.read.options(**options, **more).jdbc(self.url, table, predicates=ranges)
+
+        result = load()
         texts = [name for name, data_type in result.dtypes if data_type == TEXT]
         times = [name for name, data_type in result.dtypes if data_type == WALL_CLOCK]
         if times:
             # JDBC hands times over as instants in the JVM's own zone, which shifts them. As text they stay put.
-            result = reader.option("customSchema", ddl(dict.fromkeys(times, TEXT))).load()
+            result = load(customSchema=ddl(dict.fromkeys(times, TEXT)))
             result = result.withColumns({name: F.col(quoted(name)).cast(WALL_CLOCK) for name in times})
         # Spark only hands the database filters on bare columns, so this keeps text comparisons on its own side.
         return result.withColumns({name: F.substr(quoted(name), F.lit(1)) for name in texts})
@@ -87,20 +121,18 @@ class DatabaseTables(LazyTables):
         self._database = database
         self._queries = queries or {}
 
-    def where(self, name: str, condition: str) -> DataFrame:
-        """The rows of a table that meet ``condition``, as the database itself evaluates it."""
-        return self._read(name, f"SELECT * FROM ({self._select(name)}\n) t WHERE {condition}")
+    def select(self, name: str) -> str:
+        """The query that gives a table."""
+        return without_terminator(self._queries.get(name, f"SELECT * FROM {name}"))
 
-    def query(self, query: str) -> DataFrame:
-        """The result of any ``SELECT``. It is shared out among the readers by its first integer column."""
-        integers = integer_columns(self._database.read(self._spark, query))
-        return self._database.read(self._spark, query, split_by=next(iter(integers), None))
+    def where(self, name: str, condition: str) -> DatabaseTables:
+        """The same tables, one of them with only the rows that meet ``condition`` as the database evaluates it."""
+        narrowed = f"SELECT * FROM ({self.select(name)}\n) t WHERE {condition}"
+        return DatabaseTables(self._spark, self._database, {**self._queries, name: narrowed})
 
-    def _open(self, name: str) -> DataFrame:
-        return self._read(name, self._select(name))
-
-    def _select(self, name: str) -> str:
-        return self._queries.get(name, f"SELECT * FROM {name}").strip().rstrip(";")
+    def query(self, query: str, split_by: str | None = None) -> DataFrame:
+        """The result of any query: run unchanged, or shared out among the readers by the column ``split_by``."""
+        return self._database.read(self._spark, query, split_by) if split_by else self._database.run(self._spark, query)
 
-    def _read(self, name: str, query: str) -> DataFrame:
-        return conform(self._database.read(self._spark, query, SPLIT_COLUMNS.get(name)), name)
+    def _open(self, name: str) -> DataFrame:
+        return conform(self._database.read(self._spark, self.select(name), SPLIT_COLUMNS.get(name)), name)

@@ -101,18 +101,29 @@ class Folder:
         finally:
             stream.close()
 
-    def parquet_columns(self, table: DataFrame) -> list[str] | None:
-        """The column names in one footer of a table read from this folder; None if it has no file. No job is run."""
+    def ends_with(self, ending: bytes) -> bool:
+        """Whether the file at this path has more than these bytes, and these are its last."""
+        size = self._file_system.getFileStatus(self._hadoop_path).getLen()
+        if size <= len(ending):
+            return False
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            stream.seek(size - len(ending))
+            return stream.readAllBytes() == ending
+        finally:
+            stream.close()
+
+    def parquet_columns(self, table: DataFrame) -> dict[str, str]:
+        """Each column's declaration in one footer of a table read from here; none if it has no file. No job is run."""
         # The list of files stays in the JVM, since a large table has millions.
         file_uri = next(iter(table._jdf.inputFiles()), None)
         if file_uri is None:
-            return None
+            return {}
         jvm = self.spark._jvm
         path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(file_uri))
         reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(self._configuration, path)
         try:
-            schema = reader.getFileMetaData().getSchema()
-            return [schema.getFieldName(position) for position in range(schema.getFieldCount())]
+            return {field.getName(): field.toString() for field in reader.getFileMetaData().getSchema().getFields()}
         finally:
             reader.close()
 

@@ -65,6 +65,7 @@ SCHEMAS: dict[str, Schema] = {
     "centre_prices": {"numero_produto": KEY, "id_centro": KEY, "pvp1": MONEY, "pvp4": MONEY},
     "companies": {"id": KEY, "sigla": TEXT},
     "care_zones": {"id": KEY, "descricao": TEXT},
+    "partner_services": {"id": KEY, "centro": TEXT, "data_criacao": WALL_CLOCK, "secao": TEXT, "familia": TEXT},
     ARCHIVE: {
         "linha": KEY,
         "arquivo": TEXT,

@@ -11,17 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vetload.sources.tables import Tables
 
+_COMMENT_OR_QUOTE = re.compile(r"""(--[^\n]*|/\*.*?\*/)|'[^']*'|"[^"]*"|`[^`]*`|\[[^\]]*\]""", re.DOTALL)
+
 
 def read_sql_file(path: str | PathLike) -> str:
-    """The one statement in a UTF-8 file, without byte order mark or final semicolon."""
+    """The one statement in a UTF-8 file, without byte order mark, final semicolon or the comments after that."""
     if not Path(path).is_file():
         raise FileNotFoundError(f"There is no SQL file at {path}")
-    query = Path(path).read_text(encoding="utf-8-sig").strip().rstrip(";")
+    query = without_terminator(Path(path).read_text(encoding="utf-8-sig"))
     if not query:
         raise ValueError(f"The SQL file {path} is empty")
     return query
 
 
+def without_terminator(statement: str) -> str:
+    """A statement without the semicolons, comments and white space that follow it."""
+    return statement[: len(_bare(statement).rstrip("; \t\r\n\f\v"))].strip()
+
+
+def split_with_clause(query: str) -> tuple[str, str]:
+    """A query's leading ``WITH`` clause, or empty text, and its main ``SELECT``. Not all databases nest the former."""
+    bare, depth = _bare(query), 0
+    if re.match(r"[\s;]*WITH\b", bare, re.IGNORECASE):
+        for mark in re.finditer(r"[()]|\bSELECT\b", bare, re.IGNORECASE):
+            if mark[0] in "()":
+                depth += 1 if mark[0] == "(" else -1
+            elif not depth:
+                return query[: mark.start()], query[mark.start() :]
+    return "", query
+
+
 def run_sql(
     spark: SparkSession, query: str, tables: Tables, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
@@ -35,3 +54,8 @@ def run_sql(
     definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in mentioned)
     body = query.replace("{", "{{").replace("}", "}}")
     return spark.sql(f"WITH {definitions} SELECT * FROM (\n{body}\n)", args=dict(parameters or {}), **mentioned)
+
+
+def _bare(sql: str) -> str:
+    """The same length of text, with comments blanked out and everything in quotes masked."""
+    return _COMMENT_OR_QUOTE.sub(lambda found: (" " if found[1] else "_") * len(found[0]), sql)

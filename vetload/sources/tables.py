@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
+import re
 from abc import abstractmethod
 from collections.abc import Iterator, Mapping
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from vetload.functions.columns import any_of
 from vetload.sources.folders import Folder
-from vetload.sources.schemas import ARCHIVE, SCHEMAS, conform, ddl, require_columns
+from vetload.sources.schemas import ARCHIVE, KEY, SCHEMAS, TEXT, WALL_CLOCK, MissingColumnError, Schema, conform, ddl
 
 Tables = Mapping[str, DataFrame]
 Source = str | PathLike | Tables
 
+# In a feed of changes: when a row, or a version of a row, reached the books.
+ARRIVAL = "chegada"
+
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """What every job starts with: ``source`` is a folder of Parquet tables, or DataFrames by table name."""
     return source if isinstance(source, Mapping) else ParquetTables(spark, source)
 
 
+def open_feed(spark: SparkSession, source: Source) -> Tables:
+    """The same for tables whose rows also have their time of ``ARRIVAL``."""
+    return source if isinstance(source, Mapping) else ParquetTables(spark, source, {ARRIVAL: WALL_CLOCK})
+
+
 class LazyTables(Mapping[str, DataFrame]):
     """The declared tables, each opened when a job first asks for it."""
 
@@ -47,8 +59,9 @@ class LazyTables(Mapping[str, DataFrame]):
 class ParquetTables(LazyTables):
     """A folder with one Parquet file or dataset per table, named ``<table>.parquet``."""
 
-    def __init__(self, spark: SparkSession, folder: str | PathLike):
+    def __init__(self, spark: SparkSession, folder: str | PathLike, further_columns: Schema | None = None):
         super().__init__()
+        self._further_columns = further_columns or {}
         self._spark = spark
         self._folder = Folder(spark, str(folder))
 
@@ -57,7 +70,7 @@ class ParquetTables(LazyTables):
         if name == ARCHIVE:
             # Snapshots carry whatever columns their extract had, so each job checks the ones it needs.
             return self._spark.read.parquet(location.path)
-        return read_declared(location, name)
+        return read_declared(location, name, {**SCHEMAS[name], **self._further_columns})
 
 
 class CatalogTables(LazyTables):
@@ -73,12 +86,40 @@ class CatalogTables(LazyTables):
         return table if name == ARCHIVE else conform(table, name)
 
 
-def read_declared(location: Folder, name: str, **options: object) -> DataFrame:
-    """Parquet files with the declared schema of the table ``name``, after checking that they have its columns."""
-    spark, schema = location.spark, SCHEMAS[name]
+def read_declared(location: Folder, name: str, schema: Schema | None = None, **options: object) -> DataFrame:
+    """Parquet files with the declared schema of the table ``name``, after checking that each has all its columns."""
+    spark, schema = location.spark, schema or SCHEMAS[name]
     table = spark.read.schema(ddl(schema)).options(**options).parquet(location.path)
-    stored = location.parquet_columns(table)
-    if stored is not None and not set(schema) <= set(stored):
-        # Partition columns are in no footer; only Spark's own, slower discovery sees them.
-        require_columns(map(str.lower, spark.read.options(**options).parquet(location.path).columns), schema, name)
+    files = len(table._jdf.inputFiles())
+    if files > 1 or files and not set(schema) <= set(location.parquet_columns(table)):
+        # The files' own statistics rule the markers out, so the executors read little more than the footers.
+        marked = spark.read.schema(with_markers(schema)).options(**options).parquet(location.path)
+        flawed = marked.where(any_of(is_marker(schema).values()))
+        for file, missing in flawed.select("_metadata.file_path", missing_columns(schema)).take(1):
+            raise MissingColumnError(f"{name} lacks the column(s) {missing} in {file}")
     return table
+
+
+def with_markers(schema: Schema) -> StructType:
+    """The schema, such that a column which a file lacks is read as a marker instead of null."""
+    fields = zip(StructType.fromDDL(ddl(schema)), schema.values())
+    return StructType([StructField(each.name, each.dataType, True, {"EXISTS_DEFAULT": _marker(kind)}) for each, kind in fields])
+
+
+def is_marker(schema: Schema) -> dict[str, Column]:
+    return {name: F.expr(f"{name} = {_marker(data_type)}") for name, data_type in schema.items()}
+
+
+def missing_columns(schema: Schema) -> Column:
+    """For rows read ``with_markers``: the names of the columns that their file lacks, as one text."""
+    return F.concat_ws(", ", *(F.when(marked, name) for name, marked in is_marker(schema).items()))
+
+
+def _marker(data_type: str) -> str:
+    """A literal of the type that no books contain."""
+    if data_type.startswith("decimal"):
+        precision, scale = map(int, re.findall(r"\d+", data_type))
+        digits = ("987654321" * 5)[:precision]
+        return f"-{digits[:-scale]}.{digits[-scale:]}BD"
+    literals = {KEY: f"{123 - 2**63}L", TEXT: "'\U0010fffd missing'"}
+    return literals.get(data_type, f"{data_type.upper()} '9876-05-04 03:02:01.123456'")

@@ -6,19 +6,23 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vetload.functions.clock import MICROSECOND
 from vetload.functions.columns import money_total, named
+from vetload.operators.frames import no_rows
 from vetload.operators.intervals import merge_intervals
+from vetload.operators.joins import cut_down_to
 from vetload.plans.extract import billing
 from vetload.plans.extract.spec import ANNULLED, DEFAULT_SPEC
 from vetload.registry import job
+from vetload.sources.batch_table import BATCH, PartitionedTable
 from vetload.sources.tables import Source, open_tables
 from vetload.streaming.inbox import open_inbox
 from vetload.streaming.runner import StreamRun
 
-_COURSES = "numero_animal bigint, cursos array<struct<inicio timestamp_ntz, fim timestamp_ntz, faturas bigint>>"
+_KEY_RANGE = "faixa"
+_KEY_RANGE_BITS = 20
+_KEY_RANGES = 4096
 
 
 @job
@@ -27,21 +31,28 @@ def stream_invoice_totals(
 ) -> DataFrame:
     """Keep each document's total as its header and lines arrive, in either order, and show which half is missing.
 
-    The two streams are aggregated together instead of joined, so the state is one row per document, not per line.
+    The two streams are summed together instead of joined. Sums can be merged, so a batch stores only its own and
+    no executor keeps any state; a document's parts are added up when its partition is compacted or read.
     """
-    inbox = open_inbox(spark, source)
-    headers = inbox["invoice_headers"].selectExpr("id", "documento", "estado", "true AS is_header")
-    lines = billing.product_lines(inbox).selectExpr("id", "valor_venda", "false AS is_header")
-    status = F.when(~F.bool_or("is_header"), "sem_cabecalho").when(F.bool_and("is_header"), "sem_linhas")
-    totals = named(
-        documento="first(documento, true)",
-        estado="first(estado, true)",
-        linhas="count_if(NOT is_header)",
-        valor=money_total("valor_venda"),
-        situacao=status.otherwise("completa"),
-    )
-    documents = headers.unionByName(lines, allowMissingColumns=True).where("id IS NOT NULL").groupBy("id").agg(*totals)
-    return StreamRun(spark, output, every_seconds).upsert(documents, ["id"])
+    inbox, run = open_inbox(spark, source), StreamRun(spark, output, every_seconds)
+    table = run.partitioned_table("table", _KEY_RANGE)
+    headers = inbox["invoice_headers"].selectExpr("id", "documento", "estado", "true AS has_header", "0L AS linhas")
+    lines = billing.product_lines(inbox).selectExpr("id", "valor_venda AS valor", "false AS has_header", "1L AS linhas")
+    parts = _with_key_range(headers.unionByName(lines, allowMissingColumns=True).where("id IS NOT NULL"), "id")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        totals = named(
+            documento="first(documento, true)",
+            estado="first(estado, true)",
+            has_header="bool_or(has_header)",
+            linhas="sum(linhas)",
+            valor=money_total("valor"),
+        )
+        return rows.groupBy(_KEY_RANGE, "id").agg(*totals)
+
+    run.for_each_batch(parts, lambda rows, number: table.add(number, rows, summed, order="id"))
+    status = F.when(~F.col("has_header"), "sem_cabecalho").when(F.col("linhas") == 0, "sem_linhas").otherwise("completa")
+    return summed(_stored(table, parts)).select("id", "documento", "estado", "linhas", "valor", status.alias("situacao"))
 
 
 @job
@@ -75,19 +86,38 @@ def stream_animal_visits(
     """Keep each animal's courses of treatment, which end after ``pause_hours`` without an invoice.
 
     A batch's invoices are merged with the stored courses of its own animals, so a late one can join two
-    courses. An animal's courses are stored as one row; the pauses between them bound their number.
+    courses. An animal's courses are stored as one row; the pauses between them bound their number. The table is
+    split into ranges of animals and sorted, and a batch opens only the ranges that it touches.
     """
     run = StreamRun(spark, output, every_seconds)
-    table = run.table(StructType.fromDDL(_COURSES), ["numero_animal"])
+    table = run.partitioned_table("table", _KEY_RANGE)
     longest_gap = timedelta(hours=pause_hours) - MICROSECOND
 
-    def store(invoices: DataFrame, number: int) -> None:
-        parts = invoices.unionByName(table.rows(among=invoices).selectExpr("numero_animal", "inline(cursos)"))
+    def latest(versions: DataFrame) -> DataFrame:
+        return versions.groupBy(_KEY_RANGE, "numero_animal").agg(F.max_by("cursos", BATCH).alias("cursos"))
+
+    def store(arrived: DataFrame, number: int) -> None:
+        animals = arrived.select("numero_animal")
+        known = cut_down_to(table.read_beside(arrived), "numero_animal", animals).join(animals, "numero_animal", "left_semi")
+        parts = arrived.unionByName(latest(known)).selectExpr("numero_animal", "inline(cursos)")
         courses = merge_intervals(parts, ["numero_animal"], "inicio", "fim", longest_gap, {"faturas": "sum"})
         per_animal = courses.groupBy("numero_animal").agg(*named(cursos="collect_list((inicio, fim, faturas))"))
-        table.upsert(number, per_animal)
+        table.add(number, _with_key_range(per_animal, "numero_animal"), latest, order="numero_animal")
+
+    invoices = billing.valid_invoices(open_inbox(spark, source)).dropna(subset=["numero_animal", "data_criacao"])
+    single = "array((data_criacao AS inicio, data_criacao AS fim, 1L AS faturas)) AS cursos"
+    arriving = _with_key_range(invoices.selectExpr("numero_animal", single), "numero_animal")
+    run.for_each_batch(arriving, store)
+    return latest(_stored(table, arriving)).selectExpr("numero_animal", "inline(cursos)")
+
+
+def _with_key_range(rows: DataFrame, key: str) -> DataFrame:
+    """Neighbouring keys, which tend to arrive together, share a partition. Stray keys cannot add to their number."""
+    return rows.withColumn(_KEY_RANGE, F.pmod(F.shiftright(key, _KEY_RANGE_BITS), F.lit(_KEY_RANGES)))
+
 
-    arriving = billing.valid_invoices(open_inbox(spark, source)).dropna(subset=["numero_animal", "data_criacao"])
-    single = "numero_animal", "data_criacao AS inicio", "data_criacao AS fim", "1L AS faturas"
-    run.for_each_batch(arriving.selectExpr(*single), store)
-    return table.rows().selectExpr("numero_animal", "inline(cursos)")
+def _stored(table: PartitionedTable, stream: DataFrame) -> DataFrame:
+    """All that the table holds, which is nothing if no file has arrived yet."""
+    if table.batches.last() is None:
+        return no_rows(stream.sparkSession, stream.schema.toNullable().toDDL()).withColumn(BATCH, F.lit(0))
+    return table.read()

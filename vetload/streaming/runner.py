@@ -9,10 +9,10 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vetload.sources.batch_table import KeyedTable
+from vetload.sources.batch_table import KeyedTable, PartitionedTable
 from vetload.workspace import output_folder
 
-# State has a row per document or animal and never expires, so it is kept on disk instead of on the heap.
+# State can have a row per animal and never expires, so it is kept on disk instead of on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,6 +39,9 @@ class StreamRun:
     def table(self, schema: StructType, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/table", schema, keys)
 
+    def partitioned_table(self, name: str, by: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", by)
+
     def for_each_batch(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
         writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**self._trigger)
         with _state_settings(self.spark):

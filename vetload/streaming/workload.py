@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from vetload.functions.clock import epoch_micros
 from vetload.functions.columns import named, row_hash
 from vetload.operators.joins import cut_down_to
 from vetload.plans.extract.sales import ServiceLines, default_grain
+from vetload.plans.extract.scope import InvoiceScope
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.plans.workload.monthly import CELL, monthly_report, monthly_totals, reportable
 from vetload.plans.workload.preparation import prepare
@@ -19,11 +21,12 @@ from vetload.plans.workload.rules import STANDARD_RULES, RuleBook
 from vetload.registry import job
 from vetload.sources.batch_table import BatchTable
 from vetload.sources.schemas import ARCHIVE
-from vetload.sources.tables import Source, Tables, open_tables
+from vetload.sources.tables import Source, open_tables
 from vetload.streaming.inbox import open_inbox
 from vetload.streaming.runner import StreamRun
 
 _ENTERED = "entrada"
+_ENTRY_MONTH = "mes_entrada"
 _DIGEST = ("digest_1", "digest_2")
 _HOURS = "decimal(24,2)"
 _REPORT = f"classificacao string, centro string, ano int, mes int, contagem bigint, horas {_HOURS}"
@@ -42,20 +45,30 @@ def stream_workload_report(
 ) -> DataFrame:
     """Keep the monthly workload report current as invoice lines arrive. ``lookups`` holds the other tables.
 
-    Equal rows count once however far apart they arrive, so a digest of every row seen is kept. The digests lie
-    in a Parquet table sorted by entry time rather than in executor state, and a batch looks up only its own times.
+    Equal rows count once however far apart they arrive, so a digest of every row counted is kept. The digests lie
+    in a compacted table split by entry month rather than in executor state, and a batch opens only its own months.
+    A window without an end moves on with every batch, and post-dated lines wait until it reaches them.
     """
     tables = open_tables(spark, lookups)
     run = StreamRun(spark, output, every_seconds)
-    seen = BatchTable(spark, f"{run.folder}/seen")
+    taken, counted = BatchTable(spark, f"{run.folder}/taken"), run.partitioned_table("counted", _ENTRY_MONTH)
     report = run.table(StructType.fromDDL(_REPORT), CELL)
+    ever = replace(spec, end=spec.end or datetime.max)
 
     def store(arrived: DataFrame, number: int) -> None:
-        lines = ServiceLines(_with_lines(tables, arrived), spec)
-        seen.write(number, _digested(lines.identities(default_grain())).sortWithinPartitions(_ENTERED))
-        added = monthly_totals(prepare(lines.with_labels(_first_seen_in(seen, number)), rules))
-        cells = added.unionByName(report.rows()).groupBy(*CELL)
+        headers = cut_down_to(tables["invoice_headers"], "id", arrived.select("id_cabecalho"))
+        lines = ServiceLines(InvoiceScope(tables, headers, arrived), ever)
+        rows = _digested(lines.identities(default_grain(), "data_documento"))
+        if spec.end is None and taken.has(number - 1):
+            rows = rows.unionByName(taken.read([number - 1]).where("NOT due").select(rows.columns))
+        # Each of the three steps is stored once, so a batch that is repeated after a stop sees what it saw before.
+        taken.write(number, rows.withColumn("due", spec.in_window()))
+        due = taken.read([number]).where("due")
+        earlier = cut_down_to(counted.read_beside(due), _ENTERED, due.select(_ENTERED))
+        new = due.join(earlier, list(_DIGEST), "left_anti").dropDuplicates(list(_DIGEST))
+        cells = monthly_totals(prepare(lines.with_labels(new), rules)).unionByName(report.rows()).groupBy(*CELL)
         report.replace(number, cells.agg(*named(contagem="sum(contagem)", horas=f"CAST(sum(horas) AS {_HOURS})")))
+        counted.add(number, due.select(_ENTRY_MONTH, _ENTERED, *_DIGEST), order=_ENTERED)
 
     run.for_each_batch(open_inbox(spark, source)["invoice_lines"], store)
     return monthly_report(report.rows())
@@ -80,26 +93,10 @@ def stream_snapshot_reports(
     return reportable(stored).select("arquivo", "classificacao", "centro", "periodo", "contagem", *figures)
 
 
-def _with_lines(tables: Tables, lines: DataFrame) -> Tables:
-    """The tables with only these lines, and with the two largest others cut down to what they can refer to."""
-    headers = cut_down_to(tables["invoice_headers"], "id", lines.select("id_cabecalho"))
-    cart = cut_down_to(tables["cart_lines"], "id", lines.select("id_linha_carrinho"))
-    return ChainMap({"invoice_lines": lines, "invoice_headers": headers, "cart_lines": cart}, tables)
-
-
 def _digested(identities: DataFrame) -> DataFrame:
-    """The distinct reportable rows, reduced to a 128-bit digest and to what decides their cell and hours."""
+    """The distinct reportable rows, reduced to a 128-bit digest and to what decides their turn, cell and hours."""
     rows = identities.dropna(subset=["centro", "data_criacao"]).selectExpr("* EXCEPT (valores)", "valores.*")
-    digests = {name: row_hash(rows.columns, seed) for seed, name in enumerate(_DIGEST)}
-    entered = epoch_micros("data_criacao").alias(_ENTERED)
-    return rows.select(entered, *named(**digests), "centro", "data_criacao", "servico").distinct()
-
-
-def _first_seen_in(seen: BatchTable, number: int) -> DataFrame:
-    """The rows of a batch that no earlier batch has."""
-    rows = seen.read([number])
-    before = [other for other in seen.numbers() if other < number]
-    if not before:
-        return rows
-    earlier = cut_down_to(seen.read(before), _ENTERED, rows.select(_ENTERED))
-    return rows.join(earlier, list(_DIGEST), "left_anti")
+    telling = [name for name in rows.columns if name != "data_documento"]
+    digests = {name: row_hash(telling, seed) for seed, name in enumerate(_DIGEST)}
+    entry = {_ENTERED: epoch_micros("data_criacao"), _ENTRY_MONTH: "100 * year(data_criacao) + month(data_criacao)"}
+    return rows.select(*named(**entry, **digests), "centro", "data_criacao", "data_documento", "servico").distinct()
