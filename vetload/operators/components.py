@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetload.functions.columns import named
-from vetload.workspace import materialize
+from vetload.workspace import materialize_counted
 
 
 def with_component(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
@@ -17,12 +17,12 @@ def with_component(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
     graph shrinks by a constant factor per pass, so long chains take a logarithmic number of passes, and no
     step needs a node's neighbours, let alone a component, in one task.
     """
-    links = materialize(_simplified(links.toDF("a", "b")))
+    links, left = materialize_counted(_simplified(links.toDF("a", "b")))
     passes: list[DataFrame] = []
-    while not links.isEmpty():
+    while left:
         # Each order serves two passes: a hub joins its lowest neighbour in one, and all others follow in the next.
-        merges = materialize(_merges(links, seed=len(passes) // 2))
-        links = materialize(_simplified(_follow(_follow(links, "a", merges), "b", merges)))
+        merges, _ = materialize_counted(_merges(links, seed=len(passes) // 2))
+        links, left = materialize_counted(_simplified(_follow(_follow(links, "a", merges), "b", merges)))
         passes.append(merges)
 
     labelled = nodes.withColumn("component", F.col(key))

@@ -34,3 +34,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a reliable checkpoint and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialize_counted(frame: DataFrame, rows_per_task: int = 1_000_000) -> tuple[DataFrame, int]:
+    """The same, with its number of rows. A task reads several small parts of it, as it would several small files."""
+    stored, cores = materialize(frame), frame.sparkSession.sparkContext.defaultParallelism
+    rows = stored.coalesce(cores).count()
+    return stored.coalesce(max(cores, rows // rows_per_task)), rows
