@@ -14,6 +14,7 @@ manifest. A lost or repeated task therefore never damages a dataset, and nothing
 from __future__ import annotations
 
 import math
+import os
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -128,6 +129,8 @@ class _Encoder:
     """A task's tokenizer. Each way of encoding returns the texts' ids end to end, and where each text ends."""
 
     def __init__(self, encoding: Encoding):
+        # A task has one core. The library's own threads would only add a cache each, which it never frees.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._encoding = encoding
         self._tokenizer = Tokenizer.from_str(encoding.definition)
         self._tokenizer.no_truncation()
