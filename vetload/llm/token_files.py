@@ -25,6 +25,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,7 +37,7 @@ from vetload.sources.folders import Folder
 
 _MANIFEST = "shard int, file string, n_sequences long, n_tokens long, n_documents long"
 _SMALLEST_SHARD_BYTES = 4 << 20
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_BYTES = 48 << 20
 _PROBE = "It's  a probe,\tof 12 Wörter.\n\nThe end ".encode()
 
 
@@ -64,7 +65,7 @@ class Encoding:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, encoding: Encoding, *, sequence_length: int = 2048, shard_bytes: int = 64 << 20
+    docs: DataFrame, folder: str, encoding: Encoding, *, sequence_length: int = 2048, shard_bytes: int = 128 << 20
 ) -> DataFrame:
     """Encode every whole text into a new dataset in ``folder``, in ascending ``doc_id``; return its manifest.
 
@@ -135,9 +136,9 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(encoding.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
         largest_id = max(self._tokenizer.get_vocab_size() - 1, encoding.end_id)
         self.id_type = np.dtype(np.uint16 if largest_id < 1 << 16 else np.uint32)
+        self._forget()
 
     def documents(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids, ends = self.by_word(texts) if self._encoding.by_word else self.by_text(texts)
@@ -150,17 +151,29 @@ class _Encoder:
 
     def by_word(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_pylist()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in vocabulary if word not in self._known]
-        ids, ends = self.by_text(new)
-        packed, cuts = ids.tobytes(), (ends * self.id_type.itemsize).tolist()
-        self._known.update((word, packed[start:end]) for word, start, end in zip(new, [0, *cuts], cuts))
-
-        entries = [self._known[word] for word in vocabulary]
-        places, lengths = gather_runs(offsets(list(map(len, entries))) // self.id_type.itemsize, words.codes)
-        return np.frombuffer(b"".join(entries), self.id_type)[places], offsets(lengths)[words.bounds[1:]]
+        entries = self._remember(words.vocabulary)
+        places, lengths = gather_runs(self._bounds, entries)
+        ids, bounds = self._ids[places], offsets(lengths)
+        places, lengths = gather_runs(bounds, words.codes)
+        return ids[places], offsets(lengths)[words.bounds[1:]]
+
+    def _remember(self, vocabulary: pa.Array) -> np.ndarray:
+        """Encode the words that are new, and return every word's entry."""
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        wanted = pc.index_in(self._words, value_set=vocabulary)
+        entries = np.full(len(vocabulary), -1)
+        entries[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._words) + np.arange(len(new))
+        ids, ends = self.by_text(vocabulary.take(new).to_pylist())
+        self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
+        self._bounds, self._ids = np.append(self._bounds, len(self._ids) + ends), np.append(self._ids, ids)
+        return entries
+
+    def _forget(self) -> None:
+        # Entry i is the word ``_words[i]``, with the ids ``_ids[_bounds[i]:_bounds[i + 1]]``.
+        self._words, self._bounds, self._ids = pa.array([], pa.large_binary()), offsets([]), np.empty(0, self.id_type)
 
 
 def _write_shard(uri: str, encoding: Encoding, length: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
