@@ -13,7 +13,7 @@ from tests.support import plan_of, rows_of
 from vetload.llm.chat import Template, chat_digests, format_chats, parsed
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-FRAGMENTS = "<s> </s> [INST] [/INST] [MORE] [ROLE] [TEXT] [REPLY] [ < & # &# &#91; &#38; 60; INST] s> 😀 a".split() + ["\n"]
+FRAGMENTS = "<s> </s> [INST] [/INST] [MORE] [ROLE] [TEXT] [REPLY] [ < & # &# &#91; &#38; 60; INST] s> 😀 \n".split(" ")
 
 
 def test_adjacent_messages_of_one_role_share_a_turn_and_only_replies_are_learned(spark):
@@ -45,20 +45,25 @@ def test_hostile_conversations_read_back_as_they_were(spark, segment_rows):
     for key, messages in chats.items():
         turns = "".join(f"{role or ''}\n{text}\n" for role, text in messages).encode()
         learned = "".join(text for role, text in messages if role == "assistant")
-        expected.append((key, len(messages), sha256(turns).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()))
+        expected.append(
+            (key, len(messages), sha256(turns).hexdigest(), len(learned), sha256(learned.encode()).hexdigest())
+        )
     digests = chat_digests(with_clashes(table(spark, SCHEMA, rows), "lines", "_group_0"), segment_rows=segment_rows)
     assert rows_of(digests.drop("formatted_chars")) == expected
 
 
 def test_ties_repeats_and_missing_turn_numbers_have_one_order(spark):
-    rows = [(1, None, "user", "z"), (1, 2, "user", "b"), (1, 2, "user", "b"), (1, 2, "user", None), (1, -1, "user", "y")]
+    rows = [
+        (1, None, "user", "z"), (1, 2, "user", "b"), (1, 2, "user", "b"), (1, 2, "user", None), (1, -1, "user", "y")
+    ]
     (messages,) = format_chats(table(spark, SCHEMA, rows)).select(parsed(F.col("text"))).first()
     assert [message.text for message in messages] == ["y", "", "b", "b", "z"]
 
 
 def test_no_segment_outgrows_its_bound_even_if_all_turn_numbers_are_equal(spark):
     rows = [(1, turn, "user", "x") for turn in [*range(50), *[7] * 45]]
-    sizes = format_chats(table(spark, SCHEMA, rows), segment_rows=10).orderBy("segment").select(F.size(parsed(F.col("text"))))
+    segments = format_chats(table(spark, SCHEMA, rows), segment_rows=10).orderBy("segment")
+    sizes = segments.select(F.size(parsed(F.col("text"))))
     assert [size for (size,) in sizes.collect()] == [10] * 5 + [5] + [10] * 4
 
 

@@ -43,7 +43,12 @@ def toxicity_model(spark):
 
 def test_insults_are_found_in_any_case_and_at_the_end_of_a_very_long_text(spark, toxicity_model):
     chance = random.Random(13)
-    toxic = [*(rude(chance, 100) for _ in range(50)), prose(chance, 400_000) + " ".join(INSULTS * 30), "DRÄCKJÖX!", "you snorfwits"]
+    toxic = [
+        *(rude(chance, 100) for _ in range(50)),
+        prose(chance, 400_000) + " ".join(INSULTS * 30),
+        "DRÄCKJÖX!",
+        "you snorfwits",
+    ]
     clean = [*(prose(chance, 100) for _ in range(200)), prose(chance, 400_000), *ODD_TEXTS]
     found = scores(score_toxicity(corpus(spark, toxic + clean), toxicity_model), "toxicity")
     assert found[: len(toxic)].min() >= 0.7 and 0 <= found[len(toxic) :].min() <= found[len(toxic) :].max() < 0.3
@@ -65,7 +70,12 @@ def test_co_training_learns_quality_from_forty_labels(spark):
     chance = random.Random(14)
     good = np.arange(900) % 4 > 0
     rows = [
-        (number, prose(chance, chance.randint(30, 400)) if is_good else junk(chance), chance.choice(["a", "b", None]), None)
+        (
+            number,
+            prose(chance, chance.randint(30, 400)) if is_good else junk(chance),
+            chance.choice(["a", "b", None]),
+            None,
+        )
         for number, is_good in enumerate(good)
     ]
     docs = with_clashes(table(spark, PAGES, rows), "label", "content", "buckets")
@@ -84,7 +94,9 @@ def test_co_training_learns_quality_from_forty_labels(spark):
 
 @pytest.mark.parametrize("labels, low, high", [([], 0.5, 0.5), ([(0, 1), (1, 1)], 0.7, 1), ([(0, 0), (1, 0)], 0, 0.3)])
 def test_without_both_classes_all_texts_score_alike(spark, labels, low, high):
-    docs = table(spark, PAGES, [(0, "a b", "s", "x"), (1, "c d e", "s", "x"), (1, "c d e", "s", "x"), (2, "f", None, None)])
+    docs = table(
+        spark, PAGES, [(0, "a b", "s", "x"), (1, "c d e", "s", "x"), (1, "c d e", "s", "x"), (2, "f", None, None)]
+    )
     labels = table(spark, LABELS, labels)
     toxicity = scores(score_toxicity(docs, train_toxicity(docs, labels)), "toxicity")
     quality = scores(score_quality(docs, train_quality(docs, labels, rounds=1)), "quality")

@@ -42,7 +42,9 @@ def by_hand(texts: list[str | None], items: list[tuple]) -> list[tuple]:
 def test_hits_are_those_of_a_plain_search(spark, broadcast_bytes):
     chance = random.Random(10)
     passages = [prose(chance, count) for count in (2, 3, 9, 10, 11, 25, 40, 40, 40, 40, 40, 40)]
-    items = [*enumerate(passages), (100, passages[6]), (100, passages[6]), (None, QUESTION), (7, None), (8, "?!"), (9, "😀")]
+    items = [
+        *enumerate(passages), (100, passages[6]), (100, passages[6]), (None, QUESTION), (7, None), (8, "?!"), (9, "😀")
+    ]
     texts = [*ODD_TEXTS, QUESTION.upper(), prose(chance, 400_000) + passages[5]]
     texts += [" ".join(half) for half in (passages[3].split()[:5], passages[3].split()[5:])]
     for _ in range(150):
@@ -61,7 +63,9 @@ def test_colliding_hashes_neither_hide_nor_invent_a_hit(monkeypatch):
 
 
 def test_spans_or_documents_go_and_everything_else_stays(spark):
-    rows = [(1, f"😀 Intro: {QUESTION} Über ({QUESTION})"), (2, "Clean, as it was"), (2, "Clean, as it was"), (None, None)]
+    rows = [
+        (1, f"😀 Intro: {QUESTION} Über ({QUESTION})"), (2, "Clean, as it was"), (2, "Clean, as it was"), (None, None)
+    ]
     docs = with_clashes(table(spark, "doc_id long, text string", rows), "n_hit", "spans")
     benchmark = table(spark, ITEMS, [(1, QUESTION)])
     cut, dropped = (decontaminate(docs, benchmark, remove=what) for what in ("spans", "documents"))

@@ -15,7 +15,9 @@ from vetload.llm.pivot_search import quantized, top_inner_products
 def by_hand(vectors: dict[int, list[int]], asking: list[int], k: int) -> list[tuple]:
     found = []
     for query in sorted(asking):
-        scores = [(-sum(map(int.__mul__, vectors[query], vector)), key) for key, vector in vectors.items() if key != query]
+        scores = [
+            (-sum(map(int.__mul__, vectors[query], vector)), key) for key, vector in vectors.items() if key != query
+        ]
         found += [(query, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], start=1)]
     return found
 
@@ -57,7 +59,9 @@ def test_queries_are_not_sent_to_far_cells(spark, monkeypatch):
         return search(*arguments)
 
     monkeypatch.setattr(pivot_search, "_search", counting)
-    searched(spark, enumerate(np.int64(clustered(np.random.default_rng(8))).tolist()), list(range(50)), cell_components=800)
+    searched(
+        spark, enumerate(np.int64(clustered(np.random.default_rng(8))).tolist()), list(range(50)), cell_components=800
+    )
     assert visits[0] == 50 and visits[1] < 50 * 60 / 2
 
 

@@ -26,7 +26,9 @@ def by_sql(name: str, **files: Path):
         return connection.sql(statement(name)).to_arrow_table()
 
 
-@pytest.mark.parametrize("name", ["duplicate_groups", "texts_without_boilerplate", "nearest_vectors", "benchmark_overlap"])
+@pytest.mark.parametrize(
+    "name", ["duplicate_groups", "texts_without_boilerplate", "nearest_vectors", "benchmark_overlap"]
+)
 def test_query_agrees_with_its_sql(spark, name):
     assert_same_table(getattr(queries, name)(spark, SAMPLE).toArrow(), by_sql(name))
 
@@ -49,7 +51,8 @@ def test_toxicity_is_predicted_for_held_out_documents(spark):
 def test_query_has_one_row_per_document(spark, query, columns):
     result = query(spark, data_folder("sf0.001"))
     assert result.schema.simpleString().startswith(f"struct<doc_id:bigint,{columns}")
-    assert rows_of(result, "doc_id") == rows_of(queries.read_table(spark, data_folder("sf0.001"), "documents"), "doc_id")
+    documents = queries.read_table(spark, data_folder("sf0.001"), "documents")
+    assert rows_of(result, "doc_id") == rows_of(documents, "doc_id")
 
 
 def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, stop_at):

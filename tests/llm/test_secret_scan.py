@@ -72,7 +72,8 @@ def test_a_window_finds_a_key_that_padding_would_hide(spark):
 
 
 def test_the_allow_list_silences_entropy_but_no_known_shape(spark):
-    harmless = "ThisQuickBrownFoxJumpsOverLazyDogs src/main/java/org/quickly/Vexing_2 3f2b8c1e-9d47-4a60-b5e3-7c0a1d96f284"
+    harmless = "ThisQuickBrownFoxJumpsOverLazyDogs src/main/java/org/quickly/Vexing_2"
+    harmless += " 3f2b8c1e-9d47-4a60-b5e3-7c0a1d96f284"
     assert scanned(spark, [harmless, prose(random.Random(4), 50_000)]) == [[], []]
     assert scanned(spark, [harmless], allow_list=()) != [[]]
     assert scanned(spark, [f"token={RANDOM_KEY}"], allow_list=["^q7"]) == [[("assign", 6, 34, None)]]

@@ -69,7 +69,8 @@ def test_repeated_rows_stay_null_ids_come_last_and_files_of_lost_tasks_are_ignor
 
 
 def test_an_empty_table_is_an_empty_dataset(spark, tmp_path):
-    assert write_token_files(corpus(spark, []), str(tmp_path), Encoding.from_file(tokenizer_file(WORD_BPE), 1)).isEmpty()
+    encoding = Encoding.from_file(tokenizer_file(WORD_BPE), 1)
+    assert write_token_files(corpus(spark, []), str(tmp_path), encoding).isEmpty()
     assert read_documents(spark, str(tmp_path)).collect() == []
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -126,7 +125,8 @@ def chat_digests(rows: DataFrame, template: Template = Template(), *, segment_ro
 
     def read_back(how: str) -> DataFrame:
         chats = format_chats(join_groups(rows, long, ["conv_id"], how), template, segment_rows=segment_rows)
-        lines = F.transform(parsed(chats.text, template), lambda each: F.concat_ws("\n", each.role, each.text, F.lit("")))
+        messages = parsed(chats.text, template)
+        lines = F.transform(messages, lambda message: F.concat_ws("\n", message.role, message.text, F.lit("")))
         contents = F.struct(lines, learned_text(chats.text, chats.loss_spans, template), F.length("text").cast("long"))
         return with_fields(chats, contents, ["lines", "learned", "formatted_chars"]).drop("text", "loss_spans")
 
@@ -167,15 +167,15 @@ def _turns(messages: Column) -> Column:
 def _rendered(turns: Column, template: Template) -> Column:
     """A struct of the text and its loss spans."""
 
-    def by_role(role: Column, position: int, default: Column) -> Column:
-        return reduce(lambda rest, known: F.when(role == known[0], known[position]).otherwise(rest), template.roles, default)
-
     def laid_out(turn: Column) -> Column:
-        named_role = F.concat(F.lit(template.other[0]), template.escaped(turn.role), F.lit(template.other[1]))
+        before_name, after_name, after_text = map(F.lit, template.other)
+        by_name = F.concat(before_name, template.escaped(turn.role), after_name)
+        opening = F.coalesce(*(F.when(turn.role == role, opener) for role, opener, _ in template.roles), by_name)
+        closing = F.coalesce(*(F.when(turn.role == role, closer) for role, _, closer in template.roles), after_text)
 
         def piece(text: Column, place: Column) -> Column:
-            before = F.when(place == 0, by_role(turn.role, 1, named_role)).otherwise(template.joint)
-            after = F.when(place == F.size(turn.texts) - 1, by_role(turn.role, 2, F.lit(template.other[2]))).otherwise("")
+            before = F.when(place == 0, opening).otherwise(template.joint)
+            after = F.when(place == F.size(turn.texts) - 1, closing).otherwise("")
             learned = turn.role == template.learned_role
             return F.struct(*named(before=before, body=template.escaped(text), after=after, learned=learned))
 

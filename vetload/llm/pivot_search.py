@@ -126,7 +126,8 @@ class _Cells:
 def _usable(rows: DataFrame, key: str) -> DataFrame:
     rows = rows.select(F.col(key).cast("long").alias("id"), F.col("vector").cast("array<long>"))
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.col("id").isNotNull() & (squared_norm < _LARGEST)).groupBy("id").agg(F.max("vector").alias("vector"))
+    rows = rows.where(F.col("id").isNotNull() & (squared_norm < _LARGEST))
+    return rows.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
 def _keyed(rows: DataFrame, pivots: np.ndarray) -> DataFrame:

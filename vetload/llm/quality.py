@@ -36,9 +36,13 @@ _FOLDS = 4
 _PENALTY = 0.01
 _CALIBRATION_PENALTY = 0.1
 # Each punctuation mark is a kind of character; so are these, and all other bytes together.
-_CHARACTER_KINDS = (*string.punctuation, string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace)
+_CHARACTER_KINDS = (
+    *string.punctuation, string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace
+)
 _REPEATED_WIDTHS = (1, 2, 4)
-_WIDTHS = {"content": _WORD_BUCKETS + len(_CHARACTER_KINDS) + 1 + len(_REPEATED_WIDTHS), "metadata": _FIELD_BUCKETS + 10}
+_WIDTHS = {
+    "content": _WORD_BUCKETS + len(_CHARACTER_KINDS) + 1 + len(_REPEATED_WIDTHS), "metadata": _FIELD_BUCKETS + 10
+}
 
 
 class QualityModel(NamedTuple):
@@ -104,7 +108,8 @@ def train_quality(
 
     views, unseen = zip(*(_calibrated(truth[view], taught[view]) for view in VIEWS))
     combination = fit_logistic(np.column_stack(unseen), sample["label"].to_numpy(), _CALIBRATION_PENALTY)
-    return QualityModel(fields, dict(zip(VIEWS, views)), combination, {view: len(taught[view].labels) for view in VIEWS})
+    lessons = {view: len(taught[view].labels) for view in VIEWS}
+    return QualityModel(fields, dict(zip(VIEWS, views)), combination, lessons)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -143,7 +148,10 @@ def _verdicts(models: dict[str, Linear], confidence: float, packed: Sequence[pa.
 
 
 def _is_sure(models: dict[str, Linear], confidence: float) -> Column:
-    return F.arrow_udf(lambda *packed: pa.array(_verdicts(models, confidence, packed).sum(axis=0) != 0), "boolean")(*VIEWS)
+    def unopposed(*packed: pa.Array) -> pa.Array:
+        return pa.array(_verdicts(models, confidence, packed).sum(axis=0) != 0)
+
+    return F.arrow_udf(unopposed, "boolean")(*VIEWS)
 
 
 def _calibrated(truth: _Examples, taught: _Examples) -> tuple[Linear, np.ndarray]:
@@ -200,8 +208,10 @@ def _metadata(texts: list[bytes], n_words: np.ndarray, buckets: pa.Array) -> np.
     filed = np.zeros((len(texts), _FIELD_BUCKETS))
     # Kept small, so that a source must show itself often before it moves a score.
     filed[np.repeat(np.arange(len(texts)), buckets.value_lengths().to_numpy()), buckets.flatten().to_numpy()] = 0.05
-    size, lines, stored = np.array([(len(text) + 1, text.count(b"\n") + 1, len(zlib.compress(text, 1))) for text in texts]).T
-    shape = np.column_stack(
-        [np.log(size) / 10, np.log(lines) / 5, np.log(size / lines) / 5, np.log(size / (n_words + 1)), stored / (size + 16)]
-    )
+    size = np.array([len(text) + 1 for text in texts])
+    lines = np.array([text.count(b"\n") + 1 for text in texts])
+    stored = np.array([len(zlib.compress(text, 1)) for text in texts])
+    scales = [np.log(size) / 10, np.log(lines) / 5, np.log(size / lines) / 5, np.log(size / (n_words + 1))]
+    shape = np.column_stack([*scales, stored / (size + 16)])
+    # With the squares, both too much and too little can count against a page.
     return np.hstack([filed, shape, shape**2])

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vetload.functions.columns import any_of
+from vetload.functions.columns import any_of, named
 from vetload.llm.arrays import let, running_totals
 from vetload.llm.corpus import with_fields
 
@@ -95,7 +95,7 @@ def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
     """The text with each stretch that ``secrets`` cover replaced by ``mark``. A null text stays null."""
 
     def between(ends: Column) -> Column:
-        gaps = F.arrays_zip(F.array_prepend(ends, 0).alias("a"), F.array_append(secrets.start, F.length(text)).alias("b"))
+        gaps = F.arrays_zip(*named(a=F.array_prepend(ends, 0), b=F.array_append(secrets.start, F.length(text))))
         kept = F.filter(gaps, lambda gap, place: (gap.b > gap.a) | (place == 0) | (place == F.size(ends)))
         return F.array_join(F.transform(kept, lambda gap: F.substring(text, gap.a + 1, gap.b - gap.a)), mark)
 
@@ -124,7 +124,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
         def step(state: Column, entering: Column) -> Column:
             full, leaving = state.seen >= window, F.get(symbols, state.seen - window)
             fewer = F.when(full, changed(state.counts, leaving, -1)).otherwise(state.counts)
-            total = state.total - F.when(full, rise[count(fewer, leaving)]).otherwise(0.0) + rise[count(fewer, entering)]
+            lost = F.when(full, rise[count(fewer, leaving)]).otherwise(0.0)
+            total = state.total - lost + rise[count(fewer, entering)]
             least = F.when(full, F.least(state.least, total)).otherwise(total)
             return _state(state.seen + 1, changed(fewer, entering, 1), total, least)
 

@@ -1,16 +1,17 @@
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(1, greatest(len(words) - 3, sign(len(words))) + 1), lambda i: array_to_string(words[i:i + 3], ' ')
-    )) AS shingles
-    FROM texts
-), members AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
-), links AS (
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+            AS shingle
+    FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+    QUALIFY place = 0 OR place + 4 <= n_words
+), members AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS MATERIALIZED (
     SELECT a.doc_id AS a, b.doc_id AS b
     FROM members AS a JOIN members AS b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -20,6 +21,6 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id, min(other) = doc_id AS kept
-FROM sets JOIN reached USING (doc_id)
-GROUP BY doc_id
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id, min(other) = doc_id AS kept
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM members) USING (doc_id)
+GROUP BY doc_id, size
