@@ -57,7 +57,8 @@ def test_analyses_of_a_stored_fact_need_no_billing_tables(command, rough_books,
 
 def test_the_window_ends_now_unless_told_otherwise(command, books, tmp_path):
     headers = [header(days, str(datetime.now() + timedelta(days))) for days in (0, 1)]
-    command(f"sales_extract --source {books(invoice_headers=headers, invoice_lines=[line(0), line(1)])} --save {tmp_path}/a")
+    source = books(invoice_headers=headers, invoice_lines=[line(0), line(1)])
+    command(f"sales_extract --source {source} --save {tmp_path}/a")
     assert pq.read_table(tmp_path / "a")["documento"].to_pylist() == ["FAT S/0"]
 
     parser = cli.build_parser()
@@ -70,9 +71,13 @@ def test_a_stored_fact_is_cut_to_the_window_and_refuses_what_it_cannot_honour(co
     source = books(invoice_headers=headers, invoice_lines=map(line, (1, 2, 3)))
     command(f"sales_extract --source {source} --save {tmp_path}/fact")
     for name, option in {"tables": "", "stored": f"--fact {tmp_path}/fact"}.items():
-        command(f"monthly_counts --source {source} {option} --start 2025-01-01 --end 2025-02-28 --save {tmp_path}/{name}")
+        command(
+            f"monthly_counts --source {source} {option} --start 2025-01-01 --end 2025-02-28 --save {tmp_path}/{name}"
+        )
         assert pq.read_table(tmp_path / name)["periodo"].to_pylist() == ["2025-01"]
-    for refused in ("workload_source_collation", "monthly_counts --families Loja", "monthly_counts --start 2025-01-01T12:00"):
+    for refused in (
+        "workload_source_collation", "monthly_counts --families Loja", "monthly_counts --start 2025-01-01T12:00"
+    ):
         with pytest.raises(ValueError, match="stored fact"):
             command(f"{refused} --source {source} --fact {tmp_path}/fact")
 

@@ -150,7 +150,9 @@ def test_a_query_that_cannot_be_nested_runs_as_it_is(spark, url):
 
 def test_the_report_takes_a_sql_file_for_the_database(spark, url, tmp_path):
     def report(sql_file):
-        return workload_report(spark, DatabaseTables(spark, Database(url)), sql_file=str(sql_file), output=str(tmp_path / "out"))
+        return workload_report(
+            spark, DatabaseTables(spark, Database(url)), sql_file=str(sql_file), output=str(tmp_path / "out")
+        )
 
     (tmp_path / "bare.sql").write_text("SELECT sigla AS Centro FROM companies")
     with pytest.raises(MissingColumnError, match="secao"):

@@ -30,10 +30,14 @@ def test_no_invoice_is_lost_or_doubled_when_the_books_or_the_window_grow(spark,
     before_the_cuts = [header(1, "2024-06-30 10:00:00.7"), far_future, undated]
     post_dated, beyond_the_end = header(6, "2025-06-01", data_documento="2025-06-25"), header(7, "2025-06-20")
     look_alikes = [header(9, "2024-06-30 10:00:00.9", numero=1), header(10, None, numero=3)]
-    grown = [*before_the_cuts, header(4, "2024-07-01"), header(5, "2025-02-01"), post_dated, beyond_the_end, *look_alikes]
+    grown = [
+        *before_the_cuts, header(4, "2024-07-01"), header(5, "2025-02-01"), post_dated, beyond_the_end, *look_alikes
+    ]
 
     late = header(8, "2023-02-01")
-    for headers, spec, rows in ((before_the_cuts, DEFAULT_SPEC, 3), (grown, DEFAULT_SPEC, 5), ([*grown, late], LATER, 8)):
+    for headers, spec, rows in (
+        (before_the_cuts, DEFAULT_SPEC, 3), (grown, DEFAULT_SPEC, 5), ([*grown, late], LATER, 8)
+    ):
         source = books(invoice_headers=headers, invoice_lines=map(line, range(11)))
         incremental_fact_refresh(spark, source, output=str(tmp_path), spec=spec)
         found = stored(IncrementalFact(spark, str(tmp_path)))
@@ -41,7 +45,11 @@ def test_no_invoice_is_lost_or_doubled_when_the_books_or_the_window_grow(spark,
 
     files = sorted(tmp_path.rglob("*"))
     incremental_fact_refresh(spark, source, output=str(tmp_path), spec=LATER)
-    refused = [{"spec": DEFAULT_SPEC}, {"spec": replace(LATER, families=())}, {"spec": replace(LATER, start=datetime(2020, 1, 1))}]
+    refused = [
+        {"spec": DEFAULT_SPEC},
+        {"spec": replace(LATER, families=())},
+        {"spec": replace(LATER, start=datetime(2020, 1, 1))},
+    ]
     for options in [*refused, {"spec": LATER, "rules": replace(STANDARD_RULES, hours=())}]:
         with pytest.raises(ValueError, match="stored fact"):
             incremental_fact_refresh(spark, source, output=str(tmp_path), **options)
@@ -70,7 +78,9 @@ def feed(spark, books):
         version(6, 5, "2023-10-01"),
         version(70, 5, "2023-09-01"),
     ]
-    arrivals = [(None, 1, X_RAY), (75, 1, X_RAY), (1, 2, X_RAY), (5, 3, SURGERY), (5, 4, X_RAY), (80, 4, SURGERY), (6, 5, X_RAY)]
+    arrivals = [
+        (None, 1, X_RAY), (75, 1, X_RAY), (1, 2, X_RAY), (5, 3, SURGERY), (5, 4, X_RAY), (80, 4, SURGERY), (6, 5, X_RAY)
+    ]
     lines = [line(invoice, product, id_linha_carrinho=day) for day, invoice, product in arrivals]
     tables = open_tables(spark, books(invoice_headers=versions, invoice_lines=lines))
 
@@ -78,7 +88,10 @@ def feed(spark, books):
         arrival = F.expr(f"TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(int({spare}))")
         return tables[name].withColumns({"chegada": arrival, spare: F.lit(None).cast("long")})
 
-    return {"invoice_headers": arriving("invoice_headers", "numero_cliente"), "invoice_lines": arriving("invoice_lines", "id_linha_carrinho")}
+    return {
+        "invoice_headers": arriving("invoice_headers", "numero_cliente"),
+        "invoice_lines": arriving("invoice_lines", "id_linha_carrinho"),
+    }
 
 
 def test_the_synced_fact_follows_late_rows_annulments_and_the_window(spark, feed, books, tmp_path, stop_at):
@@ -107,6 +120,11 @@ def test_the_synced_fact_follows_late_rows_annulments_and_the_window(spark, feed
         (3, "2024-02", 2, 3.67, 1, 0),
     ]
     assert visible(tmp_path / "carga=3") == ["mes_documento=2023-09", "mes_documento=2024-02"]
-    final = [header(*each, numero_cliente=None) for each in ((1, "2023-11-05"), (3, "2024-01-05"), (4, "2024-02-20"), (5, "2023-09-01"))]
+    final = [
+        header(*each, numero_cliente=None)
+        for each in ((1, "2023-11-05"), (3, "2024-01-05"), (4, "2024-02-20"), (5, "2023-09-01"))
+    ]
     lines = [line(1, X_RAY), line(3, SURGERY), line(4, X_RAY), line(4, SURGERY), line(5, X_RAY)]
-    assert stored(SyncedFact(spark, str(tmp_path))) == rows_of(prepare_sales(spark, books(invoice_headers=final, invoice_lines=lines)))
+    assert stored(SyncedFact(spark, str(tmp_path))) == rows_of(
+        prepare_sales(spark, books(invoice_headers=final, invoice_lines=lines))
+    )

@@ -192,11 +192,15 @@ def test_outages_that_are_still_going_on_are_flagged_however_long(spark, books):
     silent_days = {BL: 0, RB: 14, MA: 61}
     visits = [(centre, day) for centre, silence in silent_days.items() for day in days[silence:]]
     source = books(
-        invoice_headers=[header(number, f"{day} 10:00", id_empresa=centre) for number, (centre, day) in enumerate(visits)],
+        invoice_headers=[
+            header(number, f"{day} 10:00", id_empresa=centre) for number, (centre, day) in enumerate(visits)
+        ],
         invoice_lines=[line(number, pv=place) for number in range(len(visits)) for place in range(2 + number % 3)],
     )
     flagged = rows_of(workload_anomalies(spark, source).where("sinal IS NOT NULL"), "centro", "dia", "sinal")
-    assert flagged == sorted((centre, day, "queda") for centre, silence in (("RB", 14), ("MA", 61)) for day in days[:silence])
+    assert flagged == sorted(
+        (centre, day, "queda") for centre, silence in (("RB", 14), ("MA", 61)) for day in days[:silence]
+    )
 
 
 def test_a_partner_clinic_is_not_blamed_for_its_closed_sundays(spark, books):
@@ -205,6 +209,9 @@ def test_a_partner_clinic_is_not_blamed_for_its_closed_sundays(spark, books):
     silent = days[40:58]
     entries = [day for day in days if day not in silent for _ in range(20 + day.day % 4)]
     labels = {"secao": "Imagem", "familia": "Exames"}
-    rows = [{"id": n, "centro": "P1" + " " * (n % 2), "data_criacao": f"{day} 09:00"} | labels for n, day in enumerate(entries)]
+    rows = [
+        {"id": n, "centro": "P1" + " " * (n % 2), "data_criacao": f"{day} 09:00"} | labels
+        for n, day in enumerate(entries)
+    ]
     flagged = partner_anomalies(spark, books(partner_services=rows)).where("sinal IS NOT NULL")
     assert rows_of(flagged, "centro", "dia", "sinal") == sorted(("P1", day, "queda") for day in silent)

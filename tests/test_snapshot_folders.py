@@ -26,9 +26,16 @@ def folder(tmp_path):
     for name in ("texts.parquet", "unfinished.parquet"):
         (root / name).mkdir(parents=True)
     times = pd.to_datetime(["2023-03-31 23:59:59.999999999", "1969-12-31 23:59:59.999999999", None]).as_unit("ns")
-    typed = {"linha": [1, 2, 3], "DataCriacao": times, "DataExecucao": times.tz_localize("UTC"), "IdAnimal": [7, None, 8]}
+    typed = {
+        "linha": [1, 2, 3], "DataCriacao": times, "DataExecucao": times.tz_localize("UTC"), "IdAnimal": [7, None, 8]
+    }
     pd.DataFrame(typed | LABELS | {"Produto": None}).to_parquet(root / "typed.parquet")
-    texts = {"linha": [4, 5], "DataCriacao": ["2024-09-08 00:30:00 -03", "junk"], "DtDocumento": "08-09-2024", "Documento": "F"}
+    texts = {
+        "linha": [4, 5],
+        "DataCriacao": ["2024-09-08 00:30:00 -03", "junk"],
+        "DtDocumento": "08-09-2024",
+        "Documento": "F",
+    }
     for name in ("texts.parquet", "unfinished.parquet"):
         pd.DataFrame(texts | LABELS).to_parquet(root / name / "0.parquet")
     (root / "texts.parquet" / "_SUCCESS").touch()
@@ -70,7 +77,8 @@ def test_an_import_types_every_layout_and_resumes_without_doubling(spark, folder
     for _ in range(2):
         imported = legacy_snapshot_import(spark, str(folder), output=str(output))
 
-    assert rows_of(imported, "linha", "arquivo", "documento", "dt_documento", "data_criacao", "data_execucao", "id_animal") == [
+    columns = "linha", "arquivo", "documento", "dt_documento", "data_criacao", "data_execucao", "id_animal"
+    assert rows_of(imported, *columns) == [
         (1, "typed", None, None, at("2023-03-31 23:59:59.999999"), at("2023-03-31 20:59:59.999999"), 7),
         (2, "typed", None, None, at("1969-12-31 23:59:59.999999"), at("1969-12-31 20:59:59.999999"), None),
         (3, "typed", None, None, None, None, 8),

@@ -154,12 +154,18 @@ def test_any_file_that_lacks_a_column_stops_the_job_also_if_it_arrives_later(spa
 
 @pytest.mark.parametrize(
     ("job", "total"),
-    [(workload.stream_workload_report, "contagem"), (invoices.stream_invoice_totals, "linhas"), (invoices.stream_animal_visits, "faturas")],
+    [
+        (workload.stream_workload_report, "contagem"),
+        (invoices.stream_invoice_totals, "linhas"),
+        (invoices.stream_animal_visits, "faturas"),
+    ],
 )
 def test_a_batch_opens_a_bounded_number_of_stored_pieces(spark, books, tmp_path, monkeypatch, job, total):
     opened, read_folders = [], BatchTable.read_folders
     monkeypatch.setattr("vetload.sources.batch_table.MAX_PIECES", 2)
-    monkeypatch.setattr(BatchTable, "read_folders", lambda table, some: opened.append(len(some)) or read_folders(table, some))
+    monkeypatch.setattr(
+        BatchTable, "read_folders", lambda table, some: opened.append(len(some)) or read_folders(table, some)
+    )
     headers = [header(number, f"2024-03-0{number + 1}") for number in range(5)]
     for number in range(5):
         write_table(tmp_path / "invoice_headers" / f"{number}.parquet", "invoice_headers", [headers[number]])
@@ -173,7 +179,11 @@ def test_a_batch_opens_a_bounded_number_of_stored_pieces(spark, books, tmp_path,
 def test_a_post_dated_line_waits_until_an_open_window_reaches_it(spark, books, tmp_path, monkeypatch):
     lookups = books(invoice_headers=[header(1), header(2, data_documento="2024-03-07")])
     for days, expected in enumerate([1, 1, 2]):
-        monkeypatch.setattr(ExtractSpec, "last_moment", property(lambda spec: spec.end or at("2024-03-05 12:00") + timedelta(days)))
+        monkeypatch.setattr(
+            ExtractSpec, "last_moment", property(lambda spec: spec.end or at("2024-03-05 12:00") + timedelta(days))
+        )
         write_table(tmp_path / "invoice_lines" / f"{days}.parquet", "invoice_lines", [line(1), line(1 if days else 2)])
-        report = workload.stream_workload_report(spark, str(tmp_path), lookups=lookups, output=str(tmp_path / "out"), spec=UNTIL_NOW)
+        report = workload.stream_workload_report(
+            spark, str(tmp_path), lookups=lookups, output=str(tmp_path / "out"), spec=UNTIL_NOW
+        )
         assert rows_of(report, "contagem") == [(expected,)]

@@ -80,7 +80,9 @@ EXPECTED = {
         ("RB", 1, 1, 0, 400, "2024-03-31 23:59:45", "2024-03-31 23:59:45"),
     ],
     "extract_funnel": [
-        (place, stage, len(lines)) for place, (stage, lines) in enumerate([*LEFT_OUT.items(), ("extraida", EXTRACTED)], 1)
+        (place, stage, len(lines)) for place, (stage, lines) in enumerate(
+            [*LEFT_OUT.items(), ("extraida", EXTRACTED)], 1
+        )
     ],
     "extract_variant_comparison": [
         ("Bloco Cirurgico", "BL", "2024-03", 1, 3.0, 1, 3.0),

@@ -53,7 +53,8 @@ def partner_anomalies(
 ) -> DataFrame:
     """The same scores and flags for every day of every partner clinic, from the services that they enter."""
     services = open_tables(spark, source)["partner_services"].dropna(subset=["centro", "data_criacao"])
-    teams = classify(services, rules).groupBy("classificacao", *named(centro=trimmed("centro"), dia="date(data_criacao)"))
+    day = named(centro=trimmed("centro"), dia="date(data_criacao)")
+    teams = classify(services, rules).groupBy("classificacao", *day)
     return _scored_days(teams.agg(*named(contagem="count(*)")), ExtractSpec(start, end), threshold)
 
 
@@ -89,7 +90,8 @@ def _with_volume_score(days: DataFrame) -> DataFrame:
     around = Window.partitionBy("centro", F.weekday("dia"), "silent").orderBy("dia")
     usual = F.percentile("contagem", 0.5).over(around.rowsBetween(-_NEIGHBOURING_WEEKS, _NEIGHBOURING_WEEKS))
     carried = F.last("usual", ignorenulls=True).over(Window.partitionBy("centro", F.weekday("dia")).orderBy("dia"))
-    days = days.withColumn("usual", F.when(~F.col("silent"), usual)).withColumn("esperado", F.coalesce(carried, F.lit(0)))
+    days = days.withColumn("usual", F.when(~F.col("silent"), usual))
+    days = days.withColumn("esperado", F.coalesce(carried, F.lit(0)))
 
     missed = F.sum(F.expr("IF(silent, esperado, 0)")).over(stretch)
     expected = F.when(F.col("silent") & (F.col("esperado") > 0), missed).otherwise(F.col("esperado"))

@@ -24,9 +24,9 @@ _PRUNED_SHARE = 0.5
 
 
 class InvoiceScope(LazyTables):
-    """The tables with only the given ``headers``. Large ones lose, before any shuffle, the rows that those cannot reach.
+    """The tables with only the given ``headers``. Large ones lose the rows that those cannot reach.
 
-    ``lines`` stands in for the table of invoice lines.
+    That happens in their scans, before any shuffle. ``lines`` stands in for the table of invoice lines.
     """
 
     def __init__(self, tables: Tables, headers: DataFrame, lines: DataFrame | None = None):

@@ -55,7 +55,8 @@ class SyncedFact:
         # A header is judged by its last version, also where an earlier one had another date.
         versions = cut_down_to(versions, "id", versions.where(in_months).select("id"))
         headers = versions.groupBy("id").agg(F.max(F.struct(ARRIVAL, *SCHEMAS["invoice_headers"])).alias("last"))
-        scope = InvoiceScope(lookups, materialize(headers.select("last.*").where(in_months).drop(ARRIVAL)), lines.drop(ARRIVAL))
+        headers = materialize(headers.select("last.*").where(in_months).drop(ARRIVAL))
+        scope = InvoiceScope(lookups, headers, lines.drop(ARRIVAL))
 
         extract = with_times_as_text(typed_extract(scope, spec, default_grain()), ["data_execucao"])
         rows = prepare(extract.withColumn(_NO_AMOUNT, F.isnull("valor_venda")), self._rules)

@@ -69,7 +69,8 @@ class IncrementalFact:
             invoices = cut_down_to(invoices, "id", unknown).join(unknown, "id", "left_semi")
         # Fixed here, so that the ledger names exactly the invoices whose rows are stored, even if the source moves.
         invoices = materialize(invoices)
-        count, dated, oldest, newest = invoices.agg(F.count("*"), F.count(entered), F.min(entered), F.max(entered)).first()
+        extent = invoices.agg(F.count("*"), F.count(entered), F.min(entered), F.max(entered))
+        count, dated, oldest, newest = extent.first()
         if last and not (count or before):
             return
 

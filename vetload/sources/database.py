@@ -83,11 +83,11 @@ class Database:
 
     def _cuts(self, spark: SparkSession, subquery: str, prefix: str, column: str) -> list[int]:
         """Quantiles of the column. A thin sample of its values gives them, unless that is too small to tell."""
+        key, shares = F.col("split_key").cast("long"), [reader / self.readers for reader in range(1, self.readers)]
         for stride in (_SAMPLE_STRIDE, 1):
             sample = f"(SELECT {column} AS split_key FROM {subquery} WHERE {{fn MOD({column}, {stride})}} = 0) s"
-            keys = self._load(spark, sample, prefix).select(F.col("split_key").cast("long"))
-            shares = [reader / self.readers for reader in range(1, self.readers)]
-            count, cuts = keys.agg(F.approx_count_distinct("split_key"), F.percentile_approx("split_key", shares)).first()
+            keys = self._load(spark, sample, prefix)
+            count, cuts = keys.agg(F.approx_count_distinct(key), F.percentile_approx(key, shares)).first()
             if count >= _SAMPLED_KEYS_PER_READER * self.readers:
                 break
         return sorted(set(cuts or ()))

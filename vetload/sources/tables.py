@@ -9,7 +9,7 @@ from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from vetload.functions.columns import any_of
 from vetload.sources.folders import Folder
@@ -102,8 +102,10 @@ def read_declared(location: Folder, name: str, schema: Schema | None = None, **o
 
 def with_markers(schema: Schema) -> StructType:
     """The schema, such that a column which a file lacks is read as a marker instead of null."""
-    fields = zip(StructType.fromDDL(ddl(schema)), schema.values())
-    return StructType([StructField(each.name, each.dataType, True, {"EXISTS_DEFAULT": _marker(kind)}) for each, kind in fields])
+    marked = StructType()
+    for field in StructType.fromDDL(ddl(schema)):
+        marked.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _marker(schema[field.name])})
+    return marked
 
 
 def is_marker(schema: Schema) -> dict[str, Column]:

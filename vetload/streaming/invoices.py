@@ -51,8 +51,9 @@ def stream_invoice_totals(
         return rows.groupBy(_KEY_RANGE, "id").agg(*totals)
 
     run.for_each_batch(parts, lambda rows, number: table.add(number, rows, summed, order="id"))
-    status = F.when(~F.col("has_header"), "sem_cabecalho").when(F.col("linhas") == 0, "sem_linhas").otherwise("completa")
-    return summed(_stored(table, parts)).select("id", "documento", "estado", "linhas", "valor", status.alias("situacao"))
+    status = F.when(~F.col("has_header"), "sem_cabecalho").when(F.col("linhas") == 0, "sem_linhas")
+    documents = summed(_stored(table, parts)).withColumn("situacao", status.otherwise("completa"))
+    return documents.drop(_KEY_RANGE, "has_header")
 
 
 @job
@@ -98,7 +99,8 @@ def stream_animal_visits(
 
     def store(arrived: DataFrame, number: int) -> None:
         animals = arrived.select("numero_animal")
-        known = cut_down_to(table.read_beside(arrived), "numero_animal", animals).join(animals, "numero_animal", "left_semi")
+        known = cut_down_to(table.read_beside(arrived), "numero_animal", animals)
+        known = known.join(animals, "numero_animal", "left_semi")
         parts = arrived.unionByName(latest(known)).selectExpr("numero_animal", "inline(cursos)")
         courses = merge_intervals(parts, ["numero_animal"], "inicio", "fim", longest_gap, {"faturas": "sum"})
         per_animal = courses.groupBy("numero_animal").agg(*named(cursos="collect_list((inicio, fim, faturas))"))
