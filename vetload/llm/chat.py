@@ -55,7 +55,7 @@ class Template:
         return [*(closer for _, _, closer in self.roles), self.other[2]]
 
     def escaped(self, text: Column) -> Column:
-        """The first character of each control string becomes a reference such as ``&#91;``, as does that of ``&#``."""
+        """The first character of each control string becomes an entity such as ``&#91;``, as does that of ``&#``."""
         for control in dict.fromkeys(["&#", self.begin, self.joint, self.other[0], *self.openers, *self.closers]):
             text = F.replace(text, F.lit(control), F.lit(f"&#{ord(control[0])};{control[1:]}"))
         return text

@@ -36,7 +36,7 @@ class MixOptions:
     budget: float = 1.0
     max_repeats: float = 3.0
     seed: int = 0
-    block_rows: int = 1_000_000
+    block_rows: int = 100_000
 
 
 def plan_mix(docs: DataFrame, weights: Weights, options: MixOptions = MixOptions()) -> DataFrame:
@@ -79,15 +79,22 @@ def _planned(docs: DataFrame, weights: Weights, options: MixOptions) -> DataFram
 
 
 def _in_blocks(rows: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Cut the documents of one source and size into slices by the leading bits of their draw, and count each."""
+    """The rows with their ``slice``, and the number of ``members`` of each block.
 
-    def cut(bits: int) -> tuple[DataFrame, DataFrame]:
-        sliced = rows.withColumn("slice", F.shiftright("draw", 63 - bits))
+    A block has the documents of one source and size. Only where those are too many are they cut into slices, by the
+    leading bits of their draw, which keeps their order.
+    """
+
+    def counted(sliced: DataFrame) -> tuple[DataFrame, DataFrame]:
         return sliced, materialize(sliced.groupBy(_BLOCK).agg(*named(members="count(*)")))
 
-    sliced, blocks = cut(0)
-    largest = blocks.agg(F.max("members")).first()[0] or 0
-    return (sliced, blocks) if largest <= block_rows else cut((largest // block_rows).bit_length())
+    whole, blocks = counted(rows.withColumn("slice", F.lit(0)))
+    bits = F.ceil(F.log2(F.col("members") / block_rows)).cast("int").alias("bits")
+    crowded = blocks.where(F.col("members") > block_rows).select("source", "size", bits)
+    if not (count := crowded.count()):
+        return whole, blocks
+    marked = join_groups(rows, broadcast_if_few(crowded, count), ["source", "size"], "left")
+    return counted(marked.withColumn("slice", F.expr("shiftright(draw, 63 - coalesce(bits, 0))")))
 
 
 def _targets(sources: DataFrame, weights: Weights, budget: float, max_repeats: float) -> DataFrame:
