@@ -41,11 +41,11 @@ class BatchTable:
 
     def last(self) -> int | None:
         """The newest finished batch. The folder is listed once; after that, only the next numbers are tried."""
-        if self._last is None:
-            self._last = max(self.numbers(), default=None)
-        while self._last is not None and self.has(self._last + 1):
-            self._last += 1
-        return self._last
+        last = max(self.numbers(), default=None) if self._last is None else self._last
+        while last is not None and self.has(last + 1):
+            last += 1
+        self._last = last
+        return last
 
     def last_note(self) -> dict[str, Any]:
         """The note of the newest batch; empty if there is none."""
