@@ -62,7 +62,7 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, sto
     stored = corpus_pipeline.run(spark, SAMPLE, str(tmp_path))
     assert sorted(tmp_path.glob("[123]_*/*")) == before
 
-    stages = [pq.read_table(tmp_path / name) for name in visible(tmp_path)]
+    stages = [pq.read_table(folder) for folder in sorted(tmp_path.glob("[1-9]_*"))]
     assert all(stage.column_names == pq.read_schema(f"{SAMPLE}/documents.parquet").names for stage in stages[:4])
     good, unique, clean, mixed, _ = (Counter(stage["doc_id"].to_pylist()) for stage in stages)
     labels = pq.read_table(f"{SAMPLE}/labels.parquet").to_pylist()
@@ -72,6 +72,7 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, sto
     assert set(clean) == {row["doc_id"] for row in overlap if not row["contaminated"]}
     assert set(mixed) < set(clean) and max(mixed.values()) in (2, 3)
     assert Counter(doc_id for (doc_id,) in rows_of(stored, "doc_id")) == mixed
+    assert visible(tmp_path / "tokens") == ["manifest", "shards"]
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

@@ -8,11 +8,11 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, table, tokenizer_file, with_clashes
-from vetload.llm.token_files import Encoding, Shard, read_documents, write_token_files
+from vetload.llm.encoding import Encoder, Encoding
+from vetload.llm.token_files import Shard, read_documents, write_token_files
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 CHANCE = random.Random(1)
@@ -40,6 +40,17 @@ def test_ids_come_back_in_the_order_of_the_documents(spark, tmp_path, name, by_w
     assert found["ids_crc32"] == [zlib.crc32(np.array(ids, "<u4")) for ids in expected]
 
 
+def test_encoding_by_word_is_exact_for_any_mix_of_characters_and_after_forgetting(monkeypatch):
+    monkeypatch.setattr("vetload.llm.encoding._REMEMBERED_BYTES", 100_000)
+    chance = random.Random(3)
+    characters = [*map(chr, range(0x250)), *"\u0301\u030c\u2003\u212aΣςж中😀", *"aeJst'.,  " * 60, "<|endoftext|>"]
+    encoder = Encoder(Encoding.from_file(tokenizer_file(WORD_BPE), 1, by_word=True))
+    for _ in range(5):
+        texts = ["".join(chance.choices(characters, k=200)) for _ in range(200)]
+        ids, ends = encoder.documents([text.encode() for text in texts])
+        assert [each.tolist() for each in np.split(ids, ends[:-1])] == encoded(WORD_BPE, texts, 1)
+
+
 def test_any_sequence_is_a_view_of_the_file_and_only_the_last_is_padded(spark, tmp_path):
     encoding = Encoding.from_file(tokenizer_file(WORD_BPE), 1, by_word=True)
     (entry,) = write_token_files(corpus(spark, TEXTS), str(tmp_path), encoding, sequence_length=1000).collect()
@@ -64,7 +75,7 @@ def test_repeated_rows_stay_null_ids_come_last_and_files_of_lost_tasks_are_ignor
 
     found = read_documents(spark, str(tmp_path)).orderBy("start").collect()
     assert [row[:3] for row in found] == [(-3, 0, 1), (5, 1, 3), (5, 4, 3), (None, 7, 2)]
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError):
         write_token_files(docs, str(tmp_path), encoding)
 
 

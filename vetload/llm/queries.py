@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from vetload.functions.columns import named
 from vetload.llm.boilerplate import remove_boilerplate
 from vetload.llm.decontamination import find_contamination
+from vetload.llm.encoding import Encoding
 from vetload.llm.mixing import plan_mix
 from vetload.llm.near_duplicates import Likeness, near_duplicate_groups
 from vetload.llm.pivot_search import quantized, top_inner_products
 from vetload.llm.quality import score_quality, train_quality
 from vetload.llm.secret_scan import SHAPES, find_secrets
-from vetload.llm.token_files import Encoding, read_documents, write_token_files
+from vetload.llm.token_files import read_documents, write_token_files
 from vetload.llm.toxicity import score_toxicity, train_toxicity
 from vetload.workspace import output_folder
 

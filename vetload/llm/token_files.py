@@ -14,54 +14,27 @@ manifest. A lost or repeated task therefore never damages a dataset, and nothing
 from __future__ import annotations
 
 import math
-import os
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from vetload.llm.words import gather_runs, offsets, pieces, split_words
+from vetload.llm.encoding import Encoder, Encoding
+from vetload.llm.words import offsets, pieces
 from vetload.sources.folders import Folder
 
 _MANIFEST = "shard int, file string, n_sequences long, n_tokens long, n_documents long"
-_SMALLEST_SHARD_BYTES = 4 << 20
-_REMEMBERED_BYTES = 48 << 20
-_PROBE = "It's  a probe,\tof 12 Wörter.\n\nThe end ".encode()
-
-
-@dataclass(frozen=True)
-class Encoding:
-    """How texts become ids: a ``tokenizers`` definition, and the id that follows every document.
-
-    ``by_word`` suits a tokenizer that drops white space and never looks across it. Each distinct word is then
-    encoded once per task, which gives the same ids several times faster.
-    """
-
-    definition: str
-    end_id: int
-    by_word: bool = False
-
-    @classmethod
-    def from_file(cls, path: str | Path, end_id: int, by_word: bool = False) -> Encoding:
-        """Read the definition here, so that executors need no copy of the file."""
-        encoding = cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
-        if by_word:
-            encoder = _Encoder(encoding)
-            if not np.array_equal(encoder.by_word([_PROBE])[0], encoder.by_text([_PROBE])[0]):
-                raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
-        return encoding
+# The text that is encoded at a time, into one record batch. No shard is made smaller just to keep a core busy.
+_BATCH_BYTES = 8 << 20
 
 
 def write_token_files(
@@ -76,21 +49,30 @@ def write_token_files(
     their text, and null ids come last. Other columns are ignored. An empty table gives a manifest without shards.
     A folder that already holds a dataset is refused.
     """
-    spark = docs.sparkSession
+    spark, dataset = docs.sparkSession, Folder(docs.sparkSession, folder)
+    if is_dataset(spark, folder):
+        raise FileExistsError(f"{folder} already holds token files")
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    to_use_all_cores = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_SHARD_BYTES)
+    count = _shard_count(size, shard_bytes, spark.sparkContext.defaultParallelism)
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ranges = rows.repartitionByRange(max(math.ceil(size / shard_bytes), to_use_all_cores), *order)
+    ranges = rows.repartitionByRange(count, *order)
 
-    write = partial(_write_shard, Folder(spark, folder).uri, encoding, sequence_length)
+    write = partial(_write_shard, dataset.uri, encoding, sequence_length)
     shards = ranges.sortWithinPartitions(*order).mapInArrow(write, _MANIFEST)
     so_far = Window.orderBy("shard")
     firsts = {f"first_{unit}": F.sum(f"n_{unit}s").over(so_far) - F.col(f"n_{unit}s") for unit in ("sequence", "token")}
-    shards.withColumns(firsts).write.parquet(f"{folder}/manifest")
+    with dataset.draft() as draft:
+        shards.withColumns(firsts).write.parquet(draft.path, mode="append")
+        draft.publish_as(dataset / "manifest")
     return read_manifest(spark, folder)
 
 
+def is_dataset(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds a finished dataset. Its manifest appears last, and in one step."""
+    return (Folder(spark, folder) / "manifest").exists()
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per shard: its ``file`` within ``folder``, its counts, and the sequences and ids that precede it."""
     return spark.read.parquet(f"{folder}/manifest")
@@ -126,61 +108,17 @@ class Shard:
         return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values
 
 
-class _Encoder:
-    """A task's tokenizer. Each way of encoding returns the texts' ids end to end, and where each text ends."""
-
-    def __init__(self, encoding: Encoding):
-        # A task has one core. The library's own threads would only add a cache each, which it never frees.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._encoding = encoding
-        self._tokenizer = Tokenizer.from_str(encoding.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        largest_id = max(self._tokenizer.get_vocab_size() - 1, encoding.end_id)
-        self.id_type = np.dtype(np.uint16 if largest_id < 1 << 16 else np.uint32)
-        self._forget()
-
-    def documents(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids, ends = self.by_word(texts) if self._encoding.by_word else self.by_text(texts)
-        return np.insert(ids, ends, self._encoding.end_id), ends + np.arange(1, len(ends) + 1)
-
-    def by_text(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        strings = [text.decode(errors="replace") for text in texts]
-        ids = [each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), self.id_type), offsets(list(map(len, ids)))[1:]
-
-    def by_word(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts)
-        entries = self._remember(words.vocabulary)
-        places, lengths = gather_runs(self._bounds, entries)
-        ids, bounds = self._ids[places], offsets(lengths)
-        places, lengths = gather_runs(bounds, words.codes)
-        return ids[places], offsets(lengths)[words.bounds[1:]]
-
-    def _remember(self, vocabulary: pa.Array) -> np.ndarray:
-        """Encode the words that are new, and return every word's entry."""
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        wanted = pc.index_in(self._words, value_set=vocabulary)
-        entries = np.full(len(vocabulary), -1)
-        entries[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        ids, ends = self.by_text(vocabulary.take(new).to_pylist())
-        self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
-        self._bounds, self._ids = np.append(self._bounds, len(self._ids) + ends), np.append(self._ids, ids)
-        return entries
-
-    def _forget(self) -> None:
-        # Entry i is the word ``_words[i]``, with the ids ``_ids[_bounds[i]:_bounds[i + 1]]``.
-        self._words, self._bounds, self._ids = pa.array([], pa.large_binary()), offsets([]), np.empty(0, self.id_type)
+def _shard_count(size: int, shard_bytes: int, cores: int) -> int:
+    """About one per ``shard_bytes``, in whole waves of tasks, so that the last shards do not run alone."""
+    waves = max(round(size / shard_bytes / cores), 1)
+    return min(waves * cores, math.ceil(size / min(shard_bytes, _BATCH_BYTES)))
 
 
 def _write_shard(uri: str, encoding: Encoding, length: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first_rows = next(rows, None)
     if first_rows is None:
         return
-    batches = _packed(chain([first_rows], rows), _Encoder(encoding), length)
+    batches = _packed(chain([first_rows], rows), Encoder(encoding), length)
     first = next(batches)
     shard = TaskContext.get().partitionId()
     name = f"shards/{shard:06d}-{uuid.uuid4().hex}.arrows"
@@ -196,12 +134,12 @@ def _write_shard(uri: str, encoding: Encoding, length: int, rows: Iterator[pa.Re
     yield pa.RecordBatch.from_pylist([entry])
 
 
-def _packed(rows: Iterable[pa.RecordBatch], encoder: _Encoder, length: int) -> Iterator[pa.RecordBatch]:
+def _packed(rows: Iterable[pa.RecordBatch], encoder: Encoder, length: int) -> Iterator[pa.RecordBatch]:
     """Batches of full sequences. What does not fill one waits for the next texts, and is padded at the very end."""
     ids, ends, doc_ids = np.empty(0, encoder.id_type), np.empty(0, np.int64), []
     for batch in rows:
         doc_ids += batch["doc_id"].to_pylist()
-        for texts in pieces(batch["text"]):
+        for texts in pieces(batch["text"], _BATCH_BYTES):
             new_ids, new_ends = encoder.documents(texts)
             ids, ends = np.concatenate([ids, new_ids]), np.concatenate([ends, new_ends + len(ids)])
             if full := len(ids) // length * length:

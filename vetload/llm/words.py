@@ -57,13 +57,13 @@ def split_words(texts: Sequence[bytes], separators: bytes = WHITE_SPACE, lower:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(edges[:, 0], origins), edges, origins)
 
 
-def pieces(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The texts in order, as runs of whole texts of about ``PIECE_BYTES``. Null becomes empty."""
+def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[list[bytes]]:
+    """The texts in order, as runs of whole texts of about ``piece_bytes``. Null becomes empty."""
     piece, size = [], 0
     for text in texts.cast(pa.large_binary()):
         piece.append(text.as_py() or b"")
         size += len(piece[-1])
-        if size >= PIECE_BYTES:
+        if size >= piece_bytes:
             yield piece
             piece, size = [], 0
     if piece:
