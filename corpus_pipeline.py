@@ -13,6 +13,7 @@ from vetload.llm.mixing import mix_sources
 from vetload.llm.near_duplicates import drop_near_duplicates
 from vetload.llm.quality import keep_good, train_quality
 from vetload.llm.queries import SOURCE_WEIGHTS, read_labels, read_table, store_tokens
+from vetload.llm.token_files import is_dataset, read_documents
 from vetload.sources.folders import Folder
 from vetload.workspace import output_folder
 
@@ -37,9 +38,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files to a new shared folder, and return a row for each document and copy in them."""
-    return store_tokens(docs)
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the token files to ``folder``, or to a new shared one, and return a row for each document and copy.
+
+    Files that a stopped run has finished in ``folder`` are only read.
+    """
+    return read_documents(spark, folder) if folder and is_dataset(spark, folder) else store_tokens(docs, folder)
 
 
 STAGES = [
@@ -56,14 +60,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each result is written as Parquet to ``output``, or to a new shared folder, and read again for the next stage.
     It appears in one step, so a stopped run that is given the same ``output`` goes on after its last whole stage.
+    The token files go to its subfolder ``tokens``.
     """
     results = Folder(spark, output_folder(spark, output, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, start=1):
         result = results / f"{number}_{name}"
         if not result.exists():
+            options = {"folder": (results / "tokens").path} if stage is encode else {}
             with results.draft() as draft:
-                stage(spark, docs, sf_dir).write.mode("append").parquet(draft.path)
+                stage(spark, docs, sf_dir, **options).write.mode("append").parquet(draft.path)
                 draft.publish_as(result)
         docs = spark.read.parquet(result.path)
     return docs
