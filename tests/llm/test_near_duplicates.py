@@ -34,7 +34,17 @@ def edited(chance: random.Random, original: list[str], changes: int) -> str:
 def test_groups_are_exact_for_copies_chains_shared_passages_and_pairs_at_the_limit(spark):
     chance = random.Random(5)
     original, passage, ribbon, long = (words(chance, count) for count in (150, 60, 700, 100_000))
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "One two", "one\tTWO ", "two one", "É a", "é a", " ".join(long), edited(chance, long, 99)]
+    texts = [
+        *ODD_TEXTS,
+        *ODD_TEXTS,
+        "One two",
+        "one\tTWO ",
+        "two one",
+        "É a",
+        "é a",
+        " ".join(long),
+        edited(chance, long, 99),
+    ]
     texts += [edited(chance, original, chance.randint(0, 6)) for _ in range(150)]
     texts += [" ".join(passage + words(chance, chance.randint(3, 25))) for _ in range(100)]
     texts += [" ".join(ribbon[start : start + 100]) for start in range(0, 600, 10)]
@@ -57,7 +67,7 @@ def test_a_large_group_of_near_copies_is_split_and_never_paired_up(spark, monkey
     monkeypatch.setattr(near_duplicates, "_merge", counting)
     docs = corpus(spark, [edited(chance, original, changes) for changes in [0, 1] * 1500])
     assert near_duplicate_groups(docs, block_bytes=100_000).where("component_id = 0").count() == 3000
-    assert max(seated) < 150 and sum(seated) < 3 * 1500
+    assert max(seated) < 60 and sum(seated) < 1.1 * 1500
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

@@ -8,7 +8,8 @@ probed just for the candidates (Li, Lu and Lu, ICDE 2008). A pair with enough co
 Lists are merged inside *tiles* of one or two blocks of documents, each of bounded size, and a tile emits no more
 links than it has documents. A group of near copies costs time in proportion to its size, because of two passes:
 
-1. Every document goes to a block with its *hub*, the most typical document on its lists. That joins most of a group.
+1. Documents with the same *hub*, the most typical document on their lists, share a block. If they need several,
+   one document of each group found in those goes on to another round. That joins most of a group.
 2. Where a list still holds documents that are neither joined nor compared, the blocks of its minority meet all its
    blocks. The majority never meets itself again.
 """
@@ -16,7 +17,7 @@ links than it has documents. A group of near copies costs time in proportion to
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
@@ -24,21 +25,24 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vetload.functions.columns import named, quoted
 from vetload.llm.corpus import with_text_fields
-from vetload.llm.words import distinct, offsets, split_words, window_hashes
+from vetload.llm.words import distinct, offsets, ranges, split_words, window_hashes
 from vetload.operators.components import with_component
 from vetload.operators.joins import broadcast_if_few, join_groups
-from vetload.workspace import materialize
+from vetload.workspace import materialize_counted
 
 # A token is a signature value with its coordinate in the lowest byte.
 _COORDINATE = 0xFF
 # What a document costs in a block beyond its text; this also bounds the documents per block.
 _DOCUMENT_BYTES = 2048
+# Rows per task, for tables that carry a signature or a text.
+_WIDE_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -85,21 +89,22 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), *, b
     fields = "n_shingles long, fingerprint binary, signature array<long>"
     sketches = with_text_fields(texts, fields, partial(_sketch, likeness))
     fullest = F.max(F.struct("n_shingles", "text_hash", "fingerprint", "signature")).alias("sketch")
-    sketches = materialize(sketches.groupBy("doc_id").agg(fullest).select("doc_id", "sketch.*"))
+    sketches, _ = materialize_counted(sketches.groupBy("doc_id").agg(fullest).select("doc_id", "sketch.*"), _WIDE_ROWS)
     first = F.min(F.struct("doc_id", "text_hash", "signature")).alias("original")
-    originals = materialize(sketches.where("n_shingles > 0").groupBy("fingerprint").agg(first))
-
-    suspects = _suspects(originals.select("original.*"), texts, likeness)
-    near_hubs = materialize(_merge(_hub_tiles(suspects, likeness, block_bytes), suspects, likeness))
-    labels = suspects.select("doc_id").join(near_hubs.toDF("doc_id", "label"), "doc_id", "left")
-    labels = labels.withColumn("label", F.coalesce("label", "doc_id"))
-    others = _merge(_remaining_tiles(suspects, labels, likeness, block_bytes), suspects, likeness)
-    linked = materialize(with_component(suspects.select("doc_id"), "doc_id", near_hubs.union(others)))
+    originals = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(first).select("fingerprint", "original.*")
+    originals, _ = materialize_counted(originals, _WIDE_ROWS)
+
+    suspects = _suspects(originals, texts, likeness)
+    moves = _merged_around_hubs(suspects, likeness, block_bytes).toDF("doc_id", "label")
+    labelled = suspects.drop("text").join(moves, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    labelled, _ = materialize_counted(labelled, _WIDE_ROWS)
+    links = _merge(_remaining_tiles(labelled, likeness, block_bytes), suspects, likeness)
+    linked, _ = materialize_counted(with_component(labelled.select("doc_id", "label"), "label", links))
     smallest = linked.groupBy("component").agg(*named(component_id="min(doc_id)"))
     groups = join_groups(linked, smallest, ["component"]).selectExpr("doc_id AS original", "component_id")
 
-    copies = sketches.join(originals.select("fingerprint", F.col("original.doc_id").alias("original")), "fingerprint", "left")
-    found = join_groups(copies.withColumn("original", F.coalesce("original", "doc_id")), groups, ["original"], "left")
+    copies = sketches.join(originals.selectExpr("fingerprint", "doc_id AS original"), "fingerprint", "left")
+    found = copies.withColumn("original", F.coalesce("original", "doc_id")).join(groups, "original", "left")
     component = F.coalesce("component_id", "original")
     return found.select("doc_id", "n_shingles", *named(component_id=component, kept=component == F.col("doc_id")))
 
@@ -121,12 +126,13 @@ def _suspects(originals: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
     shared = named(tokens="sort_array(collect_list(struct(length, token))).token", typicality="sum(length)")
     ranked = join_groups(postings, lengths, ["token"]).groupBy("doc_id").agg(*shared)
     ranked = ranked.where(F.size("tokens") >= likeness.min_collisions)
-    ranked = materialize(ranked.join(originals.select("doc_id", "text_hash"), "doc_id"))
-
     key = ["doc_id", "text_hash"]
-    needed = texts.join(broadcast_if_few(ranked.select(key), ranked.count()), key, "left_semi")
+    ranked, count = materialize_counted(ranked.join(originals.select(key), "doc_id"), _WIDE_ROWS)
+
+    needed = texts.join(broadcast_if_few(ranked.select(key), count), key, "left_semi")
     suspects = ranked.drop("text_hash").join(needed.groupBy("doc_id").agg(*named(text="first(text)")), "doc_id")
-    return materialize(suspects.withColumn("weight", F.octet_length("text").cast("long") + _DOCUMENT_BYTES))
+    weight = F.octet_length("text").cast("long") + _DOCUMENT_BYTES
+    return materialize_counted(suspects.withColumn("weight", weight), _WIDE_ROWS)[0]
 
 
 def _prefix_postings(suspects: DataFrame, likeness: Likeness) -> DataFrame:
@@ -134,50 +140,77 @@ def _prefix_postings(suspects: DataFrame, likeness: Likeness) -> DataFrame:
     return suspects.withColumn("token", F.explode(prefix)).drop("tokens", "text")
 
 
-def _in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Add ``block``: the documents of a ``family`` stay together, unless their ``weight`` needs several blocks."""
+def _in_blocks(members: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Add ``block``: the documents of a ``family`` stay together, unless their ``weight`` needs several ``parts``.
+
+    Also returns the number of blocks of the families that do.
+    """
+    members, _ = materialize_counted(members)
     parts = members.groupBy("family").agg(F.ceil(F.sum("weight") / block_bytes).alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    return materialize(join_groups(members, parts, ["family"]).withColumn("block", F.xxhash64("family", part)))
+    crowded, count = materialize_counted(parts.where("parts > 1"))
+    placed = members.join(broadcast_if_few(crowded, count), "family", "left")
+    block = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    return placed.withColumn("block", block), count and crowded.agg(F.sum("parts")).first()[0]
+
 
+def _merged_around_hubs(suspects: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
+    """The first pass: links from documents straight to the one that stands for their group so far."""
+
+    def merged(members: DataFrame) -> DataFrame:
+        seats = members.selectExpr("block AS tile", "block", "doc_id", "doc_id AS label")
+        return materialize_counted(_merge(seats, suspects, likeness))[0]
 
-def _hub_tiles(suspects: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
-    """Seats ``(tile, block, doc_id, label)`` of the first pass: each block is a tile, and has a copy of its hub."""
     postings = _prefix_postings(suspects, likeness)
     hubs = postings.groupBy("token").agg(*named(hub="max(struct(typicality, doc_id))"))
     families = named(family="max(hub).doc_id", weight="max(weight)")
-    members = _in_blocks(join_groups(postings, hubs, ["token"]).groupBy("doc_id").agg(*families), block_bytes)
-    seats = members.select("block", F.explode(F.array("doc_id", "family")).alias("doc_id")).distinct()
-    return seats.selectExpr("block AS tile", "block", "doc_id", "doc_id AS label")
-
-
-def _remaining_tiles(suspects: DataFrame, labels: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
-    """Seats of the second pass, in which any two documents of one list and different ``labels`` share a tile."""
-    postings = _prefix_postings(suspects.drop("text").join(labels, "doc_id"), likeness)
+    members, parts = _in_blocks(join_groups(postings, hubs, ["token"]).groupBy("doc_id").agg(*families), block_bytes)
+    moves = merged(members)
+    while parts:
+        leaders = members.where("parts > 1").join(moves.selectExpr("label AS doc_id"), "doc_id", "left_anti")
+        members, fewer = _in_blocks(leaders.drop("parts", "block"), block_bytes)
+        if 2 * fewer > parts:
+            break
+        links, parts = merged(members), fewer
+        followed = moves.join(links.toDF("into", "onwards"), "into", "left")
+        moves = followed.selectExpr("label", "coalesce(onwards, `into`) AS `into`").union(links)
+    return moves
+
+
+def _remaining_tiles(labelled: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
+    """Seats of the second pass, in which any two documents of one list and different labels share a tile."""
+    postings = _prefix_postings(labelled, likeness)
     parties = postings.groupBy("token", "label").agg(*named(members="count(*)"))
     lists = parties.groupBy("token").agg(*named(majority="max(struct(members, label))", parties="count(*)"))
-    postings = materialize(join_groups(postings, lists.where("parties > 1"), ["token"]))
+    postings, _ = materialize_counted(join_groups(postings, lists.where("parties > 1"), ["token"]))
 
     # A large group gets blocks of its own, apart from the strays on its lists.
     families = named(family="xxhash64(max(majority).label, max(majority).label = label)", weight="max(weight)")
-    members = _in_blocks(postings.groupBy("doc_id", "label").agg(*families), block_bytes)
+    members, _ = _in_blocks(postings.groupBy("doc_id", "label").agg(*families), block_bytes)
     blocks = postings.join(members.select("doc_id", "block"), "doc_id").groupBy("token", "block")
-    blocks = blocks.agg(*named(has_minority="max(label <> majority.label)"))
-    meetings = join_groups(blocks, blocks.where("has_minority").selectExpr("token", "block AS other"), ["token"])
+    blocks, _ = materialize_counted(blocks.agg(*named(has_minority="max(label <> majority.label)")))
+    meetings = blocks.join(blocks.where("has_minority").selectExpr("token", "block AS other"), "token")
     tiles = meetings.select(F.array_distinct(F.sort_array(F.array("block", "other"))).alias("tile")).distinct()
     return tiles.withColumn("block", F.explode("tile")).join(members.select("block", "doc_id", "label"), "block")
 
 
 def _merge(seats: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links ``(label, into)`` that connect whatever the confirmed pairs of each tile connect."""
+    """For seats ``(tile, block, doc_id, label)``, links ``(label, into)`` that connect what the confirmed pairs do."""
     id_type = suspects.schema["doc_id"].dataType.simpleString()
     tiles = seats.join(suspects, "doc_id").groupBy("tile")
-    return tiles.applyInArrow(lambda tile: _merge_tile(likeness, tile), f"label {id_type}, into {id_type}")
+    return tiles.applyInArrow(lambda tile: _merge_tile(likeness, tile), f"label {id_type}, `into` {id_type}")
 
 
 def _merge_tile(likeness: Likeness, tile: pa.Table) -> pa.Table:
     tile = tile.sort_by([("typicality", "descending"), ("doc_id", "descending")])
-    sets = _shingle_sets(tile["text"].cast(pa.large_binary()).to_pylist(), likeness.shingle_words)
+    _, firsts, inverse = np.unique(tile["label"].to_numpy(), return_index=True, return_inverse=True)
+    roots = firsts[inverse]
+    candidates = dict(_colliding(likeness, tile["tokens"].combine_chunks(), tile["block"].to_numpy(), roots))
+    involved = np.zeros(len(roots), bool)
+    for doc, others in candidates.items():
+        involved[doc] = involved[others] = True
+
+    texts = pc.if_else(involved, tile["text"], "").cast(pa.large_binary()).to_pylist()
+    sets = _shingle_sets(texts, likeness.shingle_words)
     sizes = np.array([len(each) for each in sets])
     # A shingle that only one document of the tile has is in no intersection. Without those, sizes bound overlaps.
     everything = np.sort(np.concatenate(sets))
@@ -185,16 +218,9 @@ def _merge_tile(likeness: Likeness, tile: pa.Table) -> pa.Table:
     sets = [each[_among(each, repeated)] for each in sets]
     overlaps = np.array([len(each) for each in sets])
 
-    lists = _PostingLists(tile["tokens"].to_pylist(), likeness)
-    blocks, labels = tile["block"].to_numpy(), tile["label"].to_numpy()
-    one_block = (blocks == blocks[0]).all()
-    _, firsts, inverse = np.unique(labels, return_index=True, return_inverse=True)
-    roots = firsts[inverse]
-    for doc in range(1, len(roots)):
-        others = lists.earlier_on_prefix(doc)
-        wanted = (roots[others] != roots[doc]) & (one_block | (blocks[others] != blocks[doc]))
-        wanted &= likeness.reached(np.minimum(overlaps[others], overlaps[doc]), sizes[others] + sizes[doc])
-        others = lists.colliding(doc, others[wanted])
+    for doc, others in candidates.items():
+        possible = likeness.reached(np.minimum(overlaps[others], overlaps[doc]), sizes[others] + sizes[doc])
+        others = others[possible & (roots[others] != roots[doc])]
         while len(others):
             other, others = others[0], others[1:]
             if likeness.reached(np.count_nonzero(_among(sets[doc], sets[other])), sizes[doc] + sizes[other]):
@@ -205,31 +231,33 @@ def _merge_tile(likeness: Likeness, tile: pa.Table) -> pa.Table:
     return pa.table({"label": tile["label"].take(moved), "into": tile["label"].take(roots[moved])})
 
 
-class _PostingLists:
-    """The inverted index of one tile, whose documents are known by their positions."""
-
-    def __init__(self, tokens: list[list[int]], likeness: Likeness):
-        self._needed = likeness.min_collisions
-        self._prefixes = [each[: len(each) - self._needed + 1] for each in tokens]
-        self._signatures = np.full((len(tokens), likeness.coordinates), -1)
-        lists = defaultdict(list)
-        for doc, (shared, prefix) in enumerate(zip(tokens, self._prefixes)):
-            self._signatures[doc, np.array(shared) & _COORDINATE] = shared
-            for token in prefix:
-                lists[token].append(doc)
-        self._lists = {token: np.array(docs) for token, docs in lists.items()}
+def _colliding(
+    likeness: Likeness, tokens: pa.ListArray, blocks: np.ndarray, groups: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The inverted join of a tile: documents, with those of other groups that collide enough, the likeliest first.
 
-    def earlier_on_prefix(self, doc: int) -> np.ndarray:
-        met = np.zeros(len(self._prefixes), bool)
-        met[np.concatenate([self._lists[token] for token in self._prefixes[doc]])] = True
-        return np.flatnonzero(met[:doc])
-
-    def colliding(self, doc: int, others: np.ndarray) -> np.ndarray:
-        """Those of ``others`` that have enough tokens in common with ``doc``, the likeliest first."""
-        own = self._signatures[doc]
-        collisions = np.count_nonzero((self._signatures[others] == own) & (own != -1), axis=1)
-        order = np.argsort(-collisions, kind="stable")
-        return others[order[collisions[order] >= self._needed]]
+    Of two blocks, the smaller probes the larger. In a single one, each document probes those before it.
+    """
+    owners, values = tokens.value_parent_indices().to_numpy(), tokens.flatten().to_numpy()
+    signatures = np.full((len(tokens), likeness.coordinates), -1)
+    signatures[owners, values & _COORDINATE] = values
+    lengths = tokens.value_lengths().to_numpy()
+    prefix_lengths = lengths - likeness.min_collisions + 1
+    prefixes, bounds = ranges(offsets(lengths)[:-1], prefix_lengths), offsets(prefix_lengths)
+    postings = prefixes[np.argsort(values[prefixes])]
+    starts, ends = (np.searchsorted(values[postings], values[prefixes], side) for side in ("left", "right"))
+    posted = owners[postings]
+
+    probing = blocks == min(distinct(blocks), key=lambda block: np.count_nonzero(blocks == block))
+    probed, single = ~probing, probing.all()
+    for doc in np.flatnonzero(probing):
+        own, met = slice(bounds[doc], bounds[doc + 1]), np.zeros(len(blocks), bool)
+        met[posted[ranges(starts[own], ends[own] - starts[own])]] = True
+        others = np.flatnonzero(met & probed & (groups != groups[doc]))
+        collisions = np.count_nonzero((signatures[others] == signatures[doc]) & (signatures[doc] != -1), axis=1)
+        if enough := np.count_nonzero(collisions >= likeness.min_collisions):
+            yield doc, others[np.argsort(-collisions, kind="stable")[:enough]]
+        probed[doc] = single
 
 
 def _among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
@@ -243,10 +271,13 @@ def _shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     words = split_words(texts, lower=True)
     hashes = words.hashes()
     shingles = window_hashes(hashes, width)
-    return [
-        distinct(shingles[first : end - width + 1]) if end - first >= width else window_hashes(hashes[first:end], end - first)
-        for first, end in pairwise(words.bounds.tolist())
-    ]
+
+    def of_words(first: int, end: int) -> np.ndarray:
+        if end - first < width:
+            return window_hashes(hashes[first:end], end - first)
+        return distinct(shingles[first : end - width + 1])
+
+    return [of_words(first, end) for first, end in pairwise(words.bounds.tolist())]
 
 
 def _sketch(likeness: Likeness, texts: list[bytes]) -> tuple:
