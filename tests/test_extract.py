@@ -166,3 +166,18 @@ def test_a_missing_or_empty_sql_file_fails_clearly(spark, empty_books, tmp_path)
     (tmp_path / "own.sql").write_text(" \n")
     with pytest.raises(ValueError, match="is empty"):
         snapshot_extract(spark, empty_books, sql_file=str(tmp_path / "own.sql"))
+
+
+@pytest.mark.parametrize(("table", "column"), [("invoice_lines", "pv"), ("invoice_headers", "data_documento")])
+def test_a_column_missing_from_one_of_several_files_stops_the_job(spark, books, tmp_path, table, column):
+    whole = Path(books(invoice_headers=[header(1)], invoice_lines=[line(1)]))
+    for path in whole.iterdir():
+        (tmp_path / path.name).mkdir()
+        pq.write_table(pq.read_table(path), tmp_path / path.name / "1.parquet")
+        pq.write_table(pq.read_table(path)[:0], tmp_path / path.name / "3.parquet")
+    assert sales_extract(spark, tmp_path).count() == 1
+
+    flawed = pq.read_table(whole / f"{table}.parquet").drop_columns(column)
+    pq.write_table(flawed, tmp_path / f"{table}.parquet" / "2.parquet")
+    with pytest.raises(Exception, match=rf"lacks the column\(s\) {column}"):
+        sales_extract(spark, tmp_path).collect()

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from abc import abstractmethod
 from collections.abc import Iterator, Mapping
 from os import PathLike
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from vetload.functions.columns import any_of
 from vetload.sources.folders import Folder
-from vetload.sources.schemas import ARCHIVE, KEY, SCHEMAS, TEXT, WALL_CLOCK, MissingColumnError, Schema, conform, ddl
+from vetload.sources.markers import checked_while_read, require_in_all_files, with_markers
+from vetload.sources.schemas import ARCHIVE, SCHEMAS, WALL_CLOCK, Schema, conform, ddl, require_columns
 
 Tables = Mapping[str, DataFrame]
 Source = str | PathLike | Tables
@@ -87,41 +84,17 @@ class CatalogTables(LazyTables):
 
 
 def read_declared(location: Folder, name: str, schema: Schema | None = None, **options: object) -> DataFrame:
-    """Parquet files with the declared schema of the table ``name``, after checking that each has all its columns."""
+    """Parquet files with the declared schema of the table ``name``. A column missing from any file stops the job."""
     spark, schema = location.spark, schema or SCHEMAS[name]
     table = spark.read.schema(ddl(schema)).options(**options).parquet(location.path)
-    files = len(table._jdf.inputFiles())
-    if files > 1 or files and not set(schema) <= set(location.parquet_columns(table)):
-        # The files' own statistics rule the markers out, so the executors read little more than the footers.
-        marked = spark.read.schema(with_markers(schema)).options(**options).parquet(location.path)
-        flawed = marked.where(any_of(is_marker(schema).values()))
-        for file, missing in flawed.select("_metadata.file_path", missing_columns(schema)).take(1):
-            raise MissingColumnError(f"{name} lacks the column(s) {missing} in {file}")
-    return table
-
-
-def with_markers(schema: Schema) -> StructType:
-    """The schema, such that a column which a file lacks is read as a marker instead of null."""
-    marked = StructType()
-    for field in StructType.fromDDL(ddl(schema)):
-        marked.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _marker(schema[field.name])})
-    return marked
-
-
-def is_marker(schema: Schema) -> dict[str, Column]:
-    return {name: F.expr(f"{name} = {_marker(data_type)}") for name, data_type in schema.items()}
-
-
-def missing_columns(schema: Schema) -> Column:
-    """For rows read ``with_markers``: the names of the columns that their file lacks, as one text."""
-    return F.concat_ws(", ", *(F.when(marked, name) for name, marked in is_marker(schema).items()))
-
-
-def _marker(data_type: str) -> str:
-    """A literal of the type that no books contain."""
-    if data_type.startswith("decimal"):
-        precision, scale = map(int, re.findall(r"\d+", data_type))
-        digits = ("987654321" * 5)[:precision]
-        return f"-{digits[:-scale]}.{digits[-scale:]}BD"
-    literals = {KEY: f"{123 - 2**63}L", TEXT: "'\U0010fffd missing'"}
-    return literals.get(data_type, f"{data_type.upper()} '9876-05-04 03:02:01.123456'")
+    stored = location.parquet_columns(table)
+    if stored and not set(schema) <= set(stored):
+        # Partition columns are in no footer; only Spark's own, slower discovery sees them.
+        require_columns(map(str.lower, spark.read.options(**options).parquet(location.path).columns), schema, name)
+    if len(table._jdf.inputFiles()) < 2:
+        return table
+    marked = spark.read.schema(with_markers(schema)).options(**options).parquet(location.path)
+    # Spark does not use the statistics of wall-clock columns, so checking those in advance would read them twice.
+    times = {column: data_type for column, data_type in schema.items() if data_type == WALL_CLOCK}
+    require_in_all_files(marked, {column: schema[column] for column in schema if column not in times}, name)
+    return checked_while_read(marked, times, name)

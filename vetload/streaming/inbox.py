@@ -6,12 +6,11 @@ from collections.abc import Mapping
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vetload.functions.columns import any_of
 from vetload.sources.folders import Folder
+from vetload.sources.markers import checked_while_read, with_markers
 from vetload.sources.schemas import SCHEMAS
-from vetload.sources.tables import LazyTables, Source, Tables, is_marker, missing_columns, read_declared, with_markers
+from vetload.sources.tables import LazyTables, Source, Tables, read_declared
 
 FILES_PER_BATCH = 1000
 # By default Spark ignores a file that was last modified a week before the newest one, as late files often are.
@@ -36,6 +35,4 @@ class Inbox(LazyTables):
         location, schema = self._folder / name, SCHEMAS[name]
         read_declared(location, name, recursiveFileLookup=True)
         stream = self._spark.readStream.schema(with_markers(schema)).options(**self._options).parquet(location.path)
-        # Files that arrive later are checked as they are read.
-        complaint = F.concat(F.lit(f"A file of {name} lacks the column(s) "), missing_columns(schema))
-        return stream.where(F.when(any_of(is_marker(schema).values()), F.raise_error(complaint)).otherwise(True))
+        return checked_while_read(stream, schema, name)
