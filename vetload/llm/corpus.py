@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from vetload.functions.columns import quoted
 from vetload.llm.words import pieces
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DRAWS = 1 << 62
 
 
@@ -46,6 +48,19 @@ def with_text_fields(docs: DataFrame, schema: str, compute: Callable[..., Sequen
     return with_fields(docs, F.arrow_udf(compute_batch, fields)(F.col("text").cast("string"), *beside), fields.names)
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """For the actions in the block, hand tasks about ``size`` bytes at a time, unless the session has its own limit."""
+    lent = spark.conf.get(_BATCH_SETTING, None) is None
+    if lent:
+        spark.conf.set(_BATCH_SETTING, size)
+    try:
+        yield
+    finally:
+        if lent:
+            spark.conf.unset(_BATCH_SETTING)
+
+
 def bounded_sample(frame: DataFrame, rows: int, *keys: Column | str) -> DataFrame:
     """The ``rows`` rows whose ``keys`` hash lowest: a uniform sample that does not depend on partitioning.
 

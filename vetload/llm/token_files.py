@@ -28,13 +28,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vetload.llm.corpus import arrow_batches_of
 from vetload.llm.encoding import Encoder, Encoding
 from vetload.llm.words import offsets, pieces
 from vetload.sources.folders import Folder
 
 _MANIFEST = "shard int, file string, n_sequences long, n_tokens long, n_documents long"
 # The text that is encoded at a time, into one record batch. No shard is made smaller just to keep a core busy.
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 
 
 def write_token_files(
@@ -62,7 +63,7 @@ def write_token_files(
     shards = ranges.sortWithinPartitions(*order).mapInArrow(write, _MANIFEST)
     so_far = Window.orderBy("shard")
     firsts = {f"first_{unit}": F.sum(f"n_{unit}s").over(so_far) - F.col(f"n_{unit}s") for unit in ("sequence", "token")}
-    with dataset.draft() as draft:
+    with dataset.draft() as draft, arrow_batches_of(spark, _BATCH_BYTES):
         shards.withColumns(firsts).write.parquet(draft.path, mode="append")
         draft.publish_as(dataset / "manifest")
     return read_manifest(spark, folder)
@@ -139,7 +140,7 @@ def _packed(rows: Iterable[pa.RecordBatch], encoder: Encoder, length: int) -> It
     ids, ends, doc_ids = np.empty(0, encoder.id_type), np.empty(0, np.int64), []
     for batch in rows:
         doc_ids += batch["doc_id"].to_pylist()
-        for texts in pieces(batch["text"], _BATCH_BYTES):
+        for texts in pieces(batch["text"], 2 * _BATCH_BYTES):
             new_ids, new_ends = encoder.documents(texts)
             ids, ends = np.concatenate([ids, new_ids]), np.concatenate([ends, new_ends + len(ids)])
             if full := len(ids) // length * length:
@@ -151,12 +152,12 @@ def _packed(rows: Iterable[pa.RecordBatch], encoder: Encoder, length: int) -> It
 
 
 def _sequences(ids: np.ndarray, ends: np.ndarray, doc_ids: list[int | None], length: int) -> pa.RecordBatch:
-    padded = np.pad(ids, (0, -len(ids) % length))
+    padded, mask = (np.pad(values, (0, -len(ids) % length)) for values in (ids, np.ones(len(ids), bool)))
     by_sequence = pa.array(np.searchsorted(ends, np.arange(0, len(padded) + 1, length), side="right"), pa.int32())
     return pa.record_batch(
         {
             "input_ids": pa.FixedSizeListArray.from_arrays(pa.array(padded), length),
-            "attention_mask": pa.FixedSizeListArray.from_arrays(pa.array(np.arange(len(padded)) < len(ids)), length),
+            "attention_mask": pa.FixedSizeListArray.from_arrays(pa.array(mask), length),
             "doc_ids": pa.ListArray.from_arrays(by_sequence, pa.array(doc_ids, pa.int64())),
             "doc_ends": pa.ListArray.from_arrays(by_sequence, pa.array((ends - 1) % length + 1, pa.int32())),
         }

@@ -97,7 +97,9 @@ def gather_runs(bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for each start and length, end to end."""
     placed = offsets(lengths)
-    return np.repeat(starts - placed[:-1], lengths) + np.arange(placed[-1])
+    found = np.arange(placed[-1])
+    found += np.repeat(starts - placed[:-1], lengths)
+    return found
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
