@@ -5,7 +5,7 @@ A page is seen in two views, each with a linear classifier of its own:
 - ``content``, what it says: its words, its kinds of characters, and how much it repeats itself;
 - ``metadata``, how it is filed and laid out: source, language, size, lines and stored size, but not one of its words.
 
-In each round both judge every unlabelled document, and each learns from those that the other is sure about. The two
+In each round both score every unlabelled document, and each learns from those that the other is sure about. The two
 are then calibrated on labelled documents that they have not seen, and combined by how well each did there.
 """
 
@@ -76,7 +76,7 @@ def train_quality(
     """Co-train on the whole corpus. ``labels`` (``doc_id``, ``label``) marks some documents good (1) or bad (0).
 
     ``fields`` are the categorical columns of the metadata view. The fits use a uniform sample of at most
-    ``max_labelled`` labelled documents. Each round judges all other documents, and adds a uniform sample of at most
+    ``max_labelled`` labelled documents. Each round scores all other documents, and adds a uniform sample of at most
     ``pseudo_labels_per_round`` of those to which a view gives one class with ``confidence``, unless the other view
     is as sure of the opposite.
 
@@ -100,9 +100,9 @@ def train_quality(
         done = broadcast_if_few(docs.sparkSession.createDataFrame(used), used.num_rows)
         sure = pages.join(done, "doc_id", "left_anti").where(_is_sure(models, confidence))
         picked = _fetch(bounded_sample(sure, pseudo_labels_per_round, F.lit("pseudo-label"), "doc_id"))
-        verdicts = _verdicts(models, confidence, [picked[view] for view in VIEWS])
-        for pupil, verdict in zip(reversed(VIEWS), verdicts):
-            lesson = _Examples(_unpacked(picked[pupil], pupil)[verdict != 0], verdict[verdict != 0] > 0)
+        votes = _votes(models, confidence, [picked[view] for view in VIEWS])
+        for pupil, vote in zip(reversed(VIEWS), votes):
+            lesson = _Examples(_unpacked(picked[pupil], pupil)[vote != 0], vote[vote != 0] > 0)
             taught[pupil] = taught[pupil].plus(lesson)
         used = pa.concat_tables([used, picked.select(["doc_id"]).cast(used.schema)])
 
@@ -141,7 +141,7 @@ def _fetch(sample: DataFrame) -> pa.Table:
     return rows.select("doc_id", "row.*", F.xxhash64("doc_id").alias("draw")).toArrow().sort_by("draw")
 
 
-def _verdicts(models: dict[str, Linear], confidence: float, packed: Sequence[pa.Array]) -> np.ndarray:
+def _votes(models: dict[str, Linear], confidence: float, packed: Sequence[pa.Array]) -> np.ndarray:
     """Per view and document: 1 for surely good, -1 for surely bad, and 0 for unsure."""
     chances = np.stack([probability(models[view].log_odds(_unpacked(each, view))) for view, each in zip(VIEWS, packed)])
     return (chances >= confidence).astype(int) - (chances <= 1 - confidence)
@@ -149,7 +149,7 @@ def _verdicts(models: dict[str, Linear], confidence: float, packed: Sequence[pa.
 
 def _is_sure(models: dict[str, Linear], confidence: float) -> Column:
     def unopposed(*packed: pa.Array) -> pa.Array:
-        return pa.array(_verdicts(models, confidence, packed).sum(axis=0) != 0)
+        return pa.array(_votes(models, confidence, packed).sum(axis=0) != 0)
 
     return F.arrow_udf(unopposed, "boolean")(*VIEWS)
 
