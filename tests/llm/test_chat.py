@@ -67,6 +67,19 @@ def test_no_segment_outgrows_its_bound_even_if_all_turn_numbers_are_equal(spark)
     assert [size for (size,) in sizes.collect()] == [10] * 5 + [5] + [10] * 4
 
 
+def test_a_short_conversation_is_one_text_however_far_apart_its_turn_numbers_are(spark):
+    rows = [(1, -5000, "user", "a"), (1, 1023, "user", "b"), (1, 1024, "assistant", "c"), (1, 2**62, "assistant", "d")]
+    chats = format_chats(table(spark, SCHEMA, [*rows, (1, None, "user", "e")]))
+    assert rows_of(chats, "text") == [("<s>[INST]a[MORE]b[/INST][REPLY]c[MORE]d</s>[INST]e[/INST]",)]
+
+
+def test_rows_without_a_turn_number_also_end_a_long_conversation(spark):
+    rows = [(1, turn, "user", str(turn)) for turn in [None, *range(5)]]
+    segments = format_chats(table(spark, SCHEMA, rows), segment_rows=3).orderBy("segment")
+    texts = [texts for (texts,) in segments.select(parsed(F.col("text"))["text"]).collect()]
+    assert texts == [["0", "1", "2"], ["3", "4"], ["None"]]
+
+
 def test_an_empty_table_has_no_chats(spark):
     assert chat_digests(table(spark, SCHEMA, [])).collect() == []
 

@@ -20,6 +20,7 @@ from vetload.workspace import materialize
 
 SEGMENT_ROWS = 1024
 
+_LAST_STRETCH = 2**63 - 1
 # Brackets stand only at the two ends, so no control string can overlap another or form across a boundary.
 _CONTROL = re.compile(r"[<\[][^<>\[\]&]+[>\]]")
 
@@ -67,26 +68,20 @@ class Template:
 
 
 def format_chats(rows: DataFrame, template: Template = Template(), *, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
-    """Turn rows ``(conv_id, turn, role, text)`` into ``conv_id, segment, text, loss_spans``, with one shuffle.
+    """Turn rows ``(conv_id, turn, role, text)`` into ``conv_id, segment, text, loss_spans``.
 
     Adjacent messages of one role are merged into one turn. ``loss_spans`` has the ``start`` and ``end`` of each
     message of the learned role within ``text``, in code points from 0 and without the end.
 
-    A conversation is one row, unless it is very long: every ``segment_rows`` turn numbers, and at the latest after
-    that many rows, a new segment begins, so no task collects more. ``segment`` sorts them.
+    A conversation of up to ``segment_rows`` rows is one row. In a longer one a new segment begins every
+    ``segment_rows`` turn numbers, and at the latest after that many rows, so no task collects more. ``segment`` sorts
+    them, and each is a whole text of the template.
 
     A null text or role counts as empty. Rows are ordered by turn, then role, then text, and repeated rows all stay.
-    Rows without a turn number follow the first ``segment_rows`` turns. Rows without an id are one conversation.
-    Other columns are ignored.
+    Rows without a turn number come last. Rows without an id are one conversation. Other columns are ignored.
     """
-    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    message = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", *texts)
-    messages = rows.select("conv_id", *named(stretch=_stretch(segment_rows), message=message))
-    place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("message")) - 1
-    segments = messages.withColumn("part", F.floor(place / segment_rows)).groupBy("conv_id", "stretch", "part")
-    segments = segments.agg(F.sort_array(F.collect_list("message")).alias("messages"))
-    formatted = with_fields(segments, _rendered(_turns(F.col("messages")), template), ["text", "loss_spans"])
-    return formatted.select("conv_id", F.struct("stretch", "part").alias("segment"), "text", "loss_spans")
+    short, long = _by_length(rows, segment_rows)
+    return _formatted(short.unionByName(long), template, segment_rows)
 
 
 def parsed(text: Column, template: Template = Template()) -> Column:
@@ -118,13 +113,10 @@ def chat_digests(rows: DataFrame, template: Template = Template(), *, segment_ro
     ``loss_sha256`` cover the learned text. A digest cannot be taken in parts, so the segments of a long conversation
     are joined again for it. Only those are shuffled a second time.
     """
-    rows, stretch = rows.select("conv_id", "turn", "role", "text"), _stretch(segment_rows)
-    several = (F.count("*") > segment_rows) | (F.min(stretch) < F.max(stretch))
-    long = materialize(rows.groupBy("conv_id").agg(several.alias("several")).where("several").select("conv_id"))
-    long = broadcast_if_few(long, long.count())
+    short, long = _by_length(rows, segment_rows)
 
-    def read_back(how: str) -> DataFrame:
-        chats = format_chats(join_groups(rows, long, ["conv_id"], how), template, segment_rows=segment_rows)
+    def read_back(stretches: DataFrame) -> DataFrame:
+        chats = _formatted(stretches, template, segment_rows)
         messages = parsed(chats.text, template)
         lines = F.transform(messages, lambda message: F.concat_ws("\n", message.role, message.text, F.lit("")))
         contents = F.struct(lines, learned_text(chats.text, chats.loss_spans, template), F.length("text").cast("long"))
@@ -132,8 +124,8 @@ def chat_digests(rows: DataFrame, template: Template = Template(), *, segment_ro
 
     in_order = F.sort_array(F.collect_list(F.struct("segment", "lines", "learned")))
     rejoined = named(lines=F.flatten(in_order.lines), learned=F.array_join(in_order.learned, ""))
-    rejoined = read_back("left_semi").groupBy("conv_id").agg(*rejoined, *named(formatted_chars="sum(formatted_chars)"))
-    return rejoined.unionByName(read_back("left_anti").drop("segment")).select(
+    rejoined = read_back(long).groupBy("conv_id").agg(*rejoined, *named(formatted_chars="sum(formatted_chars)"))
+    return rejoined.unionByName(read_back(short).drop("segment")).select(
         "conv_id",
         F.size("lines").cast("long").alias("n_turns"),
         F.sha2(F.array_join("lines", ""), 256).alias("turns_sha256"),
@@ -143,8 +135,26 @@ def chat_digests(rows: DataFrame, template: Template = Template(), *, segment_ro
     )
 
 
-def _stretch(segment_rows: int) -> Column:
-    return F.expr(f"coalesce(turn div {segment_rows:d}, 0)")
+def _by_length(rows: DataFrame, segment_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of short conversations and those of long ones, each with the ``stretch`` of turns that it lies in."""
+    rows = rows.select("conv_id", "turn", "role", "text")
+    long_ids = materialize(rows.groupBy("conv_id").count().where(F.col("count") > segment_rows).select("conv_id"))
+    long_ids = broadcast_if_few(long_ids, long_ids.count())
+    short, long = (join_groups(rows, long_ids, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    stretch = F.coalesce(F.expr(f"turn div {segment_rows:d}"), F.lit(_LAST_STRETCH))
+    return short.withColumn("stretch", F.lit(0)), long.withColumn("stretch", stretch)
+
+
+def _formatted(stretches: DataFrame, template: Template, segment_rows: int) -> DataFrame:
+    """One formatted row per segment. The messages are shuffled once."""
+    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    message = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", *texts)
+    messages = stretches.select("conv_id", "stretch", message.alias("message"))
+    place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("message")) - 1
+    segments = messages.withColumn("part", F.floor(place / segment_rows)).groupBy("conv_id", "stretch", "part")
+    segments = segments.agg(F.sort_array(F.collect_list("message")).alias("messages"))
+    formatted = with_fields(segments, _rendered(_turns(F.col("messages")), template), ["text", "loss_spans"])
+    return formatted.select("conv_id", F.struct("stretch", "part").alias("segment"), "text", "loss_spans")
 
 
 def _either(controls: list[str]) -> str:
