@@ -56,20 +56,47 @@ def test_groups_are_exact_for_copies_chains_shared_passages_and_pairs_at_the_lim
     assert rows_of(near_duplicate_groups(corpus(spark, texts), block_bytes=60_000)) == by_hand(texts, 5)
 
 
-def test_a_large_group_of_near_copies_is_split_and_never_paired_up(spark, monkeypatch):
-    chance, seated, merge = random.Random(6), [], near_duplicates._merge
-    original = words(chance, 200)
+@pytest.fixture
+def seated(monkeypatch) -> list[int]:
+    """Gathers the number of documents of every tile that is merged."""
+    counts, merge = [], near_duplicates._merge
 
     def counting(seats, *rest):
-        seated.extend(count for (count,) in seats.groupBy("tile").count().select("count").collect())
+        counts.extend(count for (count,) in seats.groupBy("tile").count().select("count").collect())
         return merge(seats, *rest)
 
     monkeypatch.setattr(near_duplicates, "_merge", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_split_and_never_paired_up(spark, seated):
+    chance = random.Random(6)
+    original = words(chance, 200)
     docs = corpus(spark, [edited(chance, original, changes) for changes in [0, 1] * 1500])
     assert near_duplicate_groups(docs, block_bytes=100_000).where("component_id = 0").count() == 3000
     assert max(seated) < 60 and sum(seated) < 1.1 * 1500
 
 
+def test_copies_that_are_near_only_their_original_are_never_paired_up(spark, seated):
+    chance = random.Random(7)
+    original = words(chance, 200)
+    docs = corpus(spark, [edited(chance, original, changes) for changes in [4] * 1499 + [0]])
+    assert near_duplicate_groups(docs, block_bytes=100_000).where("component_id = 0").count() == 1500
+    assert sum(seated) < 1.1 * 1500 and max(seated) < 60
+
+
+def test_documents_that_only_share_a_long_passage_are_never_paired_up(spark, seated):
+    chance = random.Random(8)
+    passage = words(chance, 100)
+    texts = [" ".join(passage + words(chance, chance.randint(16, 50))) for _ in range(1000)]
+    texts += [f"{text} more" for text in texts[:500]]
+    # Any two of these have exactly 96 of 120 shingles in common.
+    texts += [" ".join(passage + [f"own{doc}-{place}" for place in range(12)]) for doc in range(5)]
+    groups = near_duplicate_groups(corpus(spark, texts), block_bytes=100_000)
+    assert rows_of(groups, "doc_id", "component_id") == list(enumerate([*range(1000), *range(500), *[1500] * 5]))
+    assert sum(seated) < 3 * 1500
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = "a b c d e f g"
     rows = [(4, text), (2, text.upper()), (2, text.upper()), (2, "a"), (None, "z"), (7, None), (8, None), (9, "other")]

@@ -8,10 +8,11 @@ probed just for the candidates (Li, Lu and Lu, ICDE 2008). A pair with enough co
 Lists are merged inside *tiles* of one or two blocks of documents, each of bounded size, and a tile emits no more
 links than it has documents. A group of near copies costs time in proportion to its size, because of two passes:
 
-1. Documents with the same *hub*, the most typical document on their lists, share a block. If they need several,
-   one document of each group found in those goes on to another round. That joins most of a group.
+1. Documents with the same *hub*, the most typical document on their lists, share a block. If they need several, the
+   hub sits in each, and one document of each group found in those goes on to another step. That joins most of a group.
 2. Where a list still holds documents that are neither joined nor compared, the blocks of its minority meet all its
-   blocks. The majority never meets itself again.
+   blocks. The majority never meets itself again. Nor do documents that have too much text of their own to match
+   each other, as those around a widely shared passage do.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vetload.functions.columns import named, quoted
@@ -41,9 +42,13 @@ from vetload.workspace import materialize_counted
 _COORDINATE = 0xFF
 # What a document costs in a block beyond its text; this also bounds the documents per block.
 _DOCUMENT_BYTES = 2048
+# The documents of a list that fills at most this share of a block stay together when their family is split.
+_KIN_SHARE = 1 / 8
 # Rows per task, for tables that carry a signature or a text.
 _WIDE_ROWS = 20_000
 
+_Counts = Column | np.ndarray | int
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -71,7 +76,7 @@ class Likeness:
     def _limit(self) -> tuple[int, int]:
         return Fraction(self.similarity).limit_denominator(10**6).as_integer_ratio()
 
-    def reached(self, common: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+    def reached(self, common: _Counts, both_sizes: _Counts) -> Column | np.ndarray | bool:
         """Whether two sets with ``common`` members are similar enough, in exact arithmetic."""
         return common * self._limit[1] >= (both_sizes - common) * self._limit[0]
 
@@ -90,7 +95,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), *, b
     sketches = with_text_fields(texts, fields, partial(_sketch, likeness))
     fullest = F.max(F.struct("n_shingles", "text_hash", "fingerprint", "signature")).alias("sketch")
     sketches, _ = materialize_counted(sketches.groupBy("doc_id").agg(fullest).select("doc_id", "sketch.*"), _WIDE_ROWS)
-    first = F.min(F.struct("doc_id", "text_hash", "signature")).alias("original")
+    first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature")).alias("original")
     originals = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(first).select("fingerprint", "original.*")
     originals, _ = materialize_counted(originals, _WIDE_ROWS)
 
@@ -98,7 +103,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), *, b
     moves = _merged_around_hubs(suspects, likeness, block_bytes).toDF("doc_id", "label")
     labelled = suspects.drop("text").join(moves, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     labelled, _ = materialize_counted(labelled, _WIDE_ROWS)
-    links = _merge(_remaining_tiles(labelled, likeness, block_bytes), suspects, likeness)
+    postings = _with_closeness(_open_lists(_prefix_postings(labelled, likeness)), suspects, likeness, block_bytes)
+    links = _merge(_remaining_tiles(postings, block_bytes), suspects, likeness)
     linked, _ = materialize_counted(with_component(labelled.select("doc_id", "label"), "label", links))
     smallest = linked.groupBy("component").agg(*named(component_id="min(doc_id)"))
     groups = join_groups(linked, smallest, ["component"]).selectExpr("doc_id AS original", "component_id")
@@ -127,7 +133,7 @@ def _suspects(originals: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
     ranked = join_groups(postings, lengths, ["token"]).groupBy("doc_id").agg(*shared)
     ranked = ranked.where(F.size("tokens") >= likeness.min_collisions)
     key = ["doc_id", "text_hash"]
-    ranked, count = materialize_counted(ranked.join(originals.select(key), "doc_id"), _WIDE_ROWS)
+    ranked, count = materialize_counted(ranked.join(originals.select(*key, "n_shingles"), "doc_id"), _WIDE_ROWS)
 
     needed = texts.join(broadcast_if_few(ranked.select(key), count), key, "left_semi")
     suspects = ranked.drop("text_hash").join(needed.groupBy("doc_id").agg(*named(text="first(text)")), "doc_id")
@@ -143,13 +149,13 @@ def _prefix_postings(suspects: DataFrame, likeness: Likeness) -> DataFrame:
 def _in_blocks(members: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """Add ``block``: the documents of a ``family`` stay together, unless their ``weight`` needs several ``parts``.
 
-    Also returns the number of blocks of the families that do.
+    Those of one ``kin`` stay together even then. Also returns the number of blocks of the families that are split.
     """
     members, _ = materialize_counted(members)
     parts = members.groupBy("family").agg(F.ceil(F.sum("weight") / block_bytes).alias("parts"))
     crowded, count = materialize_counted(parts.where("parts > 1"))
     placed = members.join(broadcast_if_few(crowded, count), "family", "left")
-    block = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    block = F.xxhash64("family", F.pmod(F.xxhash64("kin"), F.col("parts")))
     return placed.withColumn("block", block), count and crowded.agg(F.sum("parts")).first()[0]
 
 
@@ -157,12 +163,16 @@ def _merged_around_hubs(suspects: DataFrame, likeness: Likeness, block_bytes: in
     """The first pass: links from documents straight to the one that stands for their group so far."""
 
     def merged(members: DataFrame) -> DataFrame:
-        seats = members.selectExpr("block AS tile", "block", "doc_id", "doc_id AS label")
+        # Copies that are each near their hub need not be near each other.
+        guests = members.where("parts > 1").selectExpr("block", "family AS doc_id").distinct()
+        seats = members.where("parts IS NULL OR doc_id <> family").select("block", "doc_id").union(guests)
+        seats = seats.selectExpr("block AS tile", "block", "doc_id", "doc_id AS label")
         return materialize_counted(_merge(seats, suspects, likeness))[0]
 
     postings = _prefix_postings(suspects, likeness)
-    hubs = postings.groupBy("token").agg(*named(hub="max(struct(typicality, doc_id))"))
-    families = named(family="max(hub).doc_id", weight="max(weight)")
+    hubs = postings.groupBy("token").agg(*named(hub="max(struct(typicality, doc_id))", list_weight="sum(weight)"))
+    near_hub = F.max(F.when(F.col("list_weight") <= _KIN_SHARE * block_bytes, F.col("hub")))
+    families = named(family="max(hub).doc_id", kin=F.coalesce(near_hub.doc_id, "doc_id"), weight="max(weight)")
     members, parts = _in_blocks(join_groups(postings, hubs, ["token"]).groupBy("doc_id").agg(*families), block_bytes)
     moves = merged(members)
     while parts:
@@ -176,19 +186,60 @@ def _merged_around_hubs(suspects: DataFrame, likeness: Likeness, block_bytes: in
     return moves
 
 
-def _remaining_tiles(labelled: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
-    """Seats of the second pass, in which any two documents of one list and different labels share a tile."""
-    postings = _prefix_postings(labelled, likeness)
-    parties = postings.groupBy("token", "label").agg(*named(members="count(*)"))
-    lists = parties.groupBy("token").agg(*named(majority="max(struct(members, label))", parties="count(*)"))
-    postings, _ = materialize_counted(join_groups(postings, lists.where("parties > 1"), ["token"]))
+def _open_lists(postings: DataFrame) -> DataFrame:
+    """The postings of the lists with several labels, each with its list's ``majority`` and ``minority_weight``."""
+    postings = postings.select("token", "doc_id", "label", "weight", "n_shingles")
+    parties = postings.groupBy("token", "label").agg(*named(members="count(*)", weight="sum(weight)"))
+    majority = F.max(F.struct("members", "label", "weight"))
+    lists = parties.groupBy("token").agg(*named(majority=majority, minority_weight=F.sum("weight") - majority.weight))
+    return materialize_counted(join_groups(postings, lists.where("minority_weight > 0"), ["token"]))[0]
+
+
+def _with_closeness(postings: DataFrame, suspects: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
+    """Add ``close``. Of two linked documents with different labels, at least one is close.
 
-    # A large group gets blocks of its own, apart from the strays on its lists.
-    families = named(family="xxhash64(max(majority).label, max(majority).label = label)", weight="max(weight)")
+    The own shingles of both are in their union and not in their intersection. So the one with fewer would also reach
+    the similarity against a document with just as many, which is what makes it close. Own shingles are counted only
+    among the labels on lists whose minority exceeds a block; every other document is taken as close.
+    """
+    crowded = postings.where(F.col("minority_weight") > block_bytes)
+    if not crowded.count():
+        return postings.withColumn("close", F.lit(True))
+    members = postings.select("doc_id", "label").distinct().join(crowded.select("label").distinct(), "label")
+    own, count = materialize_counted(_own_shingles(members, suspects, likeness))
+    postings, size = postings.join(broadcast_if_few(own, count), "label", "left"), F.col("n_shingles")
+    return postings.withColumn("close", likeness.reached(size - F.coalesce("own", F.lit(0)), 2 * size))
+
+
+def _own_shingles(members: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
+    """Per label, the number of ``own`` shingles: those that all its ``members`` have, and no other member has."""
+
+    def listed(texts: list[bytes]) -> tuple:
+        return ([each.view(np.int64) for each in _shingle_sets(texts, likeness.shingle_words)],)
+
+    texts = members.join(suspects.select("doc_id", "text"), "doc_id")
+    shingles = with_text_fields(texts, "shingles array<long>", listed).withColumn("shingle", F.explode("shingles"))
+    holders = shingles.groupBy("shingle").agg(*named(low="min(label)", high="max(label)", members="count(*)"))
+    exclusive = holders.where("low = high").groupBy(F.col("low").alias("label"), "members").agg(*named(own="count(*)"))
+    sizes = members.groupBy("label").agg(*named(members="count(*)"))
+    return exclusive.join(sizes, ["label", "members"], "left_semi").select("label", "own")
+
+
+def _remaining_tiles(postings: DataFrame, block_bytes: int) -> DataFrame:
+    """Seats of the second pass: two documents of one list and different labels share a tile if either is ``close``."""
+    # A large group gets blocks of its own, apart from the strays on its lists, and so do the close documents.
+    family = "xxhash64(max(majority).label, max(majority).label = label, min(close))"
+    families = named(family=family, kin="doc_id", weight="max(weight)")
     members, _ = _in_blocks(postings.groupBy("doc_id", "label").agg(*families), block_bytes)
     blocks = postings.join(members.select("doc_id", "block"), "doc_id").groupBy("token", "block")
-    blocks, _ = materialize_counted(blocks.agg(*named(has_minority="max(label <> majority.label)")))
-    meetings = blocks.join(blocks.where("has_minority").selectExpr("token", "block AS other"), "token")
+    holds = named(has_minority="max(label <> majority.label)", has_close="max(close)")
+    blocks, _ = materialize_counted(blocks.agg(*holds))
+
+    def meeting(hosts: DataFrame, guests: str) -> DataFrame:
+        return hosts.join(blocks.where(guests).selectExpr("token", "block AS other"), "token")
+
+    meetings = meeting(blocks, "has_minority AND has_close")
+    meetings = meetings.union(meeting(blocks.where("has_close"), "has_minority AND NOT has_close"))
     tiles = meetings.select(F.array_distinct(F.sort_array(F.array("block", "other"))).alias("tile")).distinct()
     return tiles.withColumn("block", F.explode("tile")).join(members.select("block", "doc_id", "label"), "block")
 
