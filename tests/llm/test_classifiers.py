@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 import numpy as np
 import pytest
@@ -56,10 +57,35 @@ def test_insults_are_found_in_any_case_and_at_the_end_of_a_very_long_text(spark,
 
 def test_features_are_the_log_count_ratios_of_character_grams(spark):
     texts, labels = ["xy"] * 10 + ["z"] * 30, [1] * 10 + [0] * 30
+    # Full stops are in no n-gram, and keep the texts from being copies.
+    texts = [text + "." * number for number, text in enumerate(texts)]
     model = train_toxicity(corpus(spark, texts), table(spark, LABELS, enumerate(labels)), gram_sizes=(3,))
     np.testing.assert_allclose(model.grams.of([b"XY xy", b"x y"]).values, [np.log(1.05 / 0.05) * 2 / (2 + 2 / 300)] * 2)
 
 
+def test_exact_and_near_copies_of_a_long_text_teach_no_more_than_one_of_them(spark):
+    chance = random.Random(16)
+    rows = [(rude(chance, 1000), 1), (prose(chance, 1000), 0)]
+    rows += [(rude(chance, 60), 1) if number % 6 == 0 else (prose(chance, 60), 0) for number in range(238)]
+    copies = [(text + f" page{number}" * (number % 2), label) for text, label in rows[:2] for number in range(60)]
+
+    def trained(rows: list[tuple]):
+        texts, labels = zip(*rows)
+        return train_toxicity(corpus(spark, texts), table(spark, LABELS, enumerate(labels)), max_examples=200)
+
+    plain, crowded = trained(rows), trained(rows + copies)
+    np.testing.assert_array_equal(crowded.grams.hashes, plain.grams.hashes)
+    np.testing.assert_allclose(np.append(*crowded.linear), np.append(*plain.linear))
+
+
+def test_every_gram_with_enough_evidence_is_a_feature(spark):
+    chance = random.Random(17)
+    slurs = ["".join(chance.choices(string.ascii_lowercase, k=12)) for _ in range(1000)]
+    texts = [" ".join(chance.sample(slurs, len(slurs))) for _ in range(10)] + [str(number) for number in range(30)]
+    model = train_toxicity(corpus(spark, texts), table(spark, LABELS, enumerate([1] * 10 + [0] * 30)), gram_sizes=(8,))
+    assert len(model.grams.hashes) == 7 * len(slurs)
+
+
 def test_toxicity_keeps_repeated_rows_and_replaces_its_own_column(spark, toxicity_model):
     docs = with_clashes(table(spark, "doc_id long, text string", [(None, INSULTS[0])] * 2), "Toxicity")
     assert [row.toxicity > 0.7 for row in score_toxicity(docs, toxicity_model).collect()] == [True, True]

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from vetload.functions.columns import named
 from vetload.llm.corpus import bounded_sample, usable_labels, with_text_fields
 from vetload.llm.logistic import Linear, SparseMatrix, fit_logistic, probability
+from vetload.llm.near_duplicates import near_duplicate_groups
 from vetload.llm.words import WHITE_SPACE, Words, distinct, gather_runs, offsets, pieces, split_words, window_hashes
 from vetload.operators.joins import broadcast_if_few
-from vetload.workspace import materialize
+from vetload.workspace import materialize, materialize_counted
 
 # An n-gram is a feature only if the G-statistic of its link with the label is this high (p < 0.001) ...
 _MIN_EVIDENCE = 10.83
@@ -66,23 +67,22 @@ def train_toxicity(
     *,
     gram_sizes: Sequence[int] = (4, 6, 8),
     max_examples: int = 20_000,
-    max_features: int = 4096,
     penalty: float = 0.3,
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that ``labels`` (``doc_id``, ``label``) marks with 0 or 1.
 
-    A uniform sample of at most ``max_examples`` of them is used. Spark counts its n-grams and keeps the
-    ``max_features`` with the most evidence; only the values of those leave the executors, for the final fit. Scores
-    take both classes as equally likely beforehand, so a threshold means the same however rare toxic examples are.
+    Exact and near copies with the same label count once, or all their n-grams would pass for evidence. Of the rest,
+    a uniform sample of at most ``max_examples`` is used. Spark counts its n-grams and keeps every one with enough
+    evidence; only the values of those leave the executors, for the final fit. Scores take both classes as equally
+    likely beforehand, so a threshold means the same however rare toxic examples are.
 
     Null labels, null ids and contradictory labels are ignored, and a repeated document counts once. Without
     examples every text scores 0.5, and with examples of one class every text is put in that class.
     """
-    labelled = usable_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = broadcast_if_few(bounded_sample(materialize(labelled), max_examples, "doc_id"), max_examples)
+    chosen = broadcast_if_few(bounded_sample(_without_copies(docs, labels), max_examples, "doc_id"), max_examples)
     examples = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "label")
     examples = materialize(examples.agg(F.max(F.col("text").cast("string")).alias("text")))
-    grams = _select_grams(examples, gram_sizes, max_features)
+    grams = _select_grams(examples, gram_sizes)
 
     def cells(texts: list[bytes]) -> list:
         found = grams.of(texts)
@@ -110,7 +110,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_text_fields(docs, "toxicity double", score)
 
 
-def _select_grams(examples: DataFrame, sizes: Sequence[int], limit: int) -> Grams:
+def _without_copies(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, label``: the smallest id for each label in each group of copies. Texts without words are one group."""
+    labels, count = materialize_counted(usable_labels(labels))
+    labels = broadcast_if_few(labels, count)
+    groups = near_duplicate_groups(docs.select("doc_id", "text").join(labels, "doc_id", "left_semi"))
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    firsts = groups.join(labels, "doc_id").groupBy(group, "label").agg(*named(doc_id="min(doc_id)"))
+    return materialize(firsts.select("doc_id", "label"))
+
+
+def _select_grams(examples: DataFrame, sizes: Sequence[int]) -> Grams:
     n_toxic, n_clean = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not (n_toxic and n_clean):
         return Grams(sizes, np.empty(0, np.int64), np.empty(0))
@@ -122,8 +132,8 @@ def _select_grams(examples: DataFrame, sizes: Sequence[int], limit: int) -> Gram
     ratio = F.log((toxic / n_toxic + smoothing) / (clean / n_clean + smoothing))
     parted = _likelihood(toxic, clean) + _likelihood(n_toxic - toxic, n_clean - clean)
     evidence = 2 * (parted - _likelihood(F.lit(n_toxic), F.lit(n_clean)))
-    telling = counts.where((evidence >= _MIN_EVIDENCE) & (F.abs(ratio) >= _MIN_RATIO)).orderBy(evidence.desc(), "gram")
-    kept = telling.limit(limit).select("gram", ratio.alias("ratio")).toArrow().sort_by("gram")
+    telling = counts.where((evidence >= _MIN_EVIDENCE) & (F.abs(ratio) >= _MIN_RATIO))
+    kept = telling.select("gram", ratio.alias("ratio")).toArrow().sort_by("gram")
     return Grams(sizes, kept["gram"].to_numpy(), kept["ratio"].to_numpy())
 
 
