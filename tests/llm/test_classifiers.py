@@ -46,6 +46,7 @@ def test_insults_are_found_in_any_case_and_at_the_end_of_a_very_long_text(spark,
     chance = random.Random(13)
     toxic = [
         *(rude(chance, 100) for _ in range(50)),
+        rude(chance, 400_000),
         prose(chance, 400_000) + " ".join(INSULTS * 30),
         "DRÄCKJÖX!",
         "you snorfwits",
@@ -55,6 +56,13 @@ def test_insults_are_found_in_any_case_and_at_the_end_of_a_very_long_text(spark,
     assert found[: len(toxic)].min() >= 0.7 and 0 <= found[len(toxic) :].min() <= found[len(toxic) :].max() < 0.3
 
 
+def test_one_insult_is_found_wherever_it_stands_in_a_long_text(spark, toxicity_model):
+    harmless = words(random.Random(18), 5000)
+    texts = [" ".join([*harmless[:at], INSULTS[0], *harmless[at:]]) for at in (0, 149, 150, 299, 300, 2500, 4950, 5000)]
+    found = scores(score_toxicity(corpus(spark, [*texts, " ".join(harmless)]), toxicity_model), "toxicity")
+    assert found[:-1].min() >= 0.7 and found[-1] < 0.3
+
+
 def test_features_are_the_log_count_ratios_of_character_grams(spark):
     texts, labels = ["xy"] * 10 + ["z"] * 30, [1] * 10 + [0] * 30
     # Full stops are in no n-gram, and keep the texts from being copies.

@@ -3,6 +3,9 @@
 The scaling (Wang and Manning, ACL 2012) lets an n-gram that is far commoner in one class earn a large weight
 cheaply, while the penalty holds back all others. A feature saturates with the n-gram's count, more slowly in a long
 text, where a harsh word also turns up by chance. N-grams are lower-cased and lie within a word and its two edges.
+
+A text is scored as a whole and in overlapping passages. The highest score counts, so that harmless text around a
+toxic passage cannot drown it.
 """
 
 from __future__ import annotations
@@ -20,7 +23,9 @@ from vetload.functions.columns import named
 from vetload.llm.corpus import bounded_sample, usable_labels, with_text_fields
 from vetload.llm.logistic import Linear, SparseMatrix, fit_logistic, probability
 from vetload.llm.near_duplicates import near_duplicate_groups
-from vetload.llm.words import WHITE_SPACE, Words, distinct, gather_runs, offsets, pieces, split_words, window_hashes
+from vetload.llm.words import (
+    WHITE_SPACE, Words, distinct, gather_runs, offsets, pieces, ranges, split_words, window_hashes
+)
 from vetload.operators.joins import broadcast_if_few
 from vetload.workspace import materialize, materialize_counted
 
@@ -30,8 +35,10 @@ _MIN_EVIDENCE = 10.83
 _MIN_RATIO = 1.0
 # A feature has half its strength at one occurrence in this many words ...
 _HALF_STRENGTH_WORDS = 300
-# ... or at this many occurrences, so that no amount of harmless text can drown a toxic passage.
+# ... or at this many occurrences.
 _HALF_STRENGTH_COUNT = 20
+# Passages have this many words, and each begins in the middle of the one before.
+_PASSAGE_WORDS = 300
 # Other marks stay in their words, where they often stand for letters.
 _SEPARATORS = WHITE_SPACE + b'.,;:?"()'
 
@@ -45,7 +52,9 @@ class Grams(NamedTuple):
 
     def of(self, texts: list[bytes]) -> SparseMatrix:
         """One row per text, with the strength times the ratio of each n-gram that it has."""
-        words = split_words(texts, _SEPARATORS)
+        return self.of_words(split_words(texts, _SEPARATORS))
+
+    def of_words(self, words: Words) -> SparseMatrix:
         holders, hashes = _word_grams(words, self.sizes)
         places = np.searchsorted(self.hashes, hashes)
         known = np.flatnonzero(places < len(self.hashes))
@@ -53,7 +62,7 @@ class Grams(NamedTuple):
         cells, counts = np.unique(_spread(_uses(words), holders[known], places[known]), return_counts=True)
         rows, columns = _unpaired(cells)
         strengths = counts / (counts + np.minimum(words.counts() / _HALF_STRENGTH_WORDS, _HALF_STRENGTH_COUNT)[rows])
-        return SparseMatrix(rows, columns, strengths * self.ratios[columns], (len(texts), len(self.hashes)))
+        return SparseMatrix(rows, columns, strengths * self.ratios[columns], (len(words.counts()), len(self.hashes)))
 
 
 class ToxicityModel(NamedTuple):
@@ -99,17 +108,35 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, to every row. It depends on the whole text and on nothing else.
+    """Add ``toxicity``, from 0 to 1, to every row: the highest score of its whole text and of all its passages.
 
     A null or empty text gets the score of a text without any known n-gram. Repeated rows and null ids all stay.
     """
 
     def score(texts: list[bytes]) -> tuple:
-        return (probability(model.linear.log_odds(model.grams.of(texts))),)
+        owners, spans = _with_passages(split_words(texts, _SEPARATORS))
+        highest = np.full(len(texts), -np.inf)
+        np.maximum.at(highest, owners, model.linear.log_odds(model.grams.of_words(spans)))
+        return (probability(highest),)
 
     return with_text_fields(docs, "toxicity double", score)
 
 
+def _with_passages(words: Words) -> tuple[np.ndarray, Words]:
+    """The texts, then the passages of the longer ones as further texts; and for each, the text that it comes from.
+
+    The last passage ends with its text, so all are equally long. Byte positions are not adjusted.
+    """
+    counts, step = words.counts(), _PASSAGE_WORDS // 2
+    texts, last_starts = np.arange(len(counts)), counts - _PASSAGE_WORDS
+    n_passages = np.where(last_starts > 0, (last_starts + step - 1) // step + 1, 0)
+    owners = np.repeat(texts, n_passages)
+    starts = words.bounds[owners] + np.minimum(step * ranges(np.zeros_like(texts), n_passages), last_starts[owners])
+    lengths = np.append(counts, np.full(len(owners), _PASSAGE_WORDS))
+    codes = words.codes[ranges(np.append(words.bounds[:-1], starts), lengths)]
+    return np.append(texts, owners), words._replace(codes=codes, bounds=offsets(lengths))
+
+
 def _without_copies(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, label``: the smallest id for each label in each group of copies. Texts without words are one group."""
     labels, count = materialize_counted(usable_labels(labels))
