@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, table, with_clashes, words
 from tests.support import rows_of
 from vetload.llm.corpus import bounded_sample, usable_labels
-from vetload.llm.logistic import SparseMatrix, fit_logistic, probability
+from vetload.llm.logistic import Linear, SparseMatrix, fit_from_terms, fit_logistic, loss_terms, probability
 from vetload.llm.quality import keep_good, score_quality, train_quality
 from vetload.llm.toxicity import score_toxicity, train_toxicity
 
@@ -113,10 +113,10 @@ def test_co_training_learns_quality_from_forty_labels(spark):
         for number, is_good in enumerate(good)
     ]
     docs = with_clashes(table(spark, PAGES, rows), "label", "content", "buckets")
-    model = train_quality(docs, table(spark, LABELS, enumerate(map(int, good[:40]))), pseudo_labels_per_round=200)
+    model = train_quality(docs, table(spark, LABELS, enumerate(map(int, good[:40]))))
     scored = score_quality(docs, model)
 
-    assert all(100 < count <= 600 for count in model.pseudo_labels.values())
+    assert all(600 < count <= 860 for count in model.pseudo_labels.values())
     for column, accuracy in {"quality": 0.99, "content_score": 0.98, "metadata_score": 0.9}.items():
         assert np.mean((scores(scored, column) >= 0.5)[40:] == good[40:]) >= accuracy
 
@@ -126,6 +126,29 @@ def test_co_training_learns_quality_from_forty_labels(spark):
     assert rows_of(keep_good(odd, model), "doc_id", "quality") == [(None, "extra")] * 2
 
 
+def test_co_training_learns_from_every_confident_document(spark):
+    chance = random.Random(19)
+    rows = [(number, prose(chance, 60) if number % 4 else junk(chance), "a", "x") for number in range(7000)]
+    labels = table(spark, LABELS, [(number, int(number % 4 > 0)) for number in range(200)])
+    model = train_quality(table(spark, PAGES, rows + rows[-500:]), labels)
+    # The content tells nearly every one of these apart, and so teaches the other view.
+    assert 6700 < model.pseudo_labels["metadata"] <= 6800
+
+
+def test_a_fit_from_the_sums_of_batches_equals_the_fit_in_memory():
+    chance = np.random.default_rng(20)
+    features = chance.normal(size=(3000, 3))
+    labels = np.int64(chance.random(3000) < probability(features @ [2, -1, 0] + 0.5))
+
+    def terms_at(models: dict) -> dict:
+        batches = [(features[first::7], labels[first::7]) for first in range(7)]
+        return {key: sum(loss_terms(*batch, model) for batch in batches) for key, model in models.items()}
+
+    fits = fit_from_terms(terms_at, {"near": Linear(np.zeros(3), 0.0), "far": Linear(np.full(3, -50.0), 9.0)}, 0.01)
+    for key in "near", "far":
+        np.testing.assert_allclose(np.append(*fits[key]), np.append(*fit_logistic(features, labels, 0.01)), atol=0.01)
+
+
 @pytest.mark.parametrize("labels, low, high", [([], 0.5, 0.5), ([(0, 1), (1, 1)], 0.7, 1), ([(0, 0), (1, 0)], 0, 0.3)])
 def test_without_both_classes_all_texts_score_alike(spark, labels, low, high):
     docs = table(

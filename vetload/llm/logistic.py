@@ -1,8 +1,8 @@
-"""Logistic regression for the bounded training samples of the classifiers."""
+"""Logistic regression for the classifiers: on a bounded sample in memory, or from sums over any number of rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 from typing import NamedTuple
 
 import numpy as np
@@ -67,6 +67,45 @@ def fit_logistic(features: np.ndarray | SparseMatrix, labels: np.ndarray, penalt
         while loss(point - step) > before:
             step /= 2
         point -= step
+    return _linear(point)
+
+
+def loss_terms(features: np.ndarray, labels: np.ndarray, model: Linear) -> np.ndarray:
+    """The summed log loss, its gradient and the upper half of its Hessian, end to end. Those of batches add up."""
+    log_odds, rows = model.log_odds(features), np.column_stack([features, np.ones(len(labels))])
+    chances, loss = probability(log_odds), np.logaddexp(0, (1 - 2 * labels) * log_odds).sum()
+    gradient = (chances - labels) @ rows
+    rows *= np.sqrt(chances * (1 - chances))[:, None]
+    return np.concatenate([[loss], gradient, (rows.T @ rows)[np.triu_indices(len(gradient))]])
+
+
+def fit_from_terms(
+    terms_at: Callable[[dict[Hashable, Linear]], dict[Hashable, np.ndarray]],
+    starts: dict[Hashable, Linear],
+    penalty: float,
+) -> dict[Hashable, Linear]:
+    """Minimise the same as ``fit_logistic``, for several models side by side and without holding their rows.
+
+    ``terms_at`` gives the ``loss_terms`` of the models that are still moving. It is called once per Newton step.
+    """
+    trials, losses, points, gradients, steps = starts, dict.fromkeys(starts, np.inf), {}, {}, {}
+    while trials:
+        for key, terms in terms_at(trials).items():
+            point = np.append(*trials[key])
+            penalties = np.append(np.full(len(point) - 1, penalty), _BIAS_PENALTY)
+            loss = terms[0] + penalties @ point**2 / 2
+            if loss < losses[key]:
+                upper = np.diag(penalties)
+                upper[np.triu_indices(len(point))] += terms[1 + len(point) :]
+                losses[key], points[key], gradients[key] = loss, point, terms[1 : 1 + len(point)] + penalties * point
+                steps[key] = np.linalg.solve(upper + np.triu(upper, 1).T, gradients[key])
+            else:
+                steps[key] /= 2
+        trials = {key: _linear(points[key] - steps[key]) for key in trials if gradients[key] @ steps[key] >= 1e-4}
+    return {key: _linear(point) for key, point in points.items()}
+
+
+def _linear(point: np.ndarray) -> Linear:
     return Linear(point[:-1], float(point[-1]))
 
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import string
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 
 from vetload.functions.columns import quoted
 from vetload.llm.corpus import bounded_sample, usable_labels, with_text_fields
-from vetload.llm.logistic import Linear, fit_logistic, probability
+from vetload.llm.logistic import Linear, fit_from_terms, fit_logistic, loss_terms, probability
 from vetload.llm.words import Words, distinct, split_words, window_hashes
 from vetload.operators.joins import broadcast_if_few
-from vetload.workspace import materialize
+from vetload.workspace import materialize, materialize_counted
 
 VIEWS = ("content", "metadata")
 
@@ -35,6 +36,8 @@ _FIELD_BUCKETS = 64
 _FOLDS = 4
 _PENALTY = 0.01
 _CALIBRATION_PENALTY = 0.1
+# Each task of a fit returns up to 0.6 MB of sums, so the documents are shared among no more tasks than this.
+_FIT_TASKS = 512
 # Each punctuation mark is a kind of character; so are these, and all other bytes together.
 _CHARACTER_KINDS = (
     *string.punctuation, string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace
@@ -53,14 +56,24 @@ class QualityModel(NamedTuple):
     combination: Linear
     # How many pseudo-labels each view has learnt from.
     pseudo_labels: dict[str, int]
+    # The lowest and highest layout features among the labelled documents. Beyond them the squares grow unchecked,
+    # and sheer size would outvote the content, so a page is scored as if it lay at that edge.
+    layout_range: tuple[np.ndarray, np.ndarray]
 
 
 class _Examples(NamedTuple):
     features: np.ndarray
     labels: np.ndarray
 
-    def plus(self, other: _Examples) -> _Examples:
-        return _Examples(*(np.concatenate(pair) for pair in zip(self, other)))
+    def in_fold(self, fold: int | None) -> np.ndarray:
+        return np.arange(len(self.labels)) % _FOLDS == fold
+
+
+class _Fit(NamedTuple):
+    """A view, and the fold of the labelled documents that its classifier does not see."""
+
+    view: str
+    fold: int | None = None
 
 
 def train_quality(
@@ -71,14 +84,13 @@ def train_quality(
     rounds: int = 3,
     confidence: float = 0.95,
     max_labelled: int = 10_000,
-    pseudo_labels_per_round: int = 2000,
 ) -> QualityModel:
     """Co-train on the whole corpus. ``labels`` (``doc_id``, ``label``) marks some documents good (1) or bad (0).
 
     ``fields`` are the categorical columns of the metadata view. The fits use a uniform sample of at most
-    ``max_labelled`` labelled documents. Each round scores all other documents, and adds a uniform sample of at most
-    ``pseudo_labels_per_round`` of those to which a view gives one class with ``confidence``, unless the other view
-    is as sure of the opposite.
+    ``max_labelled`` labelled documents. Each round scores all other documents, and adds every one to which a view
+    gives one class with ``confidence``, unless the other view is as sure of the opposite. Those stay on the executors,
+    which return only sums; copies among them that look the same in both views count once.
 
     Null labels, contradictory labels, null ids and texts without words teach nothing, and a repeated document counts
     once. A null field is a value like any other. Without any label, every text with words scores 0.5.
@@ -92,24 +104,21 @@ def train_quality(
     chosen = broadcast_if_few(bounded_sample(labelled, max_labelled, "doc_id"), max_labelled)
     sample = _fetch(pages.join(chosen, "doc_id"))
     truth = {view: _Examples(_unpacked(sample[view], view), sample["label"].to_numpy()) for view in VIEWS}
-    taught = {view: _Examples(np.empty((0, _WIDTHS[view])), np.empty(0)) for view in VIEWS}
-    used = sample.select(["doc_id"])
+    others, _ = materialize_counted(pages.join(chosen, "doc_id", "left_anti").select(*VIEWS).distinct())
+    others = others.coalesce(_FIT_TASKS)
 
+    models, teachers = {_Fit(view): fit_logistic(*truth[view], _PENALTY) for view in VIEWS}, []
     for _ in range(rounds):
-        models = {view: fit_logistic(*truth[view].plus(taught[view]), _PENALTY) for view in VIEWS}
-        done = broadcast_if_few(docs.sparkSession.createDataFrame(used), used.num_rows)
-        sure = pages.join(done, "doc_id", "left_anti").where(_is_sure(models, confidence))
-        picked = _fetch(bounded_sample(sure, pseudo_labels_per_round, F.lit("pseudo-label"), "doc_id"))
-        votes = _votes(models, confidence, [picked[view] for view in VIEWS])
-        for pupil, vote in zip(reversed(VIEWS), votes):
-            lesson = _Examples(_unpacked(picked[pupil], pupil)[vote != 0], vote[vote != 0] > 0)
-            taught[pupil] = taught[pupil].plus(lesson)
-        used = pa.concat_tables([used, picked.select(["doc_id"]).cast(used.schema)])
-
-    views, unseen = zip(*(_calibrated(truth[view], taught[view]) for view in VIEWS))
+        teachers.append({fit.view: model for fit, model in models.items()})
+        models = fit_from_terms(partial(_summed_terms, truth, others, teachers, confidence), models, _PENALTY)
+    folds = {_Fit(view, fold): models[_Fit(view)] for view in VIEWS for fold in range(_FOLDS)}
+    models |= fit_from_terms(partial(_summed_terms, truth, others, teachers, confidence), folds, _PENALTY)
+
+    views, unseen = zip(*(_calibrated(view, truth[view], models) for view in VIEWS))
     combination = fit_logistic(np.column_stack(unseen), sample["label"].to_numpy(), _CALIBRATION_PENALTY)
-    lessons = {view: len(taught[view].labels) for view in VIEWS}
-    return QualityModel(fields, dict(zip(VIEWS, views)), combination, lessons)
+    layouts = truth["metadata"].features[:, _FIELD_BUCKETS:] if sample.num_rows else np.zeros((1, 1))
+    lessons, layout_range = _lesson_counts(others, teachers, confidence), (layouts.min(axis=0), layouts.max(axis=0))
+    return QualityModel(fields, dict(zip(VIEWS, views)), combination, lessons, layout_range)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -119,8 +128,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
 
     def score(texts: list[bytes], buckets: pa.Array) -> list[np.ndarray]:
-        n_words, *features = _views(texts, buckets)
-        log_odds = [model.views[view].log_odds(each) for view, each in zip(VIEWS, features)]
+        n_words, content, metadata = _views(texts, buckets)
+        metadata[:, _FIELD_BUCKETS:] = metadata[:, _FIELD_BUCKETS:].clip(*model.layout_range)
+        log_odds = [model.views[view].log_odds(each) for view, each in zip(VIEWS, (content, metadata))]
         log_odds.append(model.combination.log_odds(np.column_stack(log_odds)))
         return [probability(each) * (n_words > 0) for each in log_odds]
 
@@ -141,28 +151,64 @@ def _fetch(sample: DataFrame) -> pa.Table:
     return rows.select("doc_id", "row.*", F.xxhash64("doc_id").alias("draw")).toArrow().sort_by("draw")
 
 
-def _votes(models: dict[str, Linear], confidence: float, packed: Sequence[pa.Array]) -> np.ndarray:
-    """Per view and document: 1 for surely good, -1 for surely bad, and 0 for unsure."""
-    chances = np.stack([probability(models[view].log_odds(_unpacked(each, view))) for view, each in zip(VIEWS, packed)])
-    return (chances >= confidence).astype(int) - (chances <= 1 - confidence)
-
-
-def _is_sure(models: dict[str, Linear], confidence: float) -> Column:
-    def unopposed(*packed: pa.Array) -> pa.Array:
-        return pa.array(_votes(models, confidence, packed).sum(axis=0) != 0)
-
-    return F.arrow_udf(unopposed, "boolean")(*VIEWS)
-
-
-def _calibrated(truth: _Examples, taught: _Examples) -> tuple[Linear, np.ndarray]:
+def _lessons(teachers: Sequence[dict[str, Linear]], confidence: float, batch: pa.RecordBatch) -> dict[str, _Examples]:
+    """What each view learns from the other. A document keeps the votes of the first round that was sure of it."""
+    features = {view: _unpacked(batch[view], view) for view in VIEWS}
+    # Per view and document: 1 for surely good, -1 for surely bad, and 0 for unsure.
+    votes = np.zeros((len(VIEWS), batch.num_rows), int)
+    for models in teachers:
+        chances = np.stack([probability(models[view].log_odds(features[view])) for view in VIEWS])
+        cast = (chances >= confidence).astype(int) - (chances <= 1 - confidence)
+        votes = np.where(~votes.any(axis=0) & (cast.sum(axis=0) != 0), cast, votes)
+    pupils = zip(reversed(VIEWS), votes)
+    return {pupil: _Examples(features[pupil][vote != 0], vote[vote != 0] > 0) for pupil, vote in pupils}
+
+
+def _lesson_counts(others: DataFrame, teachers: Sequence[dict[str, Linear]], confidence: float) -> dict[str, int]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lessons = _lessons(teachers, confidence, batch)
+            yield pa.record_batch({view: [len(lessons[view].labels)] for view in VIEWS})
+
+    totals = others.mapInArrow(count, ", ".join(f"{view} long" for view in VIEWS)).groupBy().sum().first()
+    return {view: total or 0 for view, total in zip(VIEWS, totals)}
+
+
+def _summed_terms(
+    truth: dict[str, _Examples],
+    others: DataFrame,
+    teachers: Sequence[dict[str, Linear]],
+    confidence: float,
+    models: dict[_Fit, Linear],
+) -> dict[_Fit, np.ndarray]:
+    """Each model's ``loss_terms`` over its labelled documents and all its pseudo-labels, in one scan of ``others``."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            lessons = _lessons(teachers, confidence, batch)
+            sums = {fit: sums.get(fit, 0) + loss_terms(*lessons[fit.view], model) for fit, model in models.items()}
+        if sums:
+            yield pa.record_batch({"sums": [[terms.tobytes() for terms in sums.values()]]})
+
+    totals = {}
+    for fit, model in models.items():
+        seen = ~truth[fit.view].in_fold(fit.fold)
+        totals[fit] = loss_terms(*(part[seen] for part in truth[fit.view]), model)
+    for (sums,) in others.mapInArrow(add_up, "sums array<binary>").collect():
+        for fit, terms in zip(models, sums):
+            totals[fit] += np.frombuffer(terms)
+    return totals
+
+
+def _calibrated(view: str, truth: _Examples, models: dict[_Fit, Linear]) -> tuple[Linear, np.ndarray]:
     """A view's classifier after Platt scaling, and its log odds for each labelled row from a fit without that row."""
-    folds = np.arange(len(truth.labels)) % _FOLDS
-    unseen = np.zeros((len(folds), 1))
+    unseen = np.zeros((len(truth.labels), 1))
     for fold in range(_FOLDS):
-        rest = _Examples(truth.features[folds != fold], truth.labels[folds != fold])
-        unseen[folds == fold, 0] = fit_logistic(*rest.plus(taught), _PENALTY).log_odds(truth.features[folds == fold])
+        held_out = truth.in_fold(fold)
+        unseen[held_out, 0] = models[_Fit(view, fold)].log_odds(truth.features[held_out])
     scaling = fit_logistic(unseen, truth.labels, _CALIBRATION_PENALTY)
-    raw, (slope,) = fit_logistic(*truth.plus(taught), _PENALTY), scaling.weights
+    raw, (slope,) = models[_Fit(view)], scaling.weights
     return Linear(slope * raw.weights, slope * raw.bias + scaling.bias), scaling.log_odds(unseen)
 
 
