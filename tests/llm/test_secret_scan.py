@@ -33,6 +33,8 @@ def by_hand(text: str) -> list[tuple]:
         found += [(kind, *hit.span(group), None) for hit in re.finditer(pattern, text) if len(hit[group]) >= shortest]
     for kind in CHARACTER_CLASSES:
         for run in re.finditer(f"[{re.escape(kind.alphabet)}]{{{kind.window},}}", text):
+            if len(run[0]) > kind.longest:
+                continue
             peak = max(entropy(run[0][at : at + kind.window]) for at in range(len(run[0]) - kind.window + 1))
             if round(peak, 9) >= kind.bits and not any(re.search(allowed, run[0]) for allowed in ALLOW_LIST):
                 found.append((kind.kind, *run.span(), pytest.approx(peak)))
@@ -71,6 +73,19 @@ def test_a_window_finds_a_key_that_padding_would_hide(spark):
     assert [finding[:3] for finding in scanned(spark, [padded])[0]] == [("entropy_base64", 0, len(padded))]
 
 
+@pytest.mark.parametrize(
+    "alphabet, lengths",
+    [(string.ascii_letters + string.digits + "+/", range(16, 24)), (string.ascii_lowercase + string.digits, (20, 24))],
+    ids=["short", "lower case"],
+)
+def test_bare_random_keys_are_found(spark, alphabet, lengths):
+    chance = random.Random(5)
+    keys = ["".join(chance.choices(alphabet, k=length)) for length in lengths for _ in range(200)]
+    findings = scanned(spark, [f"use {key}== here" for key in keys])
+    found = Counter(len(key) for key, each in zip(keys, findings) if (4, 4 + len(key)) in [one[1:3] for one in each])
+    assert all(found[length] >= 185 for length in lengths)
+
+
 def test_the_allow_list_silences_entropy_but_no_known_shape(spark):
     harmless = "ThisQuickBrownFoxJumpsOverLazyDogs src/main/java/org/quickly/Vexing_2"
     harmless += " 3f2b8c1e-9d47-4a60-b5e3-7c0a1d96f284"

@@ -32,12 +32,16 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``alphabet`` is a secret if some ``window`` characters of it have ``bits`` of entropy or more."""
+    """A run of ``alphabet`` is a secret if some ``window`` characters of it have ``bits`` of entropy or more.
+
+    Runs of more than ``longest`` characters are left to another class.
+    """
 
     kind: str
     alphabet: str
     window: int
     bits: float
+    longest: float = math.inf
 
 
 SHAPES = (
@@ -50,13 +54,15 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=20, bits=3.0),
     CharacterClass("entropy_base32", string.ascii_uppercase + "234567", window=20, bits=3.45),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", window=24, bits=3.95),
+    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", window=16, bits=3.4, longest=23),
+    CharacterClass("entropy_base36", string.ascii_lowercase + string.digits, window=16, bits=3.2),
 )
 # Varied but harmless candidates: numbers, words, names and paths made of words, UUIDs, placeholders and alphabets.
 ALLOW_LIST = (
     r"^(?:[0-9]+|[A-Z_/-]+)$",
     r"^(?:[A-Z]?[a-z]{2,}+|[0-9]*+[_/+-][0-9]*+[a-z]?+)++[a-z]?$",
     r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"(?i)example|placeholder|changeme|abcdefghij|0123456789",
+    r"(?i)example|placeholder|changeme|abcdefghij|0123456789|1234567890",
 )
 
 
@@ -151,7 +157,8 @@ def _by_shape(text: Column, shape: Shape) -> Column:
 def _by_entropy(text: Column, kind: CharacterClass, allow_list: Sequence[str]) -> Column:
     def span(match: Column, end: Column) -> Column:
         allowed = any_of(match.rlike(pattern) for pattern in allow_list)
-        return _span(match, end, F.when(~allowed, peak_entropy(match, kind.alphabet, kind.window)))
+        candidate = (F.length(match) <= kind.longest) & ~allowed
+        return _span(match, end, F.when(candidate, peak_entropy(match, kind.alphabet, kind.window)))
 
     runs = f"[{re.escape(kind.alphabet)}]{{{kind.window},}}"
     return F.filter(_matches(text, runs, span), lambda each: each.entropy >= kind.bits)
