@@ -33,6 +33,16 @@ def test_query_agrees_with_its_sql(spark, name):
     assert_same_table(getattr(queries, name)(spark, SAMPLE).toArrow(), by_sql(name))
 
 
+@pytest.mark.parametrize("n_sources, spread, removed", [(20, 5, 5), (3, 3, 3), (2, 2, 0)])
+def test_a_line_goes_if_five_sources_have_it_or_all_of_a_few(spark, tmp_path, n_sources, spread, removed):
+    texts = [f"own {site}" + "\nquote" * (site < spread - 1) + "\nmenu" * (site < spread) for site in range(n_sources)]
+    docs = table(spark, DOCUMENTS, [(site, text, None, f"site {site}", None) for site, text in enumerate(texts)])
+    pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
+    cleaned = queries.texts_without_boilerplate(spark, str(tmp_path)).toArrow()
+    assert sum(cleaned["n_removed"].to_pylist()) == removed
+    assert_same_table(cleaned, by_sql("texts_without_boilerplate", documents=tmp_path / "documents.parquet"))
+
+
 def test_toxicity_is_predicted_for_held_out_documents(spark):
     scored = queries.toxicity_scores(spark, SAMPLE).join(queries.read_labels(spark, SAMPLE, "toxic"), "doc_id")
     outcomes = Counter(rows_of(scored.where("held_out"), "label", "predicted"))

@@ -25,6 +25,10 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 # Dealt out in turn to the sources, in code point order.
 SOURCE_WEIGHTS = (1, 2, 3)
+# Copied documents and chance put a line in up to four sources; notices and licences reach more.
+BOILERPLATE_SOURCES = 5
+# What just two sources share cannot be told from a copied document, even if there are no others.
+FEWEST_BOILERPLATE_SOURCES = 3
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -75,8 +79,14 @@ def duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:
-    """Every document's text without the lines that ten or more sources share, and how many lines it lost."""
-    return remove_boilerplate(read_table(spark, source, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+    """Every document's text without the lines that five or more sources share, and how many lines it lost.
+
+    A corpus of three or four sources loses the lines that all of them have.
+    """
+    docs = read_table(spark, source, "documents")
+    n_sources = docs.agg(F.count_distinct("source")).first()[0]
+    min_sites = max(FEWEST_BOILERPLATE_SOURCES, min(BOILERPLATE_SOURCES, n_sources))
+    return remove_boilerplate(docs, min_sites=min_sites).select("doc_id", "text", "n_lines", "n_removed")
 
 
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
