@@ -64,7 +64,27 @@ def test_no_segment_outgrows_its_bound_even_if_all_turn_numbers_are_equal(spark)
     rows = [(1, turn, "user", "x") for turn in [*range(50), *[7] * 45]]
     segments = format_chats(table(spark, SCHEMA, rows), segment_rows=10).orderBy("segment")
     sizes = segments.select(F.size(parsed(F.col("text"))))
-    assert [size for (size,) in sizes.collect()] == [10] * 5 + [5] + [10] * 4
+    assert [size for (size,) in sizes.collect()] == [10] * 9 + [5]
+
+
+@pytest.mark.parametrize("segment_rows", [1, 7])
+def test_joined_segments_are_the_uncut_text_however_the_turns_are_numbered(spark, configure, segment_rows):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    chance = random.Random(10)
+    said = [(chance.choice(["user", "assistant", "assistant", None]), chance.choice(FRAGMENTS)) for _ in range(70)]
+    rows = [(key, turn * (key or 0), *message) for key in (None, 1, 5000) for turn, message in enumerate(said)]
+    rows = table(spark, SCHEMA, rows)
+
+    def joined(**options: int) -> dict:
+        chats = {}
+        for row in sorted(format_chats(rows, **options).collect(), key=lambda row: row.segment):
+            text, spans = chats.get(row.conv_id, ("", []))
+            spans += [(len(text) + start, len(text) + end) for start, end in row.loss_spans]
+            chats[row.conv_id] = text + row.text, spans
+        return chats
+
+    assert joined(segment_rows=segment_rows) == joined()
+    assert rows_of(chat_digests(rows, segment_rows=segment_rows)) == rows_of(chat_digests(rows))
 
 
 def test_a_short_conversation_is_one_text_however_far_apart_its_turn_numbers_are(spark):
@@ -77,7 +97,7 @@ def test_rows_without_a_turn_number_also_end_a_long_conversation(spark):
     rows = [(1, turn, "user", str(turn)) for turn in [None, *range(5)]]
     segments = format_chats(table(spark, SCHEMA, rows), segment_rows=3).orderBy("segment")
     texts = [texts for (texts,) in segments.select(parsed(F.col("text"))["text"]).collect()]
-    assert texts == [["0", "1", "2"], ["3", "4"], ["None"]]
+    assert texts == [["0", "1", "2"], ["3", "4", "None"]]
 
 
 def test_an_empty_table_has_no_chats(spark):

@@ -20,7 +20,8 @@ from vetload.workspace import materialize
 
 SEGMENT_ROWS = 1024
 
-_LAST_STRETCH = 2**63 - 1
+# Messages of one turn number and role are shared among tasks by this many of their first characters.
+_PREFIX_CHARS = 32
 # Brackets stand only at the two ends, so no control string can overlap another or form across a boundary.
 _CONTROL = re.compile(r"[<\[][^<>\[\]&]+[>\]]")
 
@@ -68,35 +69,40 @@ class Template:
 
 
 def format_chats(rows: DataFrame, template: Template = Template(), *, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
-    """Turn rows ``(conv_id, turn, role, text)`` into ``conv_id, segment, text, loss_spans``.
+    """Turn rows ``(conv_id, turn, role, text)`` into ``conv_id, segment, text, loss_spans, role_before``.
 
     Adjacent messages of one role are merged into one turn. ``loss_spans`` has the ``start`` and ``end`` of each
     message of the learned role within ``text``, in code points from 0 and without the end.
 
-    A conversation of up to ``segment_rows`` rows is one row. In a longer one a new segment begins every
-    ``segment_rows`` turn numbers, and at the latest after that many rows, so no task collects more. ``segment`` sorts
-    them, and each is a whole text of the template.
+    A conversation of up to ``segment_rows`` rows is one row. A longer one is cut after every ``segment_rows`` rows,
+    so no task collects more. Joined in the order of ``segment``, the texts are exactly that of the uncut conversation.
+    A turn may thus go on across a cut; ``role_before`` is the role of the message before the segment, if there is one.
 
     A null text or role counts as empty. Rows are ordered by turn, then role, then text, and repeated rows all stay.
     Rows without a turn number come last. Rows without an id are one conversation. Other columns are ignored.
     """
     short, long = _by_length(rows, segment_rows)
-    return _formatted(short.unionByName(long), template, segment_rows)
+    return _formatted(short.unionByName(long), template)
 
 
-def parsed(text: Column, template: Template = Template()) -> Column:
-    """The messages of a formatted text, as they were before merging and escaping: an array of ``(role, text)``."""
+def parsed(text: Column, template: Template = Template(), role_before: Column | None = None) -> Column:
+    """The messages of a formatted text, as they were before merging and escaping: an array of ``(role, text)``.
+
+    If the text is a segment that begins within a turn, the messages of that turn get ``role_before``.
+    """
 
     def messages(turn: Column) -> Column:
         def split_up(halves: Column) -> Column:
             name = template.unescaped(F.substr(halves[0], F.lit(len(template.other[0]) + 1)))
             role = F.coalesce(*(F.when(turn.startswith(opener), known) for known, opener, _ in template.roles), name)
+            role = F.when(turn.startswith(template.joint), role_before).otherwise(role)
             bodies = F.split(halves[1], re.escape(template.joint))
             return F.transform(bodies, lambda body: F.struct(*named(role=role, text=template.unescaped(body))))
 
-        return let(F.split(turn, _either(template.openers), 2), split_up)
+        return let(F.split(turn, _either([*template.openers, template.joint]), 2), split_up)
 
-    turns = F.split(F.substr(text, F.lit(len(template.begin) + 1)), _either(template.closers))
+    start = F.when(text.startswith(template.begin), len(template.begin) + 1).otherwise(1)
+    turns = F.split(F.substr(text, start), _either(template.closers))
     return F.flatten(F.transform(F.filter(turns, lambda turn: turn != ""), messages))
 
 
@@ -115,9 +121,9 @@ def chat_digests(rows: DataFrame, template: Template = Template(), *, segment_ro
     """
     short, long = _by_length(rows, segment_rows)
 
-    def read_back(stretches: DataFrame) -> DataFrame:
-        chats = _formatted(stretches, template, segment_rows)
-        messages = parsed(chats.text, template)
+    def read_back(segments: DataFrame) -> DataFrame:
+        chats = _formatted(segments, template)
+        messages = parsed(chats.text, template, chats.role_before)
         lines = F.transform(messages, lambda message: F.concat_ws("\n", message.role, message.text, F.lit("")))
         contents = F.struct(lines, learned_text(chats.text, chats.loss_spans, template), F.length("text").cast("long"))
         return with_fields(chats, contents, ["lines", "learned", "formatted_chars"]).drop("text", "loss_spans")
@@ -125,7 +131,7 @@ def chat_digests(rows: DataFrame, template: Template = Template(), *, segment_ro
     in_order = F.sort_array(F.collect_list(F.struct("segment", "lines", "learned")))
     rejoined = named(lines=F.flatten(in_order.lines), learned=F.array_join(in_order.learned, ""))
     rejoined = read_back(long).groupBy("conv_id").agg(*rejoined, *named(formatted_chars="sum(formatted_chars)"))
-    return rejoined.unionByName(read_back(short).drop("segment")).select(
+    return rejoined.unionByName(read_back(short).drop("segment", "role_before")).select(
         "conv_id",
         F.size("lines").cast("long").alias("n_turns"),
         F.sha2(F.array_join("lines", ""), 256).alias("turns_sha256"),
@@ -136,25 +142,47 @@ def chat_digests(rows: DataFrame, template: Template = Template(), *, segment_ro
 
 
 def _by_length(rows: DataFrame, segment_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of short conversations and those of long ones, each with the ``stretch`` of turns that it lies in."""
-    rows = rows.select("conv_id", "turn", "role", "text")
+    """The segments of short and of long conversations: ``conv_id, segment, messages, role_before, role_after``."""
+    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    rows = rows.select("conv_id", F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", *texts).alias("message"))
     long_ids = materialize(rows.groupBy("conv_id").count().where(F.col("count") > segment_rows).select("conv_id"))
     long_ids = broadcast_if_few(long_ids, long_ids.count())
     short, long = (join_groups(rows, long_ids, ["conv_id"], how) for how in ("left_anti", "left_semi"))
-    stretch = F.coalesce(F.expr(f"turn div {segment_rows:d}"), F.lit(_LAST_STRETCH))
-    return short.withColumn("stretch", F.lit(0)), long.withColumn("stretch", stretch)
 
+    messages, no_role = F.sort_array(F.collect_list("message")).alias("messages"), F.lit(None).cast("string")
+    whole = named(segment=F.lit(0).cast("long"), role_before=no_role, role_after=no_role)
+    neighbours = named(role_before="max(role_before)", role_after="max(role_after)")
+    long = _in_segments(_ranked(long), segment_rows).groupBy("conv_id", "segment").agg(messages, *neighbours)
+    return short.groupBy("conv_id").agg(messages, *whole), long.where(F.size("messages") > 0)
 
-def _formatted(stretches: DataFrame, template: Template, segment_rows: int) -> DataFrame:
-    """One formatted row per segment. The messages are shuffled once."""
-    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    message = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", *texts)
-    messages = stretches.select("conv_id", "stretch", message.alias("message"))
-    place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("message")) - 1
-    segments = messages.withColumn("part", F.floor(place / segment_rows)).groupBy("conv_id", "stretch", "part")
-    segments = segments.agg(F.sort_array(F.collect_list("message")).alias("messages"))
-    formatted = with_fields(segments, _rendered(_turns(F.col("messages")), template), ["text", "loss_spans"])
-    return formatted.select("conv_id", F.struct("stretch", "part").alias("segment"), "text", "loss_spans")
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Add each message's ``place`` in its conversation, from 0. Tasks sort slices, whose sizes are then added up."""
+    order = "message.unnumbered", "message.turn", "message.role", F.substring("message.text", 1, _PREFIX_CHARS)
+    rows = rows.repartitionByRange("conv_id", *order).sortWithinPartitions("conv_id", "message")
+    rows = materialize(rows.select("*", *named(slice=F.spark_partition_id(), serial=F.monotonically_increasing_id())))
+    slices = rows.groupBy("conv_id", "slice").agg(*named(size="count(*)", last="max(serial)"))
+    reached = F.sum("size").over(Window.partitionBy("conv_id").orderBy("slice"))
+    shifts = materialize(slices.select("conv_id", "slice", (reached - 1 - F.col("last")).alias("shift")))
+    rows = join_groups(rows, broadcast_if_few(shifts, shifts.count()), ["conv_id", "slice"])
+    return rows.selectExpr("conv_id", "message", "serial + shift AS place")
+
+
+def _in_segments(ranked: DataFrame, segment_rows: int) -> DataFrame:
+    """Each message under its ``segment``. One that is next to a cut also tells the segment beyond it its role."""
+    own, earlier, later = (F.expr(f"(place + {step}) div {segment_rows:d}") for step in (0, -1, 1))
+    told = ranked.withColumn("segment", F.explode(F.array_distinct(F.array(own, earlier, later))))
+    segment, role = F.col("segment"), F.col("message.role")
+    roles = named(role_before=F.when(segment > own, role), role_after=F.when(segment < own, role))
+    message = F.when(segment == own, F.col("message")).alias("message")
+    return told.where(segment >= 0).select("conv_id", "segment", message, *roles)
+
+
+def _formatted(segments: DataFrame, template: Template) -> DataFrame:
+    """One formatted row per segment."""
+    rendered = _rendered(_turns(F.col("messages")), F.col("role_before"), F.col("role_after"), template)
+    formatted = with_fields(segments, rendered, ["text", "loss_spans"])
+    return formatted.select("conv_id", "segment", "text", "loss_spans", "role_before")
 
 
 def _either(controls: list[str]) -> str:
@@ -174,30 +202,34 @@ def _turns(messages: Column) -> Column:
     return F.aggregate(messages, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
 
-def _rendered(turns: Column, template: Template) -> Column:
-    """A struct of the text and its loss spans."""
+def _rendered(turns: Column, role_before: Column, role_after: Column, template: Template) -> Column:
+    """A struct of the text and its loss spans, given the roles of the messages around it, or nulls at the ends."""
+    begin = F.when(role_before.isNull(), template.begin).otherwise("")
 
-    def laid_out(turn: Column) -> Column:
+    def laid_out(turn: Column, number: Column, count: Column) -> Column:
+        opened = (number == 0) & turn.role.eqNullSafe(role_before)
+        goes_on = (number == count - 1) & turn.role.eqNullSafe(role_after)
         before_name, after_name, after_text = map(F.lit, template.other)
         by_name = F.concat(before_name, template.escaped(turn.role), after_name)
         opening = F.coalesce(*(F.when(turn.role == role, opener) for role, opener, _ in template.roles), by_name)
         closing = F.coalesce(*(F.when(turn.role == role, closer) for role, _, closer in template.roles), after_text)
 
         def piece(text: Column, place: Column) -> Column:
-            before = F.when(place == 0, opening).otherwise(template.joint)
-            after = F.when(place == F.size(turn.texts) - 1, closing).otherwise("")
+            before = F.when((place == 0) & ~opened, opening).otherwise(template.joint)
+            after = F.when((place == F.size(turn.texts) - 1) & ~goes_on, closing).otherwise("")
             learned = turn.role == template.learned_role
             return F.struct(*named(before=before, body=template.escaped(text), after=after, learned=learned))
 
         return F.transform(turn.texts, piece)
 
     def loss_span(piece: Column, reached: Column) -> Column:
-        end = len(template.begin) + reached - F.length(piece.after)
+        end = F.length(begin) + reached - F.length(piece.after)
         return F.when(piece.learned, F.struct(*named(start=end - F.length(piece.body), end=end)))
 
     def joined(pieces: Column) -> Column:
         strings = F.transform(pieces, lambda piece: F.concat(piece.before, piece.body, piece.after))
         spans = F.zip_with(pieces, running_totals(F.transform(strings, lambda each: F.length(each))), loss_span)
-        return F.struct(F.concat(F.lit(template.begin), F.array_join(strings, "")), F.array_compact(spans))
+        return F.struct(F.concat(begin, F.array_join(strings, "")), F.array_compact(spans))
 
-    return let(F.flatten(F.transform(turns, laid_out)), joined)
+    pieces = let(turns, lambda each: F.transform(each, lambda turn, number: laid_out(turn, number, F.size(each))))
+    return let(F.flatten(pieces), joined)
