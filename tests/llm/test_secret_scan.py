@@ -7,12 +7,14 @@ import random
 import re
 import string
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, table, with_clashes
 from tests.support import plan_of
+from vetload.llm.queries import secret_findings
 from vetload.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, find_secrets, redacted
 
 KNOWN = {
@@ -67,6 +69,19 @@ def test_a_match_that_is_too_short_still_uses_up_its_text(spark):
     assert scanned(spark, ["token=secret: zzzzzzzzzzzzzzzz", "AKIA1234567890123"]) == [[], []]
 
 
+def test_the_report_spans_whole_assignments_and_judges_them_by_their_value(spark, tmp_path):
+    expected = {
+        "😀é Token = 'aaaabbbbccccdddd'": (1, 0, 1, "assign:3:28,hex:12:28"),
+        f"password: {'z' * 11} passwd={'z' * 12}": (1, 0, 0, "assign:22:41"),
+        f"API_KEY=AKIA{'Z' * 14}": (1, 1, 0, "assign:0:26,access:8:26"),
+        None: (0, 0, 0, ""),
+    }
+    corpus(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert [row[1:] for row in sorted(secret_findings(spark, str(tmp_path)).collect())] == [
+        (*counts, sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected.values()
+    ]
+
+
 def test_a_window_finds_a_key_that_padding_would_hide(spark):
     padded = "z" * 300 + RANDOM_KEY + "z" * 300
     assert entropy(padded) < 1

@@ -56,7 +56,10 @@ def stored_tokens(
 
 
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:
-    """Per document: how many secrets of each known shape it has, a digest of those, and the spans of all findings."""
+    """Per document: how many secrets of each known shape it has, a digest of those, and the spans of all findings.
+
+    The span of an assignment runs from its name to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
@@ -65,7 +68,7 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
         return F.array_join(F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.end)), ",")
 
     known = [shape.kind for shape in SHAPES]
-    return find_secrets(read_table(spark, source, "documents")).select(
+    return find_secrets(read_table(spark, source, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in known),
         F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),

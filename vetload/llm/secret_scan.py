@@ -72,6 +72,7 @@ def find_secrets(
     shapes: Sequence[Shape] = SHAPES,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets`` to every document: an array of ``(kind, start, end, entropy)``.
 
@@ -79,11 +80,13 @@ def find_secrets(
     listed, shapes first. Those of one kind are leftmost and never overlap; those of different kinds may.
     ``entropy`` is that of the most varied window, in bits per character, and null for a shape. A candidate in which
     a pattern of ``allow_list`` is found is not reported for its entropy; shapes are always reported.
+    A shape's finding spans the secret alone, or with ``whole_matches`` all that matched, such as ``token=...``.
 
     A null or empty text has no findings. Texts are scanned whole, each row by itself, so repeats and null ids stay.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = [_by_shape(text, shape) for shape in shapes] + [_by_entropy(text, each, allow_list) for each in classes]
+    found = [_by_shape(text, shape, whole_matches) for shape in shapes]
+    found += [_by_entropy(text, each, allow_list) for each in classes]
     kinds = F.lit([each.kind for each in (*shapes, *classes)])
 
     def ranked(spans: Column, rank: Column) -> Column:
@@ -146,12 +149,13 @@ def _state(seen: Column, counts: Column, total: Column, least: Column) -> Column
     return F.struct(seen.alias("seen"), counts.alias("counts"), total.alias("total"), least.alias("least"))
 
 
-def _by_shape(text: Column, shape: Shape) -> Column:
+def _by_shape(text: Column, shape: Shape, whole_matches: bool) -> Column:
     def span(match: Column, end: Column) -> Column:
         secret = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
-        return _span(secret, end, F.lit(None).cast("double"))
+        found = _span(match if whole_matches else secret, end, F.lit(None).cast("double"))
+        return F.when(F.length(secret) >= shape.shortest, found)
 
-    return F.filter(_matches(text, shape.pattern, span), lambda each: each.end - each.start >= shape.shortest)
+    return F.filter(_matches(text, shape.pattern, span), lambda each: each.isNotNull())
 
 
 def _by_entropy(text: Column, kind: CharacterClass, allow_list: Sequence[str]) -> Column:
