@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 import string
 
@@ -135,6 +136,24 @@ def test_co_training_learns_from_every_confident_document(spark):
     assert 6700 < model.pseudo_labels["metadata"] <= 6800
 
 
+def test_co_training_collects_one_sum_per_model_however_many_tasks_there_are(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    chance, frame_type, sizes = random.Random(21), type(spark.range(0)), []
+    collect = frame_type.collect
+
+    def measured(frame):
+        rows = collect(frame)
+        sizes.append(len(pickle.dumps(rows)))
+        return rows
+
+    monkeypatch.setattr(frame_type, "collect", measured)
+    rows = [(number, prose(chance, 60) if number % 4 else junk(chance), "a", "x") for number in range(300)]
+    labels = table(spark, LABELS, [(number, int(number % 4 > 0)) for number in range(60)])
+    model = train_quality(table(spark, PAGES, rows), labels, rounds=1)
+    assert model.pseudo_labels["metadata"] > 200
+    assert 500_000 < max(sizes) < 600_000
+
+
 def test_a_fit_from_the_sums_of_batches_equals_the_fit_in_memory():
     chance = np.random.default_rng(20)
     features = chance.normal(size=(3000, 3))

@@ -36,7 +36,7 @@ _FIELD_BUCKETS = 64
 _FOLDS = 4
 _PENALTY = 0.01
 _CALIBRATION_PENALTY = 0.1
-# Each task of a fit returns up to 0.6 MB of sums, so the documents are shared among no more tasks than this.
+# Each task of a fit shuffles up to 0.6 MB of sums, so the documents are shared among no more tasks than this.
 _FIT_TASKS = 512
 # Each punctuation mark is a kind of character; so are these, and all other bytes together.
 _CHARACTER_KINDS = (
@@ -105,7 +105,9 @@ def train_quality(
     sample = _fetch(pages.join(chosen, "doc_id"))
     truth = {view: _Examples(_unpacked(sample[view], view), sample["label"].to_numpy()) for view in VIEWS}
     others, _ = materialize_counted(pages.join(chosen, "doc_id", "left_anti").select(*VIEWS).distinct())
-    others = others.coalesce(_FIT_TASKS)
+    # Of two coalesces in a row Spark keeps only the last, so this one must not ask for more parts than there are.
+    if others.rdd.getNumPartitions() > _FIT_TASKS:
+        others = others.coalesce(_FIT_TASKS)
 
     models, teachers = {_Fit(view): fit_logistic(*truth[view], _PENALTY) for view in VIEWS}, []
     for _ in range(rounds):
@@ -181,7 +183,10 @@ def _summed_terms(
     confidence: float,
     models: dict[_Fit, Linear],
 ) -> dict[_Fit, np.ndarray]:
-    """Each model's ``loss_terms`` over its labelled documents and all its pseudo-labels, in one scan of ``others``."""
+    """Each model's ``loss_terms`` over its labelled documents and all its pseudo-labels, in one scan of ``others``.
+
+    The tasks' sums are added up on the executors, so one row per model is collected however many tasks there are.
+    """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
@@ -189,15 +194,20 @@ def _summed_terms(
             lessons = _lessons(teachers, confidence, batch)
             sums = {fit: sums.get(fit, 0) + loss_terms(*lessons[fit.view], model) for fit, model in models.items()}
         if sums:
-            yield pa.record_batch({"sums": [[terms.tobytes() for terms in sums.values()]]})
+            yield pa.record_batch({"place": range(len(sums)), "terms": [terms.tobytes() for terms in sums.values()]})
+
+    def combine(sums: pa.Table) -> pa.Table:
+        # Sorted, so that rounding does not depend on the order in which the sums arrive.
+        total = sum(map(np.frombuffer, sorted(sums["terms"].to_pylist())))
+        return pa.table({"place": sums["place"][:1], "terms": [total.tobytes()]})
 
     totals = {}
     for fit, model in models.items():
         seen = ~truth[fit.view].in_fold(fit.fold)
         totals[fit] = loss_terms(*(part[seen] for part in truth[fit.view]), model)
-    for (sums,) in others.mapInArrow(add_up, "sums array<binary>").collect():
-        for fit, terms in zip(models, sums):
-            totals[fit] += np.frombuffer(terms)
+    fits, schema = list(models), "place long, terms binary"
+    for place, terms in others.mapInArrow(add_up, schema).groupBy("place").applyInArrow(combine, schema).collect():
+        totals[fits[place]] += np.frombuffer(terms)
     return totals
 
 
