@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.books import SURGERY, X_RAY, header, line
 from tests.support import rows_of, values_of, visible
 from vetload.operators.joins import new_keys
+from vetload.plans.extract.scope import InvoiceScope
 from vetload.plans.extract.spec import DEFAULT_SPEC, ExtractSpec
 from vetload.plans.workload.changes import SyncedFact, billing_change_sync
 from vetload.plans.workload.incremental import IncrementalFact, incremental_fact_refresh
@@ -128,3 +129,33 @@ def test_the_synced_fact_follows_late_rows_annulments_and_the_window(spark, feed
     assert stored(SyncedFact(spark, str(tmp_path))) == rows_of(
         prepare_sales(spark, books(invoice_headers=final, invoice_lines=lines))
     )
+
+
+def test_a_late_change_costs_its_document_and_not_its_month(spark, books, tmp_path, monkeypatch, nothing_is_small):
+    # Made up for the test: header 21 repeats the label and times of header 1, so that their equal lines merge.
+    headers = [header(number, "2023-11-05", numero=number % 20) for number in range(1, 22)]
+    lines = [line(number, X_RAY) for number in range(1, 22)]
+    annulled = [header(number, "2023-11-05", numero=number, estado="A") for number in (1, 2)]
+    arrivals = [(headers, lines), ([], [line(3, SURGERY)]), ([], [line(4, SURGERY)]), (annulled, [])]
+    fact, feed, extracted = SyncedFact(spark, str(tmp_path)), {}, []
+
+    def counted(tables, headers, lines):
+        extracted.append(headers.count())
+        return InvoiceScope(tables, headers, lines)
+
+    monkeypatch.setattr("vetload.plans.workload.changes.InvoiceScope", counted)
+    monkeypatch.setattr("vetload.sources.batch_table.MAX_PIECES", 2)
+    for day, (new_headers, new_lines) in enumerate(arrivals, start=1):
+        tables = open_tables(spark, books(invoice_headers=new_headers, invoice_lines=new_lines))
+        for name in "invoice_headers", "invoice_lines":
+            rows = tables[name].withColumn("chegada", F.expr(f"TIMESTAMP_NTZ '2024-01-0{day}'"))
+            feed[name] = feed[name].union(rows) if name in feed else rows
+        fact.load(feed, tables, ExtractSpec(end=datetime(2024, 1, day)))
+
+    assert extracted == [21, 1, 1, 3]
+    assert rows_of(fact.history(), "carga", "linhas", "novas", "removidas") == [
+        (1, 20, 20, 0), (2, 21, 1, 0), (3, 22, 1, 0), (4, 21, 0, 1)
+    ]
+    assert [spark.read.parquet(str(tmp_path / f"carga={load}")).count() for load in (1, 2, 3, 4)] == [20, 1, 22, 21]
+    final = books(invoice_headers=headers[2:], invoice_lines=[*lines, line(3, SURGERY), line(4, SURGERY)])
+    assert stored(fact) == rows_of(prepare_sales(spark, final))

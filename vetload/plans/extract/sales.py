@@ -95,8 +95,11 @@ class ServiceLines:
 
     def in_full(self, rows: DataFrame) -> DataFrame:
         """Identities in all ``FACT_COLUMNS``, with the document date as text."""
-        fact = self.as_fact(billing.with_address(rows, self._tables))
-        return fact.withColumn("dt_documento", day_text("dt_documento")).selectExpr(*FACT_COLUMNS)
+        return self.spelled_out(billing.with_address(rows, self._tables))
+
+    def spelled_out(self, rows: DataFrame) -> DataFrame:
+        """The same for identities that have their address already."""
+        return self.as_fact(rows).withColumn("dt_documento", day_text("dt_documento")).selectExpr(*FACT_COLUMNS)
 
     def _invoiced(self) -> DataFrame:
         # Products that look the same in the fact are one service, so that their equal lines merge.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from vetload.functions.clock import period_of, wall_clock
 from vetload.functions.columns import named, row_hash
 from vetload.functions.parsing import read_day
-from vetload.operators.frames import literal_rows
-from vetload.operators.joins import cut_down_to
-from vetload.plans.extract.sales import default_grain, typed_extract, with_times_as_text
+from vetload.operators.frames import literal_rows, stack
+from vetload.operators.joins import broadcast_if_few, cut_down_to
+from vetload.plans.extract.billing import invoice_label, with_address
+from vetload.plans.extract.sales import ServiceLines, default_grain, with_times_as_text
 from vetload.plans.extract.scope import InvoiceScope
 from vetload.plans.extract.spec import UNTIL_NOW, ExtractSpec
 from vetload.plans.workload.incremental import MONTH
@@ -28,14 +30,35 @@ from vetload.workspace import materialize, output_folder
 # Preparation turns a missing amount into 0. This flag keeps apart the extract's rows that it would make equal.
 _NO_AMOUNT = "sem_valor"
 _FIGURES = {"linhas": "bigint", "total_horas": "double", "novas": "bigint", "removidas": "bigint"}
+_DIGEST = ["digest_0", "digest_1"]
+
+
+@dataclass(frozen=True)
+class _Affected:
+    """The documents that a load must extract: all from the day ``since`` on, and those that ``earlier`` lists.
+
+    A document is known by its label and day, which both headers and stored rows have. Rows that merge share them,
+    also if they come from different headers. ``earlier`` holds their hashes; a collision only extracts more.
+    """
+
+    since: date
+    earlier: DataFrame
+    months: list[str]
+
+    def among(self, rows: DataFrame, label: Column, day: Column, *columns: Column | str) -> DataFrame:
+        """The ``columns`` of the rows that belong to these documents."""
+        rows = rows.where(period_of(day).isin(self.months))
+        older = rows.where(day < self.since).select(*columns, _document_key(label, day)).join(self.earlier, "_document")
+        return rows.where(day >= self.since).select(*columns).union(older.drop("_document"))
 
 
 class SyncedFact:
     """The prepared fact as a stored table, split by document month, that follows a feed of changes.
 
-    A load works out the months that the new arrivals, or the move of the window's end, can affect. It extracts
-    these months again and stores those that differ. All of that becomes visible in one step, together with the time
-    that the load has reached, so after a stop it is simply run again.
+    A load works out the documents that the new arrivals, or the move of the window's end, can affect, and extracts
+    only these. It adds the rows gained to their months, and rewrites a month only if it lost rows or has too many
+    pieces. All of that becomes visible in one step, together with the time that the load has reached, so after a stop
+    it is simply run again. Changes to the other tables do not reach the rows of documents that stay as they are.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: RuleBook = STANDARD_RULES):
@@ -50,24 +73,18 @@ class SyncedFact:
         if reached == spec.end:
             return
         versions, lines = (_arrived(feed, name, spec.end) for name in ("invoice_headers", "invoice_lines"))
-        months = _affected_months(versions, lines, spec, reached)
-        in_months = spec.in_window() & period_of("data_documento").isin(months)
-        # A header is judged by its last version, also where an earlier one had another date.
-        versions = cut_down_to(versions, "id", versions.where(in_months).select("id"))
-        headers = versions.groupBy("id").agg(F.max(F.struct(ARRIVAL, *SCHEMAS["invoice_headers"])).alias("last"))
-        headers = materialize(headers.select("last.*").where(in_months).drop(ARRIVAL))
-        scope = InvoiceScope(lookups, headers, lines.drop(ARRIVAL))
-
-        extract = with_times_as_text(typed_extract(scope, spec, default_grain()), ["data_execucao"])
-        rows = prepare(extract.withColumn(_NO_AMOUNT, F.isnull("valor_venda")), self._rules)
-        rows = materialize(rows.withColumn(MONTH, period_of(read_day("dt_documento"))))
-        figures = _compared(rows, self._table.read(months).drop(BATCH) if last else rows.limit(0))
-        changed = [month for month, each in figures.items() if each["novas"] or each["removidas"]]
+        if reached:
+            affected = _affected(versions, lines, spec, reached)
+            rows = self._extract(lookups, _headers_of(affected, versions, spec), lines, spec)
+            rows, replaced, figures = self._changes(rows, affected)
+        else:
+            headers = _last_versions(versions, versions.where(spec.in_window()).select("id")).where(spec.in_window())
+            rows = self._extract(lookups, headers, lines, spec)
+            replaced, figures = [], _figures(gained=rows)
         unchanged = {"novas": 0, "removidas": 0}
         earlier = {month: each | unchanged for month, each in last.get("months", {}).items() if each["linhas"]}
-        rows = rows.where(F.col(MONTH).isin(changed)).hint("rebalance", MONTH)
         number = len(self._table.batches.numbers()) + 1
-        self._table.write(number, rows, changed, months=earlier | figures, **settings_note(spec, self._rules))
+        self._table.write(number, rows, replaced, months=earlier | figures, **settings_note(spec, self._rules))
 
     def rows(self) -> DataFrame:
         """The rows of ``prepare_sales`` as of the last load, with their month and the load that wrote it."""
@@ -80,6 +97,37 @@ class SyncedFact:
         rows = [{BATCH: number, MONTH: month, **each} for number, months in loads for month, each in months.items()]
         return literal_rows(batches.spark, {BATCH: "int", MONTH: "string", **_FIGURES}, rows)
 
+    def _extract(self, lookups: Tables, headers: DataFrame, lines: DataFrame, spec: ExtractSpec) -> DataFrame:
+        """The rows to store for ``headers``.
+
+        One shuffle, made while the rows are still compact, both merges equal ones and keeps each month in few files.
+        """
+        scope = InvoiceScope(lookups, materialize(headers), lines.drop(ARRIVAL))
+        services = ServiceLines(scope, spec)
+        rows = with_address(services.identities(default_grain()), scope)
+        rows = materialize(rows.repartitionByRange("dt_documento", "data_criacao", "documento").distinct())
+        extract = with_times_as_text(services.spelled_out(rows), ["data_execucao"])
+        rows = prepare(extract.withColumn(_NO_AMOUNT, F.isnull("valor_venda")), self._rules)
+        return rows.withColumn(MONTH, period_of(read_day("dt_documento")))
+
+    def _changes(self, rows: DataFrame, affected: _Affected) -> tuple[DataFrame, list[str], dict[str, dict]]:
+        """Given the present ``rows`` of some documents: what to write, the months that replaces, and the figures."""
+        stored, digests = self._table.read(affected.months), _digests(rows.columns)
+        summary = (MONTH, "hora", *named(**digests))
+        before = materialize(affected.among(stored, F.col("documento"), read_day("dt_documento"), *summary))
+        known = broadcast_if_few(before.select(_DIGEST), before.count())
+        still_there = rows.select(*named(**digests)).join(known, _DIGEST)
+        lost = materialize(before.join(still_there, _DIGEST, "left_anti"))
+
+        def without(frame: DataFrame, others: DataFrame) -> DataFrame:
+            return frame.withColumns(digests).join(others, _DIGEST, "left_anti").select(rows.columns)
+
+        gained = without(rows, known)
+        figures, crowded = _figures(stored=stored, gained=gained, lost=lost), self._table.crowded()
+        replaced = [month for month, each in figures.items() if each["removidas"] or each["novas"] and month in crowded]
+        gone = broadcast_if_few(lost.select(_DIGEST), sum(each["removidas"] for each in figures.values()))
+        return gained.union(without(self._table.read(replaced), gone)), replaced, figures
+
 
 @job
 def billing_change_sync(
@@ -111,26 +159,49 @@ def _after(column: str, moment: datetime) -> Column:
     return F.col(column) > wall_clock(moment)
 
 
-def _affected_months(versions: DataFrame, lines: DataFrame, spec: ExtractSpec, reached: datetime | None) -> list[str]:
-    """The months of any version of the headers that got a version or a line, or whose date the window has passed."""
-    affected = versions.where(spec.in_window())
-    if reached:
-        news = versions.where(_after(ARRIVAL, reached)).select("id")
-        news = materialize(news.union(lines.where(_after(ARRIVAL, reached)).select("id_cabecalho")).distinct())
-        touched = cut_down_to(affected, "id", news).join(news, "id", "left_semi")
-        affected = affected.where(_after("data_documento", reached)).unionByName(touched)
-    return sorted(month for (month,) in affected.select(period_of("data_documento")).distinct().collect())
+def _document_key(label: Column, day: Column) -> Column:
+    return F.xxhash64(label, day).alias("_document")
+
+
+def _affected(versions: DataFrame, lines: DataFrame, spec: ExtractSpec, reached: datetime) -> _Affected:
+    """The documents of any version of the headers that got a version or a line, and of the days the window gained."""
+    dated, day, since = versions.where(spec.in_window()), F.to_date("data_documento"), reached.date()
+    news = versions.where(_after(ARRIVAL, reached)).select("id")
+    news = materialize(news.union(lines.where(_after(ARRIVAL, reached)).select("id_cabecalho")).distinct())
+    older = cut_down_to(dated.where(day < since), "id", news).join(news, "id", "left_semi")
+    touched = materialize(older.select("data_documento", _document_key(invoice_label(), day)))
+    days = dated.where(day >= since).select("data_documento").union(touched.select("data_documento"))
+    months = sorted(month for (month,) in days.select(period_of("data_documento")).distinct().collect())
+    return _Affected(since, broadcast_if_few(touched.select("_document").distinct(), touched.count()), months)
+
+
+def _headers_of(affected: _Affected, versions: DataFrame, spec: ExtractSpec) -> DataFrame:
+    """The headers whose last version belongs to an affected document, whether or not they changed themselves."""
+
+    def belonging(headers: DataFrame, columns: str) -> DataFrame:
+        return affected.among(headers.where(spec.in_window()), invoice_label(), F.to_date("data_documento"), columns)
+
+    return belonging(materialize(_last_versions(versions, materialize(belonging(versions, "id")))), "*")
+
+
+def _last_versions(versions: DataFrame, ids: DataFrame) -> DataFrame:
+    """The last version of at least the headers with these ids, also where an earlier one had another date."""
+    last = F.max(F.struct(ARRIVAL, *SCHEMAS["invoice_headers"])).alias("last")
+    return cut_down_to(versions, "id", ids).groupBy("id").agg(last).select("last.*").drop(ARRIVAL)
+
+
+def _digests(columns: list[str]) -> dict[str, Column]:
+    """Rows are compared by a 128-bit digest, so that little is shuffled."""
+    return {name: F.expr(row_hash(columns, seed)) for seed, name in enumerate(_DIGEST)}
 
 
-def _compared(new: DataFrame, old: DataFrame) -> dict[str, dict]:
-    """The figures of each month. Rows are compared by a 128-bit digest, so that little is shuffled."""
-    digest = [row_hash(new.columns, seed) + f" AS digest_{seed}" for seed in range(2)]
-    new, old = (rows.selectExpr(MONTH, *digest, "hora", f"{sign} AS sign") for rows, sign in ((new, 1), (old, -1)))
-    nets = new.union(old).groupBy(MONTH, "digest_0", "digest_1", "hora").agg(*named(net="sum(sign)"))
+def _figures(**parts: DataFrame) -> dict[str, dict]:
+    """The figures of each month, from its rows ``stored`` so far, ``gained`` and ``lost``."""
+    rows = stack(part.select(MONTH, "hora", F.lit(name).alias("part")) for name, part in parts.items())
     figures = named(
-        linhas="count_if(net >= 0)",
-        total_horas="double(sum(IF(net >= 0, hora, 0)))",
-        novas="count_if(net > 0)",
-        removidas="count_if(net < 0)",
+        linhas="sum(IF(part = 'lost', -1, 1))",
+        total_horas="double(sum(IF(part = 'lost', -hora, hora)))",
+        novas="count_if(part = 'gained')",
+        removidas="count_if(part = 'lost')",
     )
-    return {month: dict(zip(_FIGURES, values)) for month, *values in nets.groupBy(MONTH).agg(*figures).collect()}
+    return {month: dict(zip(_FIGURES, values)) for month, *values in rows.groupBy(MONTH).agg(*figures).collect()}

@@ -123,11 +123,15 @@ class PartitionedTable:
         A partition that has ``MAX_PIECES`` already is merged in as well and so becomes one piece again, which bounds
         the files that any reader opens. ``merged`` sees the batch of each row in ``carga``.
         """
-        crowded = [value for value, pieces in self._pieces().items() if len(pieces) >= MAX_PIECES]
+        crowded = self.crowded()
         rows = rows.withColumn(BATCH, F.lit(number))
         rows = merged(rows.unionByName(self.read(crowded)) if crowded else rows).drop(BATCH)
         self.write(number, rows.hint("rebalance", self._by).sortWithinPartitions(self._by, order), crowded)
 
+    def crowded(self) -> list[str]:
+        """The partitions that have ``MAX_PIECES``, and must be rewritten rather than added to."""
+        return [value for value, pieces in self._pieces().items() if len(pieces) >= MAX_PIECES]
+
     def read(self, values: Collection[object] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all, with the batch that wrote them in ``carga``."""
         pieces = self._pieces()
