@@ -148,6 +148,19 @@ def test_a_query_that_cannot_be_nested_runs_as_it_is(spark, url):
         tables.query(query, split_by="id")
 
 
+def test_time_columns_do_not_cost_a_sorted_query_another_run(spark, url):
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        for method in ("getProperty", "setProperty"):
+            connection.createStatement().execute(
+                f"CREATE FUNCTION {method}(name VARCHAR(99), marks VARCHAR(99)) RETURNS VARCHAR(99) "
+                f"LANGUAGE JAVA PARAMETER STYLE JAVA NO SQL EXTERNAL NAME 'java.lang.System.{method}'"
+            )
+    # Each run of the query adds a mark, and returns those of the runs before it.
+    marks = f"setProperty('{url}', getProperty('{url}', '') || 'x')"
+    query = f"SELECT {marks} AS marks, data_criacao FROM invoice_headers WHERE id = 1 ORDER BY data_criacao"
+    assert rows_of(Database(url).run(spark, query)) == [("x", datetime(2024, 9, 8, 0, 30, 0, 123456))]
+
+
 def test_the_report_takes_a_sql_file_for_the_database(spark, url, tmp_path):
     def report(sql_file):
         return workload_report(
